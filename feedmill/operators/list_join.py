@@ -1,0 +1,23 @@
+"""A join on list membership, planned as an equi-join instead of a nested loop."""
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from feedmill.functions.columns import length_of
+
+
+def left_join_listed(rows: DataFrame, keys: str, lookup: DataFrame, key: str) -> DataFrame:
+    """``rows LEFT JOIN lookup ON array_contains(rows.keys, lookup.key)`` for distinct ``rows``.
+
+    A row is padded with nulls only if none of its keys matches. Rows without keys, usually most, skip the join.
+    """
+    has_keys = length_of(keys) > 0
+    listed = rows.where(has_keys).select("*", F.posexplode(F.array_distinct(keys)).alias("_position", "_key"))
+    row_has_match = F.count(key).over(Window.partitionBy(*rows.columns)) > 0
+    joined = (
+        listed.join(lookup, F.col("_key") == F.col(key), "left")
+        .withColumn("_keep", F.when(row_has_match, F.col(key).isNotNull()).otherwise(F.col("_position") == 0))
+        .where("_keep")
+        .drop("_position", "_key", "_keep")
+    )
+    return joined.unionByName(rows.where(~has_keys), allowMissingColumns=True)
