@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from feedmill import schemas
 from feedmill.functions import utc
-from feedmill.functions.columns import or_zero
+from feedmill.functions.columns import distinct_items, length_of, or_empty, or_zero
+from feedmill.ingest.landing import batch_mark
 from feedmill.ingest.pages import PAGE_STATES, parse_pages
 from feedmill.operators.json_leaves import count_json_leaves
 from feedmill.operators.medians import middle_values
@@ -85,6 +86,48 @@ def collection_yield(pages: DataFrame) -> DataFrame:
     )
 
 
+def page_contents(pages: DataFrame) -> DataFrame:
+    """What each stored response holds, and how many of the ids that its posts name it fails to describe."""
+    first_media = "transform(page.data, post -> get(post.attachments.media_keys, 0))"
+    lookups = {
+        "user": (F.col("page.data.author_id"), "page.includes.users.id"),
+        "media": (F.expr(first_media), "page.includes.media.media_key"),
+        "place": (F.col("page.data.geo.place_id"), "page.includes.places.id"),
+    }
+    return parse_pages(pages).select(
+        "page_id",
+        "keyword",
+        "state",
+        "page.meta.next_token",
+        length_of("page.data").alias("post_count"),
+        *(length_of(listed).alias(f"{name}_count") for name, (_, listed) in lookups.items()),
+        *(
+            length_of(F.array_except(distinct_items(named), or_empty(listed))).alias(f"missing_{name}_count")
+            for name, (named, listed) in lookups.items()
+        ),
+    )
+
+
+def lines_below_mark(landed: DataFrame, valid_lines: DataFrame) -> DataFrame:
+    """Per batch that landing by high-water mark would skip: its lines, its posts, and the posts that would be lost.
+
+    A post is lost if it has neither landed before nor comes again in a batch above the mark.
+    """
+    is_new_batch = F.coalesce(F.col("batch_id") > batch_mark(landed), F.lit(False))
+    deliveries = materialize(valid_lines.groupBy("batch_id", "id").count())
+    safe = landed.select("id").union(deliveries.where(is_new_batch).select("id")).distinct()
+    return (
+        deliveries.where(~is_new_batch)
+        .join(safe.withColumn("is_safe", F.lit(True)), "id", "left")
+        .groupBy("batch_id")
+        .agg(
+            F.sum("count").alias("line_count"),
+            F.count("*").alias("post_count"),
+            F.count_if(F.isnull("is_safe")).alias("lost_posts"),
+        )
+    )
+
+
 def schema_drift(lines: DataFrame) -> DataFrame:
     """Every field and JSON type in the feed, when it was seen, and whether the landing table keeps it."""
     leaves = count_json_leaves(lines, "value", "received_at").withColumnRenamed("documents", "line_count")

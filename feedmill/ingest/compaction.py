@@ -43,7 +43,7 @@ def compact(table: Table, target_file_bytes: int = TARGET_FILE_BYTES) -> DataFra
         return rows.join(before.select(*hour, "files_wanted"), hour).repartition(tasks, *hour, file_number)
 
     if untidy:
-        table.rewrite(table.read(untidy).dropDuplicates(["line_id", *hour]), arrange=into_wanted_files)
+        table.rewrite(table.read(untidy).dropDuplicates(["line_id", "id", *hour]), arrange=into_wanted_files)
 
     compacted = table.read()
     return (

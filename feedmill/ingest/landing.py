@@ -48,6 +48,12 @@ def batch_mark(landing: DataFrame) -> int:
     return landing.agg(F.greatest(F.max("batch_id"), F.lit(0))).first()[0]
 
 
+def last_line_id(lake: Lake) -> int:
+    """The highest line id that has landed or is in quarantine, but at least 0."""
+    landed, quarantined = (lake.open(table).read().select("line_id") for table in (LANDING, QUARANTINE))
+    return landed.union(quarantined).agg(F.greatest(F.max("line_id"), F.lit(0))).first()[0]
+
+
 def land_new_batches(lake: Lake, feed: DataFrame) -> int:
     """Append the valid lines of batches above the mark, and return the mark that applied.
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from feedmill.analytics import activity, authors, conversations, feed_health, hashtags, network, places, sketches
+from feedmill.ingest import lines
 from feedmill.plans.inputs import feed_lines, landing_posts, search_pages, stored
 from feedmill.sources.lake import Lake
 from feedmill.warehouse.layout import DIM_PLACE, DIM_TWEET, DIM_USER
@@ -128,6 +129,17 @@ def collection_yield(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed_health.collection_yield(search_pages(spark, data_dir))
 
 
+def scan_search_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each stored response's state, paging token, numbers of posts and lookup entries, and gaps in its lookups."""
+    return feed_health.page_contents(search_pages(spark, data_dir))
+
+
+def skipped_batch_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feed's batches at or below the highest one landed, and the posts that skipping them would lose."""
+    valid_lines = lines.accepted(lines.parse_lines(feed_lines(spark, data_dir)))
+    return feed_health.lines_below_mark(landing_posts(spark, data_dir), valid_lines)
+
+
 def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every field and JSON type in the feed, and whether landing keeps it."""
     return feed_health.schema_drift(feed_lines(spark, data_dir))

@@ -61,7 +61,7 @@ def land_feed_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace the landing table with the feed's valid lines and return it, lists joined by commas."""
     lake = Lake.sandbox(spark)
     landing.land_snapshot(lake, feed_lines(spark, data_dir))
-    return lists_as_text(lake.table(landing.LANDING).read())
+    return lists_as_text(lake.table(landing.LANDING).read_registered())
 
 
 def land_new_batches(spark: SparkSession, data_dir: str) -> DataFrame:

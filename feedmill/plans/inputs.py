@@ -4,10 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from feedmill.ingest.landing import LANDING, with_post_hour
 from feedmill.operators.execution import spread_if_small
+from feedmill.operators.reshape import union_by_name
+from feedmill.schemas import HOUR_COLUMNS
 from feedmill.sources.datasets import read_table
 from feedmill.sources.lake import Lake
 from feedmill.sources.tables import Table, TableSpec
 from feedmill.warehouse import layout
+from feedmill.warehouse.dimensions import DIMENSIONS
 from feedmill.warehouse.layout import Star, Warehouse
 
 # The dataset table that holds an export of each warehouse table.
@@ -37,6 +40,10 @@ def landing_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "landing_posts")
 
 
+def sentiment_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "sentiment_labels")
+
+
 def stored(spark: SparkSession, data_dir: str, table: TableSpec) -> DataFrame:
     return read_table(spark, data_dir, EXPORTS[table])
 
@@ -57,3 +64,15 @@ def landing_copy(lake: Lake, data_dir: str) -> Table:
     table = lake.open(LANDING)
     table.append(with_post_hour(landing_posts(lake.spark, data_dir)))
     return table
+
+
+def ids_before_and_after(warehouse: Warehouse, data_dir: str) -> DataFrame:
+    """``dimension``, hour and ``id`` of every row as the dataset stores it and, with ``after`` true, as it is now."""
+    return union_by_name(
+        rows.selectExpr(f"'{dimension.name}' AS dimension", *HOUR_COLUMNS, f"{dimension.key} AS id", f"{after} AS after")
+        for dimension in DIMENSIONS
+        for rows, after in (
+            (stored(warehouse.spark, data_dir, dimension.table), False),
+            (warehouse[dimension.table].read(), True),
+        )
+    )

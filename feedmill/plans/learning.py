@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedmill.learning import likes, segments, sentiment, suggestions, topics
-from feedmill.plans.inputs import landing_posts
-from feedmill.sources.datasets import read_table
+from feedmill.plans.inputs import landing_posts, sentiment_labels
 from feedmill.sources.lake import Lake
 from feedmill.sources.scratch import materialize
 
@@ -15,14 +14,10 @@ from feedmill.sources.scratch import materialize
 HOLDOUT_START = datetime(2024, 1, 8, tzinfo=UTC)
 
 
-def sentiment_examples(spark: SparkSession, data_dir: str, cutoff: datetime = HOLDOUT_START) -> DataFrame:
-    labels = read_table(spark, data_dir, "sentiment_labels")
-    return sentiment.labelled_posts(landing_posts(spark, data_dir), labels, cutoff)
-
-
 def post_sentiment(spark: SparkSession, data_dir: str, cutoff: datetime = HOLDOUT_START) -> DataFrame:
     """Train and save the sentiment model, and give every post its hand label, if any, and the model's."""
-    posts = materialize(sentiment_examples(spark, data_dir, cutoff))
+    labels = sentiment_labels(spark, data_dir)
+    posts = materialize(sentiment.labelled_posts(landing_posts(spark, data_dir), labels, cutoff))
     model = sentiment.train_and_save(Lake.sandbox(spark), posts)
     return sentiment.score(model, posts).select(F.col("id").alias("tweet_id"), "split", "label", "predicted")
 

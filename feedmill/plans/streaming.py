@@ -1,22 +1,33 @@
 """Streaming jobs run over a dataset: its rows are replayed in several batches, with a restart on the way."""
 
+import math
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedmill.functions.posts import FOLLOWERS
+from feedmill.ingest import pages
 from feedmill.ingest.landing import LANDING, PAGE_LANDING
 from feedmill.learning import sentiment
-from feedmill.plans.inputs import EXPORTS, feed_lines, landing_posts, search_pages, warehouse_copy
-from feedmill.plans.learning import sentiment_examples
-from feedmill.plans.warehouse import ids_before_and_after
+from feedmill.plans.inputs import (
+    EXPORTS,
+    feed_lines,
+    ids_before_and_after,
+    landing_posts,
+    search_pages,
+    sentiment_labels,
+    warehouse_copy,
+)
+from feedmill.plans.learning import HOLDOUT_START
 from feedmill.schemas import HOUR_COLUMNS
 from feedmill.sources.lake import Lake
+from feedmill.sources.line_files import read_line_files
 from feedmill.sources.scratch import Scratch
 from feedmill.sources.tables import TableSpec
 from feedmill.streaming import authors, dashboard, intake, posts, refresh, windows
 from feedmill.streaming.replay import Inbox, StartStream, replay
+from feedmill.streaming.runner import UNTIL_CAUGHT_UP, run
 from feedmill.warehouse.layout import FACT_TWEET_ENGAGEMENT
 
 SECOND_CYCLE_START = datetime(2024, 1, 11, tzinfo=UTC)
@@ -32,7 +43,7 @@ def stream_raw_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the feed into the raw table and return it: every line once, unchanged."""
     lake = Lake.sandbox(spark)
     replay(lake, feed_lines(spark, data_dir), "line_id", intake.start_raw_lines)
-    return lake.table(intake.RAW_LINES).read()
+    return lake.table(intake.RAW_LINES).read_registered()
 
 
 def stream_to_landing(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,6 +85,27 @@ def stream_pages_to_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def stream_collected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Collect search responses into JSON line files, stream those into landing, and return the main columns."""
+    lake = Lake.sandbox(spark)
+    folder = lake.root / "lines"
+    pages.collect_to_lines(lake, search_pages(spark, data_dir), folder.path)
+    reader = spark.readStream.option("maxFilesPerTrigger", math.ceil(len(folder.glob("part-*")) / 2))
+    run(intake.start_landing(lake, read_line_files(reader, folder.path), UNTIL_CAUGHT_UP))
+    landed = lake.table(LANDING).read()
+    return landed.selectExpr(
+        "id",
+        "batch_id",
+        "created_at",
+        "text",
+        "array_join(hashtags, ',') AS hashtags",
+        "user_username AS username",
+        "media_type",
+        "place_country",
+        *HOUR_COLUMNS,
+    )
+
+
 def stream_refresh_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh the warehouse with each batch of landed rows, and report the ids and rows of every hour."""
     warehouse = warehouse_copy(spark, data_dir, *EXPORTS)
@@ -130,7 +162,8 @@ def stream_trending_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_hashtag_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save a sentiment model, score the stream with it, and return each hashtag's daily counts per sentiment."""
     lake, columns = Lake.sandbox(spark), ("id", "created_at", "hashtags", "text")
-    sentiment.train_and_save(lake, sentiment_examples(spark, data_dir))
+    labels = sentiment_labels(spark, data_dir)
+    sentiment.train_and_save(lake, sentiment.labelled_posts(landing_posts(spark, data_dir), labels, HOLDOUT_START))
     return _live_table(lake, data_dir, windows.start_hashtag_sentiment, windows.HASHTAG_SENTIMENT, *columns)
 
 

@@ -9,6 +9,7 @@ from feedmill.operators.execution import run_concurrently
 from feedmill.operators.reshape import lists_as_text, union_by_name
 from feedmill.plans.inputs import (
     EXPORTS,
+    ids_before_and_after,
     landing_copy,
     landing_posts,
     search_pages,
@@ -50,18 +51,6 @@ def load_dim_media(spark: SparkSession, data_dir: str) -> DataFrame:
     return _rows_gained(spark, data_dir, dimensions.MEDIA)
 
 
-def ids_before_and_after(warehouse: Warehouse, data_dir: str) -> DataFrame:
-    """``dimension``, hour and ``id`` of every row as the dataset stores it and, with ``after`` true, as it is now."""
-    return union_by_name(
-        rows.selectExpr(f"'{dimension.name}' AS dimension", *HOUR_COLUMNS, f"{dimension.key} AS id", f"{after} AS after")
-        for dimension in DIMENSIONS
-        for rows, after in (
-            (stored(warehouse.spark, data_dir, dimension.table), False),
-            (warehouse[dimension.table].read(), True),
-        )
-    )
-
-
 def load_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load all four dimensions from landing and report the rows of each hour before and after."""
     warehouse = warehouse_copy(spark, data_dir, *layout.DIMENSION_TABLES)
@@ -138,10 +127,9 @@ def refresh_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pages_to_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take raw search responses through landing, dimensions and facts to the dashboard; return its top hashtags."""
-    lake = Lake.sandbox(spark)
-    landing.land_pages(lake, search_pages(spark, data_dir))
-    refresh.refresh(Warehouse(lake), lake.table(landing.PAGE_LANDING).read())
-    return lake.table(dashboard.TOP_HASHTAGS).read()
+    warehouse = Warehouse(Lake.sandbox(spark))
+    refresh.refresh_from_pages(warehouse, search_pages(spark, data_dir))
+    return warehouse[dashboard.TOP_HASHTAGS].read()
 
 
 def top_hashtags(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -192,7 +180,7 @@ def recover_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
     lake.table(layout.DIM_TWEET).write_files(stored(spark, data_dir, layout.DIM_TWEET))
     return (
         lake.open(layout.DIM_TWEET)
-        .read()
+        .read_registered()
         .groupBy(*HOUR_COLUMNS)
         .agg(
             F.count("*").alias("row_count"),

@@ -10,7 +10,7 @@ class Location:
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
         self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
         self.path: str = self._system.makeQualified(self._path).toString()
 
@@ -20,12 +20,14 @@ class Location:
     def exists(self) -> bool:
         return self._system.exists(self._path)
 
+    def glob(self, pattern: str) -> list[str]:
+        """The sorted paths below this folder that match a Hadoop glob pattern."""
+        matches = self._system.globStatus((self / pattern)._path) or []
+        return sorted(match.getPath().toString() for match in matches)
+
     def children(self) -> list["Location"]:
         """Entries of the folder by name; none if it does not exist."""
-        if not self.exists():
-            return []
-        paths = sorted(entry.getPath().toString() for entry in self._system.listStatus(self._path))
-        return [Location(self.spark, path) for path in paths]
+        return [Location(self.spark, path) for path in self.glob("*")]
 
     def make_folder(self) -> None:
         self._system.mkdirs(self._path)

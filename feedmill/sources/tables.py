@@ -14,6 +14,9 @@ from feedmill.sources.files import Location, OwnFolder
 # The values of a table's partition columns, all of which are integers.
 Partition = tuple[int, ...]
 
+# Partition levels down to the day.
+_LISTING_DEPTH = 3
+
 
 @dataclass(frozen=True, eq=False)
 class TableSpec:
@@ -56,11 +59,21 @@ class Table:
             self.spark.catalog.recoverPartitions(self.name)
 
     def read(self, partitions: Collection[Partition] | None = None) -> DataFrame:
-        """The table's rows, or those of some partitions; other partitions are not even listed."""
-        self.spark.catalog.refreshTable(self.name)
-        rows = self.spark.table(self.name)
+        """The rows that the table's files hold now, in all partitions or in some; other days are not even listed.
+
+        Files are listed a day at a time, where the catalog would spend a task on every hour for every scan.
+        """
+        folders = self._folders_of(partitions)
+        if not folders:
+            return self._no_rows()
+        rows = self.spark.read.schema(self.spec.schema).option("basePath", self.folder.path).parquet(*folders)
         return rows if partitions is None else rows.where(self._is_in(partitions))
 
+    def read_registered(self) -> DataFrame:
+        """The rows that SQL users see, which are those of the partitions that the catalog knows."""
+        self.spark.catalog.refreshTable(self.name)
+        return self.spark.table(self.name)
+
     def partitions_of(self, rows: DataFrame) -> list[Partition]:
         """The partitions that ``rows`` fall in. Their number follows the calendar, not the volume of data."""
         return sorted(tuple(row) for row in rows.select(*self.spec.partition_by).distinct().collect())
@@ -144,8 +157,8 @@ class Table:
         replaced = {tuple(values) for values in json.loads((saved / "pending").read_text())}
         emptied = replaced.difference(self.partitions_of(rows)) if replaced else ()
         for partition in emptied:
-            folder = "/".join(f"{column}={value}" for column, value in zip(self.spec.partition_by, partition))
-            self._no_rows().drop(*self.spec.partition_by).write.mode("overwrite").parquet((self.folder / folder).path)
+            folder = self.folder / self._path_of(partition)
+            self._no_rows().drop(*self.spec.partition_by).write.mode("overwrite").parquet(folder.path)
 
     def _arranged(self, rows: DataFrame) -> DataFrame:
         rows = rows.selectExpr(*(f"`{name}`" for name in self.spec.schema.names))
@@ -154,17 +167,20 @@ class Table:
     def _no_rows(self) -> DataFrame:
         return self.spark.range(0).drop("id").to(self.spec.schema)
 
+    def _path_of(self, values: Sequence[int | str]) -> str:
+        return "/".join(f"{column}={value}" for column, value in zip(self.spec.partition_by, values))
+
+    def _folders_of(self, partitions: Collection[Partition] | None) -> list[str]:
+        if not self.spec.partition_by:
+            return [self.folder.path]
+        if partitions is None:
+            return self.folder.glob(self._path_of("*" * _LISTING_DEPTH))
+        paths = sorted({self._path_of(partition[:_LISTING_DEPTH]) for partition in partitions})
+        return self.folder.glob(f"{{{','.join(paths)}}}") if paths else []
+
     def _is_in(self, partitions: Collection[Partition]) -> Column:
-        """An exact test, behind one list per column that a metastore can evaluate on its side."""
-        if not partitions:
-            return F.lit(False)
-        columns = self.spec.partition_by
-        tests = [
-            f"{column} IN ({', '.join(map(str, sorted(set(values))))})"
-            for column, values in zip(columns, zip(*partitions))
-        ]
-        paths = ", ".join(sql_text("/".join(map(str, partition))) for partition in partitions)
-        return F.expr(" AND ".join([*tests, f"concat_ws('/', {', '.join(columns)}) IN ({paths})"]))
+        names = ", ".join(sql_text("/".join(map(str, partition))) for partition in partitions)
+        return F.expr(f"concat_ws('/', {', '.join(self.spec.partition_by)}) IN ({names})")
 
 
 def sql_text(text: str) -> str:

@@ -1,6 +1,6 @@
 """Continuous ingest: received lines and search responses go to the raw, landing and quarantine tables."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -10,9 +10,11 @@ from pyspark.sql.streaming import StreamingQuery
 from feedmill import schemas
 from feedmill.ingest import landing, lines, pages
 from feedmill.operators.execution import map_concurrently
+from feedmill.operators.reshape import conform
 from feedmill.sources.lake import Lake
+from feedmill.sources.line_files import LINE_IDS_PER_BATCH, with_line_ids
 from feedmill.sources.tables import TableSpec
-from feedmill.streaming.runner import Interval, for_each_batch, stream_writer
+from feedmill.streaming.runner import BatchTransform, Interval, for_each_batch, stream_writer
 
 INGEST_INTERVAL = "2 seconds"
 
@@ -24,11 +26,13 @@ class Route(NamedTuple):
 
     table: TableSpec
     key: Sequence[str]
-    select: Callable[[DataFrame, int], DataFrame]
+    select: BatchTransform
 
 
-def _append_exactly_once(rows: DataFrame, lake: Lake, name: str, interval: Interval, *routes: Route) -> StreamingQuery:
-    """Append every batch to several tables.
+def _append_exactly_once(
+    rows: DataFrame, lake: Lake, name: str, interval: Interval, parse: BatchTransform, *routes: Route
+) -> StreamingQuery:
+    """Parse every batch once and append it to several tables.
 
     Only the first batch after a restart can have been written before, so only that one is checked against the
     tables. Unlike Spark's file sink this leaves plain folders, which batch jobs can append to and compact.
@@ -46,22 +50,23 @@ def _append_exactly_once(rows: DataFrame, lake: Lake, name: str, interval: Inter
         map_concurrently(lake.spark, write, routes)
         may_be_repeated = False
 
-    return for_each_batch(rows, lake, name, interval, handle)
+    return for_each_batch(rows, lake, name, interval, handle, parse)
 
 
 def start_raw_lines(lake: Lake, feed: DataFrame, interval: Interval = INGEST_INTERVAL) -> StreamingQuery:
     """Keep every line exactly as received in ``RAW_LINES``, where SQL can query it."""
-    writer = stream_writer(feed.select(*RAW_LINES.schema.names), lake, "raw_lines", interval)
+    writer = stream_writer(conform(feed, RAW_LINES.schema), lake, "raw_lines", interval)
     return writer.format("parquet").toTable(lake.open(RAW_LINES).name)
 
 
 def start_landing(lake: Lake, feed: DataFrame, interval: Interval = INGEST_INTERVAL) -> StreamingQuery:
-    """Parse every line once and append it to either the landing table or the quarantine."""
+    """Append every line, from a table of feed lines or from line files, to the landing table or the quarantine."""
     return _append_exactly_once(
-        lines.parse_lines(feed),
+        feed,
         lake,
         "landing",
         interval,
+        lambda batch, number: lines.parse_lines(with_line_ids(batch, after=number * LINE_IDS_PER_BATCH)),
         Route(landing.LANDING, ["line_id"], lambda parsed, _: landing.with_post_hour(lines.accepted(parsed))),
         Route(landing.QUARANTINE, ["line_id"], lambda parsed, _: lines.rejected(parsed)),
     )
@@ -76,10 +81,11 @@ def start_page_landing(lake: Lake, responses: DataFrame, interval: Interval = IN
 
     origin = pages.ORIGIN.names
     return _append_exactly_once(
-        pages.parse_pages(responses),
+        responses,
         lake,
         "page_landing",
         interval,
+        lambda batch, _: pages.parse_pages(batch),
         Route(landing.PAGE_LANDING, origin, lambda *batch: posts(*batch).where("reason IS NULL")),
         Route(landing.PAGE_QUARANTINE, origin, lambda *batch: posts(*batch).where("reason IS NOT NULL")),
         Route(pages.REJECTED_PAGES, ["page_id"], lambda parsed, _: pages.rejected(parsed)),

@@ -3,7 +3,7 @@
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from feedmill import schemas
 from feedmill.ingest.landing import LANDING
@@ -16,12 +16,12 @@ from feedmill.warehouse.refresh import refresh
 REFRESH_INTERVAL = "5 minutes"
 
 
-def landing_stream(lake: Lake) -> DataFrame:
+def landing_stream(lake: Lake, reader: DataStreamReader | None = None) -> DataFrame:
     """The lake's landing table as a stream of its new files.
 
     A file that compaction has replaced may be skipped, because its rows come again in the new one.
     """
-    reader = lake.spark.readStream.schema(schemas.LANDING_POSTS)
+    reader = (reader or lake.spark.readStream).schema(schemas.LANDING_POSTS)
     return reader.options(recursiveFileLookup=True, ignoreMissingFiles=True).parquet(lake.open(LANDING).folder.path)
 
 

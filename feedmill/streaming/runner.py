@@ -13,6 +13,7 @@ from feedmill.sources.lake import Lake
 UNTIL_CAUGHT_UP = None
 
 Interval = str | None
+BatchTransform = Callable[[DataFrame, int], DataFrame]
 
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -30,16 +31,24 @@ def stream_writer(rows: DataFrame, lake: Lake, name: str, interval: Interval) ->
 
 
 def for_each_batch(
-    rows: DataFrame, lake: Lake, name: str, interval: Interval, handle: Callable[[DataFrame, int], None]
+    rows: DataFrame,
+    lake: Lake,
+    name: str,
+    interval: Interval,
+    handle: Callable[[DataFrame, int], None],
+    prepare: BatchTransform = lambda batch, _number: batch,
 ) -> StreamingQuery:
-    """Start calling ``handle`` with each non-empty batch, cached, and its number. A restart may repeat the last."""
+    """Start calling ``handle`` with each non-empty batch, prepared and cached, and with the batch's number.
 
-    def handle_cached(batch: DataFrame, number: int) -> None:
-        with cached(batch):
-            if batch.count():
-                handle(batch, number)
+    A restart may repeat the last call.
+    """
 
-    return stream_writer(rows, lake, name, interval).foreachBatch(handle_cached).start()
+    def handle_prepared(batch: DataFrame, number: int) -> None:
+        with cached(prepare(batch, number)) as prepared:
+            if prepared.count():
+                handle(prepared, number)
+
+    return stream_writer(rows, lake, name, interval).foreachBatch(handle_prepared).start()
 
 
 def run(query: StreamingQuery) -> None:

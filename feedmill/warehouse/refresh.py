@@ -1,8 +1,11 @@
 """The jobs that take the whole warehouse from landing to dashboard."""
 
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame
 
-from feedmill.operators.execution import map_concurrently, run_concurrently
+from feedmill.ingest.landing import PAGE_LANDING, land_pages
+from feedmill.operators.execution import cached, is_small, map_concurrently, run_concurrently
 from feedmill.sources.lake import Lake
 from feedmill.sources.tables import TableSpec
 from feedmill.warehouse import dashboard, layout
@@ -10,10 +13,20 @@ from feedmill.warehouse.dimensions import load_dimensions
 from feedmill.warehouse.facts import load_facts
 from feedmill.warehouse.layout import Star, Warehouse
 
+# Descriptive columns of the dimensions that no fact and no dashboard result reads.
+_UNREPORTED_COLUMNS = ("tweet_text", "edit_history_ids", "name", "profile_description", "location", "profile_image")
+
 
 def refresh_facts_and_dashboard(warehouse: Warehouse, star: Star) -> None:
-    """Bring the facts and the dashboard in line with the dimensions."""
-    run_concurrently(warehouse.spark, lambda: load_facts(warehouse, star), lambda: dashboard.publish(warehouse, star))
+    """Bring the facts and the dashboard in line with the dimensions.
+
+    A large dimension is best scanned by each result for just its columns. A small one costs more to open, hour by
+    hour, than to read, so it is read once.
+    """
+    with ExitStack() as caches:
+        narrow = (rows.drop(*_UNREPORTED_COLUMNS) for rows in star)
+        star = Star(*(caches.enter_context(cached(rows)) if is_small(rows) else rows for rows in narrow))
+        run_concurrently(warehouse.spark, lambda: load_facts(warehouse, star), lambda: dashboard.publish(warehouse, star))
 
 
 def refresh(warehouse: Warehouse, landing: DataFrame) -> None:
@@ -22,6 +35,12 @@ def refresh(warehouse: Warehouse, landing: DataFrame) -> None:
     refresh_facts_and_dashboard(warehouse, warehouse.star())
 
 
+def refresh_from_pages(warehouse: Warehouse, responses: DataFrame) -> None:
+    """The whole product in one run: land the posts of raw search responses, then refresh from what has landed."""
+    land_pages(warehouse.lake, responses)
+    refresh(warehouse, warehouse.lake.table(PAGE_LANDING).read())
+
+
 def rebuild_dimensions(lake: Lake, landing: DataFrame) -> Warehouse:
     """Drop the four dimensions with their rows and load them anew from ``landing`` alone."""
 
