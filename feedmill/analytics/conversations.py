@@ -8,7 +8,7 @@ from feedmill.functions.columns import length_of
 from feedmill.functions.posts import QUOTE, REPLY, RETWEET, has_link, linked_ids
 from feedmill.ingest.deliveries import latest_posts
 from feedmill.operators.forests import find_roots, summarize_descendants
-from feedmill.sources.scratch import Scratch, materialize
+from feedmill.sources.scratch import materialize
 
 
 def summary(landing: DataFrame) -> DataFrame:
@@ -48,11 +48,9 @@ def _edges_to_earlier(posts: DataFrame) -> DataFrame:
 def thread_depths(landing: DataFrame) -> DataFrame:
     """Every post with the post it answers, its topmost collected ancestor and its depth below that."""
     posts = materialize(_posts_linking(landing, (REPLY,)))
-    with Scratch(landing.sparkSession, "replies") as scratch:
-        replies = find_roots(scratch.store(_edges_to_earlier(posts).select("node", "parent")))
     return (
         posts.selectExpr("id AS node")
-        .join(replies, "node", "left")
+        .join(find_roots(_edges_to_earlier(posts)), "node", "left")
         .selectExpr("node AS tweet_id", "parent AS parent_id", "coalesce(root, node) AS root_id", "ifnull(depth, 0) AS depth")
     )
 
@@ -60,16 +58,15 @@ def thread_depths(landing: DataFrame) -> DataFrame:
 def share_cascades(landing: DataFrame) -> DataFrame:
     """How far each shared post spread through retweets and quotes, shares of shares included."""
     shares = _edges_to_earlier(_posts_linking(landing, (RETWEET, QUOTE), "author_id"))
-    with Scratch(landing.sparkSession, "shares") as scratch:
-        edges = scratch.store(shares.selectExpr("node", "parent", "author_id AS label", "created_at AS time"))
-        return summarize_descendants(edges).selectExpr(
-            "node AS tweet_id",
-            "children AS direct_shares",
-            "descendants AS total_shares",
-            "height AS max_depth",
-            "labels AS sharer_count",
-            "latest AS last_share_at",
-        )
+    edges = shares.selectExpr("node", "parent", "author_id AS label", "created_at AS time")
+    return summarize_descendants(edges).selectExpr(
+        "node AS tweet_id",
+        "children AS direct_shares",
+        "descendants AS total_shares",
+        "height AS max_depth",
+        "labels AS sharer_count",
+        "latest AS last_share_at",
+    )
 
 
 def latest_edits(landing: DataFrame) -> DataFrame:

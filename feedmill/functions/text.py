@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 
 from feedmill.functions.columns import ColumnLike, as_column, or_empty
 
-# Word characters are Unicode letters, Unicode numbers and the underscore. The left boundary consumes a character,
-# because Java's lookbehind sees only half of a letter outside the Basic Multilingual Plane.
-WORD_CHARACTER = r"[\p{L}\p{N}_]"
-LEFT_BOUNDARY = r"(?:\A|[^\p{L}\p{N}_])"
-HASHTAG = rf"{LEFT_BOUNDARY}(#(?={WORD_CHARACTER}*?[A-Za-z]){WORD_CHARACTER}+)"
-LINK_OR_MENTION = rf"https?://\S+|@{WORD_CHARACTER}+"
+# Word characters are Unicode letters, Unicode numbers and the underscore. Naming a-z first is only faster. Naming one
+# letter beyond the Basic Multilingual Plane makes Java look behind by whole characters instead of by UTF-16 halves.
+WORD_CHARACTER = "[a-z\\p{L}\\p{N}_\U00010000]"
+HASHTAG = f"#(?<!{WORD_CHARACTER}#)(?={WORD_CHARACTER}*?[A-Za-z]){WORD_CHARACTER}+"
+
+# Links, mentions and hashtags are matched only to be passed over.
+_PLAIN_WORD = rf"https?://\S+|[@#]{WORD_CHARACTER}+|({WORD_CHARACTER}+)"
 
 
 def hashtags(text: ColumnLike) -> Column:
@@ -21,17 +22,17 @@ def hashtags(text: ColumnLike) -> Column:
     A hashtag is a ``#`` that follows no word character, plus the run of word characters after it, provided the run
     holds an ASCII letter.
     """
-    return or_empty(F.regexp_extract_all(text, F.lit(HASHTAG), 1))
+    return or_empty(F.regexp_extract_all(text, F.lit(HASHTAG), 0))
 
 
 def has_hashtag(text: ColumnLike) -> Column:
-    text = as_column(text)
-    return text.contains("#") & text.rlike(HASHTAG)
+    return as_column(text).rlike(HASHTAG)
 
 
 def matches_keyword(text: ColumnLike, keyword: str) -> Column:
     """Whether the text holds the keyword as a whole word, ignoring ASCII case."""
-    return as_column(text).rlike(rf"{LEFT_BOUNDARY}(?i:{re.escape(keyword)})(?!{WORD_CHARACTER})")
+    word = f"(?i:{re.escape(keyword)})"
+    return as_column(text).rlike(f"{word}(?<!{WORD_CHARACTER}{word})(?!{WORD_CHARACTER})")
 
 
 def single_line(text: ColumnLike) -> Column:
@@ -40,6 +41,5 @@ def single_line(text: ColumnLike) -> Column:
 
 
 def words(text: ColumnLike) -> Column:
-    """Lower-case words and hashtags of the whole text, without links and mentions."""
-    prose = F.regexp_replace(F.lower(text), LINK_OR_MENTION, " ")
-    return or_empty(F.regexp_extract_all(prose, F.lit(f"#?{WORD_CHARACTER}+"), 0))
+    """The lower-case words of the whole text, without links, mentions and hashtags."""
+    return or_empty(F.array_remove(F.regexp_extract_all(F.lower(text), F.lit(_PLAIN_WORD), 1), ""))

@@ -13,9 +13,11 @@ TARGET_FILE_BYTES = 128 << 20
 
 def _inventory(landing: DataFrame) -> DataFrame:
     """Rows, files and bytes of each partition."""
-    files = landing.groupBy(*HOUR_COLUMNS, "_metadata.file_name", "_metadata.file_size").count()
+    block_end = F.input_file_block_start() + F.input_file_block_length()
+    placed = landing.select(*HOUR_COLUMNS, F.input_file_name().alias("file"), block_end.alias("block_end"))
+    files = placed.groupBy(*HOUR_COLUMNS, "file").agg(F.count("*").alias("rows"), F.max("block_end").alias("size"))
     return files.groupBy(*HOUR_COLUMNS).agg(
-        F.sum("count").alias("row_count"), F.count("*").alias("file_count"), F.sum("file_size").alias("bytes")
+        F.sum("rows").alias("row_count"), F.count("*").alias("file_count"), F.sum("size").alias("bytes")
     )
 
 

@@ -9,15 +9,16 @@ import math
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct
 from pyspark.ml.linalg import Vectors
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedmill.functions import text, utc
 from feedmill.ingest.deliveries import latest_posts
-from feedmill.sources.scratch import materialize
+from feedmill.sources.scratch import Scratch, materialize
 
 MAX_VOCABULARY = 1 << 16
 MIN_POSTS_PER_WORD = 3
+TOP_WORDS = 8
 
 # Words in more posts than this are filler. No stop word list is needed, so any language works.
 MAX_SHARE_OF_POSTS = 0.1
@@ -26,43 +27,46 @@ MAX_SHARE_OF_POSTS = 0.1
 NO_TOPIC = 0
 
 
-def _inverse_frequencies(posts: DataFrame, max_share: float) -> dict[str, float]:
-    """The model's vocabulary, most frequent word first, with the weight of each word."""
-    post_count = posts.count()
+def _word_weights(posts: DataFrame, post_count: int, max_share: float) -> dict[str, float]:
+    """The model's vocabulary with each word's inverse document frequency."""
     words = posts.select(F.explode("words").alias("word")).groupBy("word").count()
     telling = words.where(F.col("count").between(MIN_POSTS_PER_WORD, max_share * post_count))
     vocabulary = telling.orderBy(F.desc("count"), "word").limit(MAX_VOCABULARY).collect()
     return {word: math.log(1 + post_count / count) for word, count in vocabulary}
 
 
-def assign_topics(
-    landing: DataFrame, k: int = 12, top_words: int = 8, max_share: float = MAX_SHARE_OF_POSTS, seed: int = 1
-) -> DataFrame:
-    """Every post's ``id`` and ``post_date`` with its ``topic``, from 1 to ``k``, and that topic's ``top_words``."""
-    words = F.array_distinct(F.filter(text.words("text"), lambda word: ~word.startswith("#")))
-    posts = latest_posts(landing, utc.date_of("created_at").alias("post_date"), "text")
-    posts = materialize(posts.select("id", "post_date", words.alias("words")))
+def _vectorized(posts: DataFrame, weights: dict[str, float]) -> DataFrame:
+    counting = CountVectorizerModel.from_vocabulary(list(weights), inputCol="words", outputCol="counts")
+    scale = Vectors.dense(list(weights.values()))
+    weighting = ElementwiseProduct(scalingVec=scale, inputCol="counts", outputCol="features")
+    return weighting.transform(counting.transform(posts)).drop("words", "counts")
 
-    def labelled(rows: DataFrame, topic: str, descriptions: list[str]) -> DataFrame:
-        described = F.get(F.lit(["", *descriptions]), F.expr(topic))
-        return rows.select("id", "post_date", F.expr(topic).alias("topic"), described.alias("top_words"))
 
-    weights = _inverse_frequencies(posts, max_share)
-    if not weights:
-        return labelled(posts, str(NO_TOPIC), [])
-    vocabulary = list(weights)
-    counting = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="words", outputCol="counts")
-    weighting = ElementwiseProduct(scalingVec=Vectors.dense(list(weights.values())), inputCol="counts", outputCol="features")
-    vectors = weighting.transform(counting.transform(posts))
-    has_words = F.array_size(F.unwrap_udt("counts")["values"]) > 0
+def _labelled(posts: DataFrame, topic: Column, descriptions: list[str]) -> DataFrame:
+    top_words = F.get(F.lit(["", *descriptions]), topic)
+    return posts.select("id", "post_date", topic.alias("topic"), top_words.alias("top_words"))
+
 
+def assign_topics(landing: DataFrame, k: int = 12, max_share: float = MAX_SHARE_OF_POSTS, seed: int = 1) -> DataFrame:
+    """Every post's ``id`` and ``post_date`` with its ``topic``, from 1 to ``k``, and that topic's ``top_words``."""
+    texts = latest_posts(landing, utc.date_of("created_at").alias("post_date"), "text")
+    with Scratch(landing.sparkSession, "topics") as scratch:
+        words = F.array_distinct(text.words("text")).alias("words")
+        posts, post_count = scratch.store_counted(texts.select("id", "post_date", words))
+        weights = _word_weights(posts, post_count, max_share)
+        if not weights:
+            return _labelled(texts, F.lit(NO_TOPIC), [])
+        vectors = materialize(_vectorized(posts, weights))
+
+    has_words = F.array_size(F.unwrap_udt("features")["values"]) > 0
     model = KMeans(k=k, distanceMeasure="cosine", seed=seed).fit(vectors.where(has_words))
+    vocabulary = list(weights)
     descriptions = [
-        ", ".join(vocabulary[index] for index in (-centre).argsort(kind="stable")[:top_words] if centre[index] > 0)
+        ", ".join(vocabulary[index] for index in (-centre).argsort(kind="stable")[:TOP_WORDS] if centre[index] > 0)
         for centre in model.clusterCenters()
     ]
-    assigned = labelled(model.transform(vectors.where(has_words)), "prediction + 1", descriptions)
-    return assigned.unionByName(labelled(vectors.where(~has_words), str(NO_TOPIC), []))
+    assigned = _labelled(model.transform(vectors.where(has_words)), F.col("prediction") + 1, descriptions)
+    return assigned.unionByName(_labelled(vectors.where(~has_words), F.lit(NO_TOPIC), []))
 
 
 def daily_topics(landing: DataFrame, k: int = 12) -> DataFrame:

@@ -6,13 +6,16 @@ The graph shrinks with every pass, and the merges are traced back to the origina
 from collections.abc import Callable
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedmill.sources.scratch import Scratch, materialize
 
-# Given symmetric (node, neighbour, weight) links and the number of the pass, which nodes join which ``leader``.
-ChooseMerges = Callable[[DataFrame, int], DataFrame]
+# Given symmetric (node, neighbour, weight) links and the number of the pass, which nodes take which ``leader``'s name.
+ChooseMerges = Callable[[DataFrame, int, Scratch], DataFrame]
+
+# Communities usually settle within this many passes. If not, long chains of mergers are holding each other up.
+_PASSES_BEFORE_BREAKING_CHAINS = 3
 
 
 def _summed(links: DataFrame) -> DataFrame:
@@ -27,19 +30,19 @@ def _renamed(rows: DataFrame, column: str, merges: DataFrame) -> DataFrame:
 def _contract(edges: DataFrame, choose_merges: ChooseMerges) -> DataFrame:
     """Merge until nothing is chosen. Each ``node`` gets its ``strength``, and its group's first member and size."""
     both_ways = edges.selectExpr("stack(2, first, second, second, first) AS (node, neighbour)", "weight")
+    between_groups = F.col("node") != F.col("neighbour")
     with Scratch(edges.sparkSession, "contraction") as scratch:
-        links = original = scratch.store(_summed(both_ways))
-        passes = []
+        links, open_links = scratch.store_counted(_summed(both_ways), between_groups)
+        members = links.groupBy("node").agg(F.sum("weight").alias("strength")).withColumn("label", F.col("node"))
         for number in count():
-            merges = scratch.store(choose_merges(links, number))
-            if merges.isEmpty():
+            if not open_links:
+                break
+            merges, merge_count = scratch.store_counted(choose_merges(links, number, scratch))
+            if not merge_count:
                 break
-            passes.append(merges)
-            links = scratch.store(_summed(_renamed(_renamed(links, "node", merges), "neighbour", merges)))
-
-        members = original.groupBy("node").agg(F.sum("weight").alias("strength")).withColumn("label", F.col("node"))
-        for merges in passes:
             members = _renamed(members, "label", merges)
+            contracted = _summed(_renamed(_renamed(links, "node", merges), "neighbour", merges))
+            links, open_links = scratch.store_counted(contracted, between_groups)
         members = materialize(members)
     groups = members.groupBy("label").agg(F.min("node").alias("group"), F.count("*").alias("size"))
     return members.join(groups, "label").select("node", "group", "size", "strength")
@@ -48,42 +51,55 @@ def _contract(edges: DataFrame, choose_merges: ChooseMerges) -> DataFrame:
 def connected_components(edges: DataFrame) -> DataFrame:
     """``node``, ``group`` and ``size`` for undirected ``(first, second)`` edges.
 
-    Every node takes the name of the member of its neighbourhood with the lowest hash. A new hash for each pass
-    shrinks any graph by a constant factor, long paths included (Boegeholz, Brand and Todor, 2020).
+    Every node points to its neighbour with the lowest hash, and takes the name of that neighbour or of the one it
+    points to in turn, whichever hashes lower. A new hash for each pass shrinks any graph by a constant factor, long
+    paths included (after Boegeholz, Brand and Todor, 2020).
     """
 
-    def choose_merges(links: DataFrame, number: int) -> DataFrame:
-        own, other = (F.struct(F.xxhash64(end, F.lit(number)), F.col(end).alias("id")) for end in ("node", "neighbour"))
-        leaders = links.groupBy("node").agg(F.min(F.least(own, other))["id"].alias("leader"))
-        return leaders.where("leader != node")
+    def choose_merges(links: DataFrame, number: int, _scratch: Scratch) -> DataFrame:
+        def by_hash(column: str) -> Column:
+            return F.expr(f"struct(xxhash64({column}, {number}) AS hash, {column} AS id)")
+
+        pointers = links.where("node != neighbour").groupBy("node").agg(F.min(by_hash("neighbour"))["id"].alias("near"))
+        return (
+            pointers.join(pointers.toDF("near", "far"), "near")
+            .select("node", F.least(by_hash("near"), by_hash("far"))["id"].alias("leader"))
+            .where("leader != node")
+        )
 
     return _contract(edges.withColumn("weight", F.lit(1)), choose_merges).drop("strength")
 
 
+def _wishes(links: DataFrame, total_strength: int) -> DataFrame:
+    """The communities whose best merger by modularity is with a stronger neighbour, their ``leader``."""
+    strengths = links.where("node IS NOT NULL").groupBy("node").agg(F.sum("weight").alias("own"))
+    return (
+        links.where("node != neighbour")
+        .join(strengths, "node")
+        .join(strengths.toDF("neighbour", "other"), "neighbour")
+        .withColumn("gain", F.expr(f"weight - double(own) * other / {total_strength}"))
+        .where("gain > 0")
+        .groupBy("node", "own")
+        .agg(F.max(F.struct("gain", "other", "neighbour")).alias("best"))
+        .where("own < best.other OR own = best.other AND node < best.neighbour")
+        .selectExpr("node", "best.neighbour AS leader")
+    )
+
+
 def modularity_communities(edges: DataFrame) -> DataFrame:
     """``node``, ``group``, ``size`` and ``strength`` for undirected ``(first, second, weight)`` edges.
 
-    Every community looks for the neighbour whose merger adds most modularity and joins it if that one is stronger and
-    stays put. Communities grow along links, so each is connected. No step depends on partitioning or row order.
+    Every community wishes to join the neighbour whose merger adds most modularity, and does so if that one stays put
+    or joins one that does. Communities grow along links, so each is connected. No step depends on partitioning or row
+    order. The edges are read twice.
     """
-    total_strength = 2 * (edges.agg(F.sum("weight")).first()[0] or 1)
-
-    def choose_merges(links: DataFrame, number: int) -> DataFrame:
-        strengths = links.groupBy("node").agg(F.sum("weight").alias("own"))
-        wishes = (
-            links.where("node != neighbour")
-            .join(strengths, "node")
-            .join(strengths.selectExpr("node AS neighbour", "own AS other"), "neighbour")
-            .withColumn("gain", F.expr(f"weight - own / {total_strength} * other"))
-            .where("gain > 0")
-            .groupBy("node", "own")
-            .agg(F.max(F.struct("gain", "other", "neighbour")).alias("best"))
-            .where("own < best.other OR own = best.other AND node < best.neighbour")
-            .selectExpr("node", "best.neighbour AS leader")
-        )
-        # In a chain of wishes only the last could be granted, so half of those who are wished for wait a pass.
-        waiting = wishes.selectExpr("leader AS node").where(F.xxhash64("node", F.lit(number)) < 0).distinct()
-        moving = wishes.join(waiting, "node", "left_anti")
-        return moving.join(moving.selectExpr("node AS leader"), "leader", "left_anti")
+    total_strength = 2 * (edges.agg(F.sum("weight")).first()[0] or 0)
+
+    def choose_merges(links: DataFrame, number: int, scratch: Scratch) -> DataFrame:
+        wishes = scratch.store(_wishes(links, total_strength))
+        if number >= _PASSES_BEFORE_BREAKING_CHAINS:
+            waiting = wishes.selectExpr("leader AS node").where(f"xxhash64(node, {number}) < 0").distinct()
+            wishes = wishes.join(waiting, "node", "left_anti")
+        return _renamed(wishes, "leader", wishes).join(wishes.selectExpr("node AS leader"), "leader", "left_anti")
 
     return _contract(edges, choose_merges)

@@ -1,36 +1,41 @@
 """Walks over forests of any depth, given as one ``(node, parent)`` row per node that has a parent.
 
-Both walks double their stride with every pass, so a chain of a million nodes takes twenty passes.
+Both walks at least double their stride with every pass, so a chain of a million nodes takes at most twenty.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedmill.operators.reshape import union_by_name
 from feedmill.sources.scratch import Scratch, materialize
 
+JUMPS_PER_PASS = 3
+
+
+def _climbed(climbing: DataFrame, known: DataFrame) -> DataFrame:
+    """Move every node's ``root`` on to the farthest ancestor known of it; without one, the node has ``arrived``."""
+    above = known.selectExpr("node AS root", "root AS next_root", "depth AS next_depth", "arrived AS next_arrived")
+    return climbing.join(above, "root", "left").selectExpr(
+        "node",
+        "parent",
+        "coalesce(next_root, root) AS root",
+        "depth + coalesce(next_depth, 0) AS depth",
+        "coalesce(next_arrived, true) AS arrived",
+    )
+
 
 def find_roots(edges: DataFrame) -> DataFrame:
     """``node``, ``parent``, the ``root`` that its parents lead to, and the ``depth`` below it."""
     with Scratch(edges.sparkSession, "roots") as scratch:
-        climbing = edges.selectExpr("node", "parent", "parent AS root", "1 AS depth", "false AS arrived")
-        finished = [climbing.limit(0)]
-        while not climbing.isEmpty():
-            above = union_by_name([climbing, *finished]).selectExpr(
-                "node AS root", "root AS next_root", "depth AS next_depth", "arrived AS next_arrived"
-            )
-            jumped = scratch.store(
-                climbing.join(above, "root", "left").selectExpr(
-                    "node",
-                    "parent",
-                    "coalesce(next_root, root) AS root",
-                    "depth + coalesce(next_depth, 0) AS depth",
-                    "coalesce(next_arrived, true) AS arrived",
-                )
-            )
-            finished.append(jumped.where("arrived"))
-            climbing = jumped.where("NOT arrived")
-        return materialize(union_by_name(finished).drop("arrived"))
+        start = edges.selectExpr("node", "parent", "parent AS root", "1 AS depth", "false AS arrived")
+        climbing, remaining = scratch.store_counted(start)
+        finished = climbing.limit(0)
+        while remaining:
+            known = climbing.union(finished)
+            for _ in range(JUMPS_PER_PASS):
+                climbing = _climbed(climbing, known)
+            climbed, remaining = scratch.store_counted(climbing, ~F.col("arrived"))
+            finished, climbing = finished.union(climbed.where("arrived")), climbed.where("NOT arrived")
+        return materialize(finished.drop("arrived"))
 
 
 def summarize_descendants(edges: DataFrame) -> DataFrame:
@@ -51,17 +56,19 @@ def summarize_descendants(edges: DataFrame) -> DataFrame:
         )
 
     with Scratch(edges.sparkSession, "descendants") as scratch:
+        edges, jump_count = scratch.store_counted(edges)
         # ``below`` covers descendants up to ``stride`` steps away; ``jumps`` leads exactly that many steps up.
         stride, jumps = 1, edges.selectExpr("node", "parent AS ancestor")
         below = edges.selectExpr(
             "parent AS node", "label", "1L AS children", "1L AS descendants", "1 AS height", "time AS latest"
         )
-        while not jumps.isEmpty():
+        while jump_count:
             lifted = below.join(jumps, "node").selectExpr(
                 "ancestor AS node", "label", "0L AS children", "descendants", f"height + {stride} AS height", "latest"
             )
             below = scratch.store(merged(below.unionByName(lifted), "node", "label"))
             onward = jumps.selectExpr("node AS ancestor", "ancestor AS beyond")
-            jumps = scratch.store(jumps.join(onward, "ancestor").selectExpr("node", "beyond AS ancestor"))
+            doubled = jumps.join(onward, "ancestor").selectExpr("node", "beyond AS ancestor")
+            jumps, jump_count = scratch.store_counted(doubled)
             stride *= 2
         return materialize(merged(below, "node", labels=True))

@@ -1,6 +1,11 @@
-"""Weighted PageRank that stops on a proven error bound instead of after a fixed number of passes."""
+"""Weighted PageRank that stops on a proven error bound instead of after a fixed number of passes.
 
-from pyspark.sql import DataFrame, Observation
+Up to a common factor, the ranks solve ``score = 1 + damping * (what the neighbours' scores send)``. Every node has a
+``score`` and a ``pending`` amount by which that equation is still off; settling it passes a damped share on along the
+edges (Andersen, Chung and Lang, 2006). Only amounts that matter are settled, so late steps use few edges.
+"""
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedmill.operators.execution import cached, shuffle_partitions
@@ -9,68 +14,90 @@ from feedmill.sources.scratch import Scratch, materialize
 # The edges that leave one node are split into shards of about this size, so that no task owns a whole hub.
 SHARD_EDGES = 100_000
 
+STEPS_PER_PASS = 4
+
+# Rescaling halves the passes needed in practice. Without it convergence is certain, so it is given up after a while.
+RESCALED_PASSES = 16
+
 
 def _nodes(edges: DataFrame, shard_edges: int) -> DataFrame:
     ends = edges.selectExpr("stack(2, source, weight, target, NULL) AS (node, out_weight)")
     return ends.groupBy("node").agg(
         F.sum("out_weight").alias("out_weight"),
-        F.ceil(F.count("out_weight") / shard_edges).alias("shards"),
+        F.expr(f"count(out_weight) DIV {shard_edges} + 1 AS shards"),
         F.count_if(F.isnull("out_weight")).alias("in_degree"),
     )
 
 
-def _transitions(edges: DataFrame, nodes: DataFrame) -> DataFrame:
-    """Each edge's share of its source's score, laid out once for all joins so that passes shuffle only scores."""
-    shares = edges.join(nodes, F.col("source") == F.col("node")).selectExpr(
-        "node", "pmod(xxhash64(target), shards) AS shard", "target", "weight / out_weight AS share"
+def _transitions(edges: DataFrame, nodes: DataFrame, damping: float) -> DataFrame:
+    """The ``share`` of its source's amount that each edge carries, laid out once so that steps never shuffle edges.
+
+    Every node also has a link to itself without a share, over which it keeps what it does not send.
+    """
+    shares = (
+        edges.join(nodes, F.col("source") == F.col("node"))
+        .join(nodes.selectExpr("node AS target", "shards AS target_shards"), "target")
+        .selectExpr(
+            "node",
+            "pmod(xxhash64(target), shards) AS shard",
+            "target",
+            "target_shards",
+            f"{damping!r}D * weight / out_weight AS share",
+        )
     )
-    tasks = shuffle_partitions(edges.sparkSession)
-    return shares.repartition(tasks, "node", "shard").sortWithinPartitions("node", "shard")
+    links = shares.union(nodes.selectExpr("node", "0L", "node AS target", "shards", "NULL"))
+    return links.repartition(shuffle_partitions(edges.sparkSession), "node", "shard")
 
 
-def _next_scores(scores: DataFrame, transitions: DataFrame, damping: float, base: float) -> DataFrame:
-    senders = scores.where("shards > 0").selectExpr("node", "score", "explode(sequence(0, shards - 1)) AS shard")
-    received = transitions.join(senders, ["node", "shard"]).selectExpr("target AS node", "score * share AS received")
+def _step(state: DataFrame, transitions: DataFrame, negligible: float) -> DataFrame:
+    """Settle every pending amount that is more than ``negligible``."""
+    senders = state.selectExpr(
+        "*", f"if(abs(pending) > {negligible!r}D, pending, 0) AS sent", "explode(sequence(0, shards - 1)) AS shard"
+    )
     return (
-        scores.select("node", "shards", "in_degree", "score")
-        .unionByName(received, allowMissingColumns=True)
-        .groupBy("node")
-        .agg(
-            F.expr("max(shards) AS shards"),
-            F.expr("max(in_degree) AS in_degree"),
-            F.expr("max(score) AS previous"),
-            F.expr(f"{base!r}D + {damping!r}D * coalesce(sum(received), 0) AS score"),
-        )
+        transitions.join(senders.hint("shuffle_hash"), ["node", "shard"])
+        .where("share IS NULL OR sent != 0")
+        .groupBy("target", "target_shards")
+        .agg(F.expr("sum(if(share IS NULL, score + sent, 0))"), F.expr("sum(coalesce(sent * share, pending - sent))"))
+        .toDF("node", "shards", "score", "pending")
     )
 
 
+def _pass(state: DataFrame, transitions: DataFrame, negligible: float) -> DataFrame:
+    """Take several steps. Nodes with nothing to send stay out of them and only collect what reached them."""
+    is_active = F.abs("pending") > negligible
+    moving = state.where(is_active)
+    for _ in range(STEPS_PER_PASS):
+        moving = _step(moving, transitions, negligible)
+    combined = moving.union(state.where(~is_active)).groupBy("node", "shards").sum("score", "pending")
+    return combined.toDF(*state.columns)
+
+
 def pagerank(
     edges: DataFrame, damping: float = 0.85, relative_error: float = 0.009, shard_edges: int = SHARD_EDGES
 ) -> DataFrame:
     """``node``, ``score`` and ``in_degree`` for distinct ``(source, target, weight)`` edges. Scores add up to 1.
 
-    Nodes without outgoing edges share their score with all nodes. Each pass gives every node the same ``base`` plus
-    what its neighbours send. If that moves all scores by between ``fall`` and ``rise``, each is within
-    ``(rise - fall) / (base - rise)`` of its limit, relatively, because the limit is a non-negative linear function of
-    the base that each node gets.
+    Nodes without outgoing edges share their score with all nodes. The solution is a non-negative linear function of
+    the 1 that each node starts with, so with all pending amounts between ``low`` and ``high``, no score is off by more
+    than ``(high - low) / (1 - high)`` of itself.
     """
     with Scratch(edges.sparkSession, "pagerank") as scratch:
         edges = scratch.store(edges)
-        scores = scratch.store(_nodes(edges, shard_edges)).withColumn("score", F.lit(1.0))
-        node_count, stranded = scores.selectExpr("greatest(count(*), 1)", "count_if(shards = 0)").first()
-        with cached(_transitions(edges, scores)) as transitions:
-            settled = scores.isEmpty()
+        nodes, node_count = scratch.store_counted(_nodes(edges, shard_edges))
+        state, total = nodes.selectExpr("node", "shards", "0D AS score", "1D AS pending"), 1.0
+        with cached(_transitions(edges, nodes, damping)) as transitions:
+            passes, settled = 0, transitions.count() == 0
             while not settled:
-                base = 1 - damping + damping * stranded / node_count
-                progress = Observation()
-                scores = scratch.store(
-                    _next_scores(scores, transitions, damping, base).observe(
-                        progress,
-                        F.expr("sum(if(shards = 0, score, 0)) AS stranded"),
-                        F.expr("max(score - previous) AS rise"),
-                        F.expr("min(score - previous) AS fall"),
+                state = _pass(state, transitions, negligible=relative_error / 5)
+                measures = map(F.expr, ("min(pending)", "max(pending)", "sum(pending)", "sum(score)"))
+                state, (low, high, unsettled, total) = scratch.store_measured(state, *measures)
+                passes, settled = passes + 1, high - low < relative_error * (1 - high)
+                if not settled and passes <= RESCALED_PASSES:
+                    # The multiple of the scores whose pending amounts cancel out overall.
+                    factor = f"{node_count / (node_count - unsettled)!r}D"
+                    state = state.selectExpr(
+                        "node", "shards", f"{factor} * score AS score", f"1 - {factor} * (1 - pending) AS pending"
                     )
-                )
-                stranded, rise, fall = (progress.get[name] for name in ("stranded", "rise", "fall"))
-                settled = rise - fall <= relative_error * (base - rise)
-        return materialize(scores.select("node", (F.col("score") / node_count).alias("score"), "in_degree"))
+        ranks = state.select("node", (F.col("score") / total).alias("score"))
+        return materialize(ranks.join(nodes.select("node", "in_degree"), "node"))

@@ -7,7 +7,8 @@ true size. Everything goes below the folder that the cluster names in ``spark.ch
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from feedmill.sources.files import Location, OwnFolder
 
@@ -42,6 +43,19 @@ class Scratch(OwnFolder):
         rows.write.parquet(path)
         return self.spark.read.schema(rows.schema).parquet(path)
 
+    def store_measured(self, rows: DataFrame, *measures: Column) -> tuple[DataFrame, list]:
+        """Store rows and evaluate aggregates over them in the same pass."""
+        observation = Observation()
+        named = {f"measure_{index}": measure for index, measure in enumerate(measures)}
+        stored = self.store(rows.observe(observation, *(measure.alias(name) for name, measure in named.items())))
+        values = observation.get
+        return stored, [values[name] for name in named]
+
+    def store_counted(self, rows: DataFrame, condition: Column | None = None) -> tuple[DataFrame, int]:
+        """Store rows and count them, or those that meet a condition."""
+        stored, (count,) = self.store_measured(rows, F.count("*") if condition is None else F.count_if(condition))
+        return stored, count
+
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Store rows that a lazy result goes on reading. Like a checkpoint, the files outlive the call."""
