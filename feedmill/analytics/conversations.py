@@ -8,6 +8,7 @@ from feedmill.functions.columns import length_of
 from feedmill.functions.posts import QUOTE, REPLY, RETWEET, has_link, linked_ids
 from feedmill.ingest.deliveries import latest_posts
 from feedmill.operators.forests import find_roots, summarize_descendants
+from feedmill.operators.joins import skew_join
 from feedmill.sources.scratch import materialize
 
 
@@ -42,7 +43,7 @@ def _posts_linking(landing: DataFrame, types: tuple[str, ...], *columns: str) ->
 def _edges_to_earlier(posts: DataFrame) -> DataFrame:
     """The links whose parent was collected and is strictly older, which rules out cycles."""
     parents = posts.selectExpr("id AS parent", "created_at AS parent_at")
-    return posts.join(parents, "parent").where("parent_at < created_at").withColumnRenamed("id", "node")
+    return skew_join(posts, parents, ["parent"]).where("parent_at < created_at").withColumnRenamed("id", "node")
 
 
 def thread_depths(landing: DataFrame) -> DataFrame:

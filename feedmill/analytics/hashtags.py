@@ -7,6 +7,7 @@ from feedmill.functions import utc
 from feedmill.functions.columns import descending, distinct_items, or_zero
 from feedmill.ingest.deliveries import latest_posts, post_hashtags
 from feedmill.operators.contraction import modularity_communities
+from feedmill.operators.joins import skew_join
 from feedmill.operators.pairs import frequent_pairs
 from feedmill.operators.ranking import top_per_group
 from feedmill.sources.scratch import materialize
@@ -38,7 +39,7 @@ def daily_top(landing: DataFrame, k: int = 10) -> DataFrame:
         .agg(F.collect_list(F.struct("standing", "hashtag")).alias("watched"))
     )
     previous_ranks = (
-        day_before.join(watched, "post_date")
+        skew_join(day_before, watched, ["post_date"])
         .withColumn("leader", F.explode("watched"))
         .where(F.struct("standing", "hashtag") <= F.col("leader"))
         .groupBy("post_date", "leader.hashtag")
@@ -98,8 +99,8 @@ def cooccurrence(landing: DataFrame, min_posts: int = MIN_SHARED_POSTS) -> DataF
     return (
         frequent_pairs(sets, "hashtags", min_posts)
         .toDF("hashtag_a", "hashtag_b", "pair_count")
-        .join(frequent.toDF("hashtag_a", "count_a"), "hashtag_a")
-        .join(frequent.toDF("hashtag_b", "count_b"), "hashtag_b")
+        .transform(skew_join, frequent.toDF("hashtag_a", "count_a"), ["hashtag_a"])
+        .transform(skew_join, frequent.toDF("hashtag_b", "count_b"), ["hashtag_b"])
         .selectExpr(
             "hashtag_a",
             "hashtag_b",

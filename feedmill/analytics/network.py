@@ -7,6 +7,7 @@ from feedmill.functions.columns import distinct_items
 from feedmill.functions.posts import QUOTE, RETWEET, linked_ids, mentioned_ids
 from feedmill.ingest.deliveries import latest_posts
 from feedmill.operators.contraction import connected_components
+from feedmill.operators.joins import skew_join
 from feedmill.operators.pagerank import pagerank
 
 
@@ -31,7 +32,7 @@ def interaction_edges(landing: DataFrame) -> DataFrame:
     direct = _targets_by_kind(posts, "target_id", mention=F.col("mentioned"), reply=F.array("in_reply_to_user_id"))
     shares = (
         _targets_by_kind(posts, "shared_id", retweet=F.col("retweeted"), quote=F.col("quoted"))
-        .join(posts.selectExpr("id AS shared_id", "author_id AS target_id"), "shared_id")
+        .transform(skew_join, posts.selectExpr("id AS shared_id", "author_id AS target_id"), ["shared_id"])
         .drop("shared_id")
         .distinct()
     )

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from feedmill.functions.columns import descending, distinct_items, or_zero
 from feedmill.functions.posts import MISSING_TEXT
 from feedmill.ingest.deliveries import latest_posts
+from feedmill.operators.joins import skew_join
 from feedmill.operators.ranking import top_per_group
 from feedmill.schemas import HOUR_COLUMNS
 
@@ -23,7 +24,7 @@ def top_hashtags_by_country(tweets: DataFrame, places: DataFrame, k: int = 5) ->
         .agg(F.min(latest_first)["place_country_code"].alias("country_code"))
     )
     uses = (
-        tweets.join(countries, "tweet_location")
+        skew_join(tweets, countries, ["tweet_location"])
         .select("country_code", "tweet_id", F.explode(distinct_items("hashtags_list")).alias("hashtag"))
         .groupBy("country_code", "hashtag")
         .agg(F.count_distinct("tweet_id").alias("tweet_count"))

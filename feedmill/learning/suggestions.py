@@ -13,6 +13,7 @@ from feedmill.functions.columns import distinct_items
 from feedmill.ingest.deliveries import latest_posts
 from feedmill.operators.contraction import modularity_communities
 from feedmill.operators.execution import shuffle_partitions
+from feedmill.operators.joins import skew_join
 from feedmill.operators.pairs import frequent_pairs
 from feedmill.operators.ranking import top_per_group
 from feedmill.operators.sequences import RANGE, number_in_blocks, with_order_range
@@ -30,9 +31,9 @@ _PAGE_SIZE = 1000
 
 def _peer_groups(uses: DataFrame, popularity: DataFrame, communities: DataFrame) -> DataFrame:
     """Each author's main community. Hashtags that nearly everyone uses say little about it."""
+    topics = communities.selectExpr("node AS hashtag", "xxhash64(group) AS peers")
     return (
-        uses.join(communities.selectExpr("node AS hashtag", "xxhash64(group) AS peers"), "hashtag")
-        .join(popularity, "hashtag")
+        skew_join(uses, popularity.join(topics, "hashtag"), ["hashtag"])
         .groupBy("author_id", "peers")
         .agg(F.expr("sum(posts * ceil(-1000 * ln(share))) AS affinity"))
         .groupBy("author_id")
@@ -41,7 +42,8 @@ def _peer_groups(uses: DataFrame, popularity: DataFrame, communities: DataFrame)
 
 
 def _scores(uses: DataFrame, groups: DataFrame, candidates: DataFrame) -> DataFrame:
-    among_peers = uses.join(groups, "author_id").groupBy("peers", "hashtag").count().join(candidates, "hashtag")
+    peer_counts = skew_join(uses, groups, ["author_id"]).groupBy("peers", "hashtag").count()
+    among_peers = peer_counts.join(candidates, "hashtag")
     overall = candidates.withColumns({"peers": F.lit(_EVERYONE), "count": F.lit(0)})
     return among_peers.unionByName(overall).selectExpr("peers", "hashtag", f"count + {POPULARITY_WEIGHT} * share AS score")
 
@@ -86,7 +88,7 @@ def suggest_hashtags(landing: DataFrame, cutoff: datetime, k: int = 5, min_autho
         scores = scratch.store(_scores(uses, groups, popularity.where(F.col("authors") >= min_authors)))
         offers = (
             _places_to_read(uses, groups, k)
-            .join(_rankings(scores), ["peers", "place"])
+            .transform(skew_join, _rankings(scores), ["peers", "place"])
             .groupBy("author_id", "hashtag")
             .agg(F.max("score").alias("score"))
             .join(uses, ["author_id", "hashtag"], "left_anti")

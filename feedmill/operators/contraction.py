@@ -9,6 +9,7 @@ from itertools import count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feedmill.operators.joins import skew_join
 from feedmill.sources.scratch import Scratch, materialize
 
 # Given symmetric (node, neighbour, weight) links and the number of the pass, which nodes take which ``leader``'s name.
@@ -24,7 +25,7 @@ def _summed(links: DataFrame) -> DataFrame:
 
 def _renamed(rows: DataFrame, column: str, merges: DataFrame) -> DataFrame:
     names = merges.selectExpr(f"node AS {column}", "leader AS new_name")
-    return rows.join(names, column, "left").withColumn(column, F.coalesce("new_name", column)).drop("new_name")
+    return skew_join(rows, names, [column], "left").withColumn(column, F.coalesce("new_name", column)).drop("new_name")
 
 
 def _contract(edges: DataFrame, choose_merges: ChooseMerges) -> DataFrame:
@@ -45,7 +46,7 @@ def _contract(edges: DataFrame, choose_merges: ChooseMerges) -> DataFrame:
             links, open_links = scratch.store_counted(contracted, between_groups)
         members = materialize(members)
     groups = members.groupBy("label").agg(F.min("node").alias("group"), F.count("*").alias("size"))
-    return members.join(groups, "label").select("node", "group", "size", "strength")
+    return skew_join(members, groups, ["label"]).select("node", "group", "size", "strength")
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -62,7 +63,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
         pointers = links.where("node != neighbour").groupBy("node").agg(F.min(by_hash("neighbour"))["id"].alias("near"))
         return (
-            pointers.join(pointers.toDF("near", "far"), "near")
+            skew_join(pointers, pointers.toDF("near", "far"), ["near"])
             .select("node", F.least(by_hash("near"), by_hash("far"))["id"].alias("leader"))
             .where("leader != node")
         )
@@ -75,8 +76,8 @@ def _wishes(links: DataFrame, total_strength: int) -> DataFrame:
     strengths = links.where("node IS NOT NULL").groupBy("node").agg(F.sum("weight").alias("own"))
     return (
         links.where("node != neighbour")
-        .join(strengths, "node")
-        .join(strengths.toDF("neighbour", "other"), "neighbour")
+        .transform(skew_join, strengths, ["node"])
+        .transform(skew_join, strengths.toDF("neighbour", "other"), ["neighbour"])
         .withColumn("gain", F.expr(f"weight - double(own) * other / {total_strength}"))
         .where("gain > 0")
         .groupBy("node", "own")

@@ -30,7 +30,7 @@ def _nodes(edges: DataFrame, shard_edges: int) -> DataFrame:
 
 
 def _transitions(edges: DataFrame, nodes: DataFrame, damping: float) -> DataFrame:
-    """The ``share`` of its source's amount that each edge carries, laid out once so that steps never shuffle edges.
+    """The ``share`` of its source's amount that each edge carries.
 
     Every node also has a link to itself without a share, over which it keeps what it does not send.
     """
@@ -45,8 +45,7 @@ def _transitions(edges: DataFrame, nodes: DataFrame, damping: float) -> DataFram
             f"{damping!r}D * weight / out_weight AS share",
         )
     )
-    links = shares.union(nodes.selectExpr("node", "0L", "node AS target", "shards", "NULL"))
-    return links.repartition(shuffle_partitions(edges.sparkSession), "node", "shard")
+    return shares.union(nodes.selectExpr("node", "0L", "node AS target", "shards", "NULL"))
 
 
 def _step(state: DataFrame, transitions: DataFrame, negligible: float) -> DataFrame:
@@ -86,7 +85,9 @@ def pagerank(
         edges = scratch.store(edges)
         nodes, node_count = scratch.store_counted(_nodes(edges, shard_edges))
         state, total = nodes.selectExpr("node", "shards", "0D AS score", "1D AS pending"), 1.0
-        with cached(_transitions(edges, nodes, damping)) as transitions:
+        links = scratch.store(_transitions(edges, nodes, damping))
+        # Laid out once by their join key, the edges are not shuffled again.
+        with cached(links.repartition(shuffle_partitions(scratch.spark), "node", "shard")) as transitions:
             passes, settled = 0, transitions.count() == 0
             while not settled:
                 state = _pass(state, transitions, negligible=relative_error / 5)

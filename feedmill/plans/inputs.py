@@ -1,6 +1,9 @@
 """How the ready-made queries get at a dataset's tables."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from feedmill.ingest.landing import LANDING, with_post_hour
 from feedmill.operators.execution import spread_if_small
@@ -10,7 +13,7 @@ from feedmill.sources.datasets import read_table
 from feedmill.sources.lake import Lake
 from feedmill.sources.tables import Table, TableSpec
 from feedmill.warehouse import layout
-from feedmill.warehouse.dimensions import DIMENSIONS
+from feedmill.warehouse.dimensions import DIMENSIONS, Dimension
 from feedmill.warehouse.layout import Star, Warehouse
 
 # The dataset table that holds an export of each warehouse table.
@@ -66,13 +69,13 @@ def landing_copy(lake: Lake, data_dir: str) -> Table:
     return table
 
 
-def ids_before_and_after(warehouse: Warehouse, data_dir: str) -> DataFrame:
+def ids_before_and_after(warehouse: Warehouse, data_dir: str, dimensions: Sequence[Dimension] = DIMENSIONS) -> DataFrame:
     """``dimension``, hour and ``id`` of every row as the dataset stores it and, with ``after`` true, as it is now."""
-    return union_by_name(
-        rows.selectExpr(f"'{dimension.name}' AS dimension", *HOUR_COLUMNS, f"{dimension.key} AS id", f"{after} AS after")
-        for dimension in DIMENSIONS
-        for rows, after in (
-            (stored(warehouse.spark, data_dir, dimension.table), False),
-            (warehouse[dimension.table].read(), True),
-        )
-    )
+
+    def ids(dimension: Dimension) -> DataFrame:
+        before = stored(warehouse.spark, data_dir, dimension.table).withColumn("after", F.lit(False))
+        after = warehouse[dimension.table].read().withColumn("after", F.lit(True))
+        columns = (f"'{dimension.name}' AS dimension", *HOUR_COLUMNS, f"{dimension.key} AS id", "after")
+        return before.unionByName(after).selectExpr(*columns)
+
+    return union_by_name(map(ids, dimensions))

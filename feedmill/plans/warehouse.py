@@ -200,17 +200,15 @@ def rebuild_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     landed.truncate()
     landed.append(landing.with_post_hour(landing_posts(spark, data_dir)))
     rebuilt = refresh.rebuild_dimensions(lake, landed.read())
-    return (
-        ids_before_and_after(rebuilt, data_dir)
-        .groupBy("dimension")
-        .agg(
-            F.expr("count_if(NOT after) AS dropped_rows"),
-            F.expr("count_if(after) AS row_count"),
-            F.expr("count(DISTINCT id) FILTER (WHERE after) AS id_count"),
-            F.expr(f"count(DISTINCT {', '.join(HOUR_COLUMNS)}) FILTER (WHERE after) AS partition_count"),
+    return union_by_name(
+        ids_before_and_after(rebuilt, data_dir, [dimension]).selectExpr(
+            f"'{dimension.name}' AS dimension",
+            "count_if(NOT after) AS dropped_rows",
+            "count_if(after) AS row_count",
+            "count(DISTINCT id) FILTER (WHERE after) AS id_count",
+            f"count(DISTINCT {', '.join(HOUR_COLUMNS)}) FILTER (WHERE after) AS partition_count",
         )
-        .join(spark.range(1).select(F.explode(F.lit([each.name for each in DIMENSIONS])).alias("dimension")), "dimension", "right")
-        .fillna(0)
+        for dimension in DIMENSIONS
     )
 
 

@@ -63,3 +63,7 @@ class OwnFolder(Location):
 
     def remove(self) -> None:
         self._system.delete(self._path, True)
+
+    def remove_at_exit(self) -> None:
+        """Remove the folder when the Spark application ends."""
+        self._system.deleteOnExit(self._path)

@@ -24,8 +24,10 @@ class Lake:
 
     @classmethod
     def sandbox(cls, spark: SparkSession) -> "Lake":
-        """An empty lake in the shared scratch folder, with databases of its own."""
-        return cls(spark, Scratch(spark, "lake").path, f"sandbox_{uuid.uuid4().hex[:12]}")
+        """An empty lake in the shared folder, with databases of its own. Its files last for the application."""
+        folder = Scratch(spark, "sandbox")
+        folder.remove_at_exit()
+        return cls(spark, folder.path, f"sandbox_{uuid.uuid4().hex[:12]}")
 
     def table(self, spec: TableSpec) -> Table:
         """A handle on a table that may not exist yet."""

@@ -29,7 +29,7 @@ class Scratch(OwnFolder):
     """A fresh folder for one computation. As a context manager it removes itself on exit."""
 
     def __init__(self, spark: SparkSession, label: str):
-        super().__init__(Location(spark, f"{shared_root(spark)}/feedmill-{spark.sparkContext.applicationId}"), label)
+        super().__init__(Location(spark, shared_root(spark)), f"feedmill-{label}")
 
     def __enter__(self) -> "Scratch":
         return self
@@ -58,5 +58,7 @@ class Scratch(OwnFolder):
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Store rows that a lazy result goes on reading. Like a checkpoint, the files outlive the call."""
-    return Scratch(rows.sparkSession, "result").store(rows)
+    """Store rows that a lazy result goes on reading. They are kept until the application ends."""
+    scratch = Scratch(rows.sparkSession, "result")
+    scratch.remove_at_exit()
+    return scratch.store(rows)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from feedmill.operators.execution import cluster_for_write, is_small
+from feedmill.operators.joins import skew_join
 from feedmill.sources.files import Location, OwnFolder
 
 # The values of a table's partition columns, all of which are integers.
@@ -92,7 +93,7 @@ class Table:
         wanted, stored = rows.select(*columns), self.read(partitions).select(*columns)
         if is_small(wanted) and not is_small(stored):
             stored = stored.join(F.broadcast(wanted), columns, "left_semi")
-        return rows.join(stored.distinct(), columns, "left_anti").select(*rows.columns)
+        return skew_join(rows, stored.distinct(), columns, "left_anti").select(*rows.columns)
 
     def append(self, rows: DataFrame) -> None:
         """Add rows, matching columns by name and routing each row to its partition."""

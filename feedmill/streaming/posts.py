@@ -8,6 +8,7 @@ from feedmill.functions import utc
 from feedmill.functions.columns import descending
 from feedmill.functions.posts import REPLY, linked_ids
 from feedmill.operators.execution import run_concurrently
+from feedmill.operators.joins import skew_join
 from feedmill.operators.latest import latest_by
 from feedmill.schemas import BIGINT, TEXT, TIME
 from feedmill.sources.lake import Lake
@@ -43,7 +44,7 @@ def start_reply_latency(lake: Lake, landing: DataFrame, interval: Interval = LIV
 
     def matched(replies: DataFrame, parents: DataFrame) -> DataFrame:
         within_a_day = F.col("reply_at").between(F.col("parent_at"), utc.plus_seconds("parent_at", utc.DAY))
-        return replies.join(parents.drop(DAY), "parent_id").where(within_a_day)
+        return skew_join(replies, parents.drop(DAY), ["parent_id"]).where(within_a_day)
 
     def handle(batch: DataFrame, _number: int) -> None:
         days = latencies.partitions_of(batch)

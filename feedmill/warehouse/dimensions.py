@@ -15,6 +15,7 @@ from feedmill.functions import utc
 from feedmill.functions.posts import FOLLOWERS, popularity_tier
 from feedmill.ingest.landing import with_post_hour
 from feedmill.operators.execution import map_concurrently
+from feedmill.operators.joins import skew_join
 from feedmill.operators.reshape import union_by_name
 from feedmill.schemas import HOUR_COLUMNS
 from feedmill.sources.scratch import materialize
@@ -139,9 +140,8 @@ def catch_up(warehouse: Warehouse, landing: DataFrame, refresh_seconds: int = RE
             )
         )
         versions = dimension.rows(backlog, "loaded_at").distinct()
-        loaded = materialize(
-            versions.join(table.missing(first_refreshes, [dimension.key], hours), [*slot, "loaded_at"])
-        )
+        missed = table.missing(first_refreshes, [dimension.key], hours)
+        loaded = materialize(skew_join(versions, missed, [*slot, "loaded_at"]))
         table.append(loaded)
         report = loaded.groupBy(dimension.key, "post_hour", "loaded_at", "ignored_lines").count()
         return report.selectExpr(

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from feedmill import schemas
 from feedmill.functions.columns import length_of, or_empty, or_zero
-from feedmill.operators.list_join import left_join_listed
+from feedmill.operators.joins import left_join_listed, skew_join
 from feedmill.warehouse.layout import Star
 
 _TWEET_COLUMNS = ("tweet_id", "tweet_date", "who_can_reply")
@@ -23,8 +23,8 @@ def wide_tweets(star: Star) -> DataFrame:
     tweets = star.tweets.select(*_TWEET_COLUMNS, "author_id", "media_ids", "tweet_location").distinct()
     return (
         left_join_listed(tweets, "media_ids", star.media.select(*_MEDIA_COLUMNS).distinct(), "media_id")
-        .join(star.users.select(*_USER_COLUMNS).distinct(), F.col("author_id") == F.col("user_id"), "left")
-        .join(star.places.select(*_PLACE_COLUMNS).distinct(), F.col("tweet_location") == F.col("place_id"), "left")
+        .transform(skew_join, star.users.select(*_USER_COLUMNS).distinct(), {"author_id": "user_id"}, "left")
+        .transform(skew_join, star.places.select(*_PLACE_COLUMNS).distinct(), {"tweet_location": "place_id"}, "left")
         .select(*_TWEET_COLUMNS, *_USER_COLUMNS, *_MEDIA_COLUMNS, *_PLACE_COLUMNS)
         .distinct()
     )
@@ -42,7 +42,7 @@ def media_match_sums(tweets: DataFrame, users: DataFrame, media: DataFrame) -> D
     pairings = F.col("count") * F.coalesce("user_rows", F.lit(1)) * or_zero("media_rows")
     return (
         left_join_listed(versions, "media_ids", media_rows, "media_id")
-        .join(author_rows, F.col("author_id") == F.col("user_id"), "left")
+        .transform(skew_join, author_rows, {"author_id": "user_id"}, "left")
         .groupBy("tweet_id", "user_id", "media_id", "hashtags")
         .agg(length_of("hashtags").cast("bigint").alias("num_hashtags"), F.sum(pairings).alias("num_media"))
         .drop("hashtags")

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from feedmill import schemas
 from feedmill.functions.columns import length_of, or_empty
 from feedmill.operators.execution import run_concurrently
+from feedmill.operators.joins import skew_join
 from feedmill.sources.tables import Table
 from feedmill.warehouse import layout
 from feedmill.warehouse.layout import Star, Warehouse
@@ -37,11 +38,11 @@ def user_tweets(tweets: DataFrame, users: DataFrame, media: DataFrame) -> DataFr
     """
     identity = ["tweet_id", "author_id", or_empty("hashtags_list").alias("hashtags")]
     attachments = tweets.select(*identity, F.explode("media_ids").alias("media_id"))
-    known_attachments = attachments.join(media.select("media_id").distinct(), "media_id", "left_semi")
+    known_attachments = skew_join(attachments, media.select("media_id").distinct(), ["media_id"])
     return (
         tweets.select(*identity)
         .unionByName(known_attachments, allowMissingColumns=True)
-        .join(users.select("user_id").distinct(), F.col("author_id") == F.col("user_id"), "left")
+        .transform(skew_join, users.select("user_id").distinct(), {"author_id": "user_id"}, "left")
         .groupBy("tweet_id", "user_id", "hashtags")
         .agg(F.count_distinct("media_id").alias("num_media"))
         .select("tweet_id", "user_id", length_of("hashtags").cast("bigint").alias("num_hashtags"), "num_media")

@@ -7,7 +7,7 @@ from itertools import combinations, groupby
 
 import pytest
 
-from feedmill.operators.list_join import left_join_listed
+from feedmill.operators.joins import left_join_listed
 from feedmill.operators.medians import middle_values
 from feedmill.operators.pairs import frequent_pairs
 from feedmill.operators.reshape import conform, flatten
