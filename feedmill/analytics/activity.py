@@ -57,7 +57,9 @@ def hourly_trend(landing: DataFrame) -> DataFrame:
     """
     hour = utc.period_number("created_at", utc.HOUR).alias("hour")
     posts = latest_posts(landing, hour, engagement().alias("engagement"))
-    hourly = materialize(posts.groupBy("hour").agg(F.count("*").alias("posts"), F.sum("engagement").alias("engagement")))
+    hourly = materialize(
+        posts.groupBy("hour").agg(F.count("*").alias("posts"), F.sum("engagement").alias("engagement"))
+    )
     first, last = hourly.selectExpr("coalesce(min(hour), 0)", "coalesce(max(hour), -1)").first()
 
     handed_on = hourly.withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(HOURS_PER_DAY))))
@@ -87,16 +89,19 @@ def engagement_by_segment(landing: DataFrame) -> DataFrame:
     """Engagement per author tier and kind of attachment, with subtotals labelled ``all`` and exact medians."""
     segment = ["tier", "media_kind"]
     media_type, impressions = F.col("media_type"), F.col("public_metrics_impression_count")
+    media_kind = F.when(~has_media(), "none").when(media_type.isin(*MEDIA_TYPES), media_type).otherwise("other")
     posts = latest_posts(
         landing,
         popularity_tier(FOLLOWERS).alias("tier"),
-        F.when(~has_media(), "none").when(media_type.isin(*MEDIA_TYPES), media_type).otherwise("other").alias("media_kind"),
+        media_kind.alias("media_kind"),
         engagement().alias("engagement"),
         F.when(impressions > 0, impressions).alias("impressions"),
     )
     histogram = materialize(
         posts.groupBy(*segment, "engagement").agg(
-            F.count("*").alias("posts"), F.count("impressions").alias("seen_posts"), F.sum("impressions").alias("impressions")
+            F.count("*").alias("posts"),
+            F.count("impressions").alias("seen_posts"),
+            F.sum("impressions").alias("impressions"),
         )
     )
     for column in segment:

@@ -52,7 +52,8 @@ def thread_depths(landing: DataFrame) -> DataFrame:
     return (
         posts.selectExpr("id AS node")
         .join(find_roots(_edges_to_earlier(posts)), "node", "left")
-        .selectExpr("node AS tweet_id", "parent AS parent_id", "coalesce(root, node) AS root_id", "ifnull(depth, 0) AS depth")
+        .fillna({"depth": 0})
+        .selectExpr("node AS tweet_id", "parent AS parent_id", "coalesce(root, node) AS root_id", "depth")
     )
 
 

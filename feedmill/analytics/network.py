@@ -42,7 +42,11 @@ def interaction_edges(landing: DataFrame) -> DataFrame:
         direct.unionByName(shares)
         .where("source_id != target_id")
         .groupBy("source_id", "target_id", "kind")
-        .agg(F.count("*").alias("post_count"), F.min("created_at").alias("first_at"), F.max("created_at").alias("last_at"))
+        .agg(
+            F.count("*").alias("post_count"),
+            F.min("created_at").alias("first_at"),
+            F.max("created_at").alias("last_at"),
+        )
         .withColumn("is_mutual", F.min("source_id").over(couple) != F.max("source_id").over(couple))
     )
 

@@ -64,7 +64,7 @@ def _box_sides(text: str) -> Column:
 
 
 def grid_activity(landing: DataFrame) -> DataFrame:
-    """Posts, places and authors per one-degree cell, by the centre of the place's box, which may cross the date line."""
+    """Posts, places and authors per one-degree cell, by the centre of a box that may cross the date line."""
     sides = {side: F.get("box", index).cast("double") for index, side in enumerate(("west", "south", "east", "north"))}
     return (
         latest_posts(landing, _box_sides("place_geo_bbox").alias("box"), "place_id", "author_id")

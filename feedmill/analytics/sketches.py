@@ -61,7 +61,8 @@ def engagement_quantiles(
 ) -> DataFrame:
     """Estimated percentiles of likes, retweets and impressions per popularity tier, each post counting once."""
     counters = (F.col(f"public_metrics_{metric}").alias(metric) for metric in QUANTILE_METRICS)
-    estimates = F.percentile_approx("value", [percentile / 100 for percentile in percentiles], math.ceil(1 / rank_error))
+    fractions = [percentile / 100 for percentile in percentiles]
+    estimates = F.percentile_approx("value", fractions, math.ceil(1 / rank_error))
     return (
         latest_posts(landing, popularity_tier(FOLLOWERS).alias("tier"), *counters)
         .unpivot("tier", list(QUANTILE_METRICS), "metric", "value")

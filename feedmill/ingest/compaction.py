@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedmill.operators.execution import shuffle_partitions
+from feedmill.operators.ranking import top_per_group
 from feedmill.schemas import HOUR_COLUMNS
 from feedmill.sources.scratch import materialize
 from feedmill.sources.tables import Table
@@ -45,7 +46,8 @@ def compact(table: Table, target_file_bytes: int = TARGET_FILE_BYTES) -> DataFra
         return rows.join(before.select(*hour, "files_wanted"), hour).repartition(tasks, *hour, file_number)
 
     if untidy:
-        table.rewrite(table.read(untidy).dropDuplicates(["line_id", "id", *hour]), arrange=into_wanted_files)
+        one_copy_each = top_per_group(table.read(untidy), ["line_id", "id", *hour], 1, "received_at")
+        table.rewrite(one_copy_each, arrange=into_wanted_files)
 
     compacted = table.read()
     return (

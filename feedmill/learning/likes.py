@@ -53,9 +53,9 @@ def expected_likes(landing: DataFrame, cutoff: datetime) -> DataFrame:
         has_link(RETWEET).alias("is_retweet"),
         _features().alias("features"),
     )
-    examples = materialize(
-        posts.where("likes >= 0 AND NOT is_retweet").selectExpr("id AS tweet_id", "split", "log1p(likes) AS actual", "features")
-    ).withColumn("features", array_to_vector(F.col("features")))
+    originals = posts.where("likes >= 0 AND NOT is_retweet")
+    examples = materialize(originals.selectExpr("id AS tweet_id", "split", "log1p(likes) AS actual", "features"))
+    examples = examples.withColumn("features", array_to_vector(F.col("features")))
 
     training = examples.where("split = 'train'")
     if training.isEmpty():

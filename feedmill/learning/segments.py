@@ -72,4 +72,5 @@ def user_segments(landing: DataFrame, k: int = 5, seed: int = 1) -> DataFrame:
             for index in range(len(centres))
         )
     )
-    return users.withColumn("placed", F.get(placements, _nearest(centres))).select("user_id", "followers_count", "placed.*")
+    placed = users.withColumn("placement", F.get(placements, _nearest(centres)))
+    return placed.select("user_id", "followers_count", "placement.*")

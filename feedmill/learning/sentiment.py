@@ -47,8 +47,9 @@ def _telling_terms(examples: DataFrame, label_counts: dict[str, int]) -> list[st
         deviations.append((F.count_if(F.col("label") == label) - expected) ** 2 / expected)
     terms = uses.groupBy("term").agg(sum(deviations).alias("chi_squared"))
     strongest = terms.orderBy(F.desc("chi_squared"), "term").limit(MAX_VOCABULARY).collect()
+    significant = [row for row in strongest if row.chi_squared >= SIGNIFICANT_CHI_SQUARED]
     # A handful of examples makes nothing significant; every term is then better than none.
-    return [row.term for row in strongest if row.chi_squared >= SIGNIFICANT_CHI_SQUARED] or [row.term for row in strongest]
+    return [row.term for row in significant or strongest]
 
 
 def train(labelled: DataFrame) -> PipelineModel:

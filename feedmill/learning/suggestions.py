@@ -45,7 +45,8 @@ def _scores(uses: DataFrame, groups: DataFrame, candidates: DataFrame) -> DataFr
     peer_counts = skew_join(uses, groups, ["author_id"]).groupBy("peers", "hashtag").count()
     among_peers = peer_counts.join(candidates, "hashtag")
     overall = candidates.withColumns({"peers": F.lit(_EVERYONE), "count": F.lit(0)})
-    return among_peers.unionByName(overall).selectExpr("peers", "hashtag", f"count + {POPULARITY_WEIGHT} * share AS score")
+    score = F.col("count") + POPULARITY_WEIGHT * F.col("share")
+    return among_peers.unionByName(overall).select("peers", "hashtag", score.alias("score"))
 
 
 def _rankings(scores: DataFrame) -> DataFrame:
@@ -60,10 +61,11 @@ def _places_to_read(uses: DataFrame, groups: DataFrame, k: int) -> DataFrame:
     pages = depths.join(groups, "author_id", "left").selectExpr(
         "*", f"explode(sequence(1, depth, {_PAGE_SIZE})) AS page_start"
     )
+    page_end = F.least(F.col("page_start") + _PAGE_SIZE - 1, "depth")
     return (
         pages.repartition(shuffle_partitions(uses.sparkSession))
         .withColumn("peers", F.explode(distinct_items(F.array("peers", F.lit(_EVERYONE)))))
-        .selectExpr("author_id", "peers", f"explode(sequence(page_start, least(page_start + {_PAGE_SIZE - 1}, depth))) AS place")
+        .select("author_id", "peers", F.explode(F.sequence("page_start", page_end)).alias("place"))
     )
 
 
@@ -77,11 +79,11 @@ def suggest_hashtags(landing: DataFrame, cutoff: datetime, k: int = 5, min_autho
         history = scratch.store(
             posts.where(F.isnotnull("author_id") & (F.col("created_at") < cutoff)).select("author_id", "hashtags")
         )
-        uses = scratch.store(
-            history.withColumn("hashtag", F.explode("hashtags")).groupBy("author_id", "hashtag").agg(F.count("*").alias("posts"))
-        )
+        tagged = history.select("author_id", F.explode("hashtags").alias("hashtag"))
+        uses = scratch.store(tagged.groupBy("author_id", "hashtag").agg(F.count("*").alias("posts")))
         author_count = uses.select("author_id").distinct().count()
-        popularity = uses.groupBy("hashtag").agg(F.count("*").alias("authors"), (F.count("*") / author_count).alias("share"))
+        authors = F.count("*")
+        popularity = uses.groupBy("hashtag").agg(authors.alias("authors"), (authors / author_count).alias("share"))
         communities = modularity_communities(scratch.store(frequent_pairs(history, "hashtags", MIN_SHARED_POSTS)))
 
         groups = scratch.store(_peer_groups(uses, popularity, communities))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedmill.functions.columns import length_of
+from feedmill.operators.execution import is_small
 
 
 def skew_join(
@@ -26,6 +27,18 @@ def skew_join(
     return left.join(right, equalities, how).drop("_hash", "_lookup_hash")
 
 
+def prefiltered(lookup: DataFrame, rows: DataFrame, on: Sequence[str]) -> DataFrame:
+    """At least those rows of ``lookup`` that share their ``on`` columns with one of ``rows``.
+
+    The keys of a small batch are broadcast to filter a large lookup where it lies, so that the join or grouping that
+    follows does not shuffle all of it. Otherwise the lookup is returned whole.
+    """
+    keys = rows.select(*on)
+    if is_small(keys) and not is_small(lookup):
+        return lookup.join(F.broadcast(keys), list(on), "left_semi")
+    return lookup
+
+
 def left_join_listed(rows: DataFrame, keys: str, lookup: DataFrame, key: str) -> DataFrame:
     """``rows LEFT JOIN lookup ON array_contains(rows.keys, lookup.key)`` for distinct ``rows``, as an equi-join.
 

@@ -124,8 +124,9 @@ def scan_landing_window(
 def compact_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the posts one day of arrivals at a time, compact the table, and report each hour's rows and files."""
     table = Lake.sandbox(spark).open(landing.LANDING)
-    posts, arrival_day = landing.with_post_hour(landing_posts(spark, data_dir)), utc.period_number("received_at", utc.DAY)
-    for (day,) in sorted(posts.select(arrival_day).distinct().collect()):
+    posts = landing.with_post_hour(landing_posts(spark, data_dir))
+    arrival_days = posts.select(utc.period_number("received_at", utc.DAY)).distinct()
+    for (day,) in sorted(arrival_days.collect()):
         start, end = (F.timestamp_seconds(F.lit(bound * utc.DAY)) for bound in (day, day + 1))
         table.append(posts.where((F.col("received_at") >= start) & (F.col("received_at") < end)))
     return compaction.compact(table)

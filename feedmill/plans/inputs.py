@@ -69,7 +69,9 @@ def landing_copy(lake: Lake, data_dir: str) -> Table:
     return table
 
 
-def ids_before_and_after(warehouse: Warehouse, data_dir: str, dimensions: Sequence[Dimension] = DIMENSIONS) -> DataFrame:
+def ids_before_and_after(
+    warehouse: Warehouse, data_dir: str, dimensions: Sequence[Dimension] = DIMENSIONS
+) -> DataFrame:
     """``dimension``, hour and ``id`` of every row as the dataset stores it and, with ``after`` true, as it is now."""
 
     def ids(dimension: Dimension) -> DataFrame:

@@ -1,6 +1,9 @@
 WITH observations AS (
     SELECT *, likes - lag(likes) OVER (PARTITION BY id ORDER BY line_id) AS step
-    FROM (SELECT DISTINCT id, line_id, received_at::TIMESTAMP AS seen, public_metrics_like_count AS likes FROM landing_posts)
+    FROM (
+        SELECT DISTINCT id, line_id, received_at::TIMESTAMP AS seen, public_metrics_like_count AS likes
+        FROM landing_posts
+    )
     WHERE likes IS NOT NULL
 )
 SELECT id AS tweet_id, count(*) AS observation_count,

@@ -1,7 +1,9 @@
 WITH RECURSIVE {{posts}},
 replies AS (
     SELECT post.id, parent.id AS parent_id
-    FROM (SELECT *, [link['id'] FOR link IN referenced_tweets IF link['type'] = 'replied_to'][1] AS named FROM posts) post
+    FROM (
+        SELECT *, [link['id'] FOR link IN referenced_tweets IF link['type'] = 'replied_to'][1] AS named FROM posts
+    ) post
     LEFT JOIN posts parent ON parent.id = post.named AND parent.created_at < post.created_at
 ),
 threads AS (

@@ -1,7 +1,8 @@
 WITH sightings AS (
     SELECT DISTINCT user_id, line_id, received_at::TIMESTAMP AS received_at, user_username AS username,
            user_name AS name, user_description AS description, user_location AS location, user_verified AS verified,
-           user_protected AS protected, json_array(username, name, description, location, verified, protected) AS profile
+           user_protected AS protected,
+           json_array(username, name, description, location, verified, protected) AS profile
     FROM landing_posts
     WHERE user_id IS NOT NULL
 ),

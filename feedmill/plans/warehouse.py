@@ -85,10 +85,14 @@ def load_fact_user_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     return added
 
 
+def _tweets_users_and_media(spark: SparkSession, data_dir: str) -> list[DataFrame]:
+    return [stored(spark, data_dir, table) for table in (layout.DIM_TWEET, layout.DIM_USER, layout.DIM_MEDIA)]
+
+
 def build_fact_user_tweets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the fact that links tweets to their known authors and attachments, and return it."""
-    star, fact = stored_star(spark, data_dir), Lake.sandbox(spark).open(layout.FACT_USER_TWEETS)
-    fact.replace(facts.user_tweets(star.tweets, star.users, star.media))
+    fact = Lake.sandbox(spark).open(layout.FACT_USER_TWEETS)
+    fact.replace(facts.user_tweets(*_tweets_users_and_media(spark, data_dir)))
     return fact.read()
 
 
@@ -159,7 +163,8 @@ def popularity_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def distinct_dashboard_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Media types and popularity tiers by distinct attachments and users, beside their row counts."""
-    return dashboard.distinct_counts(stored(spark, data_dir, layout.DIM_MEDIA), stored(spark, data_dir, layout.DIM_USER))
+    media, users = stored(spark, data_dir, layout.DIM_MEDIA), stored(spark, data_dir, layout.DIM_USER)
+    return dashboard.distinct_counts(media, users)
 
 
 def daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -223,10 +228,14 @@ def upsert_tweet_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge every post's latest delivery into the tweet dimension, and report what each hour kept and replaced."""
     warehouse = warehouse_copy(spark, data_dir, layout.DIM_TWEET)
     merged = upserts.merge_tweets(warehouse, landing_posts(spark, data_dir))
-    states = {"before": stored(spark, data_dir, layout.DIM_TWEET), "merged": merged, "after": warehouse[layout.DIM_TWEET].read()}
+    states = {
+        "before": stored(spark, data_dir, layout.DIM_TWEET),
+        "merged": merged,
+        "after": warehouse[layout.DIM_TWEET].read(),
+    }
     before, posts, after = (F.count_if(F.col("state") == state) for state in states)
     return (
-        union_by_name(rows.selectExpr(*HOUR_COLUMNS, "like_count", f"'{state}' AS state") for state, rows in states.items())
+        union_by_name(rows.withColumn("state", F.lit(state)) for state, rows in states.items())
         .groupBy(*HOUR_COLUMNS)
         .agg(
             (after - posts).alias("rows_kept"),
@@ -247,7 +256,8 @@ def user_profile_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def warehouse_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dangling, unused and repeated ids on each link of the stored star schema."""
-    engagement, activity = (stored(spark, data_dir, table) for table in (layout.FACT_TWEET_ENGAGEMENT, layout.FACT_USER_ACTIVITY))
+    engagement = stored(spark, data_dir, layout.FACT_TWEET_ENGAGEMENT)
+    activity = stored(spark, data_dir, layout.FACT_USER_ACTIVITY)
     return audit.integrity(stored_star(spark, data_dir), engagement, activity)
 
 
@@ -258,8 +268,7 @@ def join_star(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def media_match_sums(spark: SparkSession, data_dir: str) -> DataFrame:
     """The user-tweet fact with snapshot-multiplied media sums, for reconciling with an older warehouse."""
-    star = stored_star(spark, data_dir)
-    return exports.media_match_sums(star.tweets, star.users, star.media)
+    return exports.media_match_sums(*_tweets_users_and_media(spark, data_dir))
 
 
 def narrow_counters(spark: SparkSession, data_dir: str) -> DataFrame:

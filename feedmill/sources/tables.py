@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from feedmill.operators.execution import cluster_for_write, is_small
-from feedmill.operators.joins import skew_join
+from feedmill.operators.execution import cluster_for_write
+from feedmill.operators.joins import prefiltered, skew_join
 from feedmill.sources.files import Location, OwnFolder
 
 # The values of a table's partition columns, all of which are integers.
@@ -84,22 +84,21 @@ class Table:
     ) -> DataFrame:
         """Those ``rows`` whose key is not stored in their partition yet.
 
-        Pass the ``partitions`` of the rows if they are known, to save a pass that finds them. A small batch filters
-        a large table where it lies, so that the table is not shuffled.
+        Pass the ``partitions`` of the rows if they are known, to save a pass that finds them.
         """
         if self.spec.partition_by and partitions is None:
             partitions = self.partitions_of(rows)
         columns = [*key, *self.spec.partition_by]
-        wanted, stored = rows.select(*columns), self.read(partitions).select(*columns)
-        if is_small(wanted) and not is_small(stored):
-            stored = stored.join(F.broadcast(wanted), columns, "left_semi")
+        stored = prefiltered(self.read(partitions).select(*columns), rows, columns)
         return skew_join(rows, stored.distinct(), columns, "left_anti").select(*rows.columns)
 
     def append(self, rows: DataFrame) -> None:
         """Add rows, matching columns by name and routing each row to its partition."""
         self._arranged(rows).write.insertInto(self.name)
 
-    def append_missing(self, rows: DataFrame, key: Sequence[str], partitions: Collection[Partition] | None = None) -> None:
+    def append_missing(
+        self, rows: DataFrame, key: Sequence[str], partitions: Collection[Partition] | None = None
+    ) -> None:
         """Add the rows that are :meth:`missing`, which makes the append safe to repeat."""
         self.append(self.missing(rows, key, partitions))
 

@@ -31,7 +31,9 @@ PROFILE_SOURCES = {
     **{name: f"user_{name}" for name in ("username", "name", "location", "verified")},
     **{name: f"user_public_metrics_{name}" for name in ("followers_count", "following_count", "tweet_count")},
 }
-CURRENT_PROFILES = TableSpec("live", "current_profiles", record(record(user_id=TEXT), _PROFILE, bucket=INT), ("bucket",))
+CURRENT_PROFILES = TableSpec(
+    "live", "current_profiles", record(record(user_id=TEXT), _PROFILE, bucket=INT), ("bucket",)
+)
 
 SESSION_GAP_SECONDS = 30 * utc.MINUTE
 
@@ -69,7 +71,9 @@ def merge_sessions(sessions: DataFrame, posts: DataFrame) -> DataFrame:
     """
     span = ["author_id", "session_start", "session_end", "post_count"]
     slots = posts.groupBy("author_id", utc.period_number("created_at", SESSION_GAP_SECONDS)).agg(
-        F.min("created_at").alias("session_start"), F.max("created_at").alias("session_end"), F.count("*").alias("post_count")
+        F.min("created_at").alias("session_start"),
+        F.max("created_at").alias("session_end"),
+        F.count("*").alias("post_count"),
     )
     in_order = Window.partitionBy("author_id").orderBy("session_start")
     active_until = F.max("session_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))

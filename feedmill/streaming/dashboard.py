@@ -81,5 +81,6 @@ def start_live_dashboard(lake: Lake, landing: DataFrame, interval: Interval = LI
         .where("is_new OR panel = 'users'")
         .selectExpr("panel", "label", "if(panel = 'users', followers, 1) AS value")
     )
+    writer = stream_writer(changes, lake, "live_dashboard", interval).outputMode("update").foreachBatch(handle)
     with state_on_disk(lake.spark):
-        return stream_writer(changes, lake, "live_dashboard", interval).outputMode("update").foreachBatch(handle).start()
+        return writer.start()

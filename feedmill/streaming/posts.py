@@ -15,7 +15,9 @@ from feedmill.sources.lake import Lake
 from feedmill.streaming.daily_tables import DAY, LIVE_INTERVAL, daily_table, day_of, widened
 from feedmill.streaming.runner import Interval, for_each_batch
 
-DISTINCT_POSTS = daily_table("distinct_posts", id=TEXT, created_at=TIME, line_id=BIGINT, author_id=TEXT, like_count=BIGINT)
+DISTINCT_POSTS = daily_table(
+    "distinct_posts", id=TEXT, created_at=TIME, line_id=BIGINT, author_id=TEXT, like_count=BIGINT
+)
 
 REPLY_LATENCIES = daily_table(
     "reply_latencies", reply_id=TEXT, parent_id=TEXT, reply_at=TIME, parent_at=TIME, latency_seconds=BIGINT

@@ -14,6 +14,7 @@ from feedmill.functions import utc
 from feedmill.functions.columns import distinct_items
 from feedmill.functions.posts import has_media
 from feedmill.learning import sentiment
+from feedmill.operators.joins import prefiltered
 from feedmill.operators.latest import latest_by
 from feedmill.operators.ranking import top_per_group
 from feedmill.schemas import BIGINT, DATE, INT, TEXT, TEXTS, TIME
@@ -30,10 +31,17 @@ _SEEN_ACTIVITY = daily_table("seen_activity", window_start=TIME, measure=TEXT, m
 TRENDING_WINDOWS = daily_table(
     "trending_windows", window_start=TIME, window_end=TIME, rank=INT, hashtag=TEXT, post_count=BIGINT
 )
-_SEEN_HASHTAGS = daily_table("seen_hashtags", hashtag=TEXT, id=TEXT, hour=BIGINT)
+_SEEN_HASHTAGS = daily_table(
+    "seen_hashtags", hashtag=TEXT, id=TEXT, hour=BIGINT, first_window=BIGINT, last_window=BIGINT
+)
 
 HASHTAG_SENTIMENT = daily_table(
-    "hashtag_sentiment", post_date=DATE, hashtag=TEXT, positive_count=BIGINT, neutral_count=BIGINT, negative_count=BIGINT
+    "hashtag_sentiment",
+    post_date=DATE,
+    hashtag=TEXT,
+    positive_count=BIGINT,
+    neutral_count=BIGINT,
+    negative_count=BIGINT,
 )
 _SCORED_POSTS = daily_table("scored_posts", id=TEXT, line_id=BIGINT, hashtags=TEXTS, predicted=TEXT)
 
@@ -52,7 +60,8 @@ def start_hourly_activity(lake: Lake, landing: DataFrame, interval: Interval = L
             "1L AS amount",
         )
         # Rows have no identity of their own, so it is the batch that is counted once, with all its rows.
-        rows = batch.groupBy(*hour).count().selectExpr(*hour, "'row_count' AS measure", f"'{number}' AS member", "count AS amount")
+        rows = batch.groupBy(*hour).agg(F.count("*").alias("amount"))
+        rows = rows.withColumns({"measure": F.lit("row_count"), "member": F.lit(str(number))})
         seen.append_missing(ids.dropna().distinct().unionByName(rows), ["window_start", "measure", "member"], days)
 
         counts = (F.expr(f"sum(if(measure = '{name}', amount, 0)) AS {name}") for name in _ACTIVITY_COUNTS)
@@ -60,20 +69,44 @@ def start_hourly_activity(lake: Lake, landing: DataFrame, interval: Interval = L
         activity.replace_partitions(hours.withColumn("window_end", utc.plus_seconds("window_start", utc.HOUR)))
 
     deliveries = landing.select(
-        day_of("created_at"), utc.hour_start("created_at").alias("window_start"), "id", "author_id", has_media().alias("has_media")
+        day_of("created_at"),
+        utc.hour_start("created_at").alias("window_start"),
+        "id",
+        "author_id",
+        has_media().alias("has_media"),
     )
     return for_each_batch(deliveries, lake, HOURLY_ACTIVITY.name, interval, handle)
 
 
-def _posts_per_window(uses: DataFrame, hours: int) -> DataFrame:
-    """Distinct posts per hashtag and sliding window. Posts are counted per hour first, then only counts fan out."""
-    # A post that was also seen under an earlier time adds only to the windows that do not hold that time.
-    earlier = F.lag("hour").over(Window.partitionBy("hashtag", "id").orderBy("hour"))
+def _unseen_uses(batch: DataFrame, seen: DataFrame, hours: int) -> DataFrame:
+    """The batch's new uses of a hashtag, each with the range of windows that it adds a post to.
+
+    That is every window over its hour, unless the same post also came with another time: windows that hold an earlier
+    time, or a later one that is counted already, must not count the post again.
+    """
+    post, use = ["hashtag", "id"], ["hashtag", "id", "hour", DAY]
+    known = prefiltered(seen, batch, post).select(*use, F.lit(True).alias("is_known"))
+    by_hour = Window.partitionBy(*post).orderBy("hour")
+    later_hours = Window.partitionBy(*post).orderBy(F.desc("hour")).rowsBetween(Window.unboundedPreceding, -1)
+    next_known = F.min(F.when(F.col("is_known"), F.col("hour"))).over(later_hours)
     return (
-        uses.withColumn("first_window", F.greatest(F.col("hour") - hours, earlier) + 1)
-        .groupBy("hashtag", "first_window", "hour")
+        batch.select(*use, F.lit(False).alias("is_known"))
+        .union(known)
+        .groupBy(*use)
+        .agg(F.max("is_known").alias("is_known"))
+        .withColumn("first_window", F.greatest(F.col("hour") - hours, F.lag("hour").over(by_hour)) + 1)
+        .withColumn("last_window", F.least("hour", next_known - hours))
+        .where("NOT is_known")
+    )
+
+
+def _posts_per_window(uses: DataFrame) -> DataFrame:
+    """Posts per hashtag and window. Uses are counted first, so only the counts fan out over their windows."""
+    return (
+        uses.where("first_window <= last_window")
+        .groupBy("hashtag", "first_window", "last_window")
         .count()
-        .withColumn("window", F.explode(F.sequence("first_window", "hour")))
+        .withColumn("window", F.explode(F.sequence("first_window", "last_window")))
         .groupBy(F.timestamp_seconds(F.col("window") * utc.HOUR).alias("window_start"), "hashtag")
         .agg(F.sum("count").alias("post_count"))
     )
@@ -88,11 +121,11 @@ def start_trending_windows(
 
     def handle(batch: DataFrame, _number: int) -> None:
         days = seen.partitions_of(batch)
-        seen.append_missing(batch.distinct(), ["hashtag", "id", "hour"], days)
+        start_days, nearby_days = widened(days, before=reach), widened(days, before=reach, after=reach)
+        seen.append(_unseen_uses(batch, seen.read(nearby_days), hours))
 
-        start_days = widened(days, before=reach)
         counts = (
-            _posts_per_window(seen.read(widened(start_days, after=reach)), hours)
+            _posts_per_window(seen.read(nearby_days))
             .select("*", utc.plus_seconds("window_start", hours * utc.HOUR).alias("window_end"), day_of("window_start"))
             .where(F.col(DAY).isin([day for (day,) in start_days]))
         )
@@ -125,5 +158,7 @@ def start_hashtag_sentiment(lake: Lake, landing: DataFrame, interval: Interval =
         hashtags = posts.withColumn("hashtag", F.explode("hashtags")).groupBy(DAY, "hashtag").agg(*counts)
         daily.rewrite(hashtags.withColumn("post_date", F.date_from_unix_date(DAY)), replaced=days)
 
-    deliveries = landing.select("id", "line_id", "text", distinct_items("hashtags").alias("hashtags"), day_of("created_at"))
+    deliveries = landing.select(
+        "id", "line_id", "text", distinct_items("hashtags").alias("hashtags"), day_of("created_at")
+    )
     return for_each_batch(deliveries, lake, HASHTAG_SENTIMENT.name, interval, handle)

@@ -12,22 +12,18 @@ from feedmill.warehouse.layout import Warehouse
 # A change in any of these starts a version. Counters change all the time and start none.
 TRACKED = record(username=TEXT, name=TEXT, description=TEXT, location=TEXT, verified=FLAG, protected=FLAG)
 
-PROFILE_HISTORY = TableSpec(
-    "dimensions",
-    "user_profile_history",
-    record(
-        record(user_id=TEXT, version=INT), TRACKED, valid_from=TIME, valid_to=TIME, is_current=FLAG, sighting_count=BIGINT
-    ),
-)
+_VERSION = record(user_id=TEXT, version=INT)
+_VALIDITY = record(valid_from=TIME, valid_to=TIME, is_current=FLAG, sighting_count=BIGINT)
+PROFILE_HISTORY = TableSpec("dimensions", "user_profile_history", record(_VERSION, TRACKED, _VALIDITY))
 
 
 def _runs(landing: DataFrame) -> DataFrame:
     """Stretches of sightings with an unchanged profile, numbered from 1 within each user and range of line ids."""
     profile = F.struct(*(F.col(f"user_{name}").alias(name) for name in TRACKED.names))
-    sightings = landing.where("user_id IS NOT NULL").select("user_id", "line_id", "received_at", profile.alias("profile"))
+    sightings = landing.select("user_id", "line_id", "received_at", profile.alias("profile"))
     in_range = Window.partitionBy("user_id", RANGE).orderBy("line_id")
     return (
-        with_order_range(sightings, "line_id")
+        with_order_range(sightings.where("user_id IS NOT NULL"), "line_id")
         .distinct()
         .withColumn("changed", ~F.lag("profile").over(in_range).eqNullSafe(F.col("profile")))
         .withColumn("run", F.count_if("changed").over(in_range))
@@ -39,7 +35,9 @@ def _runs(landing: DataFrame) -> DataFrame:
 def _with_versions(runs: DataFrame) -> DataFrame:
     """Number the runs across ranges. A range's first run continues a version if the profile is still the same."""
     ranges = runs.groupBy("user_id", RANGE).agg(
-        F.min_by("profile", "run").alias("opening"), F.max_by("profile", "run").alias("closing"), F.max("run").alias("runs")
+        F.min_by("profile", "run").alias("opening"),
+        F.max_by("profile", "run").alias("closing"),
+        F.max("run").alias("runs"),
     )
     across_ranges = Window.partitionBy("user_id").orderBy(RANGE)
     continues = F.lag("closing").over(across_ranges).eqNullSafe(F.col("opening"))

@@ -5,7 +5,7 @@ from contextlib import ExitStack
 from pyspark.sql import DataFrame
 
 from feedmill.ingest.landing import PAGE_LANDING, land_pages
-from feedmill.operators.execution import cached, is_small, map_concurrently, run_concurrently
+from feedmill.operators.execution import cached, is_small, map_concurrently
 from feedmill.sources.lake import Lake
 from feedmill.sources.tables import TableSpec
 from feedmill.warehouse import dashboard, layout
@@ -26,7 +26,7 @@ def refresh_facts_and_dashboard(warehouse: Warehouse, star: Star) -> None:
     with ExitStack() as caches:
         narrow = (rows.drop(*_UNREPORTED_COLUMNS) for rows in star)
         star = Star(*(caches.enter_context(cached(rows)) if is_small(rows) else rows for rows in narrow))
-        run_concurrently(warehouse.spark, lambda: load_facts(warehouse, star), lambda: dashboard.publish(warehouse, star))
+        map_concurrently(warehouse.spark, lambda step: step(warehouse, star), (load_facts, dashboard.publish))
 
 
 def refresh(warehouse: Warehouse, landing: DataFrame) -> None:

@@ -47,7 +47,7 @@ def _claims(star: Star, weekend: Sequence[str]) -> DataFrame:
     tweet_day = utc.date_of("tweet_date").alias("post_date")
     snapshot_day = F.expr("to_date(try_make_timestamp_ntz(year, month, day, 0, 0, 0))").alias("post_date")
     on_weekend = utc.is_weekday_in(utc.weekday_number("tweet_date"), weekend)
-    tier, media_type = F.col("user_popularity"), F.col("media_type")
+    tier, kind = F.col("user_popularity"), F.col("media_type")
 
     def stating(rows: DataFrame, day: Column, *claims: Column) -> DataFrame:
         return rows.select(day, F.inline(F.array(*claims)))
@@ -70,7 +70,7 @@ def _claims(star: Star, weekend: Sequence[str]) -> DataFrame:
         middle_popularity_user_count=tier == "Middle",
         low_popularity_user_count=tier == "Low",
     )
-    media = _claim("media", "media_id", photo_media_count=media_type == "photo", video_media_count=media_type == "video")
+    media = _claim("media", "media_id", photo_media_count=kind == "photo", video_media_count=kind == "video")
     place = _claim("place", "place_id", city_count=F.col("place_type") == "city")
     author, location = _claim("user", "author_id", _IN_USE), _claim("place", "tweet_location", _IN_USE)
     attachments = star.tweets.withColumn("media_id", F.explode("media_ids"))

@@ -36,6 +36,7 @@ MEDIA_TYPES = ["photo", "photo", "Photo", "video", "animated_gif", "NaN", None]
 PLACES = ["g1", "g1", "g2", "g3", "all", "NaN", None, None]
 COUNTRIES = ["AA", "AA", "aa", "BB", "unknown", "NaN", None]
 REPLY_SETTINGS = ["everyone", "everyone", "Everyone", "following", None]
+ANSWERS = ["positive", "negative", "unsure", None]
 BOXES = [
     "[1.5,2.5,2.5,3.5]",
     " [ -0.5, -0.5, -0.25, 1e-1 ] ",
@@ -164,7 +165,8 @@ def _search_pages(dice: Dice) -> list[dict]:
     for number in range(50):
         lookups = {"users": _wire_user, "media": _wire_media, "places": _wire_place}
         includes = {name: dice.maybe([dice.maybe(make(dice)) for _ in range(6)]) for name, make in lookups.items()}
-        page = {"data": dice.maybe(dice.some(known_posts, 8)), "includes": dice.maybe(includes), "meta": {"next_token": 5}}
+        data = dice.maybe(dice.some(known_posts, 8))
+        page = {"data": data, "includes": dice.maybe(includes), "meta": {"next_token": 5}}
         rows.append(
             {
                 "page_id": number * 3,
@@ -183,10 +185,11 @@ def _landing_posts(dice: Dice) -> list[dict]:
     for number in range(300):
         post_id = dice.post_id()
         usual_time = usual_times.setdefault(post_id, dice.choice(MOMENTS))
+        minutes = number // 3 * 2.5 + dice.choice([0, 0, -9, 3000])
         rows.append(
             {
                 "line_id": number**3 - 50,
-                "received_at": at("2024-01-02 22:00") + timedelta(minutes=number // 3 * 2.5 + dice.choice([0, 0, -9, 3000])),
+                "received_at": at("2024-01-02 22:00") + timedelta(minutes=minutes),
                 "id": post_id,
                 "created_at": dice.maybe(usual_time) or dice.choice(MOMENTS),
                 "text": dice.maybe(dice.choice(TEXTS)),
@@ -255,12 +258,13 @@ def awkward_tables(seed: int = 1) -> dict[str, list[dict]]:
             protected=[True, False, None],
             user_popularity=["High", "Middle", "Low", "low", "null", None],
         ),
-        "stored_places": snapshots(20, place_id=[*PLACES, "idle"], place_country_code=COUNTRIES, place_type=["city", "poi"]),
+        "stored_places": snapshots(
+            20, place_id=[*PLACES, "idle"], place_country_code=COUNTRIES, place_type=["city", "poi"]
+        ),
         "stored_media": snapshots(12, media_id=[*MEDIA_KEYS, "idle"], media_type=MEDIA_TYPES),
         "stored_engagement": dice.with_copies([{"tweet_id": dice.post_id(), "like_count": n} for n in range(40)]),
         "stored_activity": dice.with_copies([{"user_id": user} for user in ("a", "9", "gone", None)]),
         "sentiment_labels": [
-            {"label_id": n, "tweet_id": dice.post_id(), "sentiment": dice.choice(["positive", "negative", "unsure", None])}
-            for n in range(120)
+            {"label_id": n, "tweet_id": dice.post_id(), "sentiment": dice.choice(ANSWERS)} for n in range(120)
         ],
     }

@@ -1,11 +1,13 @@
 """Reading and comparing results."""
 
 from collections import Counter
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import UTC, datetime
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from feedmill.sources.datasets import DATASET_TABLES
 from feedmill.sources.tables import Table
@@ -16,10 +18,14 @@ SPARK_TYPE_NAMES = {"VARCHAR": "string", "INTEGER": "int"}
 def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
     """The rows in a fixed order, nulls first, with times in UTC."""
     collected = (rows.select(*columns) if columns else rows).collect()
-    plain = [tuple(value.astimezone(UTC) if isinstance(value, datetime) else value for value in row) for row in collected]
+    plain = [tuple(map(_in_utc, row)) for row in collected]
     return sorted(plain, key=lambda row: [(value is not None, _sortable(value)) for value in row])
 
 
+def _in_utc(value):
+    return value.astimezone(UTC) if isinstance(value, datetime) else value
+
+
 def _sortable(value):
     return repr(value) if isinstance(value, (list, dict)) else value
 
@@ -36,6 +42,18 @@ def plan_of(rows: DataFrame) -> str:
     return rows._sc._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
 
 
+@contextmanager
+def settings(spark: SparkSession, changes: dict[str, str]) -> Iterator[None]:
+    """Apply session settings that have their default value outside the block."""
+    for key, value in changes.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key in changes:
+            spark.conf.unset(key)
+
+
 def duckdb_over(data_dir: str) -> duckdb.DuckDBPyConnection:
     connection = duckdb.connect()
     connection.execute("SET TimeZone = 'UTC'")

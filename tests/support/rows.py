@@ -34,7 +34,8 @@ def arrival(line_id: int) -> datetime:
 def delivery(line_id: int, post_id: str, created: str = "2024-01-05 10:15", **fields) -> dict:
     """A landing row."""
     lists = {"referenced_tweets": [], "attachments_media_keys": [], "entities_mentions": []}
-    return {"line_id": line_id, "received_at": arrival(line_id), "id": post_id, "created_at": at(created)} | lists | fields
+    required = {"line_id": line_id, "received_at": arrival(line_id), "id": post_id, "created_at": at(created)}
+    return required | lists | fields
 
 
 def post(post_id: str | None, created: str = "2024-01-05 10:15", **fields) -> dict:
@@ -43,10 +44,8 @@ def post(post_id: str | None, created: str = "2024-01-05 10:15", **fields) -> di
 
 
 def feed_rows(values: Iterable[dict | str], first_id: int = 1) -> list[dict]:
-    return [
-        {"line_id": number, "received_at": arrival(number), "value": value if isinstance(value, str) else json.dumps(value)}
-        for number, value in enumerate(values, first_id)
-    ]
+    texts = (value if isinstance(value, str) else json.dumps(value) for value in values)
+    return [{"line_id": n, "received_at": arrival(n), "value": text} for n, text in enumerate(texts, first_id)]
 
 
 def response(page_id: int, body: dict | str | None, **fields) -> dict:

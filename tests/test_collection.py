@@ -56,8 +56,8 @@ def test_batches_number_the_usable_pages_of_each_run_and_bad_pages_are_set_aside
     ]
     for _ in range(2):
         assert enriched(lake, rows, "page_id", "batch_id") == [(1, 1), (5, 1), (6, 2)]
-    set_aside = lake.table(pages.REJECTED_PAGES).read()
-    assert tuples(set_aside, "page_id", "state", "body") == [(2, "failed", rows[1]["body"]), (3, "unreadable", '{"data": [')]
+    set_aside = tuples(lake.table(pages.REJECTED_PAGES).read(), "page_id", "state", "body")
+    assert set_aside == [(2, "failed", rows[1]["body"]), (3, "unreadable", '{"data": [')]
 
 
 def test_written_lines_land_exactly_as_their_pages_do(spark, lake, tmp_path, awkward_dir):

@@ -22,7 +22,9 @@ def about(count: int):
 
 
 def test_hashtag_reach(spark, data_dir):
-    exact = f"SELECT hashtag, count(DISTINCT author_id), count(DISTINCT id), max(created_at) FROM {OCCURRENCES} GROUP BY 1"
+    exact = f"""
+        SELECT hashtag, count(DISTINCT author_id), count(DISTINCT id), max(created_at)
+        FROM {OCCURRENCES} GROUP BY hashtag"""
     assert tuples(analytics.approx_hashtag_reach(spark, data_dir)) == [
         (hashtag, about(authors), about(posts), last_used)
         for hashtag, authors, posts, last_used in sorted(fetch(data_dir, exact))
@@ -57,12 +59,15 @@ def test_engagement_quantiles(spark, data_dir):
     exact = f"""
         WITH {sql.statement("shared/posts")}
         SELECT tier, replace(metric, 'public_metrics_', ''), list(value ORDER BY value)
-        FROM (SELECT {sql.statement("shared/tier")} AS tier, COLUMNS('^public_metrics_(?:like|retweet|impr)') FROM posts)
+        FROM (
+            SELECT {sql.statement("shared/tier")} AS tier, COLUMNS('^public_metrics_(?:like|retweet|impression)')
+            FROM posts
+        )
         UNPIVOT (value FOR metric IN (COLUMNS('^public_metrics')))
         GROUP BY ALL"""
     groups = {(tier, metric): numbers for tier, metric, numbers in fetch(data_dir, exact)}
     found = tuples(analytics.approx_engagement_quantiles(spark, data_dir))
-    assert [row[:3] for row in found] == [(*group, percentile) for group in sorted(groups) for percentile in (50, 90, 99)]
+    assert [row[:3] for row in found] == [(*group, level) for group in sorted(groups) for level in (50, 90, 99)]
     for tier, metric, percentile, estimate, count in found:
         numbers = groups[tier, metric]
         assert count == len(numbers)
@@ -74,18 +79,21 @@ def test_engagement_quantiles(spark, data_dir):
 def test_rolling_authors(spark, data_dir):
     exact = """
         WITH rows AS (SELECT created_at::DATE AS day, author_id FROM landing_posts WHERE author_id IS NOT NULL)
-        SELECT today, count(DISTINCT author_id) FILTER (day = today), count(DISTINCT author_id) FILTER (day > today - 7),
+        SELECT today, count(DISTINCT author_id) FILTER (day = today),
+               count(DISTINCT author_id) FILTER (day > today - 7),
                count(DISTINCT author_id), count(*) FILTER (day = today)
         FROM (SELECT DISTINCT day AS today FROM rows) JOIN rows ON day <= today GROUP BY today ORDER BY today"""
     assert tuples(analytics.approx_rolling_authors(spark, data_dir)) == [
-        (day, about(daily), about(weekly), about(total), rows) for day, daily, weekly, total, rows in fetch(data_dir, exact)
+        (day, about(daily), about(weekly), about(total), rows)
+        for day, daily, weekly, total, rows in fetch(data_dir, exact)
     ]
 
 
 def test_daily_sketches_stay_small_and_combine_without_double_counting(spark):
     # Each day has 100,000 authors, half of whom also posted on the day before.
     landing = spark.range(1_000_000).selectExpr(
-        "timestamp_seconds(id DIV 100000 * 86400) AS created_at", "string(id % 100000 + id DIV 100000 * 50000) AS author_id"
+        "timestamp_seconds(id DIV 100000 * 86400) AS created_at",
+        "string(id % 100000 + id DIV 100000 * 50000) AS author_id",
     )
     daily = sketches.daily_author_sketches(landing)
     assert all(len(row.authors) < 17_000 for row in daily.collect())

@@ -46,7 +46,10 @@ def test_roots_and_depths_of_a_deep_forest(spark):
 @pytest.mark.parametrize("chain_length", [1, 300])
 def test_descendant_summaries(spark, chain_length):
     dice, parents = random.Random(3), forest(chain_length)
-    edges = [(*edge, dice.choice(["hot", None, f"u{dice.randrange(80)}"]), dice.randrange(10**6)) for edge in parents.items()]
+    edges = [
+        (node, parent, dice.choice(["hot", None, f"u{dice.randrange(80)}"]), dice.randrange(10**6))
+        for node, parent in parents.items()
+    ]
     below = defaultdict(list)
     for node, _, label, time in edges:
         for steps, ancestor in enumerate(ancestors(parents, node), start=1):

@@ -8,7 +8,7 @@ from feedmill.plans import sql
 from feedmill.plans.ingest import compact_landing
 from feedmill.sources.line_files import read_line_files, with_line_ids
 from tests.support import rows
-from tests.support.results import assert_matches_sql, data_files, tuples, values
+from tests.support.results import assert_matches_sql, data_files, settings, tuples, values
 from tests.support.rows import at, delivery, feed, post
 
 
@@ -78,7 +78,8 @@ def test_compaction_splits_a_large_hour_but_never_adds_files(lake):
 def test_daily_appends_compact_to_one_file_per_hour(spark, awkward_dir):
     expected = f"""
         SELECT {sql.statement("shared/post_hour")}, count(*) AS rows_before, count(DISTINCT line_id) AS rows_after,
-               count(DISTINCT id) AS post_count, count(DISTINCT received_at::DATE) AS files_before, 1::BIGINT AS files_after
+               count(DISTINCT id) AS post_count, count(DISTINCT received_at::DATE) AS files_before,
+               1::BIGINT AS files_after
         FROM landing_posts GROUP BY ALL"""
     assert_matches_sql(compact_landing(spark, awkward_dir), awkward_dir, expected)
 
@@ -88,10 +89,7 @@ def test_lines_of_text_files_are_numbered_in_order_of_arrival(spark, tmp_path):
     (tmp_path / "a.jsonl").write_bytes(b"same\n\nsame\ncarriage\rreturn")
     os.utime(tmp_path / "b.jsonl", (1_000_000, 1_000_000))
 
-    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
-    try:
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "4096"}):
         numbered = tuples(with_line_ids(read_line_files(spark.read, str(tmp_path)), after=10), "line_id", "value")
-    finally:
-        spark.conf.unset("spark.sql.files.maxPartitionBytes")
     expected = [f"older {number}" for number in range(3000)] + ["same", "", "same", "carriage\rreturn"]
     assert numbered == list(enumerate(expected, start=11))

@@ -28,7 +28,8 @@ def test_sentiment_beats_the_commonest_label_on_held_out_posts(spark, sample_dir
     ((commonest, _),) = Counter(post.label for post in posts if post.split == "train").most_common(1)
     held_out = [post for post in posts if post.split == "test"]
     assert {post.predicted for post in posts} == set(sentiment.SENTIMENTS)
-    assert np.mean([p.predicted == p.label for p in held_out]) > np.mean([p.label == commonest for p in held_out]) + 0.25
+    accuracy = np.mean([post.predicted == post.label for post in held_out])
+    assert accuracy > np.mean([post.label == commonest for post in held_out]) + 0.25
 
 
 def test_every_post_gets_its_last_usable_label_and_its_split(spark, awkward_dir):
@@ -39,7 +40,8 @@ def test_every_post_gets_its_last_usable_label_and_its_split(spark, awkward_dir)
             WHERE sentiment IN ('positive', 'neutral', 'negative') GROUP BY tweet_id
         )
         SELECT id AS tweet_id,
-               CASE WHEN label IS NULL THEN 'unlabelled' WHEN post_date < '2024-01-08' THEN 'train' ELSE 'test' END AS split,
+               CASE WHEN label IS NULL THEN 'unlabelled'
+                    WHEN post_date < '2024-01-08' THEN 'train' ELSE 'test' END AS split,
                label
         FROM posts LEFT JOIN labels USING (id)"""
     assert_matches_sql(learning.post_sentiment(spark, awkward_dir).drop("predicted"), awkward_dir, expected)
@@ -57,7 +59,11 @@ def test_a_saved_sentiment_model_knows_negation_and_ignores_held_out_labels(spar
 
 @pytest.mark.parametrize(
     ("examples", "guess"),
-    [([], "neutral"), ([("fine", "positive")], "positive"), ([(None, "negative")] * 2 + [("", "positive")], "negative")],
+    [
+        ([], "neutral"),
+        ([("fine", "positive")], "positive"),
+        ([(None, "negative")] * 2 + [("", "positive")], "negative"),
+    ],
 )
 def test_sentiment_with_nothing_to_tell_apart_is_constant(spark, examples, guess):
     model = sentiment.train(table_of(spark, "text string, label string", examples))

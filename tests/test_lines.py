@@ -66,7 +66,8 @@ def test_a_known_field_of_another_type_is_malformed(spark):
 
 
 def test_the_first_reason_that_applies_is_given(spark):
-    faulty = [{}, {"created_at": "soon"}, {"id": "1"}, post("1") | {"created_at": "2024-01-32T10:00:00.000Z"}, {"text": 1.5}]
+    no_such_day = {"id": "1", "created_at": "2024-01-32T10:00:00.000Z"}
+    faulty = [{}, {"created_at": "soon"}, {"id": "1"}, no_such_day, {"text": 1.5}]
     assert reasons(spark, *faulty) == ["missing_id", "missing_id", "bad_time", "bad_time", "malformed"]
 
 

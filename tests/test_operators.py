@@ -6,14 +6,15 @@ from collections import Counter
 from itertools import combinations, groupby
 
 import pytest
+from pyspark.sql import functions as F
 
-from feedmill.operators.joins import left_join_listed
+from feedmill.operators.joins import left_join_listed, skew_join
 from feedmill.operators.medians import middle_values
 from feedmill.operators.pairs import frequent_pairs
 from feedmill.operators.reshape import conform, flatten
 from feedmill.operators.sequences import RANGE, number_rows, with_order_range
 from feedmill.schemas import BIGINT, TEXT, record
-from tests.support.results import tuples, values
+from tests.support.results import plan_of, settings, tuples, values
 from tests.support.rows import table_of
 
 
@@ -67,6 +68,23 @@ def test_two_huge_lists_count_in_full_without_their_billions_of_pairs(spark):
     assert tuples(frequent_pairs(huge.union(short), "items", 3)) == [("60000", "7", 3)]
 
 
+@pytest.mark.parametrize(("how", "keys"), [("inner", 9_000), ("left", 20_001), ("left_anti", 11_001)])
+def test_a_hot_key_is_split_even_between_aggregations_by_that_key(spark, how, keys):
+    numbers = spark.range(30_000, numPartitions=8)
+    rows = numbers.selectExpr("if(id < 10000, 0, id - 9999) AS key", "md5(string(id)) AS x")
+    lookup = spark.range(18_000).selectExpr("id DIV 2 AS key").groupBy("key").count()
+    as_if_large = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "50k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "3",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "50k",
+    }
+    with settings(spark, as_if_large):
+        result = skew_join(rows, lookup, ["key"], how).groupBy("key").agg(F.max(F.struct("*")))
+        assert len(result.collect()) == keys
+    assert "skew=true" in plan_of(result)
+
+
 def test_a_list_join_pads_only_rows_without_any_match(spark):
     lists = [["a", "a", "x"], ["x", None, "y"], ["b", "a"], [], None]
     rows = table_of(spark, "id int, keys array<string>", enumerate(lists))

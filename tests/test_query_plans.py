@@ -6,7 +6,7 @@ import pytest
 
 from feedmill.plans import analytics, ingest, warehouse
 from feedmill.plans.registry import ready_made_queries
-from tests.support.results import plan_of
+from tests.support.results import plan_of, settings
 
 QUERIES = ready_made_queries()
 
@@ -18,9 +18,8 @@ def operators(rows) -> list[str]:
 @pytest.fixture
 def nothing_is_small(spark):
     """Plan as if every table were too large to broadcast."""
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    yield
-    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        yield
 
 
 @pytest.mark.usefixtures("nothing_is_small")
@@ -38,11 +37,13 @@ def nothing_is_small(spark):
     ],
 )
 def test_joins_are_equi_joins_without_forced_broadcasts(spark, awkward_dir, name):
-    joins = {operator for operator in operators(QUERIES[name](spark, awkward_dir)) if re.search("Join|Cartesian", operator)}
+    joins = {step for step in operators(QUERIES[name](spark, awkward_dir)) if re.search("Join|Cartesian", step)}
     assert joins == {"SortMergeJoin"}
 
 
-@pytest.mark.parametrize("name", ["daily_totals", "warehouse_integrity_audit", "conversation_summary", "collection_yield"])
+@pytest.mark.parametrize(
+    "name", ["daily_totals", "warehouse_integrity_audit", "conversation_summary", "collection_yield"]
+)
 def test_reports_that_need_no_join_have_none(spark, awkward_dir, name):
     assert not re.search("Join|Cartesian|Python", " ".join(operators(QUERIES[name](spark, awkward_dir))))
 

@@ -11,7 +11,7 @@ from feedmill.schemas import INT, TEXT, record
 from feedmill.sources.lake import Lake
 from feedmill.sources.scratch import Scratch, shared_root
 from feedmill.sources.tables import Table, TableSpec
-from tests.support.results import data_files, plan_of, tuples
+from tests.support.results import data_files, plan_of, settings, tuples
 from tests.support.rows import table_of
 
 NOTES = TableSpec("things", "notes", record(id=TEXT, text=TEXT, day=INT), ("day",))
@@ -55,12 +55,10 @@ def test_a_small_batch_filters_a_large_table_before_any_shuffle(spark, table, mo
 
 def test_a_large_write_splits_a_hot_partition_over_several_files(spark, lake, monkeypatch):
     monkeypatch.setattr(execution, "SMALL_INPUT_BYTES", 0)
-    hot = spark.range(60_000, numPartitions=8).selectExpr("sha2(string(id), 256) AS id", "'' AS text", "1 + 0 * int(id) AS day")
-    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1m")
-    try:
+    numbers = spark.range(60_000, numPartitions=8)
+    hot = numbers.selectExpr("sha2(string(id), 256) AS id", "'' AS text", "int(id DIV 60000) AS day")
+    with settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "1m"}):
         lake.open(NOTES).append(hot)
-    finally:
-        spark.conf.unset("spark.sql.adaptive.advisoryPartitionSizeInBytes")
     assert len(data_files(lake.table(NOTES))) > 1
 
 

@@ -20,7 +20,7 @@ from feedmill.streaming.runner import UNTIL_CAUGHT_UP, run
 from feedmill.warehouse import layout
 from tests.support.awkward import awkward_tables
 from tests.support.results import assert_matches_sql, fetch, tuples, values
-from tests.support.rows import arrow_table, at, delivery, feed_rows, post, response, table_of
+from tests.support.rows import arrow_table, delivery, feed_rows, post, response, table_of
 
 
 class Rehearsal:
@@ -90,13 +90,17 @@ def test_a_late_post_joins_two_sessions_across_midnight(lake, tmp_path):
         return tuples(lake.table(authors.AUTHOR_SESSIONS).read(), "session_start", "session_end", "post_count")
 
     times = ["2024-01-05 23:20", "2024-01-06 00:20", "2024-01-05 23:50", "2024-01-20 09:00", "2024-01-06 00:50:00.001"]
-    evening, night, bridge, weeks_later, too_late = (delivery(n, f"p{n}", t, author_id="u") for n, t in enumerate(times))
+    rows = [delivery(number, f"p{number}", time, author_id="u") for number, time in enumerate(times)]
+    evening, night, bridge, weeks_later, too_late = rows
     job = Rehearsal(lake, tmp_path, authors.start_author_sessions)
     job.deliver(evening, night)
     assert [count for *_, count in sessions()] == [1, 1]
     job.deliver(weeks_later)
     job.deliver(bridge, evening, too_late, weeks_later)
-    assert sessions() == [(at(times[0]), at(times[1]), 3), (at(times[4]), at(times[4]), 1), (at(times[3]), at(times[3]), 1)]
+    assert sessions() == [
+        (first["created_at"], last["created_at"], count)
+        for first, last, count in [(evening, night, 3), (too_late, too_late, 1), (weeks_later, weeks_later, 1)]
+    ]
 
 
 def test_raw_lines_are_kept_once_and_unchanged(lake, tmp_path):
@@ -135,7 +139,8 @@ def test_equal_lines_of_text_files_all_land_once(spark, lake, tmp_path):
 def test_pages_land_and_faults_are_set_aside_exactly_once(lake, tmp_path):
     job = Rehearsal(lake, tmp_path, intake.start_page_landing, schemas.SEARCH_PAGES)
     job.deliver(response(1, {"data": [post("a", text="#x")]}))
-    job.deliver(response(2, {"data": [post(None), post("a")]}), response(3, "<html>"), response(4, None, status_code=None))
+    faulty = [response(3, "<html>"), response(4, None, status_code=None)]
+    job.deliver(response(2, {"data": [post(None), post("a")]}), *faulty)
     job.repeat_last_batch()
     landed = lake.table(landing.PAGE_LANDING).read()
     assert tuples(landed, "page_id", "position", "batch_id", "hashtags") == [(1, 0, 1, ["#x"]), (2, 1, 2, [])]
@@ -158,7 +163,8 @@ def test_the_streamed_warehouse_has_every_id_and_a_possible_number_of_versions(s
         WITH {sql.statement("shared/dimension_rows")},
         added AS (SELECT DISTINCT dimension, entity_id, year, month, day, hour, content FROM unknown_offers)
         SELECT dimension, year, month, day, hour, count(DISTINCT entity_id),
-               count(DISTINCT entity_id) FILTER (content IS NOT NULL) AS new_ids, count(*) - count(content) + new_ids, count(*)
+               count(DISTINCT entity_id) FILTER (content IS NOT NULL) AS new_ids,
+               count(*) - count(content) + new_ids, count(*)
         FROM (FROM stored UNION ALL BY NAME FROM added) GROUP BY dimension, year, month, day, hour ORDER BY ALL"""
     found = tuples(stream_refresh_star_schema(spark, awkward_dir))
     for (*counts, row_count), (*expected, fewest, most) in zip(found, fetch(awkward_dir, limits), strict=True):

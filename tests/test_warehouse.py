@@ -14,7 +14,9 @@ from tests.support.rows import arrival, delivery, feed, landing, post
 ALL_TABLES = (*layout.DIMENSION_TABLES, *layout.FACT_TABLES)
 
 
-def line(post_id, batch, created, author, followers, hashtags, media=(), place=None, replies="everyone", likes=0, **flags):
+def line(
+    post_id, batch, created, author, followers, hashtags, media=(), place=None, replies="everyone", likes=0, **flags
+):
     profile = {"id": author, "username": author, "public_metrics": {"followers_count": followers}, **flags}
     return post(
         post_id,
@@ -32,8 +34,8 @@ def line(post_id, batch, created, author, followers, hashtags, media=(), place=N
     )
 
 
-PHOTO, CITY = ("m1", "photo"), ("g1", "city")
-FIRST = line("p1", 1, "2024-01-05 10:15", "u1", 5000, ["#AI", "#ai"], [PHOTO, ("m2", "video")], CITY, likes=10, verified=True)
+PHOTO, VIDEO, CITY = ("m1", "photo"), ("m2", "video"), ("g1", "city")
+FIRST = line("p1", 1, "2024-01-05 10:15", "u1", 5000, ["#AI", "#ai"], [PHOTO, VIDEO], CITY, likes=10, verified=True)
 FEED = [
     FIRST,
     line("p2", 1, "2024-01-06 11:00", "u1", 5001, ["#AI", "#AI"], [PHOTO], replies="following", verified=True),
