@@ -141,11 +141,17 @@ def land_new_batches(lake: Lake, feed: str, feed_format: str = "text") -> None:
 
 
 @job
-def compact(lake: Lake) -> DataFrame:
+def compact_landing(lake: Lake) -> DataFrame:
     """Merge the landing table's small files and drop rows written twice."""
     return compaction.compact(lake.open(landing.LANDING))
 
 
+@job
+def compact_warehouse(lake: Lake, landed: str | None = None) -> None:
+    """Merge the small files that refreshes leave in dimensions and facts."""
+    refresh.merge_small_files(Warehouse(lake), _landed(lake, landed))
+
+
 @job
 def describe(lake: Lake) -> DataFrame:
     """Create missing tables, register partitions found on disk, and show every column with its null count."""

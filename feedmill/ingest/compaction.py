@@ -12,33 +12,34 @@ from feedmill.sources.tables import Table
 TARGET_FILE_BYTES = 128 << 20
 
 
-def _inventory(landing: DataFrame) -> DataFrame:
-    """Rows, files and bytes of each partition."""
+def _inventory(landing: DataFrame, counted: str) -> DataFrame:
+    """Rows, files, bytes and distinct values of the column ``counted`` in each partition, from a single scan."""
     block_end = F.input_file_block_start() + F.input_file_block_length()
-    placed = landing.select(*HOUR_COLUMNS, F.input_file_name().alias("file"), block_end.alias("block_end"))
-    files = placed.groupBy(*HOUR_COLUMNS, "file").agg(F.count("*").alias("rows"), F.max("block_end").alias("size"))
-    return files.groupBy(*HOUR_COLUMNS).agg(
-        F.sum("rows").alias("row_count"), F.count("*").alias("file_count"), F.sum("size").alias("bytes")
+    placed = landing.withColumns({"file": F.input_file_name(), "block_end": block_end})
+    items = f"stack(2, true, file, block_end, false, string({counted}), 0L) AS (is_file, item, size)"
+    return (
+        placed.selectExpr(*HOUR_COLUMNS, items)
+        .groupBy(*HOUR_COLUMNS, "is_file", "item")
+        .agg(F.count("*").alias("rows"), F.max("size").alias("size"))
+        .groupBy(*HOUR_COLUMNS)
+        .agg(
+            F.expr("sum(rows) FILTER (WHERE is_file) AS row_count"),
+            F.expr("count_if(is_file) AS file_count"),
+            F.expr("sum(size) AS bytes"),
+            F.expr("count_if(NOT is_file) AS distinct_count"),
+        )
     )
 
 
-def _distinct_count(landing: DataFrame, column: str, output: str) -> DataFrame:
-    return landing.groupBy(*HOUR_COLUMNS).agg(F.count_distinct(column).alias(output))
-
-
 def compact(table: Table, target_file_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
     """Merge small files and drop rows written twice; report each hour's rows and files before and after.
 
     Redeliveries have a line id of their own and stay. Hours that are compact already are not rewritten.
     """
     hour = list(HOUR_COLUMNS)
-    stored = table.read()
-    before = materialize(
-        _inventory(stored)
-        .join(_distinct_count(stored, "line_id", "line_count"), hour)
-        .withColumn("files_wanted", F.least("file_count", F.ceil(F.col("bytes") / target_file_bytes)))
-    )
-    untidy = table.partitions_of(before.where("file_count > files_wanted OR row_count > line_count"))
+    files_wanted = F.least("file_count", F.ceil(F.col("bytes") / target_file_bytes))
+    before = materialize(_inventory(table.read(), "line_id").withColumn("files_wanted", files_wanted))
+    untidy = table.partitions_of(before.where("file_count > files_wanted OR row_count > distinct_count"))
 
     def into_wanted_files(rows: DataFrame) -> DataFrame:
         tasks = shuffle_partitions(table.spark)
@@ -49,12 +50,9 @@ def compact(table: Table, target_file_bytes: int = TARGET_FILE_BYTES) -> DataFra
         one_copy_each = top_per_group(table.read(untidy), ["line_id", "id", *hour], 1, "received_at")
         table.rewrite(one_copy_each, arrange=into_wanted_files)
 
-    compacted = table.read()
     return (
         before.selectExpr(*hour, "row_count AS rows_before", "file_count AS files_before")
-        .join(_inventory(compacted), hour)
-        .join(_distinct_count(compacted, "id", "post_count"), hour)
-        .selectExpr(
-            *hour, "rows_before", "row_count AS rows_after", "post_count", "files_before", "file_count AS files_after"
-        )
+        .join(_inventory(table.read(), "id"), hour)
+        .withColumnsRenamed({"row_count": "rows_after", "distinct_count": "post_count", "file_count": "files_after"})
+        .select(*hour, "rows_before", "rows_after", "post_count", "files_before", "files_after")
     )

@@ -9,13 +9,16 @@ from feedmill import schemas
 from feedmill.functions import utc
 from feedmill.ingest import lines, pages
 from feedmill.operators.execution import cached
-from feedmill.schemas import HOUR_COLUMNS, HOUR_PARTITION, TEXT, TIME, record
+from feedmill.schemas import FLAG, HOUR_COLUMNS, HOUR_PARTITION, INT, TEXT, TIME, record
 from feedmill.sources.lake import Lake
 from feedmill.sources.tables import TableSpec
 
 LANDING = TableSpec("landing", "posts", record(schemas.LANDING_POSTS, HOUR_PARTITION), HOUR_COLUMNS)
 QUARANTINE = TableSpec("landing", "quarantined_lines", record(schemas.FEED_LINES, reason=TEXT))
 
+# The highest batch number landed, as each run of land_new_batches found it and, once finished, as it left it.
+BATCH_MARKS = TableSpec("landing", "batch_marks", record(run=INT, mark=INT, finished=FLAG))
+
 # Posts landed straight from search responses are identified by page and position instead of a line id.
 PAGE_LANDING = TableSpec(
     "landing",
@@ -38,13 +41,15 @@ def quarantine(lake: Lake, parsed: DataFrame) -> None:
 
 def land_snapshot(lake: Lake, feed: DataFrame) -> None:
     """Replace the landing table with the valid lines of ``feed``, and the quarantine with the others."""
+    if lake.table(BATCH_MARKS).folder.exists():
+        lake.open(BATCH_MARKS).truncate()
     with cached(lines.parse_lines(feed)) as parsed:
         lake.open(QUARANTINE).replace(lines.rejected(parsed))
         lake.open(LANDING).replace(with_post_hour(lines.accepted(parsed)))
 
 
 def batch_mark(landing: DataFrame) -> int:
-    """The highest batch number landed, but at least 0. It is read from the data, so it cannot get out of step."""
+    """The highest batch number among landing rows, but at least 0."""
     return landing.agg(F.greatest(F.max("batch_id"), F.lit(0))).first()[0]
 
 
@@ -57,14 +62,24 @@ def last_line_id(lake: Lake) -> int:
 def land_new_batches(lake: Lake, feed: DataFrame) -> int:
     """Append the valid lines of batches above the mark, and return the mark that applied.
 
-    This suits feeds of complete, rising batches. It skips the rest of a half-landed batch and everything from a
-    restarted collector; the landing stream goes by offsets and loses neither.
+    Only the first run scans the table for the mark. A run after a stop starts from the same mark again and skips the
+    lines that made it. This suits feeds of complete, rising batches: it passes over the rest of a half-delivered batch
+    and everything from a restarted collector, whereas the landing stream goes by offsets and loses neither.
     """
-    landing = lake.open(LANDING)
-    mark = batch_mark(landing.read())
+    landing, marks = lake.open(LANDING), lake.open(BATCH_MARKS)
+    last = marks.read().orderBy(F.desc("run"), F.desc("finished")).first()
+    run, mark = (last.run + 1, last.mark) if last else (1, batch_mark(landing.read()))
+
+    def note(value: int, finished: bool) -> None:
+        entry = lake.spark.range(1, numPartitions=1)
+        marks.append(entry.withColumns({"run": F.lit(run), "mark": F.lit(value), "finished": F.lit(finished)}))
+
+    note(mark, finished=False)
     with cached(lines.parse_lines(feed)) as parsed:
         quarantine(lake, parsed)
-        landing.append(with_post_hour(lines.accepted(parsed).where(F.col("batch_id") > mark)))
+        rows = with_post_hour(lines.accepted(parsed).where(F.col("batch_id") > mark))
+        landing.append(landing.missing(rows, ["line_id"]) if last and not last.finished else rows)
+        note(max(mark, batch_mark(rows)), finished=True)
     return mark
 
 

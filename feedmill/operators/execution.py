@@ -13,7 +13,7 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 # Below this size Spark packs an input into a handful of tasks, however much work each row or file causes.
-SMALL_INPUT_BYTES = 32 << 20
+SMALL_INPUT_BYTES = 16 << 20
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

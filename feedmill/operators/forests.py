@@ -6,9 +6,13 @@ Both walks at least double their stride with every pass, so a chain of a million
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedmill.operators.reshape import union_by_name
 from feedmill.sources.scratch import Scratch, materialize
 
 JUMPS_PER_PASS = 3
+SHALLOW_DEPTH = 32
+
+_COMBINE = {"children": F.sum, "descendants": F.sum, "height": F.max, "latest": F.max, "labels": F.sum}
 
 
 def _climbed(climbing: DataFrame, known: DataFrame) -> DataFrame:
@@ -38,37 +42,76 @@ def find_roots(edges: DataFrame) -> DataFrame:
         return materialize(finished.drop("arrived"))
 
 
-def summarize_descendants(edges: DataFrame) -> DataFrame:
-    """For each node with children, the size and depth of what lies below it.
+def _jump_tables(edges: DataFrame, scratch: Scratch) -> list[DataFrame]:
+    """Each node's ``ancestor`` 1, 2, 4, ... steps up, for as long as some node has one."""
+    tables = [edges.selectExpr("node", "parent AS ancestor")]
+    while True:
+        doubled = tables[-1].join(tables[-1].toDF("ancestor", "beyond"), "ancestor")
+        jumps, jump_count = scratch.store_counted(doubled.selectExpr("node", "beyond AS ancestor"))
+        if not jump_count:
+            return tables
+        tables.append(jumps)
 
-    Edges also carry the child's ``label`` and ``time``. The result has ``children``, ``descendants``, ``height``, the
-    number of distinct non-null ``labels`` and the ``latest`` time. Descendants are never listed one by one: they
-    travel upwards as one partial summary per label.
+
+def _combined(parts: DataFrame, *keys: str) -> DataFrame:
+    return parts.groupBy(*keys).agg(*(_COMBINE[name](name).alias(name) for name in parts.columns if name in _COMBINE))
+
+
+def _passed_up(parts: DataFrame, jump_tables: list[DataFrame], scratch: Scratch, *keys: str) -> DataFrame:
+    """Combine each node's partial summaries with those of all nodes below it, separately per ``keys``."""
+    for level, jumps in enumerate(jump_tables):
+        lifted = parts.join(jumps, "node").withColumn("node", F.col("ancestor")).drop("ancestor", "children")
+        if "height" in parts.columns:
+            lifted = lifted.withColumn("height", F.col("height") + 2**level)
+        parts = scratch.store(_combined(parts.unionByName(lifted, allowMissingColumns=True), "node", *keys))
+    return parts
+
+
+def _label_marks(edges: DataFrame, sizes: DataFrame, scratch: Scratch) -> DataFrame:
+    """Marks on nodes that add up, over a node and all below it, to the number of distinct labels below it.
+
+    The forest is cut into paths that follow each node's largest child (Sleator and Tarjan, 1983), so that a label
+    meets only logarithmically many paths on its way up. On each it leaves +1 at the lowest node that has it below,
+    and -1 where the path hangs on the next.
     """
+    largest_child = F.max(F.struct("descendants", "node"))["node"].alias("node")
+    path_edges = edges.join(sizes, "node", "left").groupBy("parent").agg(largest_child)
+    paths = find_roots(path_edges).select("node", "root", "depth")
+    exits = edges.selectExpr("node AS path", "parent AS exit")
 
-    def merged(parts: DataFrame, *keys: str, labels: bool = False) -> DataFrame:
-        return parts.groupBy(*keys).agg(
-            F.sum("children").alias("children"),
-            F.sum("descendants").alias("descendants"),
-            F.max("height").alias("height"),
-            *([F.count("label").alias("labels")] if labels else []),
-            F.max("latest").alias("latest"),
+    arriving, remaining, visits = edges.selectExpr("parent AS node", "label").dropna(), True, []
+    while remaining:
+        lowest = (
+            arriving.join(paths, "node", "left")
+            .groupBy(F.coalesce("root", "node").alias("path"), "label")
+            .agg(F.max(F.struct("depth", "node")).alias("lowest"))
         )
+        visited, remaining = scratch.store_counted(lowest.join(exits, "path", "left"), F.isnotnull("exit"))
+        visits.append(visited)
+        arriving = visited.selectExpr("exit AS node", "label").dropna()
+
+    on_paths = union_by_name(visits).groupBy("path", "label", "exit").agg(F.max("lowest").alias("lowest"))
+    return on_paths.selectExpr("stack(2, lowest.node, 1L, exit, -1L) AS (node, labels)").dropna()
+
 
+def summarize_descendants(edges: DataFrame) -> DataFrame:
+    """For each node with children, the size and depth of what lies below it.
+
+    Edges also carry the child's ``label`` and ``time``. The result has ``children``, ``descendants``, ``height``, the
+    ``latest`` time and the number of distinct non-null ``labels``. In a shallow forest, descendants travel upwards as
+    one summary per label. Along a deep chain those would pile up quadratically, so there labels are counted apart.
+    """
     with Scratch(edges.sparkSession, "descendants") as scratch:
-        edges, jump_count = scratch.store_counted(edges)
-        # ``below`` covers descendants up to ``stride`` steps away; ``jumps`` leads exactly that many steps up.
-        stride, jumps = 1, edges.selectExpr("node", "parent AS ancestor")
-        below = edges.selectExpr(
+        edges = scratch.store(edges)
+        jump_tables = _jump_tables(edges, scratch)
+        children = edges.selectExpr(
             "parent AS node", "label", "1L AS children", "1L AS descendants", "1 AS height", "time AS latest"
         )
-        while jump_count:
-            lifted = below.join(jumps, "node").selectExpr(
-                "ancestor AS node", "label", "0L AS children", "descendants", f"height + {stride} AS height", "latest"
-            )
-            below = scratch.store(merged(below.unionByName(lifted), "node", "label"))
-            onward = jumps.selectExpr("node AS ancestor", "ancestor AS beyond")
-            doubled = jumps.join(onward, "ancestor").selectExpr("node", "beyond AS ancestor")
-            jumps, jump_count = scratch.store_counted(doubled)
-            stride *= 2
-        return materialize(merged(below, "node", labels=True))
+        if 2 ** len(jump_tables) <= SHALLOW_DEPTH:
+            by_label = _passed_up(children, jump_tables, scratch, "label")
+            return materialize(_combined(by_label.withColumn("labels", F.isnotnull("label").cast("int")), "node"))
+
+        summaries = _passed_up(children.drop("label"), jump_tables, scratch)
+        marks = scratch.store(_combined(_label_marks(edges, summaries, scratch), "node"))
+        labels = _passed_up(marks, jump_tables, scratch)
+        return materialize(summaries.join(labels, "node", "left").fillna({"labels": 0}))

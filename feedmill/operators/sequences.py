@@ -16,11 +16,12 @@ from feedmill.operators.execution import shuffle_partitions
 
 RANGE = "order_range"
 RANGES_PER_TASK = 2
+MAX_RANGES = 4096
 
 
 def with_order_range(rows: DataFrame, order: str, ranges: int | None = None) -> DataFrame:
     """Add the column ``RANGE``, which rises from 0 with the numeric column ``order`` in steps of similar size."""
-    ranges = ranges or RANGES_PER_TASK * shuffle_partitions(rows.sparkSession)
+    ranges = ranges or min(RANGES_PER_TASK * shuffle_partitions(rows.sparkSession), MAX_RANGES)
     quantiles = rows.approxQuantile(order, [step / ranges for step in range(1, ranges)], 0.1 / ranges)
     cuts = sorted(set(quantiles))
     if not cuts:

@@ -29,6 +29,13 @@ class Location:
         """Entries of the folder by name; none if it does not exist."""
         return [Location(self.spark, path) for path in self.glob("*")]
 
+    def usage(self) -> tuple[int, int]:
+        """The number of files below this folder and their total size in bytes."""
+        if not self.exists():
+            return 0, 0
+        summary = self._system.getContentSummary(self._path)
+        return summary.getFileCount(), summary.getLength()
+
     def make_folder(self) -> None:
         self._system.mkdirs(self._path)
 

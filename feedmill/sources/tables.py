@@ -15,6 +15,8 @@ from feedmill.sources.files import Location, OwnFolder
 # The values of a table's partition columns, all of which are integers.
 Partition = tuple[int, ...]
 
+SMALL_FILE_BYTES = 8 << 20
+
 # Partition levels down to the day.
 _LISTING_DEPTH = 3
 
@@ -137,6 +139,18 @@ class Table:
         (saved / "pending").move_to(saved / "applied")
         saved.remove()
 
+    def merge_small_files(self, partitions: Collection[Partition] = ((),)) -> None:
+        """Rewrite those of the partitions, or an unpartitioned table, that appends have left in many small files."""
+
+        def is_fragmented(partition: Partition) -> bool:
+            files, size = (self.folder / self._path_of(partition)).usage()
+            return files > 1 + size // SMALL_FILE_BYTES
+
+        fragmented = list(filter(is_fragmented, partitions))
+        if fragmented:
+            rows = self.read(fragmented) if self.spec.partition_by else self.read().hint("rebalance")
+            self.rewrite(rows)
+
     def truncate(self) -> None:
         """Empty the table and keep its definition. ``TRUNCATE TABLE`` refuses external tables."""
         self.replace(self._no_rows())

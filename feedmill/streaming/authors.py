@@ -11,7 +11,7 @@ from feedmill.schemas import BIGINT, FLAG, INT, TEXT, TIME, record
 from feedmill.sources.lake import Lake
 from feedmill.sources.tables import TableSpec
 from feedmill.streaming.daily_tables import DAY, LIVE_INTERVAL, daily_table, day_of
-from feedmill.streaming.runner import Interval, for_each_batch
+from feedmill.streaming.runner import Interval, for_each_batch, tidy_up_periodically
 
 PROFILE_BUCKETS = 16
 _PROFILE = record(
@@ -97,7 +97,7 @@ def start_author_sessions(lake: Lake, landing: DataFrame, interval: Interval = L
     sessions, seen = lake.open(AUTHOR_SESSIONS), lake.open(_SESSION_POSTS)
     post = ["author_id", "id", "created_at"]
 
-    def handle(batch: DataFrame, _number: int) -> None:
+    def handle(batch: DataFrame, number: int) -> None:
         days = seen.partitions_of(batch)
         (first_day,) = min(days)
         within_reach = sessions.read().where(F.col(DAY) >= first_day - 1)
@@ -108,6 +108,7 @@ def start_author_sessions(lake: Lake, landing: DataFrame, interval: Interval = L
         merged = merge_sessions(within_reach, seen.read(days).where(F.col("generation") == generation))
         stamped = merged.select("*", F.lit(generation).cast("bigint").alias("generation"), day_of("session_end"))
         sessions.rewrite(stamped, replaced=[(day,) for day in generations])
+        tidy_up_periodically(number, days, seen)
 
     posts = landing.where("author_id IS NOT NULL").select(*post, day_of("created_at"))
     return for_each_batch(posts, lake, AUTHOR_SESSIONS.name, interval, handle)

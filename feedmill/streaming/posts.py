@@ -13,7 +13,7 @@ from feedmill.operators.latest import latest_by
 from feedmill.schemas import BIGINT, TEXT, TIME
 from feedmill.sources.lake import Lake
 from feedmill.streaming.daily_tables import DAY, LIVE_INTERVAL, daily_table, day_of, widened
-from feedmill.streaming.runner import Interval, for_each_batch
+from feedmill.streaming.runner import Interval, for_each_batch, tidy_up_periodically
 
 DISTINCT_POSTS = daily_table(
     "distinct_posts", id=TEXT, created_at=TIME, line_id=BIGINT, author_id=TEXT, like_count=BIGINT
@@ -30,9 +30,11 @@ def start_distinct_posts(lake: Lake, landing: DataFrame, interval: Interval = LI
     """Append the first delivery of every post to ``DISTINCT_POSTS``, which doubles as the memory of what was seen."""
     table, key = lake.open(DISTINCT_POSTS), ["id", "created_at"]
 
-    def handle(batch: DataFrame, _number: int) -> None:
+    def handle(batch: DataFrame, number: int) -> None:
         first = latest_by(batch, [*key, DAY], descending("line_id"), "line_id", "author_id", "like_count")
-        table.append_missing(first, key, table.partitions_of(batch))
+        days = table.partitions_of(batch)
+        table.append_missing(first, key, days)
+        tidy_up_periodically(number, days, table)
 
     likes = F.col("public_metrics_like_count").alias("like_count")
     deliveries = landing.select(*key, "line_id", "author_id", likes, day_of("created_at"))
@@ -48,7 +50,7 @@ def start_reply_latency(lake: Lake, landing: DataFrame, interval: Interval = LIV
         within_a_day = F.col("reply_at").between(F.col("parent_at"), utc.plus_seconds("parent_at", utc.DAY))
         return skew_join(replies, parents.drop(DAY), ["parent_id"]).where(within_a_day)
 
-    def handle(batch: DataFrame, _number: int) -> None:
+    def handle(batch: DataFrame, number: int) -> None:
         days = latencies.partitions_of(batch)
         parents = batch.selectExpr("id AS parent_id", "created_at AS parent_at", DAY).distinct()
         replies = batch.selectExpr("id AS reply_id", "explode(answers) AS parent_id", "created_at AS reply_at", DAY)
@@ -63,6 +65,7 @@ def start_reply_latency(lake: Lake, landing: DataFrame, interval: Interval = LIV
         )
         timed = matches.distinct().withColumn("latency_seconds", utc.seconds_between("parent_at", "reply_at"))
         latencies.append_missing(timed, [*reply_key, "parent_at"], widened(days, after=1))
+        tidy_up_periodically(number, days, latencies, seen_parents, seen_replies)
 
     posts = landing.select("id", "created_at", linked_ids(REPLY).alias("answers"), day_of("created_at"))
     return for_each_batch(posts, lake, REPLY_LATENCIES.name, interval, handle)

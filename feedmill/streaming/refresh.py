@@ -9,9 +9,9 @@ from feedmill import schemas
 from feedmill.ingest.landing import LANDING
 from feedmill.sources.lake import Lake
 from feedmill.streaming.intake import start_landing
-from feedmill.streaming.runner import UNTIL_CAUGHT_UP, Interval, for_each_batch, run
+from feedmill.streaming.runner import UNTIL_CAUGHT_UP, Interval, for_each_batch, is_time_to_tidy_up, run
 from feedmill.warehouse.layout import Warehouse
-from feedmill.warehouse.refresh import refresh
+from feedmill.warehouse.refresh import merge_small_files, refresh
 
 REFRESH_INTERVAL = "5 minutes"
 
@@ -28,7 +28,13 @@ def landing_stream(lake: Lake, reader: DataStreamReader | None = None) -> DataFr
 def start_refresh(lake: Lake, landing: DataFrame, interval: Interval = REFRESH_INTERVAL) -> StreamingQuery:
     """Refresh dimensions, facts and dashboard with every batch. Loads skip what is stored, so replays add nothing."""
     warehouse = Warehouse(lake)
-    return for_each_batch(landing, lake, "refresh", interval, lambda batch, _: refresh(warehouse, batch))
+
+    def handle(batch: DataFrame, number: int) -> None:
+        refresh(warehouse, batch)
+        if is_time_to_tidy_up(number):
+            merge_small_files(warehouse, batch)
+
+    return for_each_batch(landing, lake, "refresh", interval, handle)
 
 
 def run_cycles(lake: Lake, feed: DataFrame, schedule: Iterable[object]) -> None:

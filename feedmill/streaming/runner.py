@@ -1,6 +1,6 @@
 """Starting and stopping streaming queries."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Collection, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,10 +8,13 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from feedmill.operators.execution import cached
 from feedmill.sources.lake import Lake
+from feedmill.sources.tables import Partition, Table
 
 # Pass this as a job's interval to process what has arrived and then end.
 UNTIL_CAUGHT_UP = None
 
+BATCHES_BETWEEN_TIDYING = 50
+
 Interval = str | None
 BatchTransform = Callable[[DataFrame, int], DataFrame]
 
@@ -53,6 +56,17 @@ def for_each_batch(
     return stream_writer(rows, lake, name, interval).foreachBatch(handle_prepared).start()
 
 
+def tidy_up_periodically(number: int, partitions: Collection[Partition], *tables: Table) -> None:
+    """Every so many batches, merge the small files that a stream's appends have left in the partitions it uses."""
+    if is_time_to_tidy_up(number):
+        for table in tables:
+            table.merge_small_files(partitions)
+
+
+def is_time_to_tidy_up(number: int) -> bool:
+    return (number + 1) % BATCHES_BETWEEN_TIDYING == 0
+
+
 def run(query: StreamingQuery) -> None:
     """Wait for a query to end. An interrupt stops it cleanly, and a failure of its source is raised."""
     try:

@@ -20,7 +20,7 @@ from feedmill.operators.ranking import top_per_group
 from feedmill.schemas import BIGINT, DATE, INT, TEXT, TEXTS, TIME
 from feedmill.sources.lake import Lake
 from feedmill.streaming.daily_tables import DAY, LIVE_INTERVAL, daily_table, day_of, widened
-from feedmill.streaming.runner import Interval, for_each_batch
+from feedmill.streaming.runner import Interval, for_each_batch, tidy_up_periodically
 
 _ACTIVITY_COUNTS = ("row_count", "post_count", "author_count", "media_post_count")
 HOURLY_ACTIVITY = daily_table(
@@ -67,6 +67,7 @@ def start_hourly_activity(lake: Lake, landing: DataFrame, interval: Interval = L
         counts = (F.expr(f"sum(if(measure = '{name}', amount, 0)) AS {name}") for name in _ACTIVITY_COUNTS)
         hours = seen.read(days).groupBy(*hour).agg(*counts)
         activity.replace_partitions(hours.withColumn("window_end", utc.plus_seconds("window_start", utc.HOUR)))
+        tidy_up_periodically(number, days, seen)
 
     deliveries = landing.select(
         day_of("created_at"),
@@ -119,7 +120,7 @@ def start_trending_windows(
     trending, seen = lake.open(TRENDING_WINDOWS), lake.open(_SEEN_HASHTAGS)
     reach = math.ceil(hours * utc.HOUR / utc.DAY)
 
-    def handle(batch: DataFrame, _number: int) -> None:
+    def handle(batch: DataFrame, number: int) -> None:
         days = seen.partitions_of(batch)
         start_days, nearby_days = widened(days, before=reach), widened(days, before=reach, after=reach)
         seen.append(_unseen_uses(batch, seen.read(nearby_days), hours))
@@ -130,6 +131,7 @@ def start_trending_windows(
             .where(F.col(DAY).isin([day for (day,) in start_days]))
         )
         trending.replace_partitions(top_per_group(counts, ["window_start"], k, F.desc("post_count"), "hashtag"))
+        tidy_up_periodically(number, days, seen)
 
     uses = landing.select(
         F.explode(distinct_items("hashtags")).alias("hashtag"),
@@ -148,7 +150,7 @@ def start_hashtag_sentiment(lake: Lake, landing: DataFrame, interval: Interval =
     model = sentiment.load(lake)
     daily, scored = lake.open(HASHTAG_SENTIMENT), lake.open(_SCORED_POSTS)
 
-    def handle(batch: DataFrame, _number: int) -> None:
+    def handle(batch: DataFrame, number: int) -> None:
         days = scored.partitions_of(batch)
         arrived = latest_by(batch, ["id", DAY], "line_id", "line_id", "hashtags", "text")
         scored.append_missing(sentiment.score(model, arrived).drop("text"), ["line_id"], days)
@@ -157,6 +159,7 @@ def start_hashtag_sentiment(lake: Lake, landing: DataFrame, interval: Interval =
         counts = (F.count_if(F.col("predicted") == label).alias(f"{label}_count") for label in sentiment.SENTIMENTS)
         hashtags = posts.withColumn("hashtag", F.explode("hashtags")).groupBy(DAY, "hashtag").agg(*counts)
         daily.rewrite(hashtags.withColumn("post_date", F.date_from_unix_date(DAY)), replaced=days)
+        tidy_up_periodically(number, days, scored)
 
     deliveries = landing.select(
         "id", "line_id", "text", distinct_items("hashtags").alias("hashtags"), day_of("created_at")

@@ -9,7 +9,7 @@ from feedmill.operators.execution import cached, is_small, map_concurrently
 from feedmill.sources.lake import Lake
 from feedmill.sources.tables import TableSpec
 from feedmill.warehouse import dashboard, layout
-from feedmill.warehouse.dimensions import load_dimensions
+from feedmill.warehouse.dimensions import load_dimensions, touched_hours
 from feedmill.warehouse.facts import load_facts
 from feedmill.warehouse.layout import Star, Warehouse
 
@@ -41,6 +41,14 @@ def refresh_from_pages(warehouse: Warehouse, responses: DataFrame) -> None:
     refresh(warehouse, warehouse.lake.table(PAGE_LANDING).read())
 
 
+def merge_small_files(warehouse: Warehouse, landing: DataFrame) -> None:
+    """Merge the files that refreshes leave in the appended facts and in the dimension hours of ``landing``."""
+    hours = touched_hours(warehouse, landing)
+    map_concurrently(warehouse.spark, lambda spec: warehouse[spec].merge_small_files(hours), layout.DIMENSION_TABLES)
+    for spec in (layout.FACT_TWEET_ENGAGEMENT, layout.FACT_USER_ACTIVITY):
+        warehouse[spec].merge_small_files()
+
+
 def rebuild_dimensions(lake: Lake, landing: DataFrame) -> Warehouse:
     """Drop the four dimensions with their rows and load them anew from ``landing`` alone."""
 

@@ -41,7 +41,9 @@ def test_batch_jobs(feedmill, lake, data, capsys):
     feedmill("refresh-warehouse")
     assert "|hashtags|#one|2|" in capsys.readouterr().out.replace(" ", "")
 
-    for command in ("compact", "rebuild-dimensions", "catch-up", "merge-latest", "load-facts", "profile-history"):
+    feedmill("compact-landing")
+    feedmill("compact-warehouse")
+    for command in ("rebuild-dimensions", "catch-up", "merge-latest", "load-facts", "profile-history"):
         feedmill(command)
     assert values(lake.table(layout.FACT_USER_TWEETS).read(), "tweet_id") == ["a", "b", "c"]
     assert values(lake.table(PROFILE_HISTORY).read(), "username") == ["someone"]

@@ -2,11 +2,14 @@
 
 import os
 
+import pytest
+
 from feedmill.ingest import landing
 from feedmill.ingest.compaction import compact
 from feedmill.plans import sql
 from feedmill.plans.ingest import compact_landing
 from feedmill.sources.line_files import read_line_files, with_line_ids
+from feedmill.sources.tables import Table
 from tests.support import rows
 from tests.support.results import assert_matches_sql, data_files, settings, tuples, values
 from tests.support.rows import at, delivery, feed, post
@@ -37,6 +40,28 @@ def test_only_batches_above_the_mark_land_and_only_once(spark, lake):
     assert landing.last_line_id(lake) == 6
 
 
+def test_a_run_that_stopped_halfway_through_its_append_is_completed(spark, lake, monkeypatch):
+    def append_only_the_highest_batch(table, appended):
+        if table.spec is not landing.LANDING:
+            return complete_append(table, appended)
+        complete_append(table, appended.where("batch_id = 2"))
+        raise InterruptedError
+
+    batches, complete_append = feed(spark, post("a", batch_id=1), post("b", batch_id=2)), Table.append
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Table, "append", append_only_the_highest_batch)
+        landing.land_new_batches(lake, batches)
+
+    assert landing.land_new_batches(lake, batches) == 0
+    assert values(lake.table(landing.LANDING).read(), "id") == ["a", "b"]
+
+
+def test_a_snapshot_resets_the_mark(spark, lake):
+    landing.land_new_batches(lake, feed(spark, post("a", batch_id=9)))
+    landing.land_snapshot(lake, feed(spark, post("b", batch_id=2)))
+    assert landing.land_new_batches(lake, feed(spark)) == 2
+
+
 def test_a_window_opens_no_file_of_another_hour(lake):
     table = lake.open(landing.LANDING)
     times = ["2023-12-31 22:59", "2023-12-31 23:29", "2023-12-31 23:30", "2024-01-01 00:59", "2024-01-01 01:00"]

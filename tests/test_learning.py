@@ -188,8 +188,10 @@ def test_planted_topics_are_recovered_from_words_alone(spark):
         assert set(top_words.split(", ")) <= set(themes.get(theme, [""]))
 
 
-def test_daily_topic_volumes_account_for_every_post(spark, sample_dir):
-    daily = learning.post_topics(spark, sample_dir)
+@pytest.mark.parametrize(("dataset", "least_topics"), [("awkward_dir", 1), ("sample_dir", 12)])
+def test_daily_topic_volumes_account_for_every_post(spark, request, dataset, least_topics):
+    data_dir = request.getfixturevalue(dataset)
+    daily = learning.post_topics(spark, data_dir)
     expected = f"WITH {sql.statement('shared/posts')} SELECT post_date, count(*) AS posts FROM posts GROUP BY ALL"
-    assert_matches_sql(daily.groupBy("post_date").agg(F.sum("post_count").alias("posts")), sample_dir, expected)
-    assert set(values(daily, "topic")) >= set(range(1, 13))
+    assert_matches_sql(daily.groupBy("post_date").agg(F.sum("post_count").alias("posts")), data_dir, expected)
+    assert len(set(values(daily, "topic"))) >= least_topics

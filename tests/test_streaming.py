@@ -15,11 +15,11 @@ from feedmill.learning import sentiment
 from feedmill.plans import sql
 from feedmill.plans.streaming import stream_hashtag_sentiment, stream_refresh_star_schema
 from feedmill.sources.line_files import read_line_files
-from feedmill.streaming import authors, dashboard, intake, posts, refresh, windows
+from feedmill.streaming import authors, dashboard, intake, posts, refresh, runner, windows
 from feedmill.streaming.runner import UNTIL_CAUGHT_UP, run
 from feedmill.warehouse import layout
 from tests.support.awkward import awkward_tables
-from tests.support.results import assert_matches_sql, fetch, tuples, values
+from tests.support.results import assert_matches_sql, data_files, fetch, tuples, values
 from tests.support.rows import arrow_table, delivery, feed_rows, post, response, table_of
 
 
@@ -85,6 +85,22 @@ def test_a_distinct_post_stays_as_first_written(lake, tmp_path):
     assert kept == [("a", 5, None), ("b", 7, None), ("old", 8, None)]
 
 
+@pytest.mark.parametrize(
+    ("start", "tables"),
+    [
+        (posts.start_distinct_posts, [posts.DISTINCT_POSTS]),
+        (refresh.start_refresh, [layout.DIM_TWEET, layout.FACT_TWEET_ENGAGEMENT]),
+    ],
+)
+def test_streams_merge_their_small_files_from_time_to_time(lake, tmp_path, monkeypatch, start, tables):
+    monkeypatch.setattr(runner, "BATCHES_BETWEEN_TIDYING", 2)
+    job = Rehearsal(lake, tmp_path, start)
+    job.deliver(delivery(1, "a"))
+    job.deliver(delivery(2, "b"))
+    for table in map(lake.table, tables):
+        assert (table.read_registered().count(), len(data_files(table))) == (2, 1)
+
+
 def test_a_late_post_joins_two_sessions_across_midnight(lake, tmp_path):
     def sessions():
         return tuples(lake.table(authors.AUTHOR_SESSIONS).read(), "session_start", "session_end", "post_count")
