@@ -1,4 +1,4 @@
-"""Models learn from earlier posts and are judged on later ones."""
+"""Models learn from earlier posts and are evaluated on later ones."""
 
 from datetime import datetime
 

@@ -1,12 +1,12 @@
 WITH {{valid_lines}},
-judged AS (
+marked AS (
     SELECT id, (doc ->> 'batch_id')::INT AS batch_id,
            coalesce((doc ->> 'batch_id')::INT > (SELECT greatest(max(batch_id), 0) FROM landing_posts), false) AS lands
     FROM valid_lines
 ),
-safe AS (SELECT id FROM landing_posts UNION SELECT id FROM judged WHERE lands)
+safe AS (SELECT id FROM landing_posts UNION SELECT id FROM marked WHERE lands)
 SELECT batch_id, count(*) AS line_count, count(DISTINCT id) AS post_count,
        count(DISTINCT id) FILTER (id NOT IN (FROM safe)) AS lost_posts
-FROM judged
+FROM marked
 WHERE NOT lands
 GROUP BY batch_id

@@ -4,6 +4,7 @@ import re
 import uuid
 from collections.abc import Callable
 from datetime import UTC, datetime
+from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
@@ -21,6 +22,7 @@ class Lake:
         self.spark = spark
         self.root = Location(spark, root)
         self.name = name
+        self._checked_layers: set[str] = set()
 
     @classmethod
     def sandbox(cls, spark: SparkSession) -> "Lake":
@@ -35,10 +37,18 @@ class Lake:
 
     def open(self, spec: TableSpec) -> Table:
         """A table that is ready for use: created with its database if absent, and in step with its files."""
-        location = sql_text((self.root / spec.layer).path)
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.name}_{spec.layer} LOCATION {location}")
+        if spec.layer not in self._checked_layers:
+            self._ensure_database(spec.layer)
         return self.table(spec).ensure()
 
+    def _ensure_database(self, layer: str) -> None:
+        database, folder = f"{self.name}_{layer}", (self.root / layer).path
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {sql_text(folder)}")
+        registered = Location(self.spark, unquote(self.spark.catalog.getDatabase(database).locationUri)).path
+        if registered != folder:
+            raise ValueError(f"database {database} belongs to the lake at {registered}; give this lake another name")
+        self._checked_layers.add(layer)
+
     def progress_folder(self, stream: str) -> str:
         """Where a stream records what it has processed."""
         return f"{self.root.path}/progress/{stream}"

@@ -1,6 +1,7 @@
 """External Parquet tables in the session's catalog. Each table has one writer at a time."""
 
 import json
+import secrets
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 
@@ -49,7 +50,7 @@ class Table:
         partitioning = f"PARTITIONED BY ({', '.join(self.spec.partition_by)})" if self.spec.partition_by else ""
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.name} ({columns}) USING parquet "
-            f"OPTIONS (partitionOverwriteMode 'dynamic') {partitioning} LOCATION {sql_text(self.folder.path)}"
+            f"{partitioning} LOCATION {sql_text(self.folder.path)}"
         )
         if had_files:
             self.recover_partitions()
@@ -96,7 +97,7 @@ class Table:
 
     def append(self, rows: DataFrame) -> None:
         """Add rows, matching columns by name and routing each row to its partition."""
-        self._arranged(rows).write.insertInto(self.name)
+        self._insert("INTO", self._arranged(rows))
 
     def append_missing(
         self, rows: DataFrame, key: Sequence[str], partitions: Collection[Partition] | None = None
@@ -113,12 +114,12 @@ class Table:
 
     def write_files(self, rows: DataFrame, mode: str = "append") -> None:
         """Write straight to the table's folder. The catalog does not learn of new partitions."""
-        writer = self._arranged(rows).write.mode(mode).option("partitionOverwriteMode", "static")
+        writer = self._arranged(rows).write.mode(mode).options(**_write_options("static"))
         writer.partitionBy(*self.spec.partition_by).parquet(self.folder.path)
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions that ``rows`` fall in and leave the others alone."""
-        self._arranged(rows).write.insertInto(self.name, overwrite=True)
+        self._insert("OVERWRITE", self._arranged(rows))
 
     def rewrite(
         self,
@@ -133,23 +134,19 @@ class Table:
         end up empty if no row falls in them. ``arrange`` overrides how rows are dealt to files.
         """
         saved = OwnFolder(self._rewrites, "rewrite")
-        rows.select(*self.spec.schema.names).write.parquet((saved / "rows").path)
+        self._in_table_order(rows).write.parquet((saved / "rows").path)
         (saved / "pending").write_text(json.dumps(list(replaced)))
         self._apply_rewrite(saved, arrange)
         (saved / "pending").move_to(saved / "applied")
         saved.remove()
 
-    def merge_small_files(self, partitions: Collection[Partition] = ((),)) -> None:
+    def merge_small_files(self, partitions: Collection[Partition] = ()) -> None:
         """Rewrite those of the partitions, or an unpartitioned table, that appends have left in many small files."""
-
-        def is_fragmented(partition: Partition) -> bool:
-            files, size = (self.folder / self._path_of(partition)).usage()
-            return files > 1 + size // SMALL_FILE_BYTES
-
-        fragmented = list(filter(is_fragmented, partitions))
-        if fragmented:
-            rows = self.read(fragmented) if self.spec.partition_by else self.read().hint("rebalance")
-            self.rewrite(rows)
+        if not self.spec.partition_by:
+            if _is_fragmented(self.folder):
+                self.rewrite(self.read().hint("rebalance"))
+        elif fragmented := [each for each in partitions if _is_fragmented(self.folder / self._path_of(each))]:
+            self.rewrite(self.read(fragmented))
 
     def truncate(self) -> None:
         """Empty the table and keep its definition. ``TRUNCATE TABLE`` refuses external tables."""
@@ -167,15 +164,23 @@ class Table:
 
     def _apply_rewrite(self, saved: Location, arrange: Callable[[DataFrame], DataFrame] | None = None) -> None:
         rows = self.spark.read.schema(self.spec.schema).parquet((saved / "rows").path)
-        (arrange or self._arranged)(rows).select(*self.spec.schema.names).write.insertInto(self.name, overwrite=True)
+        self._insert("OVERWRITE", self._in_table_order(arrange(rows)) if arrange else self._arranged(rows))
         replaced = {tuple(values) for values in json.loads((saved / "pending").read_text())}
         emptied = replaced.difference(self.partitions_of(rows)) if replaced else ()
         for partition in emptied:
             folder = self.folder / self._path_of(partition)
             self._no_rows().drop(*self.spec.partition_by).write.mode("overwrite").parquet(folder.path)
 
+    def _insert(self, how: str, rows: DataFrame) -> None:
+        """Insert through SQL, because ``insertInto`` ignores write options."""
+        options = ", ".join(f"'{key}' = '{value}'" for key, value in _write_options("dynamic").items())
+        rows.sparkSession.sql(f"INSERT {how} {self.name} WITH ({options}) SELECT * FROM {{rows}}", rows=rows)
+
+    def _in_table_order(self, rows: DataFrame) -> DataFrame:
+        return rows.selectExpr(*(f"`{name}`" for name in self.spec.schema.names))
+
     def _arranged(self, rows: DataFrame) -> DataFrame:
-        rows = rows.selectExpr(*(f"`{name}`" for name in self.spec.schema.names))
+        rows = self._in_table_order(rows)
         return cluster_for_write(rows, self.spec.partition_by) if self.spec.partition_by else rows
 
     def _no_rows(self) -> DataFrame:
@@ -197,6 +202,17 @@ class Table:
         return F.expr(f"concat_ws('/', {', '.join(self.spec.partition_by)}) IN ({names})")
 
 
+def _is_fragmented(folder: Location) -> bool:
+    files, size = folder.usage()
+    return files > 1 + size // SMALL_FILE_BYTES
+
+
+def _write_options(overwrite_mode: str) -> dict[str, str]:
+    """Each write gets an attempt folder of its own. In a shared one it would also commit what a killed write left."""
+    attempt = secrets.randbelow(1 << 31)
+    return {"partitionOverwriteMode": overwrite_mode, "mapreduce.job.application.attempt.id": str(attempt)}
+
+
 def sql_text(text: str) -> str:
     """A Spark SQL string literal."""
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

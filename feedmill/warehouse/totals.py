@@ -98,5 +98,5 @@ def totals(star: Star, weekend: Sequence[str] = WEEKEND) -> DataFrame:
 
 
 def daily_totals(star: Star) -> DataFrame:
-    """The totals of each day with tweets, judging users, attachments and places by that day's snapshots."""
+    """The totals of each day with tweets, counting users, attachments and places by that day's snapshots."""
     return _count_ids(_claims(star, WEEKEND), ["post_date"], DAILY_MEASURES).where("tweet_count > 0")

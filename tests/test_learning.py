@@ -1,4 +1,4 @@
-"""Learned models, judged on held-out posts and tried on degenerate input. Texts and labels here are made up."""
+"""Learned models, evaluated on held-out posts and tried on degenerate input. Texts and labels here are made up."""
 
 import math
 import random

@@ -1,5 +1,6 @@
 """Tables, lakes and scratch space."""
 
+import shutil
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -72,6 +73,14 @@ def test_partitions_written_past_the_catalog_appear_once_recovered(spark, table)
     assert data_files(table) == files
 
 
+@pytest.mark.parametrize("write", [Table.append, Table.write_files])
+def test_the_finished_tasks_of_a_killed_write_are_not_committed_by_the_next(spark, table, write):
+    folder = Path(table.folder.path.removeprefix("file:"))
+    shutil.copytree(folder / "day=1", folder / "_temporary/0/task_202401010000_0001_m_000000/day=7")
+    write(table, notes(spark, ("c", "three", 3)))
+    assert tuples(table.read()) == [("a", "one", 1), ("b", "two", 2), ("c", "three", 3)]
+
+
 def test_a_rewrite_can_move_rows_and_empty_a_partition(table):
     table.rewrite(table.read([(1,)]).withColumn("day", F.lit(3)), replaced=[(1,)])
     assert tuples(table.read_registered()) == tuples(table.read()) == [("a", "one", 3), ("b", "two", 2)]
@@ -119,6 +128,11 @@ def test_a_lake_name_must_be_a_plain_identifier(spark, tmp_path):
         Lake(spark, str(tmp_path), "a; b")
 
 
+def test_two_lakes_cannot_share_a_name(spark, lake, table, tmp_path):
+    with pytest.raises(ValueError, match="another name"):
+        Lake(spark, str(tmp_path / "other"), lake.name).open(table.spec)
+
+
 def test_the_newest_complete_model_version_is_found(lake):
     def saver(content):
         def save(folder):
