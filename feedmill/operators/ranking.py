@@ -5,13 +5,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedmill.functions.columns import ColumnLike
+from feedmill.functions.columns import ColumnLike, descending
 
 
-def top(rows: DataFrame, k: int, *order: ColumnLike) -> DataFrame:
-    """The first ``k`` rows in ``order``, led by their ``rank``. Only those ``k`` rows meet in one task."""
-    rank = F.row_number().over(Window.orderBy(*order))
-    return rows.orderBy(*order).limit(k).select(rank.alias("rank"), "*")
+def top(rows: DataFrame, k: int, value: str, label: str) -> DataFrame:
+    """``rank``, ``label`` and ``value`` of the ``k`` highest integer values. Nulls come last and ties go by label."""
+    winners = rows.orderBy(F.desc_nulls_last(value), label).limit(k)
+    in_order = F.sort_array(F.collect_list(F.struct(F.isnull(value), descending(value), label, value)))
+    ranked = winners.select(F.posexplode(in_order).alias("position", "winner"))
+    return ranked.select((F.col("position") + 1).alias("rank"), f"winner.{label}", f"winner.{value}")
 
 
 def top_per_group(rows: DataFrame, groups: Sequence[str], k: int, *order: ColumnLike) -> DataFrame:

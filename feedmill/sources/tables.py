@@ -114,7 +114,7 @@ class Table:
 
     def write_files(self, rows: DataFrame, mode: str = "append") -> None:
         """Write straight to the table's folder. The catalog does not learn of new partitions."""
-        writer = self._arranged(rows).write.mode(mode).options(**_write_options("static"))
+        writer = self._arranged(rows).write.mode(mode).options(**_write_options("STATIC"))
         writer.partitionBy(*self.spec.partition_by).parquet(self.folder.path)
 
     def replace_partitions(self, rows: DataFrame) -> None:
@@ -173,7 +173,7 @@ class Table:
 
     def _insert(self, how: str, rows: DataFrame) -> None:
         """Insert through SQL, because ``insertInto`` ignores write options."""
-        options = ", ".join(f"'{key}' = '{value}'" for key, value in _write_options("dynamic").items())
+        options = ", ".join(f"'{key}' = '{value}'" for key, value in _write_options("DYNAMIC").items())
         rows.sparkSession.sql(f"INSERT {how} {self.name} WITH ({options}) SELECT * FROM {{rows}}", rows=rows)
 
     def _in_table_order(self, rows: DataFrame) -> DataFrame:

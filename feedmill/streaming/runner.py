@@ -1,5 +1,7 @@
 """Starting and stopping streaming queries."""
 
+import signal
+import threading
 from collections.abc import Callable, Collection, Iterator
 from contextlib import contextmanager
 
@@ -67,12 +69,28 @@ def is_time_to_tidy_up(number: int) -> bool:
     return (number + 1) % BATCHES_BETWEEN_TIDYING == 0
 
 
-def run(query: StreamingQuery) -> None:
-    """Wait for a query to end. An interrupt stops it cleanly, and a failure of its source is raised."""
+@contextmanager
+def _stop_requests() -> Iterator[threading.Event]:
+    """Note Ctrl-C and termination signals. PySpark's own handler breaks the call that it interrupts."""
+    requested = threading.Event()
+    signals = (signal.SIGINT, signal.SIGTERM) if threading.current_thread() is threading.main_thread() else ()
+    previous = {number: signal.signal(number, lambda *_: requested.set()) for number in signals}
     try:
-        query.awaitTermination()
+        yield requested
     finally:
-        query.stop()
+        for number, handler in previous.items():
+            signal.signal(number, handler)
+
+
+def run(query: StreamingQuery) -> None:
+    """Wait for a query to end and raise its failure, if any. On an interrupt it is stopped before that is raised."""
+    with _stop_requests() as stop_requested:
+        try:
+            while not query.awaitTermination(timeout=1):
+                if stop_requested.is_set():
+                    raise KeyboardInterrupt
+        finally:
+            query.stop()
 
 
 @contextmanager

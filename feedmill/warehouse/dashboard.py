@@ -27,14 +27,14 @@ POPULARITY_COUNTS = TableSpec("dashboard", "popularity_counts", record(user_popu
 def top_hashtags(tweets: DataFrame, k: int = TOP_SIZE) -> DataFrame:
     """The most frequent hashtags, case-sensitive, counting every occurrence."""
     occurrences = tweets.select(F.explode("hashtags_list").alias("hashtag")).where("hashtag IS NOT NULL")
-    return top(occurrences.groupBy("hashtag").count(), k, F.desc("count"), "hashtag")
+    return top(occurrences.groupBy("hashtag").count(), k, "count", "hashtag")
 
 
 def top_users(users: DataFrame, k: int = TOP_SIZE) -> DataFrame:
     """The usernames with the highest follower count in any snapshot."""
     named = users.where("username IS NOT NULL")
     peaks = named.groupBy("username").agg(F.max("followers_count").alias("followers_count"))
-    return top(peaks, k, F.desc_nulls_last("followers_count"), "username")
+    return top(peaks, k, "followers_count", "username")
 
 
 def tweets_by_weekday(tweets: DataFrame) -> DataFrame:

@@ -1,6 +1,8 @@
 """Streams give the same tables whatever the order of arrival, and however often a batch is repeated."""
 
 import random
+import signal
+import threading
 from datetime import date
 from pathlib import Path
 
@@ -225,15 +227,16 @@ def test_a_failing_source_ends_the_query_with_its_error(spark, lake, tmp_path):
     assert not spark.streams.active
 
 
-def test_an_interrupt_stops_the_query(spark, lake, tmp_path, monkeypatch):
-    def interrupted(_query):
-        raise KeyboardInterrupt
-
+@pytest.mark.parametrize("number", [signal.SIGINT, signal.SIGTERM])
+def test_a_signal_stops_the_query_cleanly(spark, lake, tmp_path, number):
     job = Rehearsal(lake, tmp_path, intake.start_raw_lines, schemas.FEED_LINES)
-    monkeypatch.setattr(StreamingQuery, "awaitTermination", interrupted)
+    query, usual_handler = intake.start_raw_lines(lake, job.stream), signal.getsignal(number)
+    threading.Timer(1, signal.raise_signal, [number]).start()
     with pytest.raises(KeyboardInterrupt):
-        run(intake.start_raw_lines(lake, job.stream))
+        run(query)
     assert not spark.streams.active
+    assert query.exception() is None
+    assert signal.getsignal(number) is usual_handler
 
 
 def test_starting_the_dashboard_leaves_the_session_settings_alone(spark, lake, tmp_path):
