@@ -14,7 +14,7 @@ from feedmill.sources.lake import Lake
 from feedmill.sources.tables import TableSpec
 
 LANDING = TableSpec("landing", "posts", record(schemas.LANDING_POSTS, HOUR_PARTITION), HOUR_COLUMNS)
-QUARANTINE = TableSpec("landing", "quarantined_lines", record(schemas.FEED_LINES, reason=TEXT))
+QUARANTINE = TableSpec("landing", "quarantined_lines", record(schemas.FEED_LINES, reason=TEXT), sparse=True)
 
 # The highest batch number landed, as each run of land_new_batches found it and, once finished, as it left it.
 BATCH_MARKS = TableSpec("landing", "batch_marks", record(run=INT, mark=INT, finished=FLAG))
@@ -26,7 +26,9 @@ PAGE_LANDING = TableSpec(
     record(record(pages.ORIGIN, received_at=TIME), schemas.LANDING_FIELDS, HOUR_PARTITION),
     HOUR_COLUMNS,
 )
-PAGE_QUARANTINE = TableSpec("landing", "quarantined_page_posts", record(pages.ORIGIN, value=TEXT, reason=TEXT))
+PAGE_QUARANTINE = TableSpec(
+    "landing", "quarantined_page_posts", record(pages.ORIGIN, value=TEXT, reason=TEXT), sparse=True
+)
 
 
 def with_post_hour(rows: DataFrame) -> DataFrame:

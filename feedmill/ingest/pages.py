@@ -22,7 +22,7 @@ PAGE_STATES = ("failed", "unreadable", "empty", "usable")
 ORIGIN = record(page_id=BIGINT, position=INT)
 COLLECTED_LINE = record(schemas.LINE, ORIGIN)
 
-REJECTED_PAGES = TableSpec("landing", "rejected_pages", record(schemas.SEARCH_PAGES, state=TEXT))
+REJECTED_PAGES = TableSpec("landing", "rejected_pages", record(schemas.SEARCH_PAGES, state=TEXT), sparse=True)
 
 
 def parse_pages(pages: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from feedmill.functions import text, utc
 
+# The keywords that feeds are built for by default.
 TRACKED_KEYWORDS = ("Technology", "Sport", "Fun", "Education", "Learn")
 
 

@@ -24,12 +24,16 @@ _LISTING_DEPTH = 3
 
 @dataclass(frozen=True, eq=False)
 class TableSpec:
-    """Definition of a table. ``layer`` selects its database and its folder in a lake."""
+    """Definition of a table. ``layer`` selects its database and its folder in a lake.
+
+    A ``sparse`` table gets only a few rows from each task of a large input, so they are gathered before writing.
+    """
 
     layer: str
     name: str
     schema: StructType
     partition_by: tuple[str, ...] = ()
+    sparse: bool = False
 
 
 class Table:
@@ -181,7 +185,9 @@ class Table:
 
     def _arranged(self, rows: DataFrame) -> DataFrame:
         rows = self._in_table_order(rows)
-        return cluster_for_write(rows, self.spec.partition_by) if self.spec.partition_by else rows
+        if self.spec.partition_by:
+            return cluster_for_write(rows, self.spec.partition_by)
+        return rows.hint("rebalance") if self.spec.sparse else rows
 
     def _no_rows(self) -> DataFrame:
         return self.spark.range(0).drop("id").to(self.spec.schema)

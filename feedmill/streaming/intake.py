@@ -14,7 +14,7 @@ from feedmill.operators.reshape import conform
 from feedmill.sources.lake import Lake
 from feedmill.sources.line_files import LINE_IDS_PER_BATCH, with_line_ids
 from feedmill.sources.tables import TableSpec
-from feedmill.streaming.runner import BatchTransform, Interval, for_each_batch, stream_writer
+from feedmill.streaming.runner import BatchTransform, Interval, for_each_batch, stream_writer, tidy_up_periodically
 
 INGEST_INTERVAL = "2 seconds"
 
@@ -49,6 +49,8 @@ def _append_exactly_once(
 
         map_concurrently(lake.spark, write, routes)
         may_be_repeated = False
+        # Landing itself is left to compaction, because other streams would read its rewritten files again.
+        tidy_up_periodically(number, (), *(table for table in tables.values() if table.spec.sparse))
 
     return for_each_batch(rows, lake, name, interval, handle, parse)
 
