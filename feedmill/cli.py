@@ -195,7 +195,7 @@ def catch_up(lake: Lake, landed: str | None = None) -> None:
 
 @job
 def rebuild_dimensions(lake: Lake, landed: str | None = None) -> None:
-    """Discard the four dimensions and load them anew from landing."""
+    """Replace the four dimensions with what landing alone gives."""
     refresh.rebuild_dimensions(lake, _landed(lake, landed))
 
 

@@ -17,7 +17,7 @@ LANDING = TableSpec("landing", "posts", record(schemas.LANDING_POSTS, HOUR_PARTI
 QUARANTINE = TableSpec("landing", "quarantined_lines", record(schemas.FEED_LINES, reason=TEXT), sparse=True)
 
 # The highest batch number landed, as each run of land_new_batches found it and, once finished, as it left it.
-BATCH_MARKS = TableSpec("landing", "batch_marks", record(run=INT, mark=INT, finished=FLAG))
+BATCH_MARKS = TableSpec("landing", "batch_marks", record(entry=INT, mark=INT, finished=FLAG))
 
 # Posts landed straight from search responses are identified by page and position instead of a line id.
 PAGE_LANDING = TableSpec(
@@ -31,6 +31,19 @@ PAGE_QUARANTINE = TableSpec(
 )
 
 
+class _MarkLog:
+    """The last entry of ``BATCH_MARKS``. Without a ``mark`` it has to be taken from the landing table."""
+
+    def __init__(self, lake: Lake):
+        self._table = lake.open(BATCH_MARKS)
+        self._entry, self.mark, self.finished = self._table.read().orderBy(F.desc("entry")).first() or (0, None, True)
+
+    def note(self, mark: int | None, finished: bool) -> None:
+        self._entry, self.mark, self.finished = self._entry + 1, mark, finished
+        values = {"entry": F.lit(self._entry), "mark": F.lit(mark), "finished": F.lit(finished)}
+        self._table.append(self._table.spark.range(1, numPartitions=1).withColumns(values))
+
+
 def with_post_hour(rows: DataFrame) -> DataFrame:
     """Add the partition columns. However late a row arrives, it goes to the hour of its post."""
     return rows.withColumns(utc.hour_partition("created_at"))
@@ -44,7 +57,7 @@ def quarantine(lake: Lake, parsed: DataFrame) -> None:
 def land_snapshot(lake: Lake, feed: DataFrame) -> None:
     """Replace the landing table with the valid lines of ``feed``, and the quarantine with the others."""
     if lake.table(BATCH_MARKS).folder.exists():
-        lake.open(BATCH_MARKS).truncate()
+        _MarkLog(lake).note(None, finished=True)
     with cached(lines.parse_lines(feed)) as parsed:
         lake.open(QUARANTINE).replace(lines.rejected(parsed))
         lake.open(LANDING).replace(with_post_hour(lines.accepted(parsed)))
@@ -68,20 +81,15 @@ def land_new_batches(lake: Lake, feed: DataFrame) -> int:
     lines that made it. This suits feeds of complete, rising batches: it passes over the rest of a half-delivered batch
     and everything from a restarted collector, whereas the landing stream goes by offsets and loses neither.
     """
-    landing, marks = lake.open(LANDING), lake.open(BATCH_MARKS)
-    last = marks.read().orderBy(F.desc("run"), F.desc("finished")).first()
-    run, mark = (last.run + 1, last.mark) if last else (1, batch_mark(landing.read()))
-
-    def note(value: int, finished: bool) -> None:
-        entry = lake.spark.range(1, numPartitions=1)
-        marks.append(entry.withColumns({"run": F.lit(run), "mark": F.lit(value), "finished": F.lit(finished)}))
-
-    note(mark, finished=False)
+    landing, log = lake.open(LANDING), _MarkLog(lake)
+    mark = batch_mark(landing.read()) if log.mark is None else log.mark
+    resuming = not log.finished
+    log.note(mark, finished=False)
     with cached(lines.parse_lines(feed)) as parsed:
         quarantine(lake, parsed)
         rows = with_post_hour(lines.accepted(parsed).where(F.col("batch_id") > mark))
-        landing.append(landing.missing(rows, ["line_id"]) if last and not last.finished else rows)
-        note(max(mark, batch_mark(rows)), finished=True)
+        landing.append(landing.missing(rows, ["line_id"]) if resuming else rows)
+        log.note(max(mark, batch_mark(rows)), finished=True)
     return mark
 
 

@@ -111,14 +111,11 @@ class Table:
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the table's whole content. They must not be computed from the table itself."""
-        self.write_files(rows, mode="overwrite")
-        if self.spec.partition_by:
-            self.spark.sql(f"REPAIR TABLE {self.name} SYNC PARTITIONS")
-        self.spark.catalog.refreshTable(self.name)
+        self._insert("OVERWRITE", self._arranged(rows), overwrite_mode="STATIC")
 
-    def write_files(self, rows: DataFrame, mode: str = "append") -> None:
-        """Write straight to the table's folder. The catalog does not learn of new partitions."""
-        writer = self._arranged(rows).write.mode(mode).options(**_write_options("STATIC"))
+    def write_files(self, rows: DataFrame) -> None:
+        """Add rows straight to the table's folder. The catalog does not learn of new partitions."""
+        writer = self._arranged(rows).write.mode("append").options(**_own_attempt_folder())
         writer.partitionBy(*self.spec.partition_by).parquet(self.folder.path)
 
     def replace_partitions(self, rows: DataFrame) -> None:
@@ -172,13 +169,15 @@ class Table:
         replaced = {tuple(values) for values in json.loads((saved / "pending").read_text())}
         emptied = replaced.difference(self.partitions_of(rows)) if replaced else ()
         for partition in emptied:
-            folder = self.folder / self._path_of(partition)
-            self._no_rows().drop(*self.spec.partition_by).write.mode("overwrite").parquet(folder.path)
+            self._insert("OVERWRITE", self._no_rows().drop(*self.spec.partition_by), partition, "STATIC")
 
-    def _insert(self, how: str, rows: DataFrame) -> None:
+    def _insert(self, how: str, rows: DataFrame, partition: Partition = (), overwrite_mode: str = "DYNAMIC") -> None:
         """Insert through SQL, because ``insertInto`` ignores write options."""
-        options = ", ".join(f"'{key}' = '{value}'" for key, value in _write_options("DYNAMIC").items())
-        rows.sparkSession.sql(f"INSERT {how} {self.name} WITH ({options}) SELECT * FROM {{rows}}", rows=rows)
+        options = {"partitionOverwriteMode": overwrite_mode, **_own_attempt_folder()}
+        clauses = ["WITH ({})".format(", ".join(f"'{key}' = '{value}'" for key, value in options.items()))]
+        if partition:
+            clauses.append(f"PARTITION ({self._path_of(partition).replace('/', ', ')})")
+        rows.sparkSession.sql(f"INSERT {how} {self.name} {' '.join(clauses)} SELECT * FROM {{rows}}", rows=rows)
 
     def _in_table_order(self, rows: DataFrame) -> DataFrame:
         return rows.selectExpr(*(f"`{name}`" for name in self.spec.schema.names))
@@ -213,10 +212,9 @@ def _is_fragmented(folder: Location) -> bool:
     return files > 1 + size // SMALL_FILE_BYTES
 
 
-def _write_options(overwrite_mode: str) -> dict[str, str]:
-    """Each write gets an attempt folder of its own. In a shared one it would also commit what a killed write left."""
-    attempt = secrets.randbelow(1 << 31)
-    return {"partitionOverwriteMode": overwrite_mode, "mapreduce.job.application.attempt.id": str(attempt)}
+def _own_attempt_folder() -> dict[str, str]:
+    """A write option. In the attempt folder that all share, a write would also commit what a killed one left."""
+    return {"mapreduce.job.application.attempt.id": str(secrets.randbelow(1 << 31))}
 
 
 def sql_text(text: str) -> str:

@@ -7,9 +7,8 @@ from pyspark.sql import DataFrame
 from feedmill.ingest.landing import PAGE_LANDING, land_pages
 from feedmill.operators.execution import cached, is_small, map_concurrently
 from feedmill.sources.lake import Lake
-from feedmill.sources.tables import TableSpec
 from feedmill.warehouse import dashboard, layout
-from feedmill.warehouse.dimensions import load_dimensions, touched_hours
+from feedmill.warehouse.dimensions import DIMENSIONS, Dimension, load_dimensions, touched_hours
 from feedmill.warehouse.facts import load_facts
 from feedmill.warehouse.layout import Star, Warehouse
 
@@ -50,15 +49,13 @@ def merge_small_files(warehouse: Warehouse, landing: DataFrame) -> None:
 
 
 def rebuild_dimensions(lake: Lake, landing: DataFrame) -> Warehouse:
-    """Drop the four dimensions with their rows and load them anew from ``landing`` alone."""
+    """Drop the four dimensions, if they exist, and create them anew with the rows of ``landing`` alone."""
+    warehouse = Warehouse(lake)
 
-    def discard(spec: TableSpec) -> None:
-        # Dropping an external table leaves its files, which the next table of that name would pick up again.
-        table = lake.open(spec)
-        table.truncate()
-        table.drop()
+    def rebuild(dimension: Dimension) -> None:
+        lake.table(dimension.table).drop()
+        # Dropping an external table leaves its files, so the new rows must replace them instead of being appended.
+        warehouse[dimension.table].replace(dimension.rows(landing).distinct())
 
-    map_concurrently(lake.spark, discard, layout.DIMENSION_TABLES)
-    warehouse = Warehouse(lake)
-    load_dimensions(warehouse, landing)
+    map_concurrently(lake.spark, rebuild, DIMENSIONS)
     return warehouse

@@ -152,13 +152,13 @@ def test_the_newest_complete_model_version_is_found(lake):
 
 
 def test_scratch_space_lies_in_the_shared_folder_and_removes_only_itself(spark):
-    neighbour = Scratch(spark, "test")
-    with Scratch(spark, "test") as scratch:
-        stored, count = scratch.store_counted(spark.range(5), F.col("id") > 2)
-        assert (stored.count(), count) == (5, 2)
-        assert shared_root(spark).removeprefix("file:") in scratch.path
-    assert not scratch.exists()
-    assert neighbour.exists()
+    with Scratch(spark, "test") as neighbour:
+        with Scratch(spark, "test") as scratch:
+            stored, count = scratch.store_counted(spark.range(5), F.col("id") > 2)
+            assert (stored.count(), count) == (5, 2)
+            assert shared_root(spark).removeprefix("file:") in scratch.path
+        assert not scratch.exists()
+        assert neighbour.exists()
 
 
 @pytest.mark.parametrize("master", ["yarn", "spark://cluster:7077", "local-cluster[2,1,1024]"])
