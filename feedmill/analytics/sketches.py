@@ -10,7 +10,8 @@ from pyspark.sql.types import BinaryType
 from feedmill.functions import utc
 from feedmill.functions.posts import FOLLOWERS, popularity_tier
 from feedmill.ingest.deliveries import latest_posts
-from feedmill.schemas import BIGINT, DATE, record
+from feedmill.schemas import BIGINT, DATE, INT, record
+from feedmill.sources.lake import Lake
 from feedmill.sources.tables import TableSpec
 
 # HyperLogLog sketches with 2^14 registers: at most 16 kB each, with a standard error of 0.8%.
@@ -19,7 +20,10 @@ HLL_PRECISION = 14
 QUANTILE_METRICS = ("like_count", "retweet_count", "impression_count")
 
 DAILY_AUTHOR_SKETCHES = TableSpec(
-    "reports", "daily_author_sketches", record(post_date=DATE, authors=BinaryType(), row_count=BIGINT)
+    "reports",
+    "daily_author_sketches",
+    record(post_date=DATE, authors=BinaryType(), row_count=BIGINT, epoch_day=INT),
+    partition_by=("epoch_day",),
 )
 
 
@@ -74,7 +78,7 @@ def engagement_quantiles(
 
 
 def daily_author_sketches(landing: DataFrame) -> DataFrame:
-    """One sketch of the authors of each day, to be stored as ``DAILY_AUTHOR_SKETCHES``."""
+    """One sketch of the authors of each day."""
     return (
         landing.where("author_id IS NOT NULL")
         .groupBy(utc.date_of("created_at").alias("post_date"))
@@ -82,6 +86,13 @@ def daily_author_sketches(landing: DataFrame) -> DataFrame:
     )
 
 
+def update_author_sketches(lake: Lake, landing: DataFrame) -> DataFrame:
+    """Replace the stored sketches of the days in ``landing``, which must hold whole days, and return all sketches."""
+    table = lake.open(DAILY_AUTHOR_SKETCHES)
+    table.replace_partitions(daily_author_sketches(landing).withColumn("epoch_day", F.unix_date("post_date")))
+    return table.read()
+
+
 def rolling_authors(sketches: DataFrame) -> DataFrame:
     """Distinct authors per day, over seven days and to date. Its input, and so each window, has one row per day."""
     by_day = Window.orderBy(F.unix_date("post_date"))

@@ -305,6 +305,7 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the subcommand that the arguments name."""
     options = vars(_parser().parse_args(arguments))
     command = options.pop("command")
     spark = start_session(command)

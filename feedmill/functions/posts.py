@@ -46,6 +46,7 @@ def engagement() -> Column:
 
 
 def has_media() -> Column:
+    """Whether a landing row names any attachment."""
     return length_of("attachments_media_keys") > 0
 
 
@@ -56,8 +57,10 @@ def linked_ids(*types: str) -> Column:
 
 
 def has_link(*types: str) -> Column:
+    """Whether a landing row has a link of one of the ``types``."""
     return length_of(linked_ids(*types)) > 0
 
 
 def mentioned_ids() -> Column:
+    """Ids of the users that a landing row mentions; an id may be null."""
     return F.transform("entities_mentions", lambda mention: mention["id"])

@@ -32,6 +32,7 @@ def period_number(time: ColumnLike, seconds: int) -> Column:
 
 
 def period_start(time: ColumnLike, seconds: int) -> Column:
+    """``time`` cut down to a multiple of ``seconds`` since the epoch."""
     return F.timestamp_seconds(period_number(time, seconds) * seconds)
 
 
@@ -77,4 +78,5 @@ def weekday_name(number: ColumnLike) -> Column:
 
 
 def is_weekday_in(number: ColumnLike, names: Sequence[str]) -> Column:
+    """Whether a weekday numbered as by :func:`weekday_number` is one of the named days."""
     return as_column(number).isin([WEEKDAYS.index(name) + 1 for name in names])

@@ -39,6 +39,7 @@ class _MarkLog:
         self._entry, self.mark, self.finished = self._table.read().orderBy(F.desc("entry")).first() or (0, None, True)
 
     def note(self, mark: int | None, finished: bool) -> None:
+        """Append an entry."""
         self._entry, self.mark, self.finished = self._entry + 1, mark, finished
         values = {"entry": F.lit(self._entry), "mark": F.lit(mark), "finished": F.lit(finished)}
         self._table.append(self._table.spark.range(1, numPartitions=1).withColumns(values))

@@ -39,10 +39,12 @@ def parse_pages(pages: DataFrame) -> DataFrame:
 
 
 def usable(parsed: DataFrame) -> DataFrame:
+    """The parsed pages that hold posts."""
     return parsed.where("state = 'usable'")
 
 
 def rejected(parsed: DataFrame) -> DataFrame:
+    """The failed and unreadable pages, with their bodies."""
     return parsed.where("state IN ('failed', 'unreadable')").select(*REJECTED_PAGES.schema.names)
 
 

@@ -78,6 +78,7 @@ def train_and_save(lake: Lake, posts: DataFrame) -> PipelineModel:
 
 
 def load(lake: Lake) -> PipelineModel:
+    """The lake's newest saved model."""
     return PipelineModel.load(lake.newest_model(MODEL_NAME))
 
 

@@ -30,7 +30,10 @@ _PAGE_SIZE = 1000
 
 
 def _peer_groups(uses: DataFrame, popularity: DataFrame, communities: DataFrame) -> DataFrame:
-    """Each author's main community. Hashtags that nearly everyone uses say little about it."""
+    """Each author's main community. Hashtags that nearly everyone uses say little about it.
+
+    Weights are whole numbers, so that their sum does not depend on the order of rows.
+    """
     topics = communities.selectExpr("node AS hashtag", "xxhash64(group) AS peers")
     return (
         skew_join(uses, popularity.join(topics, "hashtag"), ["hashtag"])

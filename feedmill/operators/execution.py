@@ -14,6 +14,7 @@ Result = TypeVar("Result")
 
 # Below this size Spark packs an input into a handful of tasks, however much work each row or file causes.
 SMALL_INPUT_BYTES = 16 << 20
+MAX_TASKS_FOR_SMALL_INPUT = 64
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -21,14 +22,18 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 
 def is_small(rows: DataFrame) -> bool:
-    """Whether the optimizer's size estimate, which errs on the large side, is below ``SMALL_INPUT_BYTES``."""
+    """Whether the optimizer's size estimate is below ``SMALL_INPUT_BYTES``."""
     estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
     return int(str(estimate)) < SMALL_INPUT_BYTES
 
 
+def _tasks_for_small(rows: DataFrame) -> int:
+    return min(rows.sparkSession.sparkContext.defaultParallelism, MAX_TASKS_FOR_SMALL_INPUT)
+
+
 def spread_if_small(rows: DataFrame) -> DataFrame:
     """Give a small input of costly rows to all cores. Large inputs are not shuffled."""
-    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism) if is_small(rows) else rows
+    return rows.repartition(_tasks_for_small(rows)) if is_small(rows) else rows
 
 
 def cluster_for_write(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
@@ -38,7 +43,7 @@ def cluster_for_write(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame
     one task, so small writes keep one task per core.
     """
     if is_small(rows):
-        return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *partition_by)
+        return rows.repartition(_tasks_for_small(rows), *partition_by)
     return rows.hint("rebalance", *partition_by)
 
 
@@ -68,4 +73,5 @@ def map_concurrently(spark: SparkSession, action: Callable[[Item], Result], item
 
 
 def run_concurrently(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
+    """Like :func:`map_concurrently`, for different actions."""
     return map_concurrently(spark, lambda action: action(), actions)

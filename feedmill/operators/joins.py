@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from feedmill.functions.columns import length_of
 from feedmill.operators.execution import is_small
 
+MAX_BROADCAST_KEYS = 500_000
+
 
 def skew_join(
     rows: DataFrame, lookup: DataFrame, on: Sequence[str] | Mapping[str, str], how: str = "inner"
@@ -30,11 +32,11 @@ def skew_join(
 def prefiltered(lookup: DataFrame, rows: DataFrame, on: Sequence[str]) -> DataFrame:
     """At least those rows of ``lookup`` that share their ``on`` columns with one of ``rows``.
 
-    The keys of a small batch are broadcast to filter a large lookup where it lies, so that the join or grouping that
-    follows does not shuffle all of it. Otherwise the lookup is returned whole.
+    If the lookup is large and the keys are counted to be few, they are broadcast to filter it where it lies, so that
+    the join or grouping that follows does not shuffle all of it. Otherwise the lookup is returned whole.
     """
     keys = rows.select(*on)
-    if is_small(keys) and not is_small(lookup):
+    if is_small(keys) and not is_small(lookup) and keys.count() <= MAX_BROADCAST_KEYS:
         return lookup.join(F.broadcast(keys), list(on), "left_semi")
     return lookup
 

@@ -162,6 +162,5 @@ def approx_engagement_quantiles(spark: SparkSession, data_dir: str) -> DataFrame
 
 def approx_rolling_authors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a sketch of each day's authors, and estimate daily, weekly and cumulative authors from those."""
-    table = Lake.sandbox(spark).open(sketches.DAILY_AUTHOR_SKETCHES)
-    table.replace(sketches.daily_author_sketches(landing_posts(spark, data_dir)))
-    return sketches.rolling_authors(table.read())
+    daily = sketches.update_author_sketches(Lake.sandbox(spark), landing_posts(spark, data_dir))
+    return sketches.rolling_authors(daily)

@@ -28,30 +28,37 @@ EXPORTS = {
 
 
 def post_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw, nested posts that searches run over."""
     return read_table(spark, data_dir, "post_archive")
 
 
 def search_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored search responses. Parsing them is costly, so even a small table is spread over all cores."""
     return spread_if_small(read_table(spark, data_dir, "search_pages"))
 
 
 def feed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The line stream as received, spread like :func:`search_pages`."""
     return spread_if_small(read_table(spark, data_dir, "feed_lines"))
 
 
 def landing_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed rows, one per delivery of a post."""
     return read_table(spark, data_dir, "landing_posts")
 
 
 def sentiment_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hand labels of some landed posts."""
     return read_table(spark, data_dir, "sentiment_labels")
 
 
 def stored(spark: SparkSession, data_dir: str, table: TableSpec) -> DataFrame:
+    """The exported rows of a warehouse table."""
     return read_table(spark, data_dir, EXPORTS[table])
 
 
 def stored_star(spark: SparkSession, data_dir: str) -> Star:
+    """The exported rows of the four dimensions."""
     return Star(*(stored(spark, data_dir, table) for table in layout.DIMENSION_TABLES))
 
 

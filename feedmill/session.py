@@ -13,6 +13,7 @@ DEFAULTS = {
 
 
 def start_session(job: str) -> SparkSession:
+    """A session named after the job, without Spark's web page."""
     spark = SparkSession.builder.appName(f"feedmill {job}").config("spark.ui.enabled", "false").getOrCreate()
     for key, value in DEFAULTS.items():
         if spark.conf.get(key, None) is None:

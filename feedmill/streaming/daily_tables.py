@@ -17,10 +17,12 @@ DAY = "epoch_day"
 
 
 def daily_table(name: str, /, **columns: DataType) -> TableSpec:
+    """A table of the live layer with the given columns, partitioned by ``DAY``."""
     return TableSpec("live", name, record(**columns, **{DAY: INT}), (DAY,))
 
 
 def day_of(time: ColumnLike) -> Column:
+    """The ``DAY`` column of a time."""
     return utc.period_number(time, utc.DAY).cast("int").alias(DAY)
 
 

@@ -56,7 +56,7 @@ def _append_exactly_once(
 
 
 def start_raw_lines(lake: Lake, feed: DataFrame, interval: Interval = INGEST_INTERVAL) -> StreamingQuery:
-    """Keep every line exactly as received in ``RAW_LINES``, where SQL can query it."""
+    """Keep every line exactly as received in ``RAW_LINES``, where SQL can query it. Line files give no ids."""
     writer = stream_writer(conform(feed, RAW_LINES.schema), lake, "raw_lines", interval)
     return writer.format("parquet").toTable(lake.open(RAW_LINES).name)
 

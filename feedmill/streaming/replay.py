@@ -26,6 +26,7 @@ class Inbox:
         self.stream = reader.option("recursiveFileLookup", True).parquet(self._arrived.path)
 
     def release(self, number: int) -> None:
+        """Let the stream see a slice, all of it at once."""
         files = self._waiting / f"{self._slice_column}={number}"
         if files.exists():
             files.move_to(self._arrived / str(number))

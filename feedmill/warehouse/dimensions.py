@@ -97,6 +97,7 @@ def new_rows(
 
 
 def touched_hours(warehouse: Warehouse, landing: DataFrame) -> list[Partition]:
+    """The dimension partitions that landing rows fall in."""
     return warehouse.lake.table(layout.DIM_TWEET).partitions_of(with_post_hour(landing))
 
 

@@ -55,4 +55,5 @@ class Warehouse:
         map_concurrently(self.spark, lambda spec: self[spec].append(contents[spec]), contents)
 
     def star(self) -> Star:
+        """The dimensions as they are stored now."""
         return Star(*(self[spec].read() for spec in DIMENSION_TABLES))

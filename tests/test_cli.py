@@ -2,7 +2,7 @@
 
 import pytest
 
-from feedmill import cli
+from feedmill import cli, session
 from feedmill.ingest.landing import LANDING, PAGE_LANDING
 from feedmill.streaming.windows import HASHTAG_SENTIMENT
 from feedmill.warehouse import layout
@@ -81,6 +81,16 @@ def test_search_and_ready_made_queries_write_their_results(spark, feedmill, data
     assert values(spark.read.parquet(f"{data}/hashtags"), "hashtag") == ["#one", "#one", "#two"]
 
 
+def test_session_defaults_do_not_override_what_is_configured(spark, monkeypatch):
+    zone, unset_key = spark.conf.get("spark.sql.session.timeZone"), "spark.sql.adaptive.forceOptimizeSkewedJoin"
+    monkeypatch.setattr(session, "DEFAULTS", {"spark.sql.session.timeZone": "Europe/Paris", unset_key: "true"})
+    try:
+        started = session.start_session("test")
+        assert (started.conf.get("spark.sql.session.timeZone"), started.conf.get(unset_key)) == (zone, "true")
+    finally:
+        spark.conf.unset(unset_key)
+
+
 def test_a_missing_option_is_reported_before_any_work(capsys):
     with pytest.raises(SystemExit):
         cli.main(["collect", "--lake", "unused"])

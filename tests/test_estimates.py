@@ -89,12 +89,13 @@ def test_rolling_authors(spark, data_dir):
     ]
 
 
-def test_daily_sketches_stay_small_and_combine_without_double_counting(spark):
+def test_daily_sketches_stay_small_and_combine_without_double_counting(spark, lake):
     # Each day has 100,000 authors, half of whom also posted on the day before.
     landing = spark.range(1_000_000).selectExpr(
         "timestamp_seconds(id DIV 100000 * 86400) AS created_at",
         "string(id % 100000 + id DIV 100000 * 50000) AS author_id",
     )
-    daily = sketches.daily_author_sketches(landing)
+    sketches.update_author_sketches(lake, landing.where("unix_seconds(created_at) < 7 * 86400"))
+    daily = sketches.update_author_sketches(lake, landing.where("unix_seconds(created_at) >= 5 * 86400"))
     assert all(len(row.authors) < 17_000 for row in daily.collect())
     assert tuples(sketches.rolling_authors(daily))[-1][1:] == (about(100_000), about(400_000), about(550_000), 100_000)
