@@ -12,7 +12,7 @@ from feedmill.ingest import landing, lines, pages
 from feedmill.operators.execution import map_concurrently
 from feedmill.operators.reshape import conform
 from feedmill.sources.lake import Lake
-from feedmill.sources.line_files import LINE_IDS_PER_BATCH, with_line_ids
+from feedmill.sources.line_files import with_stream_line_ids
 from feedmill.sources.tables import TableSpec
 from feedmill.streaming.runner import BatchTransform, Interval, for_each_batch, stream_writer, tidy_up_periodically
 
@@ -68,7 +68,7 @@ def start_landing(lake: Lake, feed: DataFrame, interval: Interval = INGEST_INTER
         lake,
         "landing",
         interval,
-        lambda batch, number: lines.parse_lines(with_line_ids(batch, after=number * LINE_IDS_PER_BATCH)),
+        lambda batch, number: lines.parse_lines(with_stream_line_ids(batch, number)),
         Route(landing.LANDING, ["line_id"], lambda parsed, _: landing.with_post_hour(lines.accepted(parsed))),
         Route(landing.QUARANTINE, ["line_id"], lambda parsed, _: lines.rejected(parsed)),
     )

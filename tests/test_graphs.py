@@ -10,6 +10,7 @@ from feedmill.operators.contraction import connected_components, modularity_comm
 from feedmill.operators.forests import find_roots, summarize_descendants
 from feedmill.operators.pagerank import pagerank
 from feedmill.plans import analytics, sql
+from feedmill.sources.scratch import Scratch
 from tests.support import graphs
 from tests.support.results import fetch, tuples
 from tests.support.rows import table_of
@@ -103,6 +104,22 @@ def test_pagerank_with_a_sharded_hub_a_trap_and_a_long_tail(spark):
     assert_is_pagerank(tuples(found), edges)
 
 
+def test_iterations_survive_the_loss_of_everything_that_executors_hold(spark, monkeypatch):
+    environment, store = spark._jvm.org.apache.spark.SparkEnv.get(), Scratch.store
+
+    def store_after_a_loss(scratch, rows):
+        environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+        for cached_id in list(spark._jsc.getPersistentRDDs()):
+            environment.blockManager().master().removeRdd(cached_id, True)
+        return store(scratch, rows)
+
+    monkeypatch.setattr(Scratch, "store", store_after_a_loss)
+    edges = [(str(node), str(node // 3), node) for node in range(1, 200)]
+    links = table_of(spark, WEIGHTED, edges)
+    assert tuples(connected_components(links)) == graphs.components(edges)
+    assert_is_pagerank(tuples(pagerank(links.toDF("source", "target", "weight"))), edges)
+
+
 @pytest.mark.parametrize("dataset", DATASETS)
 def test_user_influence(spark, request, dataset):
     data_dir = request.getfixturevalue(dataset)
