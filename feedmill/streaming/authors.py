@@ -6,6 +6,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from feedmill.functions import utc
 from feedmill.functions.posts import FOLLOWERS, popularity_tier
+from feedmill.operators.execution import cached
+from feedmill.operators.joins import prefiltered
 from feedmill.operators.latest import latest_by
 from feedmill.schemas import BIGINT, FLAG, INT, TEXT, TIME, record
 from feedmill.sources.lake import Lake
@@ -46,12 +48,19 @@ _SESSION_POSTS = daily_table("session_posts", author_id=TEXT, id=TEXT, created_a
 
 
 def start_current_profiles(lake: Lake, landing: DataFrame, interval: Interval = LIVE_INTERVAL) -> StreamingQuery:
-    """Upsert each user's profile into ``CURRENT_PROFILES``. The highest line id wins, whichever batch brings it."""
+    """Upsert each user's profile into ``CURRENT_PROFILES``. The highest line id wins, whichever batch brings it.
+
+    Only buckets in which a profile moves forward are rewritten, so an old or repeated batch writes nothing.
+    """
     profiles = lake.open(CURRENT_PROFILES)
 
     def handle(batch: DataFrame, _number: int) -> None:
-        candidates = profiles.read(profiles.partitions_of(batch)).unionByName(batch)
-        profiles.rewrite(latest_by(candidates, ["user_id", "bucket"], "line_id", *_PROFILE.names))
+        arrived = latest_by(batch, ["user_id", "bucket"], "line_id", *_PROFILE.names)
+        stored = prefiltered(profiles.read().selectExpr("user_id", "line_id AS stored_line"), batch, ["user_id"])
+        newer = arrived.join(stored, "user_id", "left").where("stored_line IS NULL OR stored_line < line_id")
+        with cached(newer.drop("stored_line")) as changes:
+            if buckets := profiles.partitions_of(changes):
+                profiles.rewrite(profiles.read(buckets).join(changes, "user_id", "left_anti").unionByName(changes))
 
     sightings = landing.where("user_id IS NOT NULL").select(
         "user_id",

@@ -102,6 +102,16 @@ def test_streams_merge_their_small_files_from_time_to_time(lake, tmp_path, monke
         assert (table.read_registered().count(), len(data_files(table))) == (2, 1)
 
 
+def test_old_and_repeated_profiles_touch_no_file(lake, tmp_path):
+    job, table = Rehearsal(lake, tmp_path, authors.start_current_profiles), lake.table(authors.CURRENT_PROFILES)
+    job.deliver(delivery(5, "a", user_id="u"))
+    files = data_files(table)
+    job.repeat_last_batch()
+    job.deliver(delivery(4, "b", user_id="u", user_name="older"))
+    assert data_files(table) == files
+    assert tuples(table.read(), "user_id", "line_id", "name") == [("u", 5, None)]
+
+
 def test_a_late_post_joins_two_sessions_across_midnight(lake, tmp_path):
     def sessions():
         return tuples(lake.table(authors.AUTHOR_SESSIONS).read(), "session_start", "session_end", "post_count")
