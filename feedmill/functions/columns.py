@@ -1,8 +1,8 @@
 """Null-tolerant helpers for lists and nested records."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -13,6 +13,20 @@ def as_column(value: ColumnLike) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def spare_names(rows: DataFrame, *stems: str) -> list[str]:
+    """Names for working columns that clash with no column of ``rows``, in any letter case."""
+    taken = {name.lower() for name in rows.columns}
+    prefix = "_"
+    while any(prefix + stem.lower() in taken for stem in stems):
+        prefix += "_"
+    return [prefix + stem for stem in stems]
+
+
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)`` with the value computed once per row, even where the body uses it inside a lambda."""
+    return F.transform(F.array(value), lambda bound: body(bound))[0]
+
+
 def length_of(items: ColumnLike) -> Column:
     """Length of a list, null elements included; 0 for a null list."""
     return F.coalesce(F.array_size(items), F.lit(0))

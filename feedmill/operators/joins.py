@@ -5,10 +5,11 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedmill.functions.columns import length_of
+from feedmill.functions.columns import length_of, spare_names
 from feedmill.operators.execution import is_small
 
 MAX_BROADCAST_KEYS = 500_000
+HEAVY_KEYS = 10_000
 
 
 def skew_join(
@@ -29,6 +30,33 @@ def skew_join(
     return left.join(right, equalities, how).drop("_hash", "_lookup_hash")
 
 
+def lookup_join(rows: DataFrame, lookup: DataFrame, key: str, frequency: str) -> DataFrame:
+    """Left join to a stored lookup of fixed-width values that knows how often each ``key`` occurs in ``rows``.
+
+    The ``HEAVY_KEYS`` entries of highest ``frequency`` are broadcast, and their rows stay as spread out as they came.
+    Every other key holds less than one part in ``HEAVY_KEYS`` of the rows, so no task is overloaded, with or without
+    adaptive execution. The lookup has one row per key, and null matches null. Its columns replace any of their name.
+    """
+    entry_key, entry_route, route, heavy, light = spare_names(rows, "key", "key_route", "route", "heavy", "light")
+    values = [name for name in lookup.columns if name != key]
+    same_key = F.col(key).eqNullSafe(F.col(entry_key))
+
+    def entries(table: DataFrame, name: str) -> DataFrame:
+        return table.select(F.col(key).alias(entry_key), F.struct(*values).alias(name))
+
+    heavy_entries = entries(lookup.orderBy(F.desc(frequency), key).limit(HEAVY_KEYS), heavy)
+    all_entries = entries(lookup, light).withColumn(entry_route, F.xxhash64(entry_key))
+    salt = F.when(F.col(heavy).isNotNull(), F.spark_partition_id())
+    return (
+        rows.join(F.broadcast(heavy_entries), same_key, "left")
+        .drop(entry_key)
+        .withColumn(route, F.xxhash64(key, salt))
+        .join(all_entries, same_key & (F.col(route) == F.col(entry_route)), "left")
+        .withColumns({name: F.coalesce(heavy, light)[name] for name in values})
+        .drop(entry_key, entry_route, route, heavy, light)
+    )
+
+
 def prefiltered(lookup: DataFrame, rows: DataFrame, on: Sequence[str]) -> DataFrame:
     """At least those rows of ``lookup`` that share their ``on`` columns with one of ``rows``.
 

@@ -40,11 +40,14 @@ class Location:
         self._system.mkdirs(self._path)
 
     def write_text(self, text: str) -> None:
+        self.write_bytes(text.encode())
+
+    def write_bytes(self, content: bytes) -> None:
         """Write a small file that appears either whole or not at all."""
         draft = Location(self.spark, f"{self.path}.draft")
         stream = self._system.create(draft._path, True)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         draft.move_to(self)
