@@ -1,10 +1,10 @@
 """The corpus operators applied to a dataset folder with their production settings, each reporting per document."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedmill.functions.columns import or_zero
-from feedmill.llm import boilerplate, mixing, packing, quality, search, sharding, simhash, token_files
+from feedmill.llm import boilerplate, mixing, packing, quality, search, secrets, sharding, simhash, token_files, toxicity
 from feedmill.llm.corpus import or_blank, read_documents, read_embeddings, read_labels
 from feedmill.llm.tokenizing import Vocabulary
 from feedmill.sources.scratch import Scratch
@@ -20,6 +20,7 @@ SHARDS = 8
 VECTOR_SCALE = 1024
 QUERY_STRIDE = 100
 NEIGHBOURS = 10
+FOLDS = 5
 
 
 def _output_folder(spark: SparkSession, label: str) -> str:
@@ -36,6 +37,24 @@ def mix_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     return emitted.groupBy("doc_id", "size", "source_size", "target").agg(taken, F.count("copy").alias("copies"))
 
 
+def scan_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's secrets as ``kind:start:end``, with counts and a digest of those that the patterns found."""
+
+    def listing(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("secrets", lambda span: span.kind.isin(*kinds))
+
+    docs = read_documents(spark, data_dir)
+    return secrets.find_secrets(docs, secrets.train_secret_tagger(docs)).select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in secrets.PATTERNS),
+        F.sha2(listing(of_kinds(*secrets.PATTERNS)), 256).alias("base_sha256"),
+        listing(F.col("secrets")).alias("spans"),
+    )
+
+
 def remove_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's text without the lines that many sources share."""
     cleaned = boilerplate.remove_boilerplate(read_documents(spark, data_dir), BOILERPLATE_SITES)
@@ -61,6 +80,15 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select("doc_id", *quality.REPORTED_COUNTS, "base_failed", "kept", "failed_rule")
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, by a model that has not seen the labels of the held-out fifth."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % FOLDS == 0
+    docs = read_documents(spark, data_dir)
+    model = toxicity.train_toxicity(docs, read_labels(spark, data_dir).where(~held_out))
+    predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
+    return toxicity.score_toxicity(docs, model).select("doc_id", held_out.alias("held_out"), "score", predicted)
+
+
 def packed_pieces(docs: DataFrame) -> DataFrame:
     """The placed pieces of the documents, with their ids and a checksum of them."""
     pieces = packing.pack_documents(docs, Vocabulary.load(PACKING_TOKENIZER, END_ID), SEQUENCE_CAPACITY)
