@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedmill.functions.columns import length_of, let, spare_names
-from feedmill.llm.corpus import WHITE_SPACE, text_version
+from feedmill.llm.corpus import WHITE_SPACE, earliest, text_version
 from feedmill.operators.joins import lookup_join
 from feedmill.sources.scratch import Scratch, materialize
 
@@ -33,12 +33,12 @@ def _occurrences(docs: DataFrame, site: str) -> DataFrame:
 
 
 def _widespread(occurrences: DataFrame, min_sites: int, precision: int, scratch: Scratch) -> DataFrame:
-    """The occurrences of the lines that are on at least ``min_sites`` sites."""
+    """The occurrences of the lines that are on at least ``min_sites`` sites, with the ``first`` text of each."""
     doubt = math.ceil(DOUBT_IN_STANDARD_ERRORS * 1.04 / math.sqrt(2**precision) * min_sites)
     estimate = F.hll_sketch_estimate(F.hll_sketch_agg("site", precision))
     suspects = scratch.store(
         occurrences.groupBy("line")
-        .agg(F.count("*").alias("times"), estimate.alias("estimate"))
+        .agg(F.count("*").alias("times"), estimate.alias("estimate"), earliest("version")["version"].alias("first"))
         .where((F.col("times") >= min_sites) & (F.col("estimate") >= min_sites - doubt))
     )
     suspected = scratch.store(lookup_join(occurrences, suspects, "line", "times").where("estimate IS NOT NULL"))
@@ -51,11 +51,14 @@ def _widespread(occurrences: DataFrame, min_sites: int, precision: int, scratch:
     return lookup_join(suspected, cleared, "line", "times").where("exact IS NULL")
 
 
-def remove_boilerplate(docs: DataFrame, min_sites: int = 5, site: str = "source", precision: int = 10) -> DataFrame:
+def remove_boilerplate(
+    docs: DataFrame, min_sites: int = 5, site: str = "source", precision: int = 10, spare_first: bool = False
+) -> DataFrame:
     """Every document without the lines that occur on ``min_sites`` or more sites, and its ``removed_lines`` count.
 
     Lines end at ``\\n`` and are compared by a 64-bit hash, ignoring the white space around them. The remaining lines
     keep their order and spelling. A sketch has ``2 ** precision`` registers. The texts are shuffled at most once.
+    With ``spare_first`` a line stays in the text of the smallest id, so an article that many sites carry is not lost.
 
     Blank lines always stay. A null text stays null, and a text of boilerplate alone becomes empty. Null counts as one
     site. Rows with null or repeated ids are each cleaned by their own text; repeats within a site add nothing.
@@ -65,6 +68,8 @@ def remove_boilerplate(docs: DataFrame, min_sites: int = 5, site: str = "source"
     version, cuts = spare_names(docs, "version", "cuts")
     with Scratch(docs.sparkSession, "boilerplate") as scratch:
         doomed = _widespread(scratch.store(_occurrences(docs, site)), min_sites, precision, scratch)
+        if spare_first:
+            doomed = doomed.where(F.col("version") != F.col("first"))
         edits = materialize(doomed.groupBy(F.col("version").alias(version)).agg(F.collect_set("position").alias(cuts)))
 
     def without_cuts(lines: Column) -> Column:

@@ -44,6 +44,11 @@ def text_version() -> Column:
     return F.struct(F.col("doc_id"), F.xxhash64("text").alias("text_hash"))
 
 
+def earliest(version: str) -> Column:
+    """An aggregate: a sort key that holds the :func:`text_version` of the smallest id. Null ids come last."""
+    return F.min(F.struct(F.col(version)["doc_id"].isNull().alias("nameless"), version))
+
+
 def keeping_columns(docs: DataFrame, operator: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """The rows and texts that an operator returns, with exactly the columns of ``docs``, however those are named."""
     stowed = [name if name in ("doc_id", "text", "source") else f"other{at}" for at, name in enumerate(docs.columns)]

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from feedmill.functions.columns import ColumnLike, spare_names
-from feedmill.llm.corpus import or_blank, text_version
+from feedmill.llm.corpus import earliest, or_blank, text_version
 from feedmill.llm.pigeonhole import BITS, bits_of, hamming_links
 from feedmill.llm.workers import ship_library
 from feedmill.operators.contraction import connected_components
@@ -51,9 +51,8 @@ def _classes(prints: DataFrame, max_distance: int) -> DataFrame:
 
     Equal fingerprints are merged before anything is compared, so a group of exact copies costs as much as one text.
     """
-    earliest = F.min(F.struct(F.col("version.doc_id").isNull().alias("nameless"), "version"))
     with Scratch(prints.sparkSession, "simhash") as scratch:
-        merged = prints.groupBy("fingerprint").agg(F.count("*").alias("documents"), earliest.alias("own"))
+        merged = prints.groupBy("fingerprint").agg(F.count("*").alias("documents"), earliest("version").alias("own"))
         distinct = scratch.store(merged)
         components = connected_components(hamming_links(distinct, max_distance, scratch))
         placed = scratch.store(distinct.join(components, F.col("fingerprint") == F.col("node"), "left"))

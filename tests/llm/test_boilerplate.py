@@ -45,6 +45,12 @@ def test_lines_near_the_threshold_are_decided_exactly_despite_a_coarse_sketch(sp
     assert tuples(cleaned, "doc_id", "text") == [(site, lines_on(site, 150)) for site in range(400)]
 
 
+def test_an_article_that_many_sites_carry_can_be_spared_once(spark):
+    docs = documents(spark, [(doc_id, "title\nstory", f"site {doc_id}") for doc_id in (None, 7, 8, 9)])
+    cleaned = remove_boilerplate(docs, min_sites=3, spare_first=True)
+    assert tuples(cleaned, "doc_id", "text") == [(None, ""), (7, "title\nstory"), (8, ""), (9, "")]
+
+
 def test_awkward_rows_without_shared_lines_are_unchanged(awkward):
     cleaned = remove_boilerplate(awkward, min_sites=2)
     assert Counter(tuples(cleaned, "doc_id", "text", "source")) == Counter(AWKWARD)

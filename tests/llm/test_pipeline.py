@@ -54,9 +54,9 @@ def test_junk_and_texts_without_enough_words_go(outputs):
     assert ids_after(outputs, "quality_rules") == Counter([*range(100, 130), 300, 301, 302, 6, 8, 8, 8, 9, 9, None])
 
 
-def test_the_shared_notice_goes_and_with_it_the_document_that_held_nothing_else(outputs):
+def test_the_shared_notice_stays_once_and_a_document_of_nothing_else_goes(outputs):
     assert ids_after(outputs, "quality_rules") - ids_after(outputs, "line_dedup") == {300: 1}
-    assert outputs["line_dedup"].where(r"text LIKE '%\n%' OR n_chars != length(text)").isEmpty()
+    assert tuples(outputs["line_dedup"].where(r"text LIKE '%\n%' OR n_chars != length(text)"), "doc_id") == [(100,)]
 
 
 def test_near_copies_and_repeated_rows_go(outputs):
