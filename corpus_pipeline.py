@@ -19,10 +19,13 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def remove_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove cross-site boilerplate, and the documents that held nothing else. Null and empty texts pass unchanged."""
+    """Remove cross-site lines from all but their first document, and drop the documents that held nothing else.
+
+    Null and empty texts pass unchanged.
+    """
 
     def clean(rows: DataFrame) -> DataFrame:
-        cleaned = boilerplate.remove_boilerplate(rows, queries.BOILERPLATE_SITES)
+        cleaned = boilerplate.remove_boilerplate(rows, queries.BOILERPLATE_SITES, spare_first=True)
         return cleaned.where((F.col("removed_lines") == 0) | F.col("text").rlike(WORD))
 
     return keeping_columns(docs, clean).withColumn("n_chars", F.length("text").cast("long"))
