@@ -1,25 +1,31 @@
-"""Sentiment of a post from its text: naive Bayes over the words and word pairs that tell the labels apart."""
+"""Sentiment of a post from its text: naive Bayes over the words and word pairs that tell the labels apart.
 
+The model is a table of term weights that is joined at scoring time, so it can hold any number of terms.
+"""
+
+import math
 from datetime import datetime
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizerModel, IndexToString, SQLTransformer
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedmill.functions import text
 from feedmill.ingest.deliveries import latest_posts
 from feedmill.learning.holdout import split_at
-from feedmill.operators.execution import cached
+from feedmill.operators.joins import prefiltered, skew_join
 from feedmill.sources.lake import Lake
+from feedmill.sources.scratch import Scratch, materialize
 
 MODEL_NAME = "sentiment"
 SENTIMENTS = ("neutral", "positive", "negative")
 
 # Chi-squared value with two degrees of freedom that chance exceeds for one term in a hundred.
 SIGNIFICANT_CHI_SQUARED = 9.21
-MAX_VOCABULARY = 1 << 18
+
+# A term that every text has. Its weights are the shares of the labels.
+PRIOR = ""
+# Weights are logarithms in whole millionths, so that their sum does not depend on the order of rows.
+WEIGHT_SCALE = 1_000_000
 
 
 def labelled_posts(landing: DataFrame, labels: DataFrame, cutoff: datetime) -> DataFrame:
@@ -37,51 +43,60 @@ def _with_terms(posts: DataFrame) -> DataFrame:
     return posts.withColumn("terms", text.words("text")).withColumn("terms", terms)
 
 
-def _telling_terms(examples: DataFrame, label_counts: dict[str, int]) -> list[str]:
-    """The model's vocabulary: terms whose spread over the labels is unlikely to be chance, strongest first."""
-    uses = examples.select("label", F.explode("terms").alias("term"))
-    total = sum(label_counts.values())
-    deviations = []
+def _telling_terms(examples: DataFrame, label_counts: dict[str, int]) -> DataFrame:
+    """The terms whose spread over the labels is unlikely to be chance, with their number of posts under each."""
+    total, chi_squared = sum(label_counts.values()), F.lit(0)
     for label, count in label_counts.items():
-        expected = F.count("*") * (count / total)
-        deviations.append((F.count_if(F.col("label") == label) - expected) ** 2 / expected)
-    terms = uses.groupBy("term").agg(sum(deviations).alias("chi_squared"))
-    strongest = terms.orderBy(F.desc("chi_squared"), "term").limit(MAX_VOCABULARY).collect()
-    significant = [row for row in strongest if row.chi_squared >= SIGNIFICANT_CHI_SQUARED]
-    # A handful of examples makes nothing significant; every term is then better than none.
-    return [row.term for row in significant or strongest]
-
-
-def train(labelled: DataFrame) -> PipelineModel:
-    """Learn from rows of ``text`` and ``label``. Training only counts, so the same rows give the same model."""
-    with cached(_with_terms(labelled).select("label", "terms")) as examples:
-        counts = dict(examples.groupBy("label").count().collect())
-        label_counts = {label: counts[label] for label in SENTIMENTS if label in counts}
-        vocabulary = _telling_terms(examples, label_counts) if len(label_counts) > 1 else []
-        if not vocabulary:
-            guess = max(label_counts, key=label_counts.get, default="neutral")
-            return PipelineModel([SQLTransformer(statement=f"SELECT *, '{guess}' AS predicted FROM __THIS__")])
-
-        labels = list(label_counts)
-        vectorizer = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="terms", outputCol="features")
-        indexed = examples.withColumn("label_index", F.array_position(F.lit(labels), F.col("label")) - 1)
-        classifier = NaiveBayes(labelCol="label_index", probabilityCol="", rawPredictionCol="")
-        naming = IndexToString(inputCol="prediction", outputCol="predicted", labels=labels)
-        return PipelineModel([vectorizer, classifier.fit(vectorizer.transform(indexed)), naming])
-
-
-def train_and_save(lake: Lake, posts: DataFrame) -> PipelineModel:
+        expected = F.col("posts") * (count / total)
+        chi_squared += (F.col(label) - expected) ** 2 / expected
+    return (
+        examples.select("label", F.explode("terms").alias("term"))
+        .groupBy("term")
+        .agg(F.count("*").alias("posts"), *(F.count_if(F.col("label") == label).alias(label) for label in SENTIMENTS))
+        .where(chi_squared >= SIGNIFICANT_CHI_SQUARED)
+    )
+
+
+def train(labelled: DataFrame) -> DataFrame:
+    """From rows of ``text`` and ``label``: each telling ``term`` with a weight for every sentiment that occurs.
+
+    Training only counts, so the same rows give the same model.
+    """
+
+    def weights(term: Column, logarithms: dict[str, Column | float]) -> list[Column]:
+        scaled = (F.round(F.lit(logarithms.get(label)).cast("double") * WEIGHT_SCALE) for label in SENTIMENTS)
+        return [term.alias("term"), *(weight.cast("long").alias(label) for weight, label in zip(scaled, SENTIMENTS))]
+
+    counts = dict(labelled.groupBy("label").count().collect())
+    with Scratch(labelled.sparkSession, "sentiment") as scratch:
+        telling = _telling_terms(_with_terms(labelled), counts)
+        terms, (size, *sums) = scratch.store_measured(telling, F.count("*"), *map(F.sum, SENTIMENTS))
+        uses = dict(zip(SENTIMENTS, sums))
+        likelihoods = {label: F.log((F.col(label) + 1) / (F.lit(uses[label]) + size)) for label in counts}
+        shares = {label: math.log(count / sum(counts.values())) for label, count in counts.items()}
+        prior = scratch.spark.range(1, numPartitions=1).select(weights(F.lit(PRIOR), shares))
+        return materialize(terms.select(weights(F.col("term"), likelihoods)).union(prior))
+
+
+def train_and_save(lake: Lake, posts: DataFrame) -> DataFrame:
     """Learn from the train split of :func:`labelled_posts`, and save the model as the lake's newest."""
-    model = train(posts.where("split = 'train'"))
-    lake.publish_model(MODEL_NAME, model.save)
-    return model
+    lake.publish_model(MODEL_NAME, train(posts.where("split = 'train'")).write.parquet)
+    return load(lake)
 
 
-def load(lake: Lake) -> PipelineModel:
+def load(lake: Lake) -> DataFrame:
     """The lake's newest saved model."""
-    return PipelineModel.load(lake.newest_model(MODEL_NAME))
-
-
-def score(model: PipelineModel, posts: DataFrame) -> DataFrame:
-    """Add ``predicted`` to rows with a ``text``. Scoring needs no shuffle and works on streams."""
-    return model.transform(_with_terms(posts)).select(*posts.columns, "predicted")
+    return lake.spark.read.parquet(lake.newest_model(MODEL_NAME))
+
+
+def score(model: DataFrame, posts: DataFrame) -> DataFrame:
+    """Add ``predicted`` to rows with a unique ``id`` and a ``text``. Ties go to the first of ``SENTIMENTS``."""
+    uses = _with_terms(posts).select("id", F.explode(F.array_append("terms", PRIOR)).alias("term"))
+    evidence = F.array(*map(F.sum, SENTIMENTS))
+    winner = F.coalesce(F.array_position(evidence, F.array_max(evidence)).cast("int"), F.lit(1))
+    predictions = (
+        skew_join(uses, prefiltered(model, uses, ["term"]), ["term"])
+        .groupBy("id")
+        .agg(F.element_at(F.lit(list(SENTIMENTS)), winner).alias("predicted"))
+    )
+    return posts.join(predictions, "id").select(*posts.columns, "predicted")

@@ -14,7 +14,6 @@ from feedmill.ingest.deliveries import latest_posts
 from feedmill.operators.contraction import modularity_communities
 from feedmill.operators.execution import shuffle_partitions
 from feedmill.operators.joins import skew_join
-from feedmill.operators.pairs import frequent_pairs
 from feedmill.operators.ranking import top_per_group
 from feedmill.operators.sequences import RANGE, number_in_blocks, with_order_range
 from feedmill.sources.scratch import Scratch, materialize
@@ -29,6 +28,21 @@ _EVERYONE = 0
 _PAGE_SIZE = 1000
 
 
+def _neighbouring_hashtags(posts: DataFrame) -> DataFrame:
+    """Weighted links between hashtags that often stand next to each other, the last of a post next to its first.
+
+    A post makes one link per hashtag at most, and they still connect all of its hashtags.
+    """
+    following = "if(size(hashtags) > 2, hashtags[(at + 1) % size(hashtags)], get(hashtags, at + 1))"
+    return (
+        posts.selectExpr(f"inline(transform(hashtags, (own, at) -> struct(own AS own, {following} AS next)))")
+        .where("next IS NOT NULL")
+        .groupBy(F.least("own", "next").alias("first"), F.greatest("own", "next").alias("second"))
+        .agg(F.count("*").alias("weight"))
+        .where(F.col("weight") >= MIN_SHARED_POSTS)
+    )
+
+
 def _peer_groups(uses: DataFrame, popularity: DataFrame, communities: DataFrame) -> DataFrame:
     """Each author's main community. Hashtags that nearly everyone uses say little about it.
 
@@ -87,7 +101,7 @@ def suggest_hashtags(landing: DataFrame, cutoff: datetime, k: int = 5, min_autho
         author_count = uses.select("author_id").distinct().count()
         authors = F.count("*")
         popularity = uses.groupBy("hashtag").agg(authors.alias("authors"), (authors / author_count).alias("share"))
-        communities = modularity_communities(scratch.store(frequent_pairs(history, "hashtags", MIN_SHARED_POSTS)))
+        communities = modularity_communities(scratch.store(_neighbouring_hashtags(history)))
 
         groups = scratch.store(_peer_groups(uses, popularity, communities))
         scores = scratch.store(_scores(uses, groups, popularity.where(F.col("authors") >= min_authors)))

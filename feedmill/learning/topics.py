@@ -1,72 +1,62 @@
 """Topics of post text, by spherical k-means on tf-idf vectors.
 
 Posts are too short to mix topics, so each gets exactly one. Hashtags are left out, so that posts without any are
-treated like all others.
+treated like all others. Words are hashed into a fixed number of features, so every word counts however many there are.
 """
 
-import math
-
+import numpy as np
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct
+from pyspark.ml.feature import ElementwiseProduct, HashingTF
 from pyspark.ml.linalg import Vectors
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.stat import Summarizer
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedmill.functions import text, utc
 from feedmill.ingest.deliveries import latest_posts
+from feedmill.operators.ranking import top_per_group
 from feedmill.sources.scratch import Scratch, materialize
 
-MAX_VOCABULARY = 1 << 16
-MIN_POSTS_PER_WORD = 3
+FEATURES = 1 << 16
 TOP_WORDS = 8
 
-# Words in more posts than this are filler. No stop word list is needed, so any language works.
-MAX_SHARE_OF_POSTS = 0.1
-
-# The topic of posts that have no word of the vocabulary.
+# The topic of posts without any word.
 NO_TOPIC = 0
 
 
-def _word_weights(posts: DataFrame, post_count: int, max_share: float) -> dict[str, float]:
-    """The model's vocabulary with each word's inverse document frequency."""
-    words = posts.select(F.explode("words").alias("word")).groupBy("word").count()
-    telling = words.where(F.col("count").between(MIN_POSTS_PER_WORD, max_share * post_count))
-    vocabulary = telling.orderBy(F.desc("count"), "word").limit(MAX_VOCABULARY).collect()
-    return {word: math.log(1 + post_count / count) for word, count in vocabulary}
-
+def _vectorized(posts: DataFrame, post_count: int) -> DataFrame:
+    """Add ``features``. Words in nearly all posts or nearly none weigh little, so no stop word list is needed."""
+    hashed = HashingTF(numFeatures=FEATURES, binary=True, inputCol="words", outputCol="hashed").transform(posts)
+    posts_with = hashed.agg(Summarizer.sum(F.col("hashed"))).first()[0].toArray()
+    weights = np.log((post_count + 1) / np.maximum(posts_with, 1)) * posts_with / (posts_with + 10)
+    weighting = ElementwiseProduct(scalingVec=Vectors.dense(weights), inputCol="hashed", outputCol="features")
+    return weighting.transform(hashed).drop("hashed")
 
-def _vectorized(posts: DataFrame, weights: dict[str, float]) -> DataFrame:
-    counting = CountVectorizerModel.from_vocabulary(list(weights), inputCol="words", outputCol="counts")
-    scale = Vectors.dense(list(weights.values()))
-    weighting = ElementwiseProduct(scalingVec=scale, inputCol="counts", outputCol="features")
-    return weighting.transform(counting.transform(posts)).drop("words", "counts")
 
+def _descriptions(assigned: DataFrame, post_count: int) -> DataFrame:
+    """Each ``topic`` with its ``top_words``, by their posts in it times their inverse frequency among all posts."""
+    uses = assigned.select("topic", F.explode("words").alias("word")).groupBy("word", "topic").count()
+    weight = F.col("count") * F.log((post_count + 1) / F.sum("count").over(Window.partitionBy("word")))
+    leading = top_per_group(uses.withColumn("weight", weight), ["topic"], TOP_WORDS, F.desc("weight"), "word")
+    in_order = F.sort_array(F.collect_list(F.struct("rank", "word")))["word"]
+    return leading.groupBy("topic").agg(F.array_join(in_order, ", ").alias("top_words"))
 
-def _labelled(posts: DataFrame, topic: Column, descriptions: list[str]) -> DataFrame:
-    top_words = F.get(F.lit(["", *descriptions]), topic)
-    return posts.select("id", "post_date", topic.alias("topic"), top_words.alias("top_words"))
 
-
-def assign_topics(landing: DataFrame, k: int = 12, max_share: float = MAX_SHARE_OF_POSTS, seed: int = 1) -> DataFrame:
+def assign_topics(landing: DataFrame, k: int = 12, seed: int = 1) -> DataFrame:
     """Every post's ``id`` and ``post_date`` with its ``topic``, from 1 to ``k``, and that topic's ``top_words``."""
     texts = latest_posts(landing, utc.date_of("created_at").alias("post_date"), "text")
+    has_words = F.size("words") > 0
     with Scratch(landing.sparkSession, "topics") as scratch:
         words = F.array_distinct(text.words("text")).alias("words")
-        posts, post_count = scratch.store_counted(texts.select("id", "post_date", words))
-        weights = _word_weights(posts, post_count, max_share)
-        if not weights:
-            return _labelled(texts, F.lit(NO_TOPIC), [])
-        vectors = materialize(_vectorized(posts, weights))
-
-    has_words = F.array_size(F.unwrap_udt("features")["values"]) > 0
-    model = KMeans(k=k, distanceMeasure="cosine", seed=seed).fit(vectors.where(has_words))
-    vocabulary = list(weights)
-    descriptions = [
-        ", ".join(vocabulary[index] for index in (-centre).argsort(kind="stable")[:TOP_WORDS] if centre[index] > 0)
-        for centre in model.clusterCenters()
-    ]
-    assigned = _labelled(model.transform(vectors.where(has_words)), F.col("prediction") + 1, descriptions)
-    return assigned.unionByName(_labelled(vectors.where(~has_words), F.lit(NO_TOPIC), []))
+        posts, post_count = scratch.store_counted(texts.select("id", "post_date", words), has_words)
+        assigned = posts.where(~has_words).withColumn("topic", F.lit(NO_TOPIC))
+        if post_count:
+            vectors = scratch.store(_vectorized(posts.where(has_words), post_count))
+            clustered = KMeans(k=k, distanceMeasure="cosine", seed=seed).fit(vectors).transform(vectors)
+            assigned = assigned.union(clustered.select(*posts.columns, F.col("prediction") + 1))
+        assigned = materialize(assigned)
+    described = assigned.drop("words").join(F.broadcast(_descriptions(assigned, post_count)), "topic", "left")
+    return described.fillna({"top_words": ""}).select("id", "post_date", "topic", "top_words")
 
 
 def daily_topics(landing: DataFrame, k: int = 12) -> DataFrame:

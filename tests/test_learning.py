@@ -20,7 +20,8 @@ LATER = "2024-01-09 10:00"
 
 
 def predictions(spark, model, *texts) -> dict:
-    return dict(tuples(sentiment.score(model, table_of(spark, "text string", [(text,) for text in texts]))))
+    scored = sentiment.score(model, table_of(spark, "id int, text string", enumerate(texts)))
+    return dict(tuples(scored, "text", "predicted"))
 
 
 def test_sentiment_beats_the_commonest_label_on_held_out_posts(spark, sample_dir):
@@ -70,6 +71,14 @@ def test_sentiment_with_nothing_to_tell_apart_is_constant(spark, examples, guess
     assert predictions(spark, model, "anything", None) == {"anything": guess, None: guess}
 
 
+def test_sentiment_keeps_its_weakest_telling_terms_however_many_stronger_ones_there_are(spark):
+    words = "array_join(transform(sequence(1, 75), place -> concat('w', id % 2000, 'x', place)), ' ') AS text"
+    strong = spark.range(2000 * 14).selectExpr(words, "if(id % 2 = 0, 'positive', 'negative') AS label")
+    weak = table_of(spark, "text string, label string", [("good", "positive"), ("bad", "negative")] * 11)
+    model = sentiment.train(strong.union(weak))
+    assert predictions(spark, model, "good", "bad") == {"good": "positive", "bad": "negative"}
+
+
 def test_expected_likes_beat_the_mean_on_held_out_posts(spark, sample_dir):
     posts = learning.predict_likes(spark, sample_dir).collect()
     mean = np.mean([post.actual for post in posts if post.split == "train"])
@@ -180,7 +189,7 @@ def test_planted_topics_are_recovered_from_words_alone(spark):
         delivery(n, f"{theme} {n}", text=" ".join(["the", *dice.sample(themes[theme], 6), "#misleading"]))
         for n, theme in enumerate(list(themes) * 40)
     ]
-    found = topics.assign_topics(landing(spark, *rows, delivery(999, "blank 0")), k=3, max_share=0.5)
+    found = topics.assign_topics(landing(spark, *rows, delivery(999, "blank 0")), k=3)
 
     assigned = {(post.id.split()[0], post.topic, post.top_words) for post in found.collect()}
     assert sorted(topic for _, topic, _ in assigned) == [topics.NO_TOPIC, 1, 2, 3]
@@ -188,6 +197,12 @@ def test_planted_topics_are_recovered_from_words_alone(spark):
         assert set(top_words.split(", ")) <= set(themes.get(theme, [""]))
 
 
+def test_every_post_with_words_gets_a_topic_however_many_words_there_are(spark):
+    columns = ("id AS line_id", "string(id) AS id", "timestamp'2024-01-05' AS created_at", "'w' || id % 80000 AS text")
+    found = topics.assign_topics(spark.range(240_000).selectExpr(*columns), k=2)
+    assert found.where(F.col("topic") != topics.NO_TOPIC).count() == 240_000
+
+
 @pytest.mark.parametrize(("dataset", "least_topics"), [("awkward_dir", 1), ("sample_dir", 12)])
 def test_daily_topic_volumes_account_for_every_post(spark, request, dataset, least_topics):
     data_dir = request.getfixturevalue(dataset)
