@@ -1,67 +1,83 @@
-"""A census of the fields in JSON documents of unknown shape.
+"""A census of the fields in JSON documents of unknown shape."""
 
-Spark's functions cannot descend to an unknown depth, so this is the library's only step that runs Python in tasks.
-"""
-
-import json
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-JSON_TYPES = {str: "string", float: "number", bool: "boolean", list: "array", type(None): "null"}
+from feedmill.operators.execution import session_settings, with_column_once
+from feedmill.operators.reshape import union_by_name
+from feedmill.sources.scratch import Scratch, materialize
 
+LEVELS_PER_PASS = 8
 
-def count_json_leaves(rows: DataFrame, text: str, time: str) -> DataFrame:
-    """Per dotted ``path`` and ``json_type``: the ``documents`` having it, and when it was first and last seen.
+# Of a key that an object repeats, the last value counts.
+_REPEATED_KEYS = {"spark.sql.variant.allowDuplicateKeys": "true"}
 
-    Only texts that are exactly one JSON object count. Objects are descended into; lists are leaves.
-    """
+# Replaces each object among the ``nodes`` with its fields.
+_ONE_LEVEL_DOWN = """
+    flatten(transform(nodes, node -> coalesce(
+        transform(
+            map_entries(try_cast(node.value AS map<string, variant>)),
+            field -> struct(concat_ws('.', node.path, field.key) AS path, field.value AS value)
+        ),
+        array(node)
+    )))"""
+
+_DESCRIBED = """
+    transform(nodes, node -> struct(
+        node.path AS path,
+        decode(
+            left(coalesce(schema_of_variant(node.value), 'VOID'), 4),
+            'OBJE', 'object', 'ARRA', 'array', 'STRI', 'string', 'BOOL', 'boolean', 'VOID', 'null', 'number'
+        ) AS json_type,
+        if(try_cast(node.value AS map<string, variant>) IS NULL, NULL, to_json(node.value)) AS content
+    ))"""
+
+_REOPENED = """
+    transform(
+        filter(shape, node -> node.json_type = 'object'),
+        node -> struct(node.path AS path, parse_json(node.content) AS value)
+    )"""
 
-    # Nested functions travel to the executors by value, so these need not have the library installed.
-    def refuse(constant: str) -> None:
-        raise ValueError(f"{constant} is not JSON")
 
-    def leaves_of(document: str, decoder: json.JSONDecoder) -> frozenset[tuple[str, type]]:
-        try:
-            root = decoder.decode(document)
-        except (ValueError, RecursionError):
-            return frozenset()
-        leaves, objects = [], [("", root)] if isinstance(root, dict) else []
-        for prefix, fields in objects:
-            for key, value in fields.items():
-                if isinstance(value, dict):
-                    objects.append((f"{prefix}{key}.", value))
-                else:
-                    leaves.append((prefix + key, type(value)))
-        return frozenset(leaves)
+def _summed(rows: DataFrame, *keys: str) -> DataFrame:
+    return rows.groupBy(*keys).agg(
+        F.sum("documents").alias("documents"),
+        F.min("first_seen").alias("first_seen"),
+        F.max("last_seen").alias("last_seen"),
+    )
 
-    def census(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Documents mostly share a few shapes, so each batch sends on one row per shape and leaf."""
-        decoder = json.JSONDecoder(parse_int=float, parse_constant=refuse)
-        for batch in batches:
-            times_by_shape: dict[frozenset, list[int]] = {}
-            for document, micros in zip(*batch.to_pydict().values()):
-                times_by_shape.setdefault(leaves_of(document, decoder), []).append(micros)
-            found = []
-            for shape, times in times_by_shape.items():
-                seen = {"documents": len(times), "earliest": min(times), "latest": max(times)}
-                found += [
-                    {"path": path.encode(errors="replace").decode(), "json_type": JSON_TYPES[kind], **seen}
-                    for path, kind in shape
-                ]
-            if found:
-                yield pa.RecordBatch.from_pylist(found)
 
+def _roots(rows: DataFrame, text: str, time: str) -> DataFrame:
+    """The texts that are exactly one object: in a list, those alone are directly followed by a mark put after them."""
+    framed = F.expr(f"try_parse_json(concat('[', {text}, ',', xxhash64({text}), ']'))")
     return (
-        rows.select(text, F.unix_micros(time))
-        .dropna()
-        .mapInArrow(census, "path string, json_type string, documents bigint, earliest bigint, latest bigint")
-        .groupBy("path", "json_type")
-        .agg(
-            F.sum("documents").alias("documents"),
-            F.timestamp_micros(F.min("earliest")).alias("first_seen"),
-            F.timestamp_micros(F.max("latest")).alias("last_seen"),
+        with_column_once(rows.where(F.col(text).rlike(r"^\s*\{")), "_framed", framed)
+        .where(f"try_variant_get(_framed, '$[1]', 'bigint') = xxhash64({text})")
+        .selectExpr(
+            "array(struct(string(NULL) AS path, variant_get(_framed, '$[0]') AS value)) AS nodes",
+            "array() AS leaves",
+            "1L AS documents",
+            f"{time} AS first_seen",
+            f"{time} AS last_seen",
         )
     )
+
+
+def count_json_leaves(rows: DataFrame, text: str, time: str) -> DataFrame:
+    """Per dotted ``path`` and ``json_type``: the ``documents`` having it, and when it was first and last seen.
+
+    Only texts that Spark reads as exactly one JSON object count. Objects are descended into; lists are leaves. A pass
+    goes several levels down and merges the documents of equal shape. Passes go on for as long as an object is left.
+    """
+    unfinished = F.exists("shape", lambda node: node["json_type"] == "object")
+    leaves = F.filter("shape", lambda node: node["json_type"] != "object")
+    with Scratch(rows.sparkSession, "leaves") as scratch, session_settings(rows.sparkSession, _REPEATED_KEYS):
+        pending, remaining, finished = _roots(rows, text, time), True, []
+        while remaining:
+            for _ in range(LEVELS_PER_PASS):
+                pending = pending.withColumn("nodes", F.expr(_ONE_LEVEL_DOWN))
+            shape = F.sort_array(F.array_union("leaves", F.expr(_DESCRIBED)))
+            shapes, remaining = scratch.store_counted(_summed(pending.withColumn("shape", shape), "shape"), unfinished)
+            finished.append(shapes.where(~unfinished))
+            pending = shapes.where(unfinished).withColumns({"leaves": leaves, "nodes": F.expr(_REOPENED)})
+        return materialize(_summed(union_by_name(finished).select("*", F.inline("shape")), "path", "json_type"))

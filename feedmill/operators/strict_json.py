@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructType, VariantType
 
 from feedmill.operators.execution import with_column_once
-from feedmill.schemas import BIGINT, TEXT, record
+from feedmill.schemas import TEXT, record
 
 # A test maps the SQL of a value to the SQL of a condition. A rule replaces the test of one field and may build on it.
 Test = Callable[[str], str]
@@ -72,17 +72,19 @@ def with_parsed_object(
     only if the text was exactly one value. A document is parsed again, keeping JSON types, only in the rare case that
     one of its strings could have been something else.
     """
-    mark = F.xxhash64(text)
-    framed = F.concat(F.lit('{"items":['), text, F.lit(f',{{"{END_MARK}":'), mark.cast("string"), F.lit("}]}"))
-    frame_type = record(items=ArrayType(record(schema, **{END_MARK: BIGINT})), unparsed=TEXT)
+    mark = F.xxhash64(text).cast("string")
+    framed = F.concat(F.lit('{"items":['), text, F.lit(f',{{"{END_MARK}":'), mark, F.lit("}]}"))
+    frame_type = record(items=ArrayType(record(schema, **{END_MARK: TEXT})), unparsed=TEXT)
     frame = F.from_json(framed, frame_type, {**STANDARD_JSON, "columnNameOfCorruptRecord": "unparsed"})
     is_whole = F.expr("_frame.unparsed IS NULL") & (F.expr(f"get(_frame.items, 1).{END_MARK}") == mark)
 
     is_doubtless = F.expr(_holds_for_texts(name, schema, _is_surely_text, rules or {}) or "true")
     is_well_typed = F.expr(_holds_for_texts("_typed", schema, is_text_variant, rules or {}) or "true")
+    # A variant holds a whole number of over 38 digits as a fraction. Fewer digits change no value's JSON type.
+    typed = F.from_json(F.regexp_replace(text, r"\d{39,}", "11111"), _with_variants_for_texts(schema), STANDARD_JSON)
     parsed = (
         rows.withColumn("_frame", frame)
         .withColumn(name, F.when(is_whole, F.expr("get(_frame.items, 0)")))
-        .withColumn("_typed", F.when(~is_doubtless, F.from_json(text, _with_variants_for_texts(schema), STANDARD_JSON)))
+        .withColumn("_typed", F.when(~is_doubtless, typed))
     )
     return with_column_once(parsed, name, F.when(is_well_typed, F.col(name))).drop("_frame", "_typed")

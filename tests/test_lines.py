@@ -5,7 +5,7 @@ import json
 from feedmill import schemas
 from feedmill.analytics.feed_health import schema_drift
 from feedmill.ingest import lines
-from tests.support.results import tuples
+from tests.support.results import plan_of, tuples
 from tests.support.rows import at, feed, post
 
 GOOD = json.dumps(post("1"))
@@ -74,6 +74,9 @@ def test_the_first_reason_that_applies_is_given(spark):
 def test_harmless_oddities_land(spark):
     harmless = [
         {"id": 10**30},
+        {"id": 10**40},
+        {"id": 10**40, "text": "[doubtful"},
+        {"__end_of_document": "an unknown field"},
         {"id": ""},
         {"text": "true", "lang": "1.5", "author_id": "[1]", "hashtags": ['{"a": 1}']},
         {"text": "[", "user": {"pinned_tweet_id": []}, "entities": {"mentions": [None, {"id": 1}, "{'id': null}"]}},
@@ -118,3 +121,9 @@ def test_schema_drift_descends_to_any_depth_and_keeps_the_last_of_a_repeated_key
         ("geo.place_id", "string", 2, True),
         ("x", "array", 2, False),
     ]
+
+
+def test_schema_drift_counts_a_line_once_per_path_without_python(spark):
+    report = schema_drift(feed(spark, '{"a.b": 1, "a": {"b": 2.5, "": null}}', '{"a": 1}],[{"a": 1}', '{"a": 1},2'))
+    assert tuples(report, "path", "json_type", "line_count") == [("a.", "null", 1), ("a.b", "number", 1)]
+    assert "Arrow" not in plan_of(report)
