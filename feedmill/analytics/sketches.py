@@ -17,6 +17,8 @@ from feedmill.sources.tables import TableSpec
 # HyperLogLog sketches with 2^14 registers: at most 16 kB each, with a standard error of 0.8%.
 HLL_PRECISION = 14
 
+# KLL sketches keep the 64-bit values themselves. At this size their rank error stays below 0.1%.
+KLL_SIZE = 4000
 QUANTILE_METRICS = ("like_count", "retweet_count", "impression_count")
 
 DAILY_AUTHOR_SKETCHES = TableSpec(
@@ -60,20 +62,18 @@ def heavy_hashtags(landing: DataFrame, share: float = 0.005, error: float = 0.00
     )
 
 
-def engagement_quantiles(
-    landing: DataFrame, percentiles: Sequence[int] = (50, 90, 99), rank_error: float = 0.0005
-) -> DataFrame:
+def engagement_quantiles(landing: DataFrame, percentiles: Sequence[int] = (50, 90, 99)) -> DataFrame:
     """Estimated percentiles of likes, retweets and impressions per popularity tier, each post counting once."""
     counters = (F.col(f"public_metrics_{metric}").alias(metric) for metric in QUANTILE_METRICS)
     fractions = [percentile / 100 for percentile in percentiles]
-    estimates = F.percentile_approx("value", fractions, math.ceil(1 / rank_error))
+    estimates = F.arrays_zip(F.lit(list(percentiles)), F.kll_sketch_get_quantile_bigint("sketch", F.lit(fractions)))
     return (
         latest_posts(landing, popularity_tier(FOLLOWERS).alias("tier"), *counters)
         .unpivot("tier", list(QUANTILE_METRICS), "metric", "value")
         .where("value IS NOT NULL")
         .groupBy("tier", "metric")
-        .agg(F.arrays_zip(F.lit(list(percentiles)), estimates).alias("estimates"), F.count("*").alias("value_count"))
-        .select("tier", "metric", F.inline("estimates").alias("percentile", "approx_value"), "value_count")
+        .agg(F.kll_sketch_agg_bigint("value", KLL_SIZE).alias("sketch"), F.count("*").alias("value_count"))
+        .select("tier", "metric", F.inline(estimates).alias("percentile", "approx_value"), "value_count")
     )
 
 

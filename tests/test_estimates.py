@@ -8,6 +8,7 @@ import pytest
 from feedmill.analytics import sketches
 from feedmill.plans import analytics, sql
 from tests.support.results import fetch, tuples
+from tests.support.rows import delivery, landing
 
 OCCURRENCES = "(FROM (SELECT *, unnest(hashtags) AS hashtag FROM landing_posts) WHERE hashtag IS NOT NULL)"
 
@@ -76,6 +77,11 @@ def test_engagement_quantiles(spark, data_dir):
         assert bisect_right(numbers, estimate) >= floor((percentile / 100 - 0.005) * count)
 
 
+def test_a_quantile_keeps_all_64_bits(spark):
+    huge = landing(spark, delivery(1, "a", public_metrics_like_count=2**53 + 1))
+    assert tuples(sketches.engagement_quantiles(huge), "approx_value") == [(2**53 + 1,)] * 3
+
+
 def test_rolling_authors(spark, data_dir):
     exact = """
         WITH rows AS (SELECT created_at::DATE AS day, author_id FROM landing_posts WHERE author_id IS NOT NULL)
