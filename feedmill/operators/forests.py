@@ -10,7 +10,6 @@ from feedmill.operators.reshape import union_by_name
 from feedmill.sources.scratch import Scratch, materialize
 
 JUMPS_PER_PASS = 3
-SHALLOW_DEPTH = 32
 
 _COMBINE = {"children": F.sum, "descendants": F.sum, "height": F.max, "latest": F.max, "labels": F.sum}
 
@@ -57,13 +56,13 @@ def _combined(parts: DataFrame, *keys: str) -> DataFrame:
     return parts.groupBy(*keys).agg(*(_COMBINE[name](name).alias(name) for name in parts.columns if name in _COMBINE))
 
 
-def _passed_up(parts: DataFrame, jump_tables: list[DataFrame], scratch: Scratch, *keys: str) -> DataFrame:
-    """Combine each node's partial summaries with those of all nodes below it, separately per ``keys``."""
+def _passed_up(parts: DataFrame, jump_tables: list[DataFrame], scratch: Scratch) -> DataFrame:
+    """Combine each node's partial summaries with those of all nodes below it."""
     for level, jumps in enumerate(jump_tables):
         lifted = parts.join(jumps, "node").withColumn("node", F.col("ancestor")).drop("ancestor", "children")
         if "height" in parts.columns:
             lifted = lifted.withColumn("height", F.col("height") + 2**level)
-        parts = scratch.store(_combined(parts.unionByName(lifted, allowMissingColumns=True), "node", *keys))
+        parts = scratch.store(_combined(parts.unionByName(lifted, allowMissingColumns=True), "node"))
     return parts
 
 
@@ -98,20 +97,16 @@ def summarize_descendants(edges: DataFrame) -> DataFrame:
     """For each node with children, the size and depth of what lies below it.
 
     Edges also carry the child's ``label`` and ``time``. The result has ``children``, ``descendants``, ``height``, the
-    ``latest`` time and the number of distinct non-null ``labels``. In a shallow forest, descendants travel upwards as
-    one summary per label. Along a deep chain those would pile up quadratically, so there labels are counted apart.
+    ``latest`` time and the number of distinct non-null ``labels``. Passing the labels themselves upwards would pile
+    them up quadratically along a deep chain, so they are counted apart.
     """
     with Scratch(edges.sparkSession, "descendants") as scratch:
         edges = scratch.store(edges)
         jump_tables = _jump_tables(edges, scratch)
         children = edges.selectExpr(
-            "parent AS node", "label", "1L AS children", "1L AS descendants", "1 AS height", "time AS latest"
+            "parent AS node", "1L AS children", "1L AS descendants", "1 AS height", "time AS latest"
         )
-        if 2 ** len(jump_tables) <= SHALLOW_DEPTH:
-            by_label = _passed_up(children, jump_tables, scratch, "label")
-            return materialize(_combined(by_label.withColumn("labels", F.isnotnull("label").cast("int")), "node"))
-
-        summaries = _passed_up(children.drop("label"), jump_tables, scratch)
+        summaries = _passed_up(children, jump_tables, scratch)
         marks = scratch.store(_combined(_label_marks(edges, summaries, scratch), "node"))
         labels = _passed_up(marks, jump_tables, scratch)
         return materialize(summaries.join(labels, "node", "left").fillna({"labels": 0}))

@@ -41,11 +41,14 @@ def _held_back(members: DataFrame, min_count: int) -> DataFrame:
 
 
 def _tiled_pairs(members: DataFrame, tile_size: int) -> DataFrame:
-    """Pairs within long lists, each list cut into tiles that are dealt to all tasks."""
-    tile = F.pmod(F.xxhash64("item"), F.ceil(F.col("length") / tile_size))
-    tiles = members.groupBy("list", "weight", tile).agg(F.collect_list("item").alias("items"))
-    tile_pairs = tiles.join(tiles.select("list", F.col("items").alias("others")), "list")
-    return _pairs_between(tile_pairs.repartition(shuffle_partitions(members.sparkSession)), "items", "others")
+    """Pairs within long lists. Each tile is sent to every tile of its list, so no task gets a whole list's pairs."""
+    tile_count = F.ceil(F.col("length") / tile_size)
+    tile = F.pmod(F.xxhash64("item"), tile_count).alias("tile")
+    tiles = members.groupBy("list", "length", "weight", tile).agg(F.collect_list("item").alias("items"))
+    sent = tiles.withColumn("tile", F.explode(F.sequence(F.lit(0), tile_count - 1)))
+    dealt = sent.repartition(shuffle_partitions(members.sparkSession), "list", "tile")
+    tile_pairs = dealt.join(tiles.select("list", "tile", F.col("items").alias("others")), ["list", "tile"])
+    return _pairs_between(tile_pairs, "items", "others")
 
 
 def _held_back_pairs(candidates: DataFrame, members: DataFrame, held_back: DataFrame) -> DataFrame:
