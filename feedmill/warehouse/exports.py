@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from feedmill import schemas
 from feedmill.functions.columns import length_of, or_empty, or_zero
 from feedmill.operators.joins import left_join_listed, skew_join
+from feedmill.operators.reshape import union_by_name
 from feedmill.warehouse.layout import Star
 
 _TWEET_COLUMNS = ("tweet_id", "tweet_date", "who_can_reply")
@@ -18,13 +19,15 @@ def wide_tweets(star: Star) -> DataFrame:
     """Every tweet with each distinct description of its author, attachments and place.
 
     Dimensions are cut to the reported columns and deduplicated first, which folds a busy author's thousands of hourly
-    snapshots into the few rows that differ.
+    snapshots into the few rows that differ. Tweets without a place or attachments, usually most, skip those joins.
     """
-    tweets = star.tweets.select(*_TWEET_COLUMNS, "author_id", "media_ids", "tweet_location").distinct()
+    tweets = star.tweets.select(*_TWEET_COLUMNS, "author_id", "media_ids", "tweet_location")
+    places = star.places.select(*_PLACE_COLUMNS).distinct()
+    located = skew_join(tweets.where("tweet_location IS NOT NULL"), places, {"tweet_location": "place_id"}, "left")
+    tweets = union_by_name([located, tweets.where("tweet_location IS NULL")]).distinct()
     return (
         left_join_listed(tweets, "media_ids", star.media.select(*_MEDIA_COLUMNS).distinct(), "media_id")
         .transform(skew_join, star.users.select(*_USER_COLUMNS).distinct(), {"author_id": "user_id"}, "left")
-        .transform(skew_join, star.places.select(*_PLACE_COLUMNS).distinct(), {"tweet_location": "place_id"}, "left")
         .select(*_TWEET_COLUMNS, *_USER_COLUMNS, *_MEDIA_COLUMNS, *_PLACE_COLUMNS)
         .distinct()
     )

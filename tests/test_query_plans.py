@@ -72,3 +72,9 @@ def test_a_group_is_cut_to_its_top_before_it_is_shuffled(spark, awkward_dir):
 
 def test_a_line_is_parsed_once_despite_the_filters_on_it(spark, awkward_dir):
     assert plan_of(ingest.parse_post_links(spark, awkward_dir)).count("from_json(StructField(items") == 1
+
+
+def test_tweets_without_a_place_skip_the_place_join(spark, awkward_dir):
+    pushed = " ".join(re.findall(r"PushedFilters: .*", plan_of(warehouse.join_star(spark, awkward_dir))))
+    assert "IsNull(tweet_location)" in pushed
+    assert "IsNotNull(tweet_location)" in pushed
