@@ -25,11 +25,10 @@ def _lines() -> Column:
 
 def _occurrences(docs: DataFrame, site: str) -> DataFrame:
     """The hashes of every non-blank line and of its site, and where the line stands."""
-    placed = docs.select(
-        text_version().alias("version"), F.xxhash64(site).alias("site"), F.posexplode(_lines()).alias("position", "line")
-    )
+    lines = F.posexplode(_lines()).alias("position", "line")
+    placed = docs.select(text_version().alias("version"), F.xxhash64(site).alias("site"), "text").select("*", lines)
     content = F.btrim("line", F.lit(WHITE_SPACE))
-    return placed.where(content != "").withColumn("line", F.xxhash64(content))
+    return placed.where(content != "").withColumn("line", F.xxhash64(content)).drop("text")
 
 
 def _widespread(occurrences: DataFrame, min_sites: int, precision: int, scratch: Scratch) -> DataFrame:

@@ -90,7 +90,7 @@ def allot_copies(
 
 
 def emit_copies(allotted: DataFrame) -> DataFrame:
-    """Each row as often as its ``copies`` say, numbered by ``copy`` from 0. One that is left out has a null ``copy``."""
+    """Each row as often as its ``copies`` say, numbered by ``copy`` from 0. One left out has a null ``copy``."""
     numbers = F.sequence(F.lit(0), F.col("copies").cast("int") - 1)
     return allotted.withColumn("copy", F.explode_outer(F.when(F.col("copies") > 0, numbers)))
 

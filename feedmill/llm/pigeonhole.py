@@ -52,7 +52,8 @@ def _summed(fingerprints: DataFrame, tally: Callable[[np.ndarray], np.ndarray])
         counts = sum((tally(bits_of(batch["fingerprint"].to_numpy())) for batch in batches), 0 * total).ravel()
         yield pa.record_batch({"cell": np.flatnonzero(counts), "count": counts[counts > 0].astype(np.int64)})
 
-    for cell, count in fingerprints.mapInArrow(per_task, "cell long, count long").groupBy("cell").sum("count").collect():
+    partial_counts = fingerprints.mapInArrow(per_task, "cell long, count long")
+    for cell, count in partial_counts.groupBy("cell").sum("count").collect():
         total.flat[cell] = count
     return total
 

@@ -4,7 +4,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedmill.functions.columns import or_zero
-from feedmill.llm import boilerplate, mixing, packing, quality, search, secrets, sharding, simhash, token_files, toxicity
+from feedmill.llm import (
+    boilerplate,
+    mixing,
+    packing,
+    quality,
+    search,
+    secrets,
+    sharding,
+    simhash,
+    token_files,
+    toxicity,
+)
 from feedmill.llm.corpus import or_blank, read_documents, read_embeddings, read_labels
 from feedmill.llm.tokenizing import Vocabulary
 from feedmill.sources.scratch import Scratch

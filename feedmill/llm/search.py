@@ -4,7 +4,7 @@ import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from feedmill.functions.columns import ColumnLike
@@ -71,7 +71,7 @@ def top_k_by_inner_product(vectors: DataFrame, queries: DataFrame, k: int, block
     stored, stored_blocks = _in_blocks(vectors, "stored_block", block_rows)
     asked, asked_blocks = _in_blocks(queries, "asked_block", block_rows)
 
-    def with_every(rows: DataFrame, name: str, blocks: int):
+    def with_every(rows: DataFrame, name: str, blocks: int) -> GroupedData:
         repeated = rows.withColumn(name, F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
         return repeated.groupBy("stored_block", "asked_block")
 

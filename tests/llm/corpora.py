@@ -36,9 +36,9 @@ AWKWARD = [
     (2, "", "a"),
     (3, " \t\r\n\x0b\x0c", None),
     (4, "One", "b"),
-    (5, "TWO Words ÉtÉ", "b"),
+    (5, "TWO\u00a0Words ÉtÉ", "b"),
     (6, prose(_dice, 40_000), "a"),
-    (7, "\U0001f600 é 世界  x\0y\r\nit's <|endoftext|>  ,. " * 8, None),
+    (7, "\U0001f600 e\u0301 世界\u2003 x\0y\r\nit's <|endoftext|>  ,. " * 8, None),
     *[(8, prose(_dice, 60), "c")] * 3,
     (9, prose(_dice, 30), "c"),
     (9, prose(_dice, 300), "a"),

@@ -78,7 +78,7 @@ def test_the_first_rule_that_holds_is_named(spark):
 
 
 def test_awkward_rows_and_labels(spark, awkward):
-    labels = table_of(spark, "doc_id long, quality int", [(None, 0), (6, None), (8, 0), (8, 1), (9, 0), (1, 1), (77, 0)])
+    labels = table_of(spark, "doc_id long, quality int", [(None, 0), (6, None), (8, 0), (8, 1), (9, 0), (1, 1), (0, 0)])
     assert tuples(labelled_sample(awkward, labels, "quality", 9), "doc_id", "label") == [(1, 1), (8, 1), (9, 0)]
     assert labelled_sample(awkward, labels, "quality", 2).count() == 2
     judged = quality.judge_quality(awkward, quality.learn_quality_rules(awkward, labels))

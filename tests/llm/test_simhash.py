@@ -32,7 +32,8 @@ def least_reachable(nodes, links) -> dict:
 
 
 def close_pairs(prints: dict, distance: int):
-    return ((a, b) for a, b in itertools.combinations(prints, 2) if ((prints[a] ^ prints[b]) % 2**64).bit_count() <= distance)
+    pairs = itertools.combinations(prints, 2)
+    return ((a, b) for a, b in pairs if ((prints[a] ^ prints[b]) % 2**64).bit_count() <= distance)
 
 
 def test_the_sample_corpus_matches_comparing_all_pairs(spark, sample_dir):

@@ -16,6 +16,7 @@ from tests.llm.corpora import AWKWARD, assert_other_columns_survive, prose, stor
 from tests.support.results import tuples, values
 
 INSULTS = ("numbskull", "blockhead", "dimwitted")
+DISGUISES = ("NUMBSKULL", "n.u.m.b.s.k.u.l.l", "blocxkhead", "dim witted", "b l o c k h e a d")
 
 
 def kernel(first: str, second: str) -> float:
@@ -48,7 +49,7 @@ def test_embeddings_reproduce_the_kernel_with_every_landmark():
     assert landmarks.project(Strings.of(texts), direction) == pytest.approx(embedded @ direction, abs=1e-4)
 
 
-@pytest.mark.parametrize("spelling", ["NUMBSKULL", "n.u.m.b.s.k.u.l.l", "blocxkhead", "dim witted", "b l o c k h e a d"])
+@pytest.mark.parametrize("spelling", DISGUISES)
 def test_disguised_insults_are_recognised(model, spelling):
     rude, polite = model.score(pa.array([f"bade {spelling} figo", "bade hukale figo"]))
     assert rude > 0.5 > polite
