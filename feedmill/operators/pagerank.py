@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedmill.operators.execution import cached, shuffle_partitions
+from feedmill.operators.joins import lookup_join
 from feedmill.sources.scratch import Scratch, materialize
 
 # The edges that leave one node are split into shards of about this size, so that no task owns a whole hub.
@@ -34,11 +35,12 @@ def _transitions(edges: DataFrame, nodes: DataFrame, damping: float) -> DataFram
 
     Every node also has a link to itself without a share, over which it keeps what it does not send.
     """
+    targets = nodes.selectExpr("node AS target", "shards AS target_shards", "in_degree")
     shares = (
-        edges.join(nodes, F.col("source") == F.col("node"))
-        .join(nodes.selectExpr("node AS target", "shards AS target_shards"), "target")
+        lookup_join(edges, nodes.selectExpr("node AS source", "out_weight", "shards"), "source", "shards")
+        .transform(lookup_join, targets, "target", "in_degree")
         .selectExpr(
-            "node",
+            "source AS node",
             "pmod(xxhash64(target), shards) AS shard",
             "target",
             "target_shards",
