@@ -1,5 +1,8 @@
 """Compaction of the landing table, whose hours gain a small file with every append that touches them."""
 
+from collections.abc import Mapping
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,24 +34,29 @@ def _inventory(landing: DataFrame, counted: str) -> DataFrame:
     )
 
 
+def _one_copy_each(rows: DataFrame, files_by_hour: Mapping[int, int]) -> DataFrame:
+    """Deal one day's rows to their files. Copies of a row meet there, so dropping them needs no second shuffle."""
+    files = F.lit([files_by_hour.get(hour, 1) for hour in range(24)])[F.col("hour")]
+    dealt = rows.withColumn("file_number", F.pmod(F.xxhash64("line_id"), files))
+    dealt = dealt.repartition(shuffle_partitions(rows.sparkSession), "hour", "file_number")
+    return top_per_group(dealt, ["hour", "file_number", "line_id", "id"], 1, "received_at")
+
+
 def compact(table: Table, target_file_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
     """Merge small files and drop rows written twice; report each hour's rows and files before and after.
 
-    Redeliveries have a line id of their own and stay. Hours that are compact already are not rewritten.
+    Redeliveries have a line id of their own and stay. Hours that are compact already are not rewritten, and the
+    others are committed a day at a time.
     """
     hour = list(HOUR_COLUMNS)
     files_wanted = F.least("file_count", F.ceil(F.col("bytes") / target_file_bytes))
     before = materialize(_inventory(table.read(), "line_id").withColumn("files_wanted", files_wanted))
-    untidy = table.partitions_of(before.where("file_count > files_wanted OR row_count > distinct_count"))
-
-    def into_wanted_files(rows: DataFrame) -> DataFrame:
-        tasks = shuffle_partitions(table.spark)
-        file_number = F.pmod(F.xxhash64("line_id"), "files_wanted")
-        return rows.join(before.select(*hour, "files_wanted"), hour).repartition(tasks, *hour, file_number)
-
-    if untidy:
-        one_copy_each = top_per_group(table.read(untidy), ["line_id", "id", *hour], 1, "received_at")
-        table.rewrite(one_copy_each, arrange=into_wanted_files)
+    untidy: dict[tuple, dict[int, int]] = {}
+    for row in before.where("file_count > files_wanted OR row_count > distinct_count").collect():
+        untidy.setdefault((row.year, row.month, row.day), {})[row.hour] = row.files_wanted
+    for day, files_by_hour in sorted(untidy.items()):
+        rows = table.read([(*day, hour_of_day) for hour_of_day in files_by_hour])
+        table.rewrite(rows, arrange=partial(_one_copy_each, files_by_hour=files_by_hour))
 
     return (
         before.selectExpr(*hour, "row_count AS rows_before", "file_count AS files_before")

@@ -1,5 +1,6 @@
-"""The landing tables, partitioned by the hour in which a post was created, and the batch jobs that fill them."""
+"""The landing table, partitioned by the hour in which a post was created, and the batch jobs that fill it."""
 
+import math
 from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame
@@ -8,31 +9,79 @@ from pyspark.sql import functions as F
 from feedmill import schemas
 from feedmill.functions import utc
 from feedmill.ingest import lines, pages
-from feedmill.operators.execution import cached
-from feedmill.schemas import FLAG, HOUR_COLUMNS, HOUR_PARTITION, INT, TEXT, TIME, record
-from feedmill.sources.lake import Lake
-from feedmill.sources.tables import TableSpec
+from feedmill.ingest.line_ids import by_arrival_day
+from feedmill.operators.execution import cached, run_concurrently
+from feedmill.schemas import FLAG, HOUR_COLUMNS, HOUR_PARTITION, INT, TEXT, record
+from feedmill.sources.lake import Lake, OpenTables
+from feedmill.sources.scratch import Scratch
+from feedmill.sources.tables import Table, TableSpec
 
 LANDING = TableSpec("landing", "posts", record(schemas.LANDING_POSTS, HOUR_PARTITION), HOUR_COLUMNS)
-QUARANTINE = TableSpec("landing", "quarantined_lines", record(schemas.FEED_LINES, reason=TEXT), sparse=True)
 
-# The highest batch number landed, as each run of land_new_batches found it and, once finished, as it left it.
-BATCH_MARKS = TableSpec("landing", "batch_marks", record(entry=INT, mark=INT, finished=FLAG))
+# The same rows in the order in which they landed, for streams to follow. Compaction never touches them.
+ARRIVALS = by_arrival_day("arrivals", record(schemas.LANDING_POSTS, arrival_id=TEXT))
 
-# Posts landed straight from search responses are identified by page and position instead of a line id.
-PAGE_LANDING = TableSpec(
-    "landing",
-    "page_posts",
-    record(record(pages.ORIGIN, received_at=TIME), schemas.LANDING_FIELDS, HOUR_PARTITION),
-    HOUR_COLUMNS,
-)
+RAW_LINES = by_arrival_day("raw_lines", schemas.FEED_LINES)
+QUARANTINE = TableSpec("landing", "quarantined_lines", record(schemas.FEED_LINES, reason=TEXT), sparse=True)
 PAGE_QUARANTINE = TableSpec(
     "landing", "quarantined_page_posts", record(pages.ORIGIN, value=TEXT, reason=TEXT), sparse=True
 )
 
+# The mark that each run of land_new_batches started from, and whether the run got to its end.
+BATCH_MARKS = TableSpec("landing", "batch_marks", record(entry=INT, mark=INT, finished=FLAG))
+
+
+class Intake(OpenTables):
+    """The tables that received data ends up in.
+
+    While ``checking``, rows that a table has already are skipped, so that work which may have been done can be redone.
+    """
+
+    def __init__(self, lake: Lake, checking: bool = True):
+        super().__init__(lake)
+        self.checking = checking
+
+    def add(self, spec: TableSpec, rows: DataFrame, *key: str) -> None:
+        self[spec].append(self[spec].missing(rows, key) if self.checking else rows)
+
+    def announce(self, posts: DataFrame) -> None:
+        self.add(ARRIVALS, posts.withColumn("arrival_id", F.lit(None)), "line_id")
+
+    def land(self, posts: DataFrame) -> None:
+        """Append rows in the landing layout to the landing table and to its arrivals."""
+        by_hour = with_post_hour(posts)
+        run_concurrently(self.spark, lambda: self.add(LANDING, by_hour, "line_id"), lambda: self.announce(posts))
+
+    def land_lines(self, feed: DataFrame) -> None:
+        """Land the valid lines and quarantine the others."""
+        with cached(lines.parse_lines(feed)) as parsed:
+            parsed.count()
+            run_concurrently(
+                self.spark,
+                lambda: self.land(lines.accepted(parsed)),
+                lambda: self.add(QUARANTINE, lines.rejected(parsed), "line_id"),
+            )
+
+    def land_pages(self, responses: DataFrame, batch_id: int | None = None) -> None:
+        """Enrich, clean and land the posts of search responses, and set aside the pages and posts that cannot land.
+
+        Without a ``batch_id`` for all, a page has its number among the usable pages of its collector run.
+        """
+        with Scratch(self.spark, "pages") as scratch:
+            parsed = scratch.store(pages.parse_pages(responses))
+            usable = pages.with_first_line_ids(self.lake, pages.usable(parsed), scratch)
+            usable = pages.numbered(usable) if batch_id is None else usable.withColumn("batch_id", F.lit(batch_id))
+            posts = scratch.store(pages.to_landing_layout(usable))
+            run_concurrently(
+                self.spark,
+                lambda: self.land(posts.where("reason IS NULL")),
+                lambda: self.add(PAGE_QUARANTINE, posts.where("reason IS NOT NULL"), *pages.ORIGIN.names),
+                lambda: self.add(pages.REJECTED_PAGES, pages.rejected(parsed), "page_id"),
+            )
+
 
 class _MarkLog:
-    """The last entry of ``BATCH_MARKS``. Without a ``mark`` it has to be taken from the landing table."""
+    """The last entry of ``BATCH_MARKS``."""
 
     def __init__(self, lake: Lake):
         self._table = lake.open(BATCH_MARKS)
@@ -50,6 +99,12 @@ def with_post_hour(rows: DataFrame) -> DataFrame:
     return rows.withColumns(utc.hour_partition("created_at"))
 
 
+def with_arrival_ids(scanned: DataFrame) -> DataFrame:
+    """Identify each row in a scan of ``ARRIVALS`` by where it was first written. A rewrite stores the id with it."""
+    place = F.concat_ws(":", "line_id", F.xxhash64("_metadata.file_name", "_metadata.row_index"))
+    return scanned.withColumn("arrival_id", F.coalesce("arrival_id", place))
+
+
 def quarantine(lake: Lake, parsed: DataFrame) -> None:
     """Keep the parsed lines that cannot land, unless they are kept already."""
     lake.open(QUARANTINE).append_missing(lines.rejected(parsed), ["line_id"])
@@ -61,7 +116,11 @@ def land_snapshot(lake: Lake, feed: DataFrame) -> None:
         _MarkLog(lake).note(None, finished=True)
     with cached(lines.parse_lines(feed)) as parsed:
         lake.open(QUARANTINE).replace(lines.rejected(parsed))
-        lake.open(LANDING).replace(with_post_hour(lines.accepted(parsed)))
+        run_concurrently(
+            lake.spark,
+            lambda: lake.open(LANDING).replace(with_post_hour(lines.accepted(parsed))),
+            lambda: Intake(lake).announce(lines.accepted(parsed)),
+        )
 
 
 def batch_mark(landing: DataFrame) -> int:
@@ -69,37 +128,36 @@ def batch_mark(landing: DataFrame) -> int:
     return landing.agg(F.greatest(F.max("batch_id"), F.lit(0))).first()[0]
 
 
-def last_line_id(lake: Lake) -> int:
-    """The highest line id that has landed or is in quarantine, but at least 0."""
-    landed, quarantined = (lake.open(table).read().select("line_id") for table in (LANDING, QUARANTINE))
-    return landed.union(quarantined).agg(F.greatest(F.max("line_id"), F.lit(0))).first()[0]
-
-
 def land_new_batches(lake: Lake, feed: DataFrame) -> int:
-    """Append the valid lines of batches above the mark, and return the mark that applied.
+    """Append the valid lines of batches above the landing table's mark, and return the mark that applied.
 
-    Only the first run scans the table for the mark. A run after a stop starts from the same mark again and skips the
-    lines that made it. This suits feeds of complete, rising batches: it passes over the rest of a half-delivered batch
-    and everything from a restarted collector, whereas the landing stream goes by offsets and loses neither.
+    A run after a stop starts from the stopped run's mark again and skips the lines that made it. This suits feeds of
+    complete, rising batches: it passes over the rest of a half-delivered batch and everything from a restarted
+    collector, whereas the landing stream goes by offsets and loses neither.
     """
-    landing, log = lake.open(LANDING), _MarkLog(lake)
-    mark = batch_mark(landing.read()) if log.mark is None else log.mark
-    resuming = not log.finished
+    log = _MarkLog(lake)
+    intake = Intake(lake, checking=not log.finished)
+    mark = batch_mark(intake[LANDING].read()) if log.finished else log.mark
     log.note(mark, finished=False)
     with cached(lines.parse_lines(feed)) as parsed:
         quarantine(lake, parsed)
-        rows = with_post_hour(lines.accepted(parsed).where(F.col("batch_id") > mark))
-        landing.append(landing.missing(rows, ["line_id"]) if resuming else rows)
-        log.note(max(mark, batch_mark(rows)), finished=True)
+        intake.land(lines.accepted(parsed).where(F.col("batch_id") > mark))
+    log.note(mark, finished=True)
     return mark
 
 
-def land_pages(lake: Lake, responses: DataFrame) -> None:
-    """Enrich, clean and land the posts of search responses. Pages that have landed before add nothing."""
-    landing, set_aside = lake.open(PAGE_LANDING), lake.open(PAGE_QUARANTINE)
-    with pages.collected(lake, responses) as posts, cached(pages.to_landing_layout(posts)) as rows:
-        set_aside.append_missing(rows.where("reason IS NOT NULL"), pages.ORIGIN.names)
-        landing.append_missing(with_post_hour(rows.where("reason IS NULL")), pages.ORIGIN.names)
+def land_raw_lines(lake: Lake, raw: Table, start: datetime | None = None, end: datetime | None = None) -> None:
+    """Land or quarantine the lines of a ``RAW_LINES`` table that were received from ``start`` until before ``end``.
+
+    Lines that have landed or are in quarantine are skipped, so periods may overlap. Other days are not read.
+    """
+    first, last = start.timestamp() if start else -math.inf, end.timestamp() if end else math.inf
+    feed = raw.read([(day,) for (day,) in raw.files() if first - utc.DAY < day * utc.DAY < last])
+    if start:
+        feed = feed.where(F.col("received_at") >= start)
+    if end:
+        feed = feed.where(F.col("received_at") < end)
+    Intake(lake).land_lines(feed)
 
 
 def posts_between(landing: DataFrame, start: datetime, end: datetime) -> DataFrame:

@@ -1,15 +1,12 @@
 """From stored search responses to enriched posts."""
 
-from collections.abc import Iterator
-from contextlib import contextmanager
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedmill import schemas
 from feedmill.functions import text
 from feedmill.functions.columns import length_of
-from feedmill.ingest import lines, wire
+from feedmill.ingest import line_ids, lines, wire
 from feedmill.operators.sequences import number_rows
 from feedmill.schemas import BIGINT, INT, TEXT, record
 from feedmill.sources.lake import Lake
@@ -55,7 +52,27 @@ def _look_up(entries: str, key: Column) -> Column:
     return F.get(f"page.includes.{entries}", index.cast("int"))
 
 
-def enrich(numbered: DataFrame) -> DataFrame:
+def numbered(pages: DataFrame) -> DataFrame:
+    """Add ``batch_id``, the number of each page among those of its collector run."""
+    return number_rows(pages, "run_id", "page_id", "batch_id")
+
+
+def with_first_line_ids(lake: Lake, pages: DataFrame, scratch: Scratch) -> DataFrame:
+    """Add to usable pages the line id of their first post. A page keeps its ids however often it is landed."""
+    parcels = pages.select(
+        F.col("fetched_at").alias("received_at"), F.lit("").alias("file"), "page_id", F.size("page.data").alias("lines")
+    )
+    return pages.join(line_ids.reserve(lake, parcels, scratch).select("page_id", "first_line_id"), "page_id")
+
+
+def with_origin(lake: Lake, landed: DataFrame) -> DataFrame:
+    """The landed rows that came from search responses, with the ``ORIGIN`` columns."""
+    positions = F.explode(F.sequence(F.lit(0), F.col("lines").cast("int") - 1))
+    origins = lake.open(line_ids.RANGES).read().where("file = ''").withColumn("position", positions)
+    return landed.join(origins.selectExpr("first_line_id + position AS line_id", *ORIGIN.names), "line_id")
+
+
+def enrich(pages: DataFrame, *carried: str) -> DataFrame:
     """One row per post of the usable pages, with its ``batch_id``, hashtags, author, first attachment and place.
 
     Lookups stay inside the page and happen before it is split into posts, so nothing is joined or shuffled.
@@ -69,7 +86,7 @@ def enrich(numbered: DataFrame) -> DataFrame:
             _look_up("places", post["geo"]["place_id"]).alias("place"),
         )
 
-    indexed = numbered.withColumns(
+    indexed = pages.withColumns(
         {
             "users_backwards": F.reverse("page.includes.users.id"),
             "media_backwards": F.reverse("page.includes.media.media_key"),
@@ -77,8 +94,9 @@ def enrich(numbered: DataFrame) -> DataFrame:
         }
     )
     found = F.posexplode(F.transform("page.data", with_lookups)).alias("position", "found")
-    return indexed.select("page_id", "fetched_at", "batch_id", found).select(
+    return indexed.select("page_id", "fetched_at", "batch_id", *carried, found).select(
         *ORIGIN.names,
+        *carried,
         F.col("fetched_at").alias("received_at"),
         *wire.post_columns("found.post"),
         F.col("batch_id").cast("int").alias("batch_id"),
@@ -94,25 +112,16 @@ def json_line() -> Column:
     return F.to_json(F.struct(*COLLECTED_LINE.names))
 
 
-def to_landing_layout(enriched: DataFrame) -> DataFrame:
-    """Landing rows of enriched posts. One that cannot land has a ``reason`` and its JSON line as ``value``."""
-    rows = lines.to_landing_layout(enriched.withColumn("value", json_line()))
+def to_landing_layout(pages: DataFrame) -> DataFrame:
+    """Landing rows of pages with batch and line ids. One that cannot land has a ``reason`` and its JSON ``value``."""
+    identified = {"line_id": F.col("first_line_id") + F.col("position"), "value": json_line()}
+    rows = lines.to_landing_layout(enrich(pages, "first_line_id").withColumns(identified))
     return rows.withColumn("value", F.when(F.isnotnull("reason"), F.col("value")))
 
 
-@contextmanager
-def collected(lake: Lake, pages: DataFrame) -> Iterator[DataFrame]:
-    """Set failed and unreadable pages aside, and provide the enriched posts of the rest inside the block.
-
-    A post's ``batch_id`` is the number of its page among the usable pages of that collector run.
-    """
+def collect_to_lines(lake: Lake, responses: DataFrame, output: str) -> None:
+    """Write the enriched posts to the new folder ``output``, one UTF-8 JSON line each, and set bad pages aside."""
     with Scratch(lake.spark, "pages") as scratch:
-        parsed = scratch.store(parse_pages(pages))
+        parsed = scratch.store(parse_pages(responses))
         lake.open(REJECTED_PAGES).append_missing(rejected(parsed), ["page_id"])
-        yield enrich(number_rows(usable(parsed), "run_id", "page_id", "batch_id"))
-
-
-def collect_to_lines(lake: Lake, pages: DataFrame, output: str) -> None:
-    """Write the enriched posts of ``pages`` to the new folder ``output``, one UTF-8 JSON line each."""
-    with collected(lake, pages) as posts:
-        posts.select(json_line()).write.text(output)
+        enrich(numbered(usable(parsed))).select(json_line()).write.text(output)

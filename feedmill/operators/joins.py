@@ -64,7 +64,7 @@ def prefiltered(lookup: DataFrame, rows: DataFrame, on: Sequence[str]) -> DataFr
     the join or grouping that follows does not shuffle all of it. Otherwise the lookup is returned whole.
     """
     keys = rows.select(*on)
-    if is_small(keys) and not is_small(lookup) and keys.count() <= MAX_BROADCAST_KEYS:
+    if not is_small(lookup) and keys.count() <= MAX_BROADCAST_KEYS:
         return lookup.join(F.broadcast(keys), list(on), "left_semi")
     return lookup
 

@@ -15,3 +15,9 @@ def latest_by(rows: DataFrame, keys: Sequence[str], order: ColumnLike, *columns:
     """
     narrow = rows.select(*keys, F.struct(*columns).alias("_row"), as_column(order).alias("_order"))
     return narrow.groupBy(*keys).agg(F.max_by("_row", "_order").alias("_row")).select(*keys, "_row.*")
+
+
+def newer_than(rows: DataFrame, stored: DataFrame, key: str, order: str) -> DataFrame:
+    """The ``rows`` whose key is not ``stored`` with the same or a higher ``order``."""
+    marks = stored.select(F.col(key).alias("_key"), F.col(order).alias("_order"))
+    return rows.join(marks, (F.col(key) == F.col("_key")) & (F.col(order) <= F.col("_order")), "left_anti")

@@ -45,12 +45,16 @@ class Location:
     def write_bytes(self, content: bytes) -> None:
         """Write a small file that appears either whole or not at all."""
         draft = Location(self.spark, f"{self.path}.draft")
-        stream = self._system.create(draft._path, True)
+        draft.overwrite(content)
+        draft.move_to(self)
+
+    def overwrite(self, content: bytes) -> None:
+        """Write a small file in place. A stop can leave it cut short."""
+        stream = self._system.create(self._path, True)
         try:
             stream.write(content)
         finally:
             stream.close()
-        draft.move_to(self)
 
     def read_text(self) -> str:
         stream = self._system.open(self._path)

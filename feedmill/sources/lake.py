@@ -1,5 +1,6 @@
 """A lake is one root folder that holds a deployment's tables, models and stream progress."""
 
+import atexit
 import re
 import uuid
 from collections.abc import Callable
@@ -9,9 +10,12 @@ from urllib.parse import unquote
 from pyspark.sql import SparkSession
 
 from feedmill.sources.files import Location
+from feedmill.sources.keyed_tables import KeyedTable
 from feedmill.sources.scratch import Scratch
 from feedmill.sources.tables import Table, TableSpec, sql_text
 
+_sandboxes: list["Lake"] = []
+
 
 class Lake:
     """Tables live in ``<root>/<layer>/<table>`` and are known to SQL as ``<name>_<layer>.<table>``."""
@@ -26,16 +30,17 @@ class Lake:
 
     @classmethod
     def sandbox(cls, spark: SparkSession) -> "Lake":
-        """An empty lake in the shared folder, with databases of its own. Its files last for the application."""
+        """An empty lake in the shared folder. It lasts until :func:`drop_sandboxes`, or the application's end."""
         folder = Scratch(spark, "sandbox")
         folder.remove_at_exit()
-        return cls(spark, folder.path, f"sandbox_{uuid.uuid4().hex[:12]}")
+        _sandboxes.append(lake := cls(spark, folder.path, f"sandbox_{uuid.uuid4().hex[:12]}"))
+        return lake
 
-    def table(self, spec: TableSpec) -> Table:
+    def table(self, spec: TableSpec) -> Table | KeyedTable:
         """A handle on a table that may not exist yet."""
-        return Table(spec, f"{self.name}_{spec.layer}", self.root / spec.layer)
+        return (KeyedTable if spec.key else Table)(spec, f"{self.name}_{spec.layer}", self.root / spec.layer)
 
-    def open(self, spec: TableSpec) -> Table:
+    def open(self, spec: TableSpec) -> Table | KeyedTable:
         """A table that is ready for use: created with its database if absent, and in step with its files."""
         if spec.layer not in self._checked_layers:
             self._ensure_database(spec.layer)
@@ -71,3 +76,26 @@ class Lake:
         if not versions:
             raise FileNotFoundError(f"no {name} model has been trained in {self.root.path}")
         return versions[-1].path
+
+
+class OpenTables:
+    """A lake's tables for the length of one job. Each is created or recovered on first use."""
+
+    def __init__(self, lake: Lake):
+        self.lake, self.spark = lake, lake.spark
+        self._tables: dict[TableSpec, Table] = {}
+
+    def __getitem__(self, spec: TableSpec) -> Table:
+        if spec not in self._tables:
+            self._tables[spec] = self.lake.open(spec)
+        return self._tables[spec]
+
+
+@atexit.register
+def drop_sandboxes() -> None:
+    """Drop the databases of this process's sandboxes. With a lasting catalog, call it before stopping the session."""
+    while _sandboxes:
+        lake = _sandboxes.pop()
+        if lake.spark.sparkContext._jsc is not None:
+            for layer in lake._checked_layers:
+                lake.spark.sql(f"DROP DATABASE IF EXISTS {lake.name}_{layer} CASCADE")

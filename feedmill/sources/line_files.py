@@ -1,57 +1,14 @@
-"""Folders of text files with one JSON line per post, as the collector writes them.
+"""Folders of text files with one JSON line per post, as the collector writes them."""
 
-Text files carry no offsets, so lines are numbered here: by the time their file was written, then by its path, then by
-their place in it. The same files always give the same numbers.
-"""
-
-from pyspark.sql import DataFrame, DataFrameReader, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, DataFrameReader
 from pyspark.sql.streaming import DataStreamReader
 
-from feedmill import schemas
-from feedmill.sources.scratch import materialize
-
-# Each batch of a stream numbers its lines within a range of this size.
-LINE_IDS_PER_BATCH = 1 << 40
-
 
 def read_line_files(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
-    """The lines below a folder, as a batch or a stream, with what :func:`with_line_ids` needs to number them."""
+    """The lines below a folder, as a batch or a stream, with the ``file`` and ``block`` that they are numbered by."""
     return reader.text(folder, lineSep="\n", recursiveFileLookup=True).selectExpr(
         "_metadata.file_modification_time AS received_at",
         "_metadata.file_path AS file",
         "_metadata.file_block_start AS block",
         "value",
     )
-
-
-def _with_places(lines: DataFrame) -> DataFrame:
-    """One task reads a block from start to end, so within a block these numbers are consecutive."""
-    return lines.withColumn("place", F.monotonically_increasing_id())
-
-
-def _numbered(placed: DataFrame, after: int) -> DataFrame:
-    """Shift each block's places to follow those of the block before. The lines themselves are not shuffled."""
-    block = ["received_at", "file", "block"]
-    lines_up_to_here = F.sum("lines").over(Window.orderBy(*block))
-    shifts = (
-        placed.groupBy(*block)
-        .agg(F.count("*").alias("lines"), F.max("place").alias("last_place"))
-        .select(*block, (after + lines_up_to_here - F.col("last_place")).alias("shift"))
-    )
-    # One row per file block: no more than the list of tasks that Spark holds for the scan anyway.
-    numbered = placed.join(F.broadcast(shifts), block).withColumn("line_id", F.col("place") + F.col("shift"))
-    return numbered.select(*schemas.FEED_LINES.names)
-
-
-def with_line_ids(lines: DataFrame, after: int = 0) -> DataFrame:
-    """Number lines from ``after`` + 1, unless they have a ``line_id``.
-
-    They are stored first, because two scans of the same files need not cut them into the same blocks.
-    """
-    return lines if "line_id" in lines.columns else _numbered(materialize(_with_places(lines)), after)
-
-
-def with_stream_line_ids(batch: DataFrame, number: int) -> DataFrame:
-    """Number the lines of a stream's batch, whose blocks are fixed, unless they have a ``line_id``."""
-    return batch if "line_id" in batch.columns else _numbered(_with_places(batch), number * LINE_IDS_PER_BATCH)

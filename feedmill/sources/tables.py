@@ -2,19 +2,22 @@
 
 import json
 import secrets
-from collections.abc import Callable, Collection, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Collection, Mapping, Sequence
+from dataclasses import dataclass, field
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from feedmill.operators.execution import cluster_for_write
+from feedmill.operators.execution import cluster_for_write, map_concurrently
 from feedmill.operators.joins import prefiltered, skew_join
+from feedmill.schemas import INT, record
 from feedmill.sources.files import Location, OwnFolder
 
 # The values of a table's partition columns, all of which are integers.
 Partition = tuple[int, ...]
+Transform = Callable[[DataFrame], DataFrame]
 
 SMALL_FILE_BYTES = 8 << 20
 
@@ -27,6 +30,8 @@ class TableSpec:
     """Definition of a table. ``layer`` selects its database and its folder in a lake.
 
     A ``sparse`` table gets only a few rows from each task of a large input, so they are gathered before writing.
+    ``derived`` partition columns are computed from the others on writing, and are not shown to readers. A table with
+    a ``key`` is a :class:`~feedmill.sources.keyed_tables.KeyedTable`.
     """
 
     layer: str
@@ -34,6 +39,8 @@ class TableSpec:
     schema: StructType
     partition_by: tuple[str, ...] = ()
     sparse: bool = False
+    derived: Mapping[str, Callable[[], Column]] = field(default_factory=dict)
+    key: tuple[str, ...] = ()
 
 
 class Table:
@@ -45,17 +52,22 @@ class Table:
         self.name = f"{database}.{spec.name}"
         self.folder = database_folder / spec.name
         self._rewrites = database_folder / f"_rewrites/{spec.name}"
+        self._stored_name = f"{self.name}_partitioned" if spec.derived else self.name
+        self._stored_schema = record(spec.schema, **dict.fromkeys(spec.derived, INT))
 
     def ensure(self) -> "Table":
         """Create the table if absent, register the partitions on disk and finish an interrupted rewrite."""
         had_files = self.folder.exists()
         self.folder.make_folder()
-        columns = ", ".join(f"`{field.name}` {field.dataType.simpleString()}" for field in self.spec.schema)
+        columns = ", ".join(f"`{column.name}` {column.dataType.simpleString()}" for column in self._stored_schema)
         partitioning = f"PARTITIONED BY ({', '.join(self.spec.partition_by)})" if self.spec.partition_by else ""
         self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self.name} ({columns}) USING parquet "
+            f"CREATE TABLE IF NOT EXISTS {self._stored_name} ({columns}) USING parquet "
             f"{partitioning} LOCATION {sql_text(self.folder.path)}"
         )
+        if self.spec.derived:
+            shown = f"SELECT * EXCEPT ({', '.join(self.spec.derived)}) FROM {self._stored_name}"
+            self.spark.sql(f"CREATE VIEW IF NOT EXISTS {self.name} AS {shown}")
         if had_files:
             self.recover_partitions()
         self._finish_rewrites()
@@ -64,27 +76,40 @@ class Table:
     def recover_partitions(self) -> None:
         """Register partition folders that were written past the catalog, without touching their data."""
         if self.spec.partition_by:
-            self.spark.catalog.recoverPartitions(self.name)
+            self.spark.catalog.recoverPartitions(self._stored_name)
 
-    def read(self, partitions: Collection[Partition] | None = None) -> DataFrame:
+    def read(self, partitions: Collection[Partition] | None = None, annotate: Transform | None = None) -> DataFrame:
         """The rows that the table's files hold now, in all partitions or in some; other days are not even listed.
 
         Files are listed a day at a time, where the catalog would spend a task on every hour for every scan.
+        ``annotate`` is applied to the scan itself, where it can use the ``_metadata`` of the files.
         """
         folders = self._folders_of(partitions)
         if not folders:
             return self._no_rows()
-        rows = self.spark.read.schema(self.spec.schema).option("basePath", self.folder.path).parquet(*folders)
-        return rows if partitions is None else rows.where(self._is_in(partitions))
+        rows = self.spark.read.schema(self._stored_schema).option("basePath", self.folder.path).parquet(*folders)
+        if annotate:
+            rows = annotate(rows)
+        if partitions is not None:
+            rows = rows.where(is_in(self.spec.partition_by, partitions))
+        return rows.drop(*self.spec.derived)
 
     def read_registered(self) -> DataFrame:
         """The rows that SQL users see, which are those of the partitions that the catalog knows."""
-        self.spark.catalog.refreshTable(self.name)
+        self.spark.catalog.refreshTable(self._stored_name)
         return self.spark.table(self.name)
 
     def partitions_of(self, rows: DataFrame) -> list[Partition]:
         """The partitions that ``rows`` fall in. Their number follows the calendar, not the volume of data."""
-        return sorted(tuple(row) for row in rows.select(*self.spec.partition_by).distinct().collect())
+        return sorted(map(tuple, self._with_derived(rows).select(*self.spec.partition_by).distinct().collect()))
+
+    def files(self) -> dict[Partition, list[str]]:
+        """The sorted names of the data files in each partition that has any."""
+        found: dict[Partition, list[str]] = {}
+        for path in sorted(self.read().inputFiles()):
+            *folders, name = path.split("/")[-len(self.spec.partition_by) - 1 :]
+            found.setdefault(tuple(int(folder.partition("=")[2]) for folder in folders), []).append(name)
+        return found
 
     def missing(
         self, rows: DataFrame, key: Sequence[str], partitions: Collection[Partition] | None = None
@@ -93,9 +118,9 @@ class Table:
 
         Pass the ``partitions`` of the rows if they are known, to save a pass that finds them.
         """
-        if self.spec.partition_by and partitions is None:
+        if self.spec.partition_by and partitions is None and self._folders_of(None):
             partitions = self.partitions_of(rows)
-        columns = [*key, *self.spec.partition_by]
+        columns = [*key, *(name for name in self.spec.partition_by if name not in self.spec.derived)]
         stored = prefiltered(self.read(partitions).select(*columns), rows, columns)
         return skew_join(rows, stored.distinct(), columns, "left_anti").select(*rows.columns)
 
@@ -122,32 +147,27 @@ class Table:
         """Replace the partitions that ``rows`` fall in and leave the others alone."""
         self._insert("OVERWRITE", self._arranged(rows))
 
-    def rewrite(
-        self,
-        rows: DataFrame,
-        replaced: Collection[Partition] = (),
-        arrange: Callable[[DataFrame], DataFrame] | None = None,
-    ) -> None:
+    def rewrite(self, rows: DataFrame, replaced: Collection[Partition] = (), arrange: Transform | None = None) -> None:
         """Replace partitions, or an unpartitioned table, with rows computed from their own content.
 
         Spark's overwrite drops old files before the new ones are in place. So the rows are first saved beside the
         table, and :meth:`ensure` applies them again if the job stops in between. Partitions named in ``replaced``
-        end up empty if no row falls in them. ``arrange`` overrides how rows are dealt to files.
+        are dropped if no row falls in them. ``arrange`` overrides how rows are dealt to files.
         """
-        saved = OwnFolder(self._rewrites, "rewrite")
-        self._in_table_order(rows).write.parquet((saved / "rows").path)
-        (saved / "pending").write_text(json.dumps(list(replaced)))
-        self._apply_rewrite(saved, arrange)
-        (saved / "pending").move_to(saved / "applied")
-        saved.remove()
+        self._complete_rewrite(self._save_rewrite(rows, replaced), arrange)
 
     def merge_small_files(self, partitions: Collection[Partition] = ()) -> None:
         """Rewrite those of the partitions, or an unpartitioned table, that appends have left in many small files."""
-        if not self.spec.partition_by:
-            if _is_fragmented(self.folder):
-                self.rewrite(self.read().hint("rebalance"))
-        elif fragmented := [each for each in partitions if _is_fragmented(self.folder / self._path_of(each))]:
-            self.rewrite(self.read(fragmented))
+        if fragmented := self.fragmented(partitions):
+            self.rewrite(self.read(fragmented) if self.spec.partition_by else self.read().hint("rebalance"))
+
+    def fragmented(self, partitions: Collection[Partition] = ()) -> list[Partition]:
+        """Those of the partitions whose files are small on average. An unpartitioned table is the partition ``()``.
+
+        The larger a partition, the more appends it takes to get there, so rewriting it then costs a fixed amount each.
+        """
+        candidates = partitions if self.spec.partition_by else [()]
+        return [partition for partition in candidates if _is_fragmented(self.folder / self._path_of(partition))]
 
     def truncate(self) -> None:
         """Empty the table and keep its definition. ``TRUNCATE TABLE`` refuses external tables."""
@@ -155,32 +175,63 @@ class Table:
 
     def drop(self) -> None:
         """Remove the table from the catalog, if it is there. Its files stay."""
-        self.spark.sql(f"DROP TABLE IF EXISTS {self.name}")
+        if self.spec.derived:
+            self.spark.sql(f"DROP VIEW IF EXISTS {self.name}")
+        self.spark.sql(f"DROP TABLE IF EXISTS {self._stored_name}")
+
+    def _save_rewrite(self, rows: DataFrame, replaced: Collection[Partition], gate: str | None = None) -> OwnFolder:
+        """Save the rows and what they replace. If a ``gate`` is named, they count only once that file exists."""
+        saved = OwnFolder(self._rewrites, "rewrite")
+        self._in_table_order(rows).write.parquet((saved / "rows").path)
+        (saved / "pending").write_text(json.dumps({"replaced": list(replaced), "gate": gate}))
+        return saved
+
+    def _complete_rewrite(self, saved: OwnFolder, arrange: Transform | None = None) -> None:
+        self._apply_rewrite(saved, arrange)
+        (saved / "pending").move_to(saved / "applied")
+        saved.remove()
 
     def _finish_rewrites(self) -> None:
         for saved in self._rewrites.children():
             if (saved / "pending").exists() and not (saved / "applied").exists():
-                self._apply_rewrite(saved)
-                (saved / "applied").write_text("")
+                gate = json.loads((saved / "pending").read_text())["gate"]
+                if gate is None or Location(self.spark, gate).exists():
+                    self._apply_rewrite(saved)
+                    (saved / "applied").write_text("")
 
-    def _apply_rewrite(self, saved: Location, arrange: Callable[[DataFrame], DataFrame] | None = None) -> None:
+    def _apply_rewrite(self, saved: Location, arrange: Transform | None = None) -> None:
         rows = self.spark.read.schema(self.spec.schema).parquet((saved / "rows").path)
         self._insert("OVERWRITE", self._in_table_order(arrange(rows)) if arrange else self._arranged(rows))
-        replaced = {tuple(values) for values in json.loads((saved / "pending").read_text())}
-        emptied = replaced.difference(self.partitions_of(rows)) if replaced else ()
-        for partition in emptied:
-            self._insert("OVERWRITE", self._no_rows().drop(*self.spec.partition_by), partition, "STATIC")
+        if replaced := set(map(tuple, json.loads((saved / "pending").read_text())["replaced"])):
+            self._drop_partitions(replaced.difference(self.partitions_of(rows)))
+
+    def _drop_partitions(self, partitions: set[Partition]) -> None:
+        """Overwrite partitions with nothing, a whole day at once where none of it stays, and unregister them."""
+        if not partitions:
+            return
+        staying = {partition[:_LISTING_DEPTH] for partition in self.files().keys() - partitions}
+        for values in {each if each[:_LISTING_DEPTH] in staying else each[:_LISTING_DEPTH] for each in partitions}:
+            nothing = self._in_table_order(self._no_rows()).drop(*self.spec.partition_by[: len(values)])
+            self._insert("OVERWRITE", nothing, values, "STATIC")
+        self.spark.sql(f"ALTER TABLE {self._stored_name} DROP IF EXISTS {', '.join(map(self._clause_of, partitions))}")
 
     def _insert(self, how: str, rows: DataFrame, partition: Partition = (), overwrite_mode: str = "DYNAMIC") -> None:
         """Insert through SQL, because ``insertInto`` ignores write options."""
         options = {"partitionOverwriteMode": overwrite_mode, **_own_attempt_folder()}
         clauses = ["WITH ({})".format(", ".join(f"'{key}' = '{value}'" for key, value in options.items()))]
         if partition:
-            clauses.append(f"PARTITION ({self._path_of(partition).replace('/', ', ')})")
-        rows.sparkSession.sql(f"INSERT {how} {self.name} {' '.join(clauses)} SELECT * FROM {{rows}}", rows=rows)
+            clauses.append(self._clause_of(partition))
+        rows.sparkSession.sql(f"INSERT {how} {self._stored_name} {' '.join(clauses)} SELECT * FROM {{rows}}", rows=rows)
+
+    def _clause_of(self, values: Partition) -> str:
+        return f"PARTITION ({', '.join([*self._path_of(values).split('/'), *self.spec.partition_by[len(values) :]])})"
+
+    def _with_derived(self, rows: DataFrame) -> DataFrame:
+        derived = {name: derive().cast("int") for name, derive in self.spec.derived.items()}
+        return rows.withColumns(derived) if derived else rows
 
     def _in_table_order(self, rows: DataFrame) -> DataFrame:
-        return rows.selectExpr(*(f"`{name}`" for name in self.spec.schema.names))
+        return self._with_derived(rows).selectExpr(*(f"`{name}`" for name in self._stored_schema.names))
 
     def _arranged(self, rows: DataFrame) -> DataFrame:
         rows = self._in_table_order(rows)
@@ -202,9 +253,36 @@ class Table:
         paths = sorted({self._path_of(partition[:_LISTING_DEPTH]) for partition in partitions})
         return self.folder.glob(f"{{{','.join(paths)}}}") if paths else []
 
-    def _is_in(self, partitions: Collection[Partition]) -> Column:
-        names = ", ".join(sql_text("/".join(map(str, partition))) for partition in partitions)
-        return F.expr(f"concat_ws('/', {', '.join(self.spec.partition_by)}) IN ({names})")
+
+def is_in(columns: Sequence[str], partitions: Collection[Partition]) -> Column:
+    """Whether a row lies in one of the partitions. These may all leave out the same number of last columns."""
+    if not partitions:
+        return F.lit(False)
+    names = ", ".join(sql_text("/".join(map(str, partition))) for partition in partitions)
+    return F.expr(f"concat_ws('/', {', '.join(columns[: len(min(partitions))])}) IN ({names})")
+
+
+class Rewrite(NamedTuple):
+    """The arguments of one :meth:`Table.rewrite`."""
+
+    table: Table
+    rows: DataFrame
+    replaced: Collection[Partition] = ()
+
+
+def rewrite_together(rewrites: Sequence[Rewrite]) -> None:
+    """Rewrite several tables, all or none. Their rows may be computed from any of them.
+
+    One file releases the rewrites once all are saved. After a stop, each table finishes its own when it is opened.
+    """
+    if not rewrites:
+        return
+    spark, folder = rewrites[0].table.spark, OwnFolder(rewrites[0].table._rewrites, "gate")
+    gate = folder / "open"
+    saved = map_concurrently(spark, lambda each: each.table._save_rewrite(*each[1:], gate.path), rewrites)
+    gate.write_text("")
+    map_concurrently(spark, lambda pair: pair[0].table._complete_rewrite(pair[1]), zip(rewrites, saved))
+    folder.remove()
 
 
 def _is_fragmented(folder: Location) -> bool:

@@ -2,5 +2,6 @@
 
 Posts arrive days late and are delivered again for days, so no job drops rows behind a watermark. What a job must
 remember lives in tables partitioned by post time, of which a batch reads only the partitions it touches, or in
-RocksDB state where there is no time to partition by. Every job tolerates the replay of its last batch.
+RocksDB state. Results are keyed tables, to which a batch writes only what it changes. Every job tolerates the replay
+of its last batch.
 """

@@ -6,16 +6,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from feedmill.functions import utc
 from feedmill.functions.posts import FOLLOWERS, popularity_tier
-from feedmill.operators.execution import cached
-from feedmill.operators.joins import prefiltered
-from feedmill.operators.latest import latest_by
-from feedmill.schemas import BIGINT, FLAG, INT, TEXT, TIME, record
+from feedmill.operators.latest import latest_by, newer_than
+from feedmill.schemas import BIGINT, FLAG, TEXT, TIME, record
 from feedmill.sources.lake import Lake
+from feedmill.sources.scratch import Scratch
 from feedmill.sources.tables import TableSpec
-from feedmill.streaming.daily_tables import DAY, LIVE_INTERVAL, daily_table, day_of
+from feedmill.streaming.daily_tables import DAY, LIVE_INTERVAL, daily_table, day_of, first_seen
 from feedmill.streaming.runner import Interval, for_each_batch, tidy_up_periodically
 
-PROFILE_BUCKETS = 16
 _PROFILE = record(
     line_id=BIGINT,
     seen_at=TIME,
@@ -33,41 +31,39 @@ PROFILE_SOURCES = {
     **{name: f"user_{name}" for name in ("username", "name", "location", "verified")},
     **{name: f"user_public_metrics_{name}" for name in ("followers_count", "following_count", "tweet_count")},
 }
-CURRENT_PROFILES = TableSpec(
-    "live", "current_profiles", record(record(user_id=TEXT), _PROFILE, bucket=INT), ("bucket",)
-)
+CURRENT_PROFILES = TableSpec("live", "current_profiles", record(record(user_id=TEXT), _PROFILE), key=("user_id",))
 
 SESSION_GAP_SECONDS = 30 * utc.MINUTE
 
-# Sessions are partitioned by the day on which they end. Every merge has a higher generation than the sessions it
-# replaces, and a post carries the generation of the merge that counts it.
+# Sessions are partitioned by the day on which they end.
 AUTHOR_SESSIONS = daily_table(
-    "author_sessions", author_id=TEXT, session_start=TIME, session_end=TIME, post_count=BIGINT, generation=BIGINT
+    "author_sessions",
+    *("author_id", "session_start"),
+    author_id=TEXT,
+    session_start=TIME,
+    session_end=TIME,
+    post_count=BIGINT,
 )
-_SESSION_POSTS = daily_table("session_posts", author_id=TEXT, id=TEXT, created_at=TIME, generation=BIGINT)
+_SESSION_POSTS = daily_table("session_posts", author_id=TEXT, id=TEXT, created_at=TIME, batch=BIGINT)
 
 
 def start_current_profiles(lake: Lake, landing: DataFrame, interval: Interval = LIVE_INTERVAL) -> StreamingQuery:
     """Upsert each user's profile into ``CURRENT_PROFILES``. The highest line id wins, whichever batch brings it.
 
-    Only buckets in which a profile moves forward are rewritten, so an old or repeated batch writes nothing.
+    Only the profiles that move forward are written, so an old or repeated batch writes nothing.
     """
     profiles = lake.open(CURRENT_PROFILES)
 
-    def handle(batch: DataFrame, _number: int) -> None:
-        arrived = latest_by(batch, ["user_id", "bucket"], "line_id", *_PROFILE.names)
-        stored = prefiltered(profiles.read().selectExpr("user_id", "line_id AS stored_line"), batch, ["user_id"])
-        newer = arrived.join(stored, "user_id", "left").where("stored_line IS NULL OR stored_line < line_id")
-        with cached(newer.drop("stored_line")) as changes:
-            if buckets := profiles.partitions_of(changes):
-                profiles.rewrite(profiles.read(buckets).join(changes, "user_id", "left_anti").unionByName(changes))
+    def handle(batch: DataFrame, number: int) -> None:
+        arrived = latest_by(batch, ["user_id"], "line_id", *_PROFILE.names)
+        profiles.record(number, newer_than(arrived, profiles.before(number, batch, ["user_id"]), "user_id", "line_id"))
+        tidy_up_periodically(number, (), profiles)
 
     sightings = landing.where("user_id IS NOT NULL").select(
         "user_id",
         "line_id",
         *(F.col(source).alias(name) for name, source in PROFILE_SOURCES.items()),
         popularity_tier(FOLLOWERS).alias("user_popularity"),
-        F.pmod(F.xxhash64("user_id"), F.lit(PROFILE_BUCKETS)).cast("int").alias("bucket"),
     )
     return for_each_batch(sightings, lake, CURRENT_PROFILES.name, interval, handle)
 
@@ -102,22 +98,25 @@ def merge_sessions(sessions: DataFrame, posts: DataFrame) -> DataFrame:
 
 
 def start_author_sessions(lake: Lake, landing: DataFrame, interval: Interval = LIVE_INTERVAL) -> StreamingQuery:
-    """Keep each author's sessions in ``AUTHOR_SESSIONS``. A late post can extend a session or join two."""
+    """Keep each author's sessions in ``AUTHOR_SESSIONS``. A late post can extend a session or join two.
+
+    Only the sessions of the batch's authors are merged with its new posts, and only those that change are written.
+    """
     sessions, seen = lake.open(AUTHOR_SESSIONS), lake.open(_SESSION_POSTS)
-    post = ["author_id", "id", "created_at"]
+    post, session = ["author_id", "id", "created_at"], [*AUTHOR_SESSIONS.key, DAY]
 
     def handle(batch: DataFrame, number: int) -> None:
         days = seen.partitions_of(batch)
-        (first_day,) = min(days)
-        within_reach = sessions.read().where(F.col(DAY) >= first_day - 1)
-        generations = dict(within_reach.groupBy(DAY).max("generation").collect())
-        generation = max(generations.values(), default=0) + 1
-
-        seen.append_missing(batch.distinct().withColumn("generation", F.lit(generation)), post, days)
-        merged = merge_sessions(within_reach, seen.read(days).where(F.col("generation") == generation))
-        stamped = merged.select("*", F.lit(generation).cast("bigint").alias("generation"), day_of("session_end"))
-        sessions.rewrite(stamped, replaced=[(day,) for day in generations])
-        tidy_up_periodically(number, days, seen)
+        # A session can be of any length, so one that ends on any later day may hold a post of the batch.
+        within_reach = {*days, *((day,) for (day,) in sessions.log.files() if (day + 1,) >= min(days))}
+        new_posts = first_seen(seen, batch.distinct(), post, days, number)
+        with Scratch(lake.spark, "sessions") as scratch:
+            old = scratch.store(sessions.before(number, new_posts, ["author_id"], within_reach))
+            merged = scratch.store(merge_sessions(old, new_posts).select("*", day_of("session_end")))
+            changed = merged.join(old, [*session, "post_count"], "left_anti").withColumn("removed", F.lit(False))
+            superseded = old.join(merged, session, "left_anti").withColumn("removed", F.lit(True))
+            sessions.record(number, changed.unionByName(superseded), within_reach)
+        tidy_up_periodically(number, days, seen, sessions)
 
     posts = landing.where("author_id IS NOT NULL").select(*post, day_of("created_at"))
     return for_each_batch(posts, lake, AUTHOR_SESSIONS.name, interval, handle)

@@ -1,14 +1,15 @@
 """Tables of the live jobs. They are partitioned by day, so a batch reads and writes only the days it can affect."""
 
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable, Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
 from feedmill.functions import utc
 from feedmill.functions.columns import ColumnLike
 from feedmill.schemas import INT, record
-from feedmill.sources.tables import Partition, TableSpec
+from feedmill.sources.tables import Partition, Table, TableSpec
 
 LIVE_INTERVAL = "1 minute"
 
@@ -16,9 +17,9 @@ LIVE_INTERVAL = "1 minute"
 DAY = "epoch_day"
 
 
-def daily_table(name: str, /, **columns: DataType) -> TableSpec:
-    """A table of the live layer with the given columns, partitioned by ``DAY``."""
-    return TableSpec("live", name, record(**columns, **{DAY: INT}), (DAY,))
+def daily_table(name: str, /, *key: str, **columns: DataType) -> TableSpec:
+    """A live table with the given columns, partitioned by ``DAY`` and, given a ``key``, updated by it."""
+    return TableSpec("live", name, record(**columns, **{DAY: INT}), (DAY,), key=key)
 
 
 def day_of(time: ColumnLike) -> Column:
@@ -29,3 +30,9 @@ def day_of(time: ColumnLike) -> Column:
 def widened(days: Iterable[Partition], before: int = 0, after: int = 0) -> set[Partition]:
     """The days together with their neighbours."""
     return {(day + offset,) for (day,) in days for offset in range(-before, after + 1)}
+
+
+def first_seen(seen: Table, rows: DataFrame, key: Sequence[str], days: Collection[Partition], batch: int) -> DataFrame:
+    """Remember distinct ``rows`` under the number of their batch, and return those that no earlier batch had."""
+    seen.append_missing(rows.withColumn("batch", F.lit(batch)), key, days)
+    return seen.read(days).where(F.col("batch") == batch).drop("batch")

@@ -17,11 +17,11 @@ from feedmill.sources.lake import Lake
 from feedmill.sources.scratch import Scratch
 from feedmill.sources.tables import TableSpec
 from feedmill.streaming.daily_tables import LIVE_INTERVAL
-from feedmill.streaming.runner import Interval, state_on_disk, stream_writer
+from feedmill.streaming.runner import Interval, state_on_disk, stream_writer, tidy_up_periodically
 from feedmill.warehouse.dashboard import TOP_SIZE
 
 LIVE_DASHBOARD = TableSpec("live", "dashboard", record(panel=TEXT, label=TEXT, value=BIGINT))
-_RUNNING_TOTALS = TableSpec("live", "dashboard_totals", record(LIVE_DASHBOARD.schema, batch=BIGINT))
+_RUNNING_TOTALS = TableSpec("live", "dashboard_totals", LIVE_DASHBOARD.schema, key=("panel", "label"))
 
 
 def _sightings(landing: DataFrame) -> DataFrame:
@@ -45,31 +45,31 @@ def _sightings(landing: DataFrame) -> DataFrame:
     return landing.select(F.inline(F.concat(hashtags, others))).dropna(subset=["label", "member"])
 
 
-def _combined(values: DataFrame) -> DataFrame:
-    """Follower counts combine to their maximum, everything else to its sum."""
-    return values.groupBy("panel", "label").agg(
-        F.expr("coalesce(sum(value) FILTER (WHERE panel != 'users'), max(value)) AS value")
-    )
-
-
-def _leading(totals: DataFrame) -> DataFrame:
-    return top_per_group(totals, ["panel"], TOP_SIZE, F.desc_nulls_last("value"), "label").drop("rank")
+def _leading(values: DataFrame) -> DataFrame:
+    return top_per_group(values, ["panel"], TOP_SIZE, F.desc_nulls_last("value"), "label").drop("rank")
 
 
 def start_live_dashboard(lake: Lake, landing: DataFrame, interval: Interval = LIVE_INTERVAL) -> StreamingQuery:
-    """Publish all five results to ``LIVE_DASHBOARD`` after every batch."""
+    """Publish all five results to ``LIVE_DASHBOARD`` after every batch.
+
+    No value ever falls, so the new leaders are among the published ones and the labels that the batch has changed.
+    """
     dashboard, totals = lake.open(LIVE_DASHBOARD), lake.open(_RUNNING_TOTALS)
+    is_ranked = F.col("panel").isin("hashtags", "users")
 
     def handle(changes: DataFrame, number: int) -> None:
+        gain = F.expr("coalesce(sum(value) FILTER (WHERE panel != 'users'), max(value)) AS value")
         with Scratch(lake.spark, "dashboard") as scratch:
-            gains = scratch.store(_combined(changes))
-            stored = totals.read()
-            if stored.where(F.col("batch") == number).isEmpty():
-                # A maximum never falls, so a username outside this batch's top ten gains nothing from being kept.
-                gains = gains.where("panel != 'users'").unionByName(_leading(gains.where("panel = 'users'")))
-                updated = _combined(stored.drop("batch").unionByName(gains))
-                totals.rewrite(updated.withColumn("batch", F.lit(number).cast("bigint")))
-        dashboard.replace(_leading(totals.read()))
+            gains = scratch.store(changes.groupBy("panel", "label").agg(gain))
+            contenders = (
+                totals.add(number, gains.where("panel != 'users'"), scratch)
+                .unionByName(_leading(gains.where("panel = 'users'")))
+                .unionByName(dashboard.read())
+                .groupBy("panel", "label")
+                .agg(F.max("value").alias("value"))
+            )
+            dashboard.rewrite(_leading(contenders.where(is_ranked)).unionByName(contenders.where(~is_ranked)))
+        tidy_up_periodically(number, (), totals)
 
     # An aggregation, unlike dropDuplicates, folds a busy account's rows before the shuffle. In a stream the current
     # timestamp is that of the batch, also when it is replayed, so it tells which ids the batch saw first.

@@ -1,94 +1,68 @@
 """Continuous ingest: received lines and search responses go to the raw, landing and quarantine tables."""
 
-from collections.abc import Sequence
-from typing import NamedTuple
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from feedmill import schemas
-from feedmill.ingest import landing, lines, pages
-from feedmill.operators.execution import map_concurrently
-from feedmill.operators.reshape import conform
+from feedmill.ingest.landing import LANDING, PAGE_QUARANTINE, QUARANTINE, RAW_LINES, Intake
+from feedmill.ingest.line_ids import RANGES, with_line_ids
+from feedmill.ingest.pages import REJECTED_PAGES
 from feedmill.sources.lake import Lake
-from feedmill.sources.line_files import with_stream_line_ids
+from feedmill.sources.scratch import Scratch
 from feedmill.sources.tables import TableSpec
-from feedmill.streaming.runner import BatchTransform, Interval, for_each_batch, stream_writer, tidy_up_periodically
+from feedmill.streaming.runner import Interval, is_time_to_tidy_up, stream_writer
 
 INGEST_INTERVAL = "2 seconds"
 
-RAW_LINES = TableSpec("landing", "raw_lines", schemas.FEED_LINES)
+Take = Callable[[Intake, DataFrame, int], None]
 
 
-class Route(NamedTuple):
-    """The rows that a numbered batch contributes to a table, and the columns that identify them."""
-
-    table: TableSpec
-    key: Sequence[str]
-    select: BatchTransform
-
-
-def _append_exactly_once(
-    rows: DataFrame, lake: Lake, name: str, interval: Interval, parse: BatchTransform, *routes: Route
+def _take_exactly_once(
+    rows: DataFrame, lake: Lake, name: str, interval: Interval, take: Take, *tidied: TableSpec
 ) -> StreamingQuery:
-    """Parse every batch once and append it to several tables.
+    """Hand every batch to ``take``, and now and then merge the small files of the ``tidied`` tables.
 
-    Only the first batch after a restart can have been written before, so only that one is checked against the
-    tables. Unlike Spark's file sink this leaves plain folders, which batch jobs can append to and compact.
+    Only the first batch after a start can have been taken before, so only that one is checked against the tables.
+    Unlike Spark's file sink this leaves plain folders, which batch jobs can append to and compact.
     """
-    tables = {route.table: lake.open(route.table) for route in routes}
-    may_be_repeated = lake.has_progress(name)
+    intake = Intake(lake, checking=lake.has_progress(name) or lake.table(LANDING).folder.exists())
+    tables = [intake[spec] for spec in tidied]
 
     def handle(batch: DataFrame, number: int) -> None:
-        nonlocal may_be_repeated
+        take(intake, batch, number)
+        intake.checking = False
+        if is_time_to_tidy_up(number):
+            for table in tables:
+                table.merge_small_files(table.files())
 
-        def write(route: Route) -> None:
-            table, selected = tables[route.table], route.select(batch, number)
-            table.append(table.missing(selected, route.key) if may_be_repeated else selected)
+    return stream_writer(rows, lake, name, interval).foreachBatch(handle).start()
 
-        map_concurrently(lake.spark, write, routes)
-        may_be_repeated = False
-        # Landing itself is left to compaction, because other streams would read its rewritten files again.
-        tidy_up_periodically(number, (), *(table for table in tables.values() if table.spec.sparse))
 
-    return for_each_batch(rows, lake, name, interval, handle, parse)
+def start_raw_lines(lake: Lake, feed: DataFrame, interval: Interval = INGEST_INTERVAL) -> StreamingQuery:
+    """Keep every line, from a table of feed lines or from line files, exactly as received in ``RAW_LINES``."""
 
+    def take(intake: Intake, batch: DataFrame, _number: int) -> None:
+        with Scratch(lake.spark, "lines") as scratch:
+            intake.add(RAW_LINES, with_line_ids(lake, batch, scratch), "line_id")
 
-def start_raw_lines(lake: Lake, feed: DataFrame, interval: Interval = INGEST_INTERVAL) -> StreamingQuery:
-    """Keep every line exactly as received in ``RAW_LINES``, where SQL can query it. Line files give no ids."""
-    writer = stream_writer(conform(feed, RAW_LINES.schema), lake, "raw_lines", interval)
-    return writer.format("parquet").toTable(lake.open(RAW_LINES).name)
+    return _take_exactly_once(feed, lake, "raw_lines", interval, take, RAW_LINES, RANGES)
 
 
 def start_landing(lake: Lake, feed: DataFrame, interval: Interval = INGEST_INTERVAL) -> StreamingQuery:
     """Append every line, from a table of feed lines or from line files, to the landing table or the quarantine."""
-    return _append_exactly_once(
-        feed,
-        lake,
-        "landing",
-        interval,
-        lambda batch, number: lines.parse_lines(with_stream_line_ids(batch, number)),
-        Route(landing.LANDING, ["line_id"], lambda parsed, _: landing.with_post_hour(lines.accepted(parsed))),
-        Route(landing.QUARANTINE, ["line_id"], lambda parsed, _: lines.rejected(parsed)),
-    )
+
+    def take(intake: Intake, batch: DataFrame, _number: int) -> None:
+        with Scratch(lake.spark, "lines") as scratch:
+            intake.land_lines(with_line_ids(lake, batch, scratch))
+
+    return _take_exactly_once(feed, lake, "landing", interval, take, QUARANTINE, RANGES)
 
 
 def start_page_landing(lake: Lake, responses: DataFrame, interval: Interval = INGEST_INTERVAL) -> StreamingQuery:
     """Enrich, clean and land the posts of search responses. Their ``batch_id`` counts the stream's batches from 1."""
 
-    def posts(parsed: DataFrame, number: int) -> DataFrame:
-        numbered = pages.usable(parsed).withColumn("batch_id", F.lit(number + 1))
-        return landing.with_post_hour(pages.to_landing_layout(pages.enrich(numbered)))
-
-    origin = pages.ORIGIN.names
-    return _append_exactly_once(
-        responses,
-        lake,
-        "page_landing",
-        interval,
-        lambda batch, _: pages.parse_pages(batch),
-        Route(landing.PAGE_LANDING, origin, lambda *batch: posts(*batch).where("reason IS NULL")),
-        Route(landing.PAGE_QUARANTINE, origin, lambda *batch: posts(*batch).where("reason IS NOT NULL")),
-        Route(pages.REJECTED_PAGES, ["page_id"], lambda parsed, _: pages.rejected(parsed)),
-    )
+    def take(intake: Intake, batch: DataFrame, number: int) -> None:
+        intake.land_pages(batch, batch_id=number + 1)
+
+    return _take_exactly_once(responses, lake, "page_landing", interval, take, PAGE_QUARANTINE, REJECTED_PAGES, RANGES)

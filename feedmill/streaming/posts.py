@@ -8,11 +8,11 @@ from feedmill.functions import utc
 from feedmill.functions.columns import descending
 from feedmill.functions.posts import REPLY, linked_ids
 from feedmill.operators.execution import run_concurrently
-from feedmill.operators.joins import skew_join
+from feedmill.operators.joins import prefiltered, skew_join
 from feedmill.operators.latest import latest_by
 from feedmill.schemas import BIGINT, TEXT, TIME
 from feedmill.sources.lake import Lake
-from feedmill.streaming.daily_tables import DAY, LIVE_INTERVAL, daily_table, day_of, widened
+from feedmill.streaming.daily_tables import DAY, LIVE_INTERVAL, daily_table, day_of, first_seen, widened
 from feedmill.streaming.runner import Interval, for_each_batch, tidy_up_periodically
 
 DISTINCT_POSTS = daily_table(
@@ -22,8 +22,8 @@ DISTINCT_POSTS = daily_table(
 REPLY_LATENCIES = daily_table(
     "reply_latencies", reply_id=TEXT, parent_id=TEXT, reply_at=TIME, parent_at=TIME, latency_seconds=BIGINT
 )
-_SEEN_PARENTS = daily_table("seen_parents", parent_id=TEXT, parent_at=TIME)
-_SEEN_REPLIES = daily_table("seen_replies", reply_id=TEXT, parent_id=TEXT, reply_at=TIME)
+_SEEN_PARENTS = daily_table("seen_parents", parent_id=TEXT, parent_at=TIME, batch=BIGINT)
+_SEEN_REPLIES = daily_table("seen_replies", reply_id=TEXT, parent_id=TEXT, reply_at=TIME, batch=BIGINT)
 
 
 def start_distinct_posts(lake: Lake, landing: DataFrame, interval: Interval = LIVE_INTERVAL) -> StreamingQuery:
@@ -42,7 +42,10 @@ def start_distinct_posts(lake: Lake, landing: DataFrame, interval: Interval = LI
 
 
 def start_reply_latency(lake: Lake, landing: DataFrame, interval: Interval = LIVE_INTERVAL) -> StreamingQuery:
-    """Append each reply made within a day of its parent to ``REPLY_LATENCIES``, whichever of the two arrives first."""
+    """Append each reply made within a day of its parent to ``REPLY_LATENCIES``, whichever of the two arrives first.
+
+    Only a batch's new posts and replies are matched, against those remembered ones that share a parent id with them.
+    """
     latencies, seen_parents, seen_replies = map(lake.open, (REPLY_LATENCIES, _SEEN_PARENTS, _SEEN_REPLIES))
     parent_key, reply_key = ["parent_id", "parent_at"], ["reply_id", "parent_id", "reply_at"]
 
@@ -55,14 +58,14 @@ def start_reply_latency(lake: Lake, landing: DataFrame, interval: Interval = LIV
         parents = batch.selectExpr("id AS parent_id", "created_at AS parent_at", DAY).distinct()
         replies = batch.selectExpr("id AS reply_id", "explode(answers) AS parent_id", "created_at AS reply_at", DAY)
         replies = replies.where("reply_id != parent_id").distinct()
-        run_concurrently(
+        parents, replies = run_concurrently(
             lake.spark,
-            lambda: seen_parents.append_missing(parents, parent_key, days),
-            lambda: seen_replies.append_missing(replies, reply_key, days),
-        )
-        matches = matched(replies, seen_parents.read(widened(days, before=1))).unionByName(
-            matched(seen_replies.read(widened(days, after=1)), parents)
+            lambda: first_seen(seen_parents, parents, parent_key, days, number),
+            lambda: first_seen(seen_replies, replies, reply_key, days, number),
         )
+        answered = prefiltered(seen_parents.read(widened(days, before=1)).drop("batch"), replies, ["parent_id"])
+        waiting = prefiltered(seen_replies.read(widened(days, after=1)).drop("batch"), parents, ["parent_id"])
+        matches = matched(replies, answered).unionByName(matched(waiting, parents))
         timed = matches.distinct().withColumn("latency_seconds", utc.seconds_between("parent_at", "reply_at"))
         latencies.append_missing(timed, [*reply_key, "parent_at"], widened(days, after=1))
         tidy_up_periodically(number, days, latencies, seen_parents, seen_replies)

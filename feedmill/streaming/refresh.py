@@ -5,24 +5,21 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
-from feedmill import schemas
-from feedmill.ingest.landing import LANDING
+from feedmill.ingest.landing import ARRIVALS, Intake, with_arrival_ids
 from feedmill.sources.lake import Lake
 from feedmill.streaming.intake import start_landing
+from feedmill.streaming.replay import StartStream
 from feedmill.streaming.runner import UNTIL_CAUGHT_UP, Interval, for_each_batch, is_time_to_tidy_up, run
 from feedmill.warehouse.layout import Warehouse
-from feedmill.warehouse.refresh import merge_small_files, refresh
+from feedmill.warehouse.refresh import follow_dimensions, merge_small_files, refresh
 
 REFRESH_INTERVAL = "5 minutes"
 
 
 def landing_stream(lake: Lake, reader: DataStreamReader | None = None) -> DataFrame:
-    """The lake's landing table as a stream of its new files.
-
-    A file that compaction has replaced may be skipped, because its rows come again in the new one.
-    """
-    reader = (reader or lake.spark.readStream).schema(schemas.LANDING_POSTS)
-    return reader.options(recursiveFileLookup=True, ignoreMissingFiles=True).parquet(lake.open(LANDING).folder.path)
+    """The rows of the lake's landing table as they land, whichever job lands them."""
+    reader = (reader or lake.spark.readStream).schema(ARRIVALS.schema)
+    return with_arrival_ids(reader.option("recursiveFileLookup", True).parquet(lake.open(ARRIVALS).folder.path))
 
 
 def start_refresh(lake: Lake, landing: DataFrame, interval: Interval = REFRESH_INTERVAL) -> StreamingQuery:
@@ -37,11 +34,24 @@ def start_refresh(lake: Lake, landing: DataFrame, interval: Interval = REFRESH_I
     return for_each_batch(landing, lake, "refresh", interval, handle)
 
 
-def run_cycles(lake: Lake, feed: DataFrame, schedule: Iterable[object]) -> None:
-    """Take turns on a cluster too small for both jobs: land what has arrived, stop, then load just that.
+def refresh_from_arrivals(warehouse: Warehouse) -> None:
+    """One refresh with just the rows that have landed since the last. Lagging facts catch up even without any."""
+    run(start_refresh(warehouse.lake, landing_stream(warehouse.lake), UNTIL_CAUGHT_UP))
+    follow_dimensions(warehouse)
+
+
+def refresh_from_pages(warehouse: Warehouse, responses: DataFrame) -> None:
+    """The whole product in one run: land the posts of raw search responses, then refresh."""
+    Intake(warehouse.lake).land_pages(responses)
+    refresh_from_arrivals(warehouse)
+
+
+def run_cycles(lake: Lake, source: DataFrame, schedule: Iterable[object], land: StartStream = start_landing) -> None:
+    """The whole product in turns: ``land`` the lines or responses that have arrived, stop, then load just those.
 
     One cycle runs each time ``schedule`` yields.
     """
+    warehouse = Warehouse(lake)
     for _ in schedule:
-        run(start_landing(lake, feed, UNTIL_CAUGHT_UP))
-        run(start_refresh(lake, landing_stream(lake), UNTIL_CAUGHT_UP))
+        run(land(lake, source, UNTIL_CAUGHT_UP))
+        refresh_from_arrivals(warehouse)

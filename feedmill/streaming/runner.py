@@ -3,12 +3,13 @@
 import signal
 import threading
 from collections.abc import Callable, Collection, Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from feedmill.operators.execution import cached
+from feedmill.operators.execution import cached, session_settings
+from feedmill.sources.keyed_tables import KeyedTable
 from feedmill.sources.lake import Lake
 from feedmill.sources.tables import Partition, Table
 
@@ -18,7 +19,6 @@ UNTIL_CAUGHT_UP = None
 BATCHES_BETWEEN_TIDYING = 50
 
 Interval = str | None
-BatchTransform = Callable[[DataFrame, int], DataFrame]
 
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -38,31 +38,26 @@ def stream_writer(rows: DataFrame, lake: Lake, name: str, interval: Interval) ->
 
 
 def for_each_batch(
-    rows: DataFrame,
-    lake: Lake,
-    name: str,
-    interval: Interval,
-    handle: Callable[[DataFrame, int], None],
-    prepare: BatchTransform = lambda batch, _number: batch,
+    rows: DataFrame, lake: Lake, name: str, interval: Interval, handle: Callable[[DataFrame, int], None]
 ) -> StreamingQuery:
-    """Start calling ``handle`` with each non-empty batch, prepared and cached, and with the batch's number.
+    """Start calling ``handle`` with each non-empty batch, cached, and its number. A restart may repeat the last."""
 
-    A restart may repeat the last call.
-    """
+    def handle_cached(batch: DataFrame, number: int) -> None:
+        with cached(batch):
+            if batch.count():
+                handle(batch, number)
 
-    def handle_prepared(batch: DataFrame, number: int) -> None:
-        with cached(prepare(batch, number)) as prepared:
-            if prepared.count():
-                handle(prepared, number)
+    return stream_writer(rows, lake, name, interval).foreachBatch(handle_cached).start()
 
-    return stream_writer(rows, lake, name, interval).foreachBatch(handle_prepared).start()
 
-
-def tidy_up_periodically(number: int, partitions: Collection[Partition], *tables: Table) -> None:
+def tidy_up_periodically(number: int, partitions: Collection[Partition], *tables: Table | KeyedTable) -> None:
     """Every so many batches, merge the small files that a stream's appends have left in the partitions it uses."""
     if is_time_to_tidy_up(number):
         for table in tables:
-            table.merge_small_files(partitions)
+            if isinstance(table, KeyedTable):
+                table.fold(number, partitions)
+            else:
+                table.merge_small_files(partitions)
 
 
 def is_time_to_tidy_up(number: int) -> bool:
@@ -93,17 +88,6 @@ def run(query: StreamingQuery) -> None:
             query.stop()
 
 
-@contextmanager
-def state_on_disk(spark: SparkSession) -> Iterator[None]:
+def state_on_disk(spark: SparkSession) -> AbstractContextManager:
     """Queries started inside the block keep their state in RocksDB instead of the executors' heap."""
-    previous = {key: spark.conf.get(key, None) for key in _STATE_ON_DISK}
-    for key, value in _STATE_ON_DISK.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in previous.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
+    return session_settings(spark, _STATE_ON_DISK)

@@ -1,7 +1,7 @@
 """Live counts by post time, corrected whenever a late row arrives.
 
-Each job adds what is new in a batch to a table of what it has seen, then recomputes the affected days from that
-table. Both steps can be repeated, so the result does not depend on batch cuts or restarts.
+Each job finds what is new in a batch by a table of what it has seen, and adds just that to its stored counts. Both
+steps are tagged with the batch's number and can be repeated, so the result does not depend on batch cuts or restarts.
 """
 
 import math
@@ -15,35 +15,54 @@ from feedmill.functions.columns import distinct_items
 from feedmill.functions.posts import has_media
 from feedmill.learning import sentiment
 from feedmill.operators.joins import prefiltered
-from feedmill.operators.latest import latest_by
+from feedmill.operators.latest import latest_by, newer_than
 from feedmill.operators.ranking import top_per_group
-from feedmill.schemas import BIGINT, DATE, INT, TEXT, TEXTS, TIME
+from feedmill.schemas import BIGINT, DATE, INT, TEXT, TEXTS, TIME, record
 from feedmill.sources.lake import Lake
-from feedmill.streaming.daily_tables import DAY, LIVE_INTERVAL, daily_table, day_of, widened
+from feedmill.sources.scratch import Scratch
+from feedmill.sources.tables import TableSpec
+from feedmill.streaming.daily_tables import DAY, LIVE_INTERVAL, daily_table, day_of, first_seen, widened
 from feedmill.streaming.runner import Interval, for_each_batch, tidy_up_periodically
 
 _ACTIVITY_COUNTS = ("row_count", "post_count", "author_count", "media_post_count")
 HOURLY_ACTIVITY = daily_table(
-    "hourly_activity", window_start=TIME, window_end=TIME, **dict.fromkeys(_ACTIVITY_COUNTS, BIGINT)
+    "hourly_activity",
+    *("window_start", "window_end"),
+    window_start=TIME,
+    window_end=TIME,
+    **dict.fromkeys(_ACTIVITY_COUNTS, BIGINT),
 )
-_SEEN_ACTIVITY = daily_table("seen_activity", window_start=TIME, measure=TEXT, member=TEXT, amount=BIGINT)
+_SEEN_ACTIVITY = daily_table("seen_activity", window_start=TIME, measure=TEXT, member=TEXT, amount=BIGINT, batch=BIGINT)
 
 TRENDING_WINDOWS = daily_table(
-    "trending_windows", window_start=TIME, window_end=TIME, rank=INT, hashtag=TEXT, post_count=BIGINT
+    "trending_windows",
+    *("window_start", "rank"),
+    window_start=TIME,
+    window_end=TIME,
+    rank=INT,
+    hashtag=TEXT,
+    post_count=BIGINT,
+)
+_WINDOW_COUNTS = daily_table(
+    "window_counts", *("window_start", "hashtag"), window_start=TIME, hashtag=TEXT, post_count=BIGINT
 )
 _SEEN_HASHTAGS = daily_table(
-    "seen_hashtags", hashtag=TEXT, id=TEXT, hour=BIGINT, first_window=BIGINT, last_window=BIGINT
+    "seen_hashtags", hashtag=TEXT, id=TEXT, hour=BIGINT, first_window=BIGINT, last_window=BIGINT, batch=BIGINT
 )
 
 HASHTAG_SENTIMENT = daily_table(
     "hashtag_sentiment",
+    *("post_date", "hashtag"),
     post_date=DATE,
     hashtag=TEXT,
     positive_count=BIGINT,
     neutral_count=BIGINT,
     negative_count=BIGINT,
 )
-_SCORED_POSTS = daily_table("scored_posts", id=TEXT, line_id=BIGINT, hashtags=TEXTS, predicted=TEXT)
+# Not partitioned by day, because a later delivery can move a post to another.
+_SCORED_POSTS = TableSpec(
+    "live", "scored_posts", record(id=TEXT, line_id=BIGINT, post_date=DATE, hashtags=TEXTS, predicted=TEXT), key=("id",)
+)
 
 
 def start_hourly_activity(lake: Lake, landing: DataFrame, interval: Interval = LIVE_INTERVAL) -> StreamingQuery:
@@ -59,15 +78,18 @@ def start_hourly_activity(lake: Lake, landing: DataFrame, interval: Interval = L
             " AS (measure, member)",
             "1L AS amount",
         )
-        # Rows have no identity of their own, so it is the batch that is counted once, with all its rows.
-        rows = batch.groupBy(*hour).agg(F.count("*").alias("amount"))
-        rows = rows.withColumns({"measure": F.lit("row_count"), "member": F.lit(str(number))})
-        seen.append_missing(ids.dropna().distinct().unionByName(rows), ["window_start", "measure", "member"], days)
-
-        counts = (F.expr(f"sum(if(measure = '{name}', amount, 0)) AS {name}") for name in _ACTIVITY_COUNTS)
-        hours = seen.read(days).groupBy(*hour).agg(*counts)
-        activity.replace_partitions(hours.withColumn("window_end", utc.plus_seconds("window_start", utc.HOUR)))
-        tidy_up_periodically(number, days, seen)
+        # Where rows have no identity of their own, it is the batch that is counted once, with all its rows.
+        member = F.coalesce("arrival_id", F.lit(str(number))).alias("member")
+        rows = batch.groupBy(*hour, member).agg(F.lit("row_count").alias("measure"), F.count("*").alias("amount"))
+        members = ids.dropna().distinct().unionByName(rows)
+        gains = first_seen(seen, members, ["window_start", "measure", "member"], days, number).select(
+            *hour,
+            utc.plus_seconds("window_start", utc.HOUR).alias("window_end"),
+            *(F.expr(f"if(measure = '{name}', amount, 0) AS {name}") for name in _ACTIVITY_COUNTS),
+        )
+        with Scratch(lake.spark, "activity") as scratch:
+            activity.add(number, gains, scratch, days)
+        tidy_up_periodically(number, days, seen, activity)
 
     deliveries = landing.select(
         day_of("created_at"),
@@ -75,6 +97,7 @@ def start_hourly_activity(lake: Lake, landing: DataFrame, interval: Interval = L
         "id",
         "author_id",
         has_media().alias("has_media"),
+        "arrival_id" if "arrival_id" in landing.columns else F.lit(None).cast("string").alias("arrival_id"),
     )
     return for_each_batch(deliveries, lake, HOURLY_ACTIVITY.name, interval, handle)
 
@@ -116,22 +139,29 @@ def _posts_per_window(uses: DataFrame) -> DataFrame:
 def start_trending_windows(
     lake: Lake, landing: DataFrame, interval: Interval = LIVE_INTERVAL, hours: int = 6, k: int = 5
 ) -> StreamingQuery:
-    """Keep the ``k`` hashtags with most posts in ``TRENDING_WINDOWS``, for a window of ``hours`` from every hour."""
-    trending, seen = lake.open(TRENDING_WINDOWS), lake.open(_SEEN_HASHTAGS)
+    """Keep the ``k`` hashtags with most posts in ``TRENDING_WINDOWS``, for a window of ``hours`` from every hour.
+
+    Counts only rise, so a window's new leaders are among its old ones and the hashtags that have just gained.
+    """
+    trending, counts, seen = map(lake.open, (TRENDING_WINDOWS, _WINDOW_COUNTS, _SEEN_HASHTAGS))
     reach = math.ceil(hours * utc.HOUR / utc.DAY)
 
     def handle(batch: DataFrame, number: int) -> None:
         days = seen.partitions_of(batch)
         start_days, nearby_days = widened(days, before=reach), widened(days, before=reach, after=reach)
-        seen.append(_unseen_uses(batch, seen.read(nearby_days), hours))
-
-        counts = (
-            _posts_per_window(seen.read(nearby_days))
-            .select("*", utc.plus_seconds("window_start", hours * utc.HOUR).alias("window_end"), day_of("window_start"))
-            .where(F.col(DAY).isin([day for (day,) in start_days]))
-        )
-        trending.replace_partitions(top_per_group(counts, ["window_start"], k, F.desc("post_count"), "hashtag"))
-        tidy_up_periodically(number, days, seen)
+        seen.append(_unseen_uses(batch, seen.read(nearby_days), hours).withColumn("batch", F.lit(number)))
+        gains = _posts_per_window(seen.read(days).where(F.col("batch") == number)).select("*", day_of("window_start"))
+        with Scratch(lake.spark, "trending") as scratch:
+            risen = counts.add(number, gains, scratch, start_days)
+            contenders = (
+                risen.unionByName(trending.before(number, risen, ["window_start"], start_days).select(risen.columns))
+                .groupBy(DAY, "window_start", "hashtag")
+                .agg(F.max("post_count").alias("post_count"))
+                .withColumn("window_end", utc.plus_seconds("window_start", hours * utc.HOUR))
+            )
+            leaders = top_per_group(contenders, ["window_start"], k, F.desc("post_count"), "hashtag")
+            trending.record(number, leaders, start_days)
+        tidy_up_periodically(number, start_days, seen, counts, trending)
 
     uses = landing.select(
         F.explode(distinct_items("hashtags")).alias("hashtag"),
@@ -145,23 +175,27 @@ def start_trending_windows(
 def start_hashtag_sentiment(lake: Lake, landing: DataFrame, interval: Interval = LIVE_INTERVAL) -> StreamingQuery:
     """Score posts with the lake's saved model and keep daily counts per hashtag in ``HASHTAG_SENTIMENT``.
 
-    A post counts once for each of its hashtags, with the text and hashtags of its latest delivery.
+    A post counts once for each of its hashtags, with the text, hashtags and day of its latest delivery. What an
+    earlier delivery added is taken back.
     """
     model = sentiment.load(lake)
     daily, scored = lake.open(HASHTAG_SENTIMENT), lake.open(_SCORED_POSTS)
 
-    def handle(batch: DataFrame, number: int) -> None:
-        days = scored.partitions_of(batch)
-        arrived = latest_by(batch, ["id", DAY], "line_id", "line_id", "hashtags", "text")
-        scored.append_missing(sentiment.score(model, arrived).drop("text"), ["line_id"], days)
-
-        posts = latest_by(scored.read(days), ["id", DAY], "line_id", "hashtags", "predicted")
-        counts = (F.count_if(F.col("predicted") == label).alias(f"{label}_count") for label in sentiment.SENTIMENTS)
-        hashtags = posts.withColumn("hashtag", F.explode("hashtags")).groupBy(DAY, "hashtag").agg(*counts)
-        daily.rewrite(hashtags.withColumn("post_date", F.date_from_unix_date(DAY)), replaced=days)
-        tidy_up_periodically(number, days, scored)
+    def votes(posts: DataFrame, sign: int) -> DataFrame:
+        counts = (f"if(predicted = '{label}', {sign}L, 0L) AS {label}_count" for label in sentiment.SENTIMENTS)
+        return posts.selectExpr("post_date", f"unix_date(post_date) AS {DAY}", "explode(hashtags) AS hashtag", *counts)
 
-    deliveries = landing.select(
-        "id", "line_id", "text", distinct_items("hashtags").alias("hashtags"), day_of("created_at")
-    )
+    def handle(batch: DataFrame, number: int) -> None:
+        arrived = latest_by(batch, ["id"], "line_id", "line_id", "post_date", "hashtags", "text")
+        with Scratch(lake.spark, "sentiment") as scratch:
+            known = scratch.store(scored.before(number, batch, ["id"]))
+            newer = scratch.store(sentiment.score(model, newer_than(arrived, known, "id", "line_id")).drop("text"))
+            gains = votes(newer, +1).union(votes(known.join(newer, "id", "left_semi"), -1))
+            days = daily.log.partitions_of(gains)
+            daily.add(number, gains, scratch, days)
+            scored.record(number, newer)
+        tidy_up_periodically(number, days, scored, daily)
+
+    deliveries = landing.withColumns({"hashtags": distinct_items("hashtags"), "post_date": utc.date_of("created_at")})
+    deliveries = deliveries.select("id", "line_id", "text", "hashtags", "post_date")
     return for_each_batch(deliveries, lake, HASHTAG_SENTIMENT.name, interval, handle)

@@ -1,6 +1,6 @@
 """The five dashboard results. They count dimension rows, so every stored version and hourly snapshot counts."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Window
@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 from feedmill.functions import utc
 from feedmill.functions.posts import MISSING_TEXT, MISSING_TIER
 from feedmill.operators.execution import map_concurrently
-from feedmill.operators.ranking import top
+from feedmill.operators.ranking import top, top_per_group
 from feedmill.operators.reshape import union_by_name
 from feedmill.schemas import BIGINT, INT, TEXT, record
-from feedmill.sources.tables import TableSpec
+from feedmill.sources.tables import Partition, TableSpec
 from feedmill.warehouse.layout import Star, Warehouse
 
 TOP_SIZE = 10
@@ -23,24 +23,23 @@ TWEETS_BY_WEEKDAY = TableSpec("dashboard", "tweets_by_weekday", record(week_day=
 MEDIA_TYPE_COUNTS = TableSpec("dashboard", "media_type_counts", record(media_type=TEXT, count=BIGINT))
 POPULARITY_COUNTS = TableSpec("dashboard", "popularity_counts", record(user_popularity=TEXT, count=BIGINT))
 
+# What each day of the dimensions contributes to each result, so that a refresh counts only the days that changed.
+DAY_COLUMNS = ("year", "month", "day")
+DAILY_VALUES = TableSpec(
+    "dashboard", "daily_values", record(panel=TEXT, label=TEXT, value=BIGINT, year=INT, month=INT, day=INT), DAY_COLUMNS
+)
+
 
-def top_hashtags(tweets: DataFrame, k: int = TOP_SIZE) -> DataFrame:
-    """The most frequent hashtags, case-sensitive, counting every occurrence."""
-    occurrences = tweets.select(F.explode("hashtags_list").alias("hashtag")).where("hashtag IS NOT NULL")
-    return top(occurrences.groupBy("hashtag").count(), k, "count", "hashtag")
+def _hashtag_uses(tweets: DataFrame) -> DataFrame:
+    return tweets.withColumn("hashtag", F.explode("hashtags_list")).where("hashtag IS NOT NULL")
 
 
-def top_users(users: DataFrame, k: int = TOP_SIZE) -> DataFrame:
-    """The usernames with the highest follower count in any snapshot."""
-    named = users.where("username IS NOT NULL")
-    peaks = named.groupBy("username").agg(F.max("followers_count").alias("followers_count"))
-    return top(peaks, k, "followers_count", "username")
+def _named_users(users: DataFrame) -> DataFrame:
+    return users.where("username IS NOT NULL")
 
 
-def tweets_by_weekday(tweets: DataFrame) -> DataFrame:
-    """Tweet rows per day of the week, Monday first."""
-    counts = tweets.groupBy(utc.weekday_number("tweet_date").alias("day_order")).count()
-    return counts.select(utc.weekday_name("day_order").alias("week_day"), "day_order", "count").orderBy("day_order")
+def _with_weekday(tweets: DataFrame) -> DataFrame:
+    return tweets.withColumn("week_day", utc.weekday_name(utc.weekday_number("tweet_date")))
 
 
 def _typed_media(media: DataFrame) -> DataFrame:
@@ -51,14 +50,9 @@ def _tiered_users(users: DataFrame) -> DataFrame:
     return users.where(F.col("user_popularity") != MISSING_TIER)
 
 
-def media_type_counts(media: DataFrame) -> DataFrame:
-    """Media rows per type, without missing types."""
-    return _typed_media(media).groupBy("media_type").count()
-
-
-def popularity_counts(users: DataFrame) -> DataFrame:
-    """User snapshots per stored tier, without missing tiers."""
-    return _tiered_users(users).groupBy("user_popularity").count()
+def _monday_first(counts: DataFrame) -> DataFrame:
+    day_order = F.array_position(F.lit(list(utc.WEEKDAYS)), F.col("week_day")).cast("int").alias("day_order")
+    return counts.select("week_day", day_order, "count").orderBy("day_order")
 
 
 def distinct_counts(media: DataFrame, users: DataFrame) -> DataFrame:
@@ -83,27 +77,63 @@ def distinct_counts(media: DataFrame, users: DataFrame) -> DataFrame:
 
 
 class Panel(NamedTuple):
-    """One chart of the dashboard: its table, the columns it plots and how it is computed."""
+    """One chart: the dimension it reads, how rows get its ``label``, and its ``value``, their count or a maximum."""
 
     name: str
     table: TableSpec
+    dimension: str
+    labelled: Callable[[DataFrame], DataFrame]
     label: str
-    value: str
-    compute: Callable[[Star], DataFrame]
-
-
-PANELS = (
-    Panel("hashtags", TOP_HASHTAGS, "hashtag", "count", lambda star: top_hashtags(star.tweets)),
-    Panel("users", TOP_USERS, "username", "followers_count", lambda star: top_users(star.users)),
-    Panel("weekdays", TWEETS_BY_WEEKDAY, "week_day", "count", lambda star: tweets_by_weekday(star.tweets)),
-    Panel("media", MEDIA_TYPE_COUNTS, "media_type", "count", lambda star: media_type_counts(star.media)),
-    Panel("popularity", POPULARITY_COUNTS, "user_popularity", "count", lambda star: popularity_counts(star.users)),
-)
-
-
-def publish(warehouse: Warehouse, star: Star) -> None:
-    """Recompute the five results from the dimensions and replace their tables."""
-    map_concurrently(warehouse.spark, lambda panel: warehouse[panel.table].replace(panel.compute(star)), PANELS)
+    value: str = "count"
+
+    def tally(self, rows: DataFrame, *by: str) -> DataFrame:
+        """The value of every label, separately for each combination of the ``by`` columns."""
+        value = F.count("*") if self.value == "count" else F.max(self.value)
+        return self.labelled(rows).groupBy(*by, self.label).agg(value.alias(self.value))
+
+    def present(self, tallies: DataFrame) -> DataFrame:
+        """The rows of the chart's table."""
+        if "rank" in self.table.schema.names:
+            return top(tallies, TOP_SIZE, self.value, self.label)
+        return _monday_first(tallies) if self.label == "week_day" else tallies
+
+    def compute(self, rows: DataFrame) -> DataFrame:
+        """The chart over some rows of its dimension."""
+        return self.present(self.tally(rows))
+
+    def daily_values(self, star: Star) -> DataFrame:
+        """Rows for ``DAILY_VALUES``. A maximum that does not lead on its own day cannot lead overall."""
+        tallies = self.tally(getattr(star, self.dimension), *DAY_COLUMNS)
+        if self.value != "count":
+            tallies = top_per_group(tallies, DAY_COLUMNS, TOP_SIZE, F.desc_nulls_last(self.value), self.label)
+        columns = (f"'{self.name}' AS panel", f"{self.label} AS label", f"{self.value} AS value")
+        return tallies.selectExpr(*columns, *DAY_COLUMNS)
+
+    def combine(self, daily_values: DataFrame) -> DataFrame:
+        """The chart over all days of ``DAILY_VALUES``."""
+        own = daily_values.where(F.col("panel") == self.name).groupBy(F.col("label").alias(self.label))
+        return self.present(own.agg((F.sum if self.value == "count" else F.max)("value").alias(self.value)))
+
+
+# Hashtags are case-sensitive and count with every occurrence. Missing media types and tiers are left out.
+HASHTAGS = Panel("hashtags", TOP_HASHTAGS, "tweets", _hashtag_uses, "hashtag")
+USERS = Panel("users", TOP_USERS, "users", _named_users, "username", "followers_count")
+WEEKDAYS = Panel("weekdays", TWEETS_BY_WEEKDAY, "tweets", _with_weekday, "week_day")
+MEDIA = Panel("media", MEDIA_TYPE_COUNTS, "media", _typed_media, "media_type")
+POPULARITY = Panel("popularity", POPULARITY_COUNTS, "users", _tiered_users, "user_popularity")
+PANELS = (HASHTAGS, USERS, WEEKDAYS, MEDIA, POPULARITY)
+
+
+def publish(warehouse: Warehouse, star: Star, days: Collection[Partition] | None = None) -> None:
+    """Recount some ``days``, or all, from their dimension rows in ``star``, and replace the five results."""
+    daily, recounted = warehouse[DAILY_VALUES], union_by_name(panel.daily_values(star) for panel in PANELS)
+    # A plain replacement will do where a stop could lose only the days that are to be recounted anyway.
+    if (stored_days := set(daily.files())) <= set(days or ()):
+        daily.replace(recounted)
+    else:
+        daily.rewrite(recounted, replaced=stored_days if days is None else days)
+    values = daily.read()
+    map_concurrently(warehouse.spark, lambda panel: warehouse[panel.table].replace(panel.combine(values)), PANELS)
 
 
 def published(warehouse: Warehouse) -> DataFrame:

@@ -93,7 +93,7 @@ def new_rows(
     warehouse: Warehouse, dimension: Dimension, landing: DataFrame, hours: Collection[Partition] | None = None
 ) -> DataFrame:
     """What a load of ``landing`` would append. Only the ids of the hours that it touches are read from the table."""
-    return warehouse[dimension.table].missing(dimension.rows(landing).distinct(), [dimension.key], hours)
+    return warehouse[dimension.table].missing(dimension.rows(landing), [dimension.key], hours).distinct()
 
 
 def touched_hours(warehouse: Warehouse, landing: DataFrame) -> list[Partition]:

@@ -1,5 +1,7 @@
 """The four facts. They are built from the stored dimensions, so a rerun repairs whatever a stop left undone."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,7 +24,7 @@ def tweet_engagement(tweets: DataFrame, *carried: str) -> DataFrame:
 
 def new_tweet_engagement(fact: Table, tweets: DataFrame) -> DataFrame:
     """Every distinct version of the tweets that the fact does not know. Known tweets are never updated."""
-    return fact.missing(tweet_engagement(tweets).distinct(), ["tweet_id"])
+    return fact.missing(tweet_engagement(tweets), ["tweet_id"]).distinct()
 
 
 def new_user_activity(fact: Table, users: DataFrame) -> DataFrame:
@@ -49,13 +51,27 @@ def user_tweets(tweets: DataFrame, users: DataFrame, media: DataFrame) -> DataFr
     )
 
 
-def load_facts(warehouse: Warehouse, star: Star) -> None:
-    """Append to the engagement and activity facts, and replace the user-tweet and totals facts."""
+def append_facts(warehouse: Warehouse, star: Star) -> None:
+    """Append the unknown tweets and users among some dimension rows to the engagement and activity facts."""
     engagement, activity = warehouse[layout.FACT_TWEET_ENGAGEMENT], warehouse[layout.FACT_USER_ACTIVITY]
     run_concurrently(
         warehouse.spark,
         lambda: engagement.append(new_tweet_engagement(engagement, star.tweets)),
         lambda: activity.append(new_user_activity(activity, star.users)),
+    )
+
+
+def replace_facts(warehouse: Warehouse, star: Star) -> None:
+    """Replace the user-tweet and totals facts. They need the whole dimensions: a new row can change any old link."""
+    run_concurrently(
+        warehouse.spark,
         lambda: warehouse[layout.FACT_USER_TWEETS].replace(user_tweets(star.tweets, star.users, star.media)),
         lambda: warehouse[layout.FACT_TOTALS].replace(totals(star)),
     )
+
+
+def record_totals(warehouse: Warehouse, current: DataFrame, refreshed_at: datetime) -> None:
+    """Append the ``current`` totals to their history, unless it has a row for that refresh already."""
+    history = warehouse[layout.TOTALS_HISTORY]
+    if history.read().where(F.col("refreshed_at") == refreshed_at).isEmpty():
+        history.append(current.withColumn("refreshed_at", F.lit(refreshed_at)))

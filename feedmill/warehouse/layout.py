@@ -3,12 +3,13 @@
 from collections.abc import Mapping
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from feedmill import schemas
 from feedmill.operators.execution import map_concurrently
-from feedmill.schemas import HOUR_COLUMNS
-from feedmill.sources.lake import Lake
+from feedmill.schemas import HOUR_COLUMNS, TIME, record
+from feedmill.sources.lake import OpenTables
 from feedmill.sources.tables import Table, TableSpec
 
 DIM_TWEET = TableSpec("dimensions", "dim_tweet", schemas.DIM_TWEET, HOUR_COLUMNS)
@@ -17,12 +18,27 @@ DIM_PLACE = TableSpec("dimensions", "dim_place", schemas.DIM_PLACE, HOUR_COLUMNS
 DIM_MEDIA = TableSpec("dimensions", "dim_media", schemas.DIM_MEDIA, HOUR_COLUMNS)
 DIMENSION_TABLES = (DIM_TWEET, DIM_USER, DIM_PLACE, DIM_MEDIA)
 
-FACT_TWEET_ENGAGEMENT = TableSpec("facts", "fact_tweet_engagement", schemas.FACT_TWEET_ENGAGEMENT)
+ID_RANGES = 256
+
+
+def _id_range() -> Column:
+    """A post's id holds its creation time in milliseconds above 22 other bits, so a range of 2^48 spans 19 hours.
+
+    Recent posts therefore fall in few ranges. The numbers are reused in turn, and ids of another form have range 0.
+    """
+    return F.coalesce(F.pmod(F.shiftright(F.col("tweet_id").try_cast("bigint"), 48), F.lit(ID_RANGES)), F.lit(0))
+
+
+FACT_TWEET_ENGAGEMENT = TableSpec(
+    "facts", "fact_tweet_engagement", schemas.FACT_TWEET_ENGAGEMENT, ("id_range",), derived={"id_range": _id_range}
+)
 FACT_USER_ACTIVITY = TableSpec("facts", "fact_user_activity", schemas.FACT_USER_ACTIVITY)
 FACT_USER_TWEETS = TableSpec("facts", "fact_user_tweets", schemas.FACT_USER_TWEETS)
 FACT_TOTALS = TableSpec("facts", "fact_totals", schemas.FACT_TOTALS)
 FACT_TABLES = (FACT_TWEET_ENGAGEMENT, FACT_USER_ACTIVITY, FACT_USER_TWEETS, FACT_TOTALS)
 
+TOTALS_HISTORY = TableSpec("facts", "totals_history", record(record(refreshed_at=TIME), schemas.TOTALS_MEASURES))
+
 
 class Star(NamedTuple):
     """The rows of the four dimensions."""
@@ -33,18 +49,8 @@ class Star(NamedTuple):
     media: DataFrame
 
 
-class Warehouse:
-    """A lake's star schema for the length of one job. Each table is created or recovered on first use."""
-
-    def __init__(self, lake: Lake):
-        self.lake = lake
-        self.spark = lake.spark
-        self._tables: dict[str, Table] = {}
-
-    def __getitem__(self, spec: TableSpec) -> Table:
-        if spec.name not in self._tables:
-            self._tables[spec.name] = self.lake.open(spec)
-        return self._tables[spec.name]
+class Warehouse(OpenTables):
+    """A lake's star schema for the length of one job."""
 
     def create(self) -> list[Table]:
         """Make sure that both databases and all eight tables exist."""

@@ -1,51 +1,85 @@
 """The jobs that take the whole warehouse from landing to dashboard."""
 
-from contextlib import ExitStack
+from collections.abc import Collection, Iterator
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import DataFrame
 
-from feedmill.ingest.landing import PAGE_LANDING, land_pages
-from feedmill.operators.execution import cached, is_small, map_concurrently
+from feedmill.operators.execution import cached, is_small, map_concurrently, run_concurrently
+from feedmill.schemas import HOUR_COLUMNS
+from feedmill.sources.bookmarks import Bookmark
 from feedmill.sources.lake import Lake
+from feedmill.sources.tables import Partition, is_in
 from feedmill.warehouse import dashboard, layout
-from feedmill.warehouse.dimensions import DIMENSIONS, Dimension, load_dimensions, touched_hours
-from feedmill.warehouse.facts import load_facts
+from feedmill.warehouse.dimensions import DIMENSIONS, TWEET, Dimension, load_dimensions, touched_hours
+from feedmill.warehouse.facts import append_facts, replace_facts
 from feedmill.warehouse.layout import Star, Warehouse
 
 # Descriptive columns of the dimensions that no fact and no dashboard result reads.
 _UNREPORTED_COLUMNS = ("tweet_text", "edit_history_ids", "name", "profile_description", "location", "profile_image")
 
 
-def refresh_facts_and_dashboard(warehouse: Warehouse, star: Star) -> None:
-    """Bring the facts and the dashboard in line with the dimensions.
-
-    A large dimension is best scanned by each result for just its columns. A small one costs more to open, hour by
-    hour, than to read, so it is read once.
-    """
+@contextmanager
+def _for_reports(star: Star) -> Iterator[Star]:
+    """A large dimension is best scanned by each result for just its columns; a small one is opened and read once."""
     with ExitStack() as caches:
         narrow = (rows.drop(*_UNREPORTED_COLUMNS) for rows in star)
-        star = Star(*(caches.enter_context(cached(rows)) if is_small(rows) else rows for rows in narrow))
-        map_concurrently(warehouse.spark, lambda step: step(warehouse, star), (load_facts, dashboard.publish))
+        yield Star(*(caches.enter_context(cached(rows)) if is_small(rows) else rows for rows in narrow))
+
+
+def _within(star: Star, periods: Collection[Partition]) -> Star:
+    """The rows of some hours, or of some days. Other partitions are not read."""
+    return Star(*(rows.where(is_in(HOUR_COLUMNS, periods)) for rows in star))
+
+
+def rebuild_reports(warehouse: Warehouse, star: Star) -> None:
+    """Replace the user-tweet and totals facts and the dashboard with what the dimension rows give."""
+    with _for_reports(star) as star:
+        map_concurrently(warehouse.spark, lambda step: step(warehouse, star), (replace_facts, dashboard.publish))
+
+
+def load_facts(warehouse: Warehouse, star: Star) -> None:
+    """Bring all four facts and the dashboard in line with the whole dimensions."""
+    with _for_reports(star) as star:
+        steps = (append_facts, replace_facts, dashboard.publish)
+        map_concurrently(warehouse.spark, lambda step: step(warehouse, star), steps)
+
+
+def follow_dimensions(warehouse: Warehouse) -> None:
+    """Like :func:`load_facts`, for what has changed in the stored dimensions since this last ran to its end.
+
+    The appended facts are fed from the changed hours and the dashboard is recounted for the changed days. If nothing
+    has changed, nothing is read or written.
+    """
+    tables = [warehouse[spec] for spec in layout.DIMENSION_TABLES]
+    bookmark = Bookmark(warehouse.lake, "facts", tables)
+    if bookmark.is_current:
+        return
+    hours = bookmark.changed(*tables)
+    days = {hour[: len(dashboard.DAY_COLUMNS)] for hour in hours}
+    with _for_reports(warehouse.star()) as star:
+        run_concurrently(
+            warehouse.spark,
+            lambda: append_facts(warehouse, _within(star, hours)),
+            lambda: replace_facts(warehouse, star),
+            lambda: dashboard.publish(warehouse, _within(star, days), days),
+        )
+    bookmark.save()
 
 
 def refresh(warehouse: Warehouse, landing: DataFrame) -> None:
     """Load the dimensions from landing rows, then the facts and the dashboard. Safe to repeat at any point."""
     load_dimensions(warehouse, landing)
-    refresh_facts_and_dashboard(warehouse, warehouse.star())
-
-
-def refresh_from_pages(warehouse: Warehouse, responses: DataFrame) -> None:
-    """The whole product in one run: land the posts of raw search responses, then refresh from what has landed."""
-    land_pages(warehouse.lake, responses)
-    refresh(warehouse, warehouse.lake.table(PAGE_LANDING).read())
+    follow_dimensions(warehouse)
 
 
 def merge_small_files(warehouse: Warehouse, landing: DataFrame) -> None:
     """Merge the files that refreshes leave in the appended facts and in the dimension hours of ``landing``."""
     hours = touched_hours(warehouse, landing)
     map_concurrently(warehouse.spark, lambda spec: warehouse[spec].merge_small_files(hours), layout.DIMENSION_TABLES)
-    for spec in (layout.FACT_TWEET_ENGAGEMENT, layout.FACT_USER_ACTIVITY):
-        warehouse[spec].merge_small_files()
+    engagement = warehouse[layout.FACT_TWEET_ENGAGEMENT]
+    engagement.merge_small_files(engagement.partitions_of(TWEET.rows(landing)))
+    warehouse[layout.FACT_USER_ACTIVITY].merge_small_files()
 
 
 def rebuild_dimensions(lake: Lake, landing: DataFrame) -> Warehouse:

@@ -19,13 +19,14 @@ def _latest(deliveries: DataFrame) -> DataFrame:
 def merge_engagement(warehouse: Warehouse, landing: DataFrame) -> DataFrame:
     """Give every landed post exactly one engagement row, with its latest counters.
 
-    Returns the ``tweet_id`` of each merged post with its ``action``, ``updated`` or ``inserted``.
+    Only the id ranges that hold a landed post are read and written. Returns the ``tweet_id`` of each merged post with
+    its ``action``, ``updated`` or ``inserted``.
     """
     fact = warehouse[layout.FACT_TWEET_ENGAGEMENT]
-    stored = fact.read()
+    deliveries = tweet_engagement(TWEET.rows(landing, "line_id"), "line_id")
+    stored = fact.read(fact.partitions_of(deliveries))
     known = stored.selectExpr("tweet_id", "'updated' AS action").distinct()
-    posts = _latest(tweet_engagement(TWEET.rows(landing, "line_id"), "line_id"))
-    changes = materialize(posts.join(known, "tweet_id", "left").fillna({"action": "inserted"}))
+    changes = materialize(_latest(deliveries).join(known, "tweet_id", "left").fillna({"action": "inserted"}))
     fact.rewrite(stored.join(changes, "tweet_id", "left_anti").unionByName(changes.drop("action")))
     return changes.select("tweet_id", "action")
 

@@ -9,6 +9,9 @@ from feedmill.sources.lake import Lake
 from tests.support.awkward import awkward_tables
 from tests.support.rows import write_dataset
 
+# Without its native library, Hadoop starts a process for every file that it creates.
+SHORT_JOB_OPTIONS = "-Djdk.lang.Process.launchMechanism=VFORK -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -16,6 +19,7 @@ def spark(tmp_path_factory):
     session = (
         SparkSession.builder.master("local[*]")
         .config("spark.driver.memory", "6g")
+        .config("spark.driver.extraJavaOptions", SHORT_JOB_OPTIONS)
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.shuffle.partitions", "8")

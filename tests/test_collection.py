@@ -1,17 +1,21 @@
 """Searching the archive and enriching the posts of search responses."""
 
+import uuid
 from datetime import timedelta, timezone
 
 from feedmill import schemas
 from feedmill.ingest import landing, lines, pages, search
-from feedmill.sources.line_files import read_line_files, with_line_ids
+from feedmill.ingest.line_ids import with_line_ids
+from feedmill.sources.line_files import read_line_files
+from feedmill.sources.scratch import Scratch, materialize
 from tests.support.results import tuples, values
 from tests.support.rows import at, frame, post, response, responses
 
 
 def enriched(lake, rows, *columns):
-    with pages.collected(lake, responses(lake.spark, *rows)) as posts:
-        return tuples(posts, *columns)
+    output = (lake.root / uuid.uuid4().hex).path
+    pages.collect_to_lines(lake, responses(lake.spark, *rows), output)
+    return tuples(lake.spark.read.json(output, schema=pages.COLLECTED_LINE), *columns)
 
 
 def test_search_parameters(spark):
@@ -63,12 +67,14 @@ def test_batches_number_the_usable_pages_of_each_run_and_bad_pages_are_set_aside
 def test_written_lines_land_exactly_as_their_pages_do(spark, lake, tmp_path, awkward_dir):
     stored = spark.read.parquet(f"{awkward_dir}/search_pages.parquet")
     pages.collect_to_lines(lake, stored, str(tmp_path / "lines"))
-    parsed = lines.parse_lines(with_line_ids(read_line_files(spark.read, str(tmp_path / "lines"))))
+    with Scratch(spark, "test") as scratch:
+        written = with_line_ids(lake, read_line_files(spark.read, str(tmp_path / "lines")), scratch)
+        parsed = materialize(lines.parse_lines(written))
     for _ in range(2):
-        landing.land_pages(lake, stored)
+        landing.Intake(lake).land_pages(stored)
 
     columns = schemas.LANDING_FIELDS.names
     from_lines = tuples(lines.accepted(parsed), *columns)
     assert len(from_lines) > 30
-    assert from_lines == tuples(lake.table(landing.PAGE_LANDING).read(), *columns)
+    assert from_lines == tuples(lake.table(landing.LANDING).read(), *columns)
     assert values(lines.rejected(parsed), "value") == values(lake.table(landing.PAGE_QUARANTINE).read(), "value")

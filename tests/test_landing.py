@@ -6,12 +6,14 @@ import pytest
 
 from feedmill.ingest import landing
 from feedmill.ingest.compaction import compact
+from feedmill.ingest.line_ids import with_line_ids
 from feedmill.plans import sql
 from feedmill.plans.ingest import compact_landing
-from feedmill.sources.line_files import read_line_files, with_line_ids
+from feedmill.sources.line_files import read_line_files
+from feedmill.sources.scratch import Scratch
 from feedmill.sources.tables import Table
 from tests.support import rows
-from tests.support.results import assert_matches_sql, data_files, settings, tuples, values
+from tests.support.results import assert_matches_sql, data_files, plan_of, settings, tuples, values
 from tests.support.rows import at, delivery, feed, post
 
 
@@ -37,7 +39,6 @@ def test_only_batches_above_the_mark_land_and_only_once(spark, lake):
 
     assert values(lake.table(landing.LANDING).read(), "id") == ["a", "b"]
     assert values(lake.table(landing.QUARANTINE).read(), "value") == ["error"]
-    assert landing.last_line_id(lake) == 6
 
 
 def test_a_run_that_stopped_halfway_through_its_append_is_completed(spark, lake, monkeypatch):
@@ -56,6 +57,13 @@ def test_a_run_that_stopped_halfway_through_its_append_is_completed(spark, lake,
     assert values(lake.table(landing.LANDING).read(), "id") == ["a", "b"]
 
 
+def test_the_mark_follows_other_writers(spark, lake):
+    landing.land_new_batches(lake, feed(spark, post("a", batch_id=1)))
+    append(lake.open(landing.LANDING), delivery(2, "b", batch_id=2))
+    assert landing.land_new_batches(lake, feed(spark, post("b", batch_id=2), first_id=2)) == 2
+    assert values(lake.table(landing.LANDING).read(), "id") == ["a", "b"]
+
+
 def test_a_snapshot_resets_the_mark(spark, lake):
     landing.land_new_batches(lake, feed(spark, post("a", batch_id=9)))
     landing.land_snapshot(lake, feed(spark, post("b", batch_id=2)))
@@ -109,12 +117,33 @@ def test_daily_appends_compact_to_one_file_per_hour(spark, awkward_dir):
     assert_matches_sql(compact_landing(spark, awkward_dir), awkward_dir, expected)
 
 
-def test_lines_of_text_files_are_numbered_in_order_of_arrival(spark, tmp_path):
-    (tmp_path / "b.jsonl").write_text("".join(f"older {number}\n" for number in range(3000)))
-    (tmp_path / "a.jsonl").write_bytes(b"same\n\nsame\ncarriage\rreturn")
-    os.utime(tmp_path / "b.jsonl", (1_000_000, 1_000_000))
+def test_compaction_shuffles_its_rows_once(lake, monkeypatch):
+    def note_plan(_table, rows, arrange):
+        plans.append(plan_of(arrange(rows)))
+
+    table, plans = lake.open(landing.LANDING), []
+    append(table, *[delivery(1, "a"), delivery(2, "next day", "2024-01-06 10:00")] * 2)
+    monkeypatch.setattr(Table, "rewrite", note_plan)
+    compact(table)
+    assert [plan.count(") Exchange") for plan in plans] == [1, 1]
+
+
+def test_lines_of_text_files_keep_their_ids_however_the_files_are_cut(spark, lake, tmp_path):
+    def numbered(block_bytes: int) -> list[tuple]:
+        with Scratch(spark, "test") as scratch:
+            with settings(spark, {"spark.sql.files.maxPartitionBytes": str(block_bytes)}):
+                lines = with_line_ids(lake, read_line_files(spark.read, str(folder)), scratch)
+            return tuples(lines, "line_id", "value")
+
+    (folder := tmp_path / "feed").mkdir()
+    (folder / "b.jsonl").write_text("".join(f"older {number}\n" for number in range(3000)))
+    (folder / "a.jsonl").write_bytes(b"same\n\nsame\ncarriage\rreturn")
+    os.utime(folder / "b.jsonl", (1_000_000, 1_000_000))
+    os.utime(folder / "a.jsonl", (1_000_001, 1_000_001))
 
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "4096"}):
-        numbered = tuples(with_line_ids(read_line_files(spark.read, str(tmp_path)), after=10), "line_id", "value")
+    first = numbered(4096)
     expected = [f"older {number}" for number in range(3000)] + ["same", "", "same", "carriage\rreturn"]
-    assert numbered == list(enumerate(expected, start=11))
+    assert first == list(enumerate(expected, start=first[0][0]))
+    (folder / "0.jsonl").write_text("found late")
+    os.utime(folder / "0.jsonl", (999_999, 999_999))
+    assert numbered(10_000) == [*first, (first[-1][0] + 1, "found late")]

@@ -8,6 +8,7 @@ from itertools import combinations, groupby
 import pytest
 from pyspark.sql import functions as F
 
+from feedmill.operators import joins
 from feedmill.operators.joins import left_join_listed, skew_join
 from feedmill.operators.medians import middle_values
 from feedmill.operators.pairs import frequent_pairs
@@ -99,3 +100,15 @@ def test_flattening_and_conforming(spark):
     conformed = conform(flatten(nested), record(absent=TEXT, a_b_c=BIGINT))
     assert conformed.dtypes == [("absent", "string"), ("a_b_c", "bigint")]
     assert tuples(conformed) == [(None, None), (None, 1)]
+
+
+@pytest.mark.parametrize("heavy_keys", [0, 2, 1000])
+def test_a_lookup_join_matches_heavy_and_light_keys_alike_and_spreads_the_heavy(spark, monkeypatch, heavy_keys):
+    monkeypatch.setattr(joins, "HEAVY_KEYS", heavy_keys)
+    rows = spark.range(4000, numPartitions=8).selectExpr("id", "if(id % 2 = 0, NULL, id % 100) AS key")
+    lookup = rows.where("key IS DISTINCT FROM 1").groupBy("key").count()
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}):
+        found = tuples(joins.lookup_join(rows, lookup, "key", "count").selectExpr("*", "spark_partition_id()"))
+    assert [count for _, _, count, _ in found] == [{None: 2000, 1: None}.get(key, 40) for _, key, _, _ in found]
+    assert len(found) == 4000
+    assert (len({task for _, key, _, task in found if key is None}) > 1) == (heavy_keys > 0)

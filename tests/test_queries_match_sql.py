@@ -1,9 +1,10 @@
 """Every query that has a DuckDB statement returns exactly what the statement does."""
 
-from concurrent.futures import Future, ThreadPoolExecutor
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
+from feedmill.operators import execution
 from feedmill.plans import sql
 from feedmill.plans.registry import ready_made_queries
 from tests.support.results import assert_matches_sql
@@ -11,21 +12,25 @@ from tests.support.results import assert_matches_sql
 QUERIES = ready_made_queries()
 
 
-@pytest.fixture(scope="module")
+@pytest.fixture(scope="module", params=["awkward_dir", "empty_dir", "tiny_dir"])
 def comparisons(spark, request):
-    """The selected comparisons by dataset and query. Small jobs leave most cores idle, so several run at once."""
+    """The selected comparisons on one dataset. Small jobs leave most cores idle, so several run at once.
 
-    def compare(name: str, data_dir: str) -> None:
+    The realistic dataset is planned as a large input would be.
+    """
+    data_dir = request.getfixturevalue(request.param)
+
+    def compare(name: str) -> None:
         assert_matches_sql(QUERIES[name](spark, data_dir), data_dir, sql.statement(name))
 
-    pool = ThreadPoolExecutor(max_workers=5)
-    running: dict[tuple[str, str], Future] = {}
-    for item in request.session.items:
-        if "comparisons" in item.fixturenames:
-            dataset, name = item.callspec.params["dataset"], item.callspec.params["name"]
-            running[dataset, name] = pool.submit(compare, name, request.getfixturevalue(dataset))
-    yield running
-    pool.shutdown(cancel_futures=True)
+    selected = (item.callspec.params for item in request.session.items if "comparisons" in item.fixturenames)
+    names = [params["name"] for params in selected if params["comparisons"] == request.param]
+    with pytest.MonkeyPatch.context() as patch:
+        if request.param == "tiny_dir":
+            patch.setattr(execution, "SMALL_INPUT_BYTES", 0)
+        pool = ThreadPoolExecutor(max_workers=5)
+        yield {name: pool.submit(compare, name) for name in names}
+        pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", sorted(QUERIES.keys() - sql.names()))
@@ -34,6 +39,5 @@ def test_queries_without_a_statement_return_nothing_for_empty_tables(spark, empt
 
 
 @pytest.mark.parametrize("name", sql.names())
-@pytest.mark.parametrize("dataset", ["awkward_dir", "empty_dir", "tiny_dir"])
-def test_query_matches_its_statement(comparisons, dataset, name):
-    comparisons[dataset, name].result()
+def test_query_matches_its_statement(comparisons, name):
+    comparisons[name].result()

@@ -8,7 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from feedmill.operators import execution
-from feedmill.schemas import INT, TEXT, record
+from feedmill.schemas import BIGINT, INT, TEXT, record
+from feedmill.sources import lake as lakes
 from feedmill.sources.lake import Lake
 from feedmill.sources.scratch import Scratch, shared_root
 from feedmill.sources.tables import Table, TableSpec
@@ -117,6 +118,33 @@ def test_truncating_keeps_the_definition_and_dropping_keeps_the_files(spark, lak
     assert lake.open(NOTES).read_registered().isEmpty()
 
 
+@pytest.mark.parametrize("partition_by", [(), ("day",)])
+def test_a_keyed_table_adds_each_batch_once_also_after_folding(spark, lake, partition_by):
+    schema = record(id=TEXT, amount=BIGINT, **dict.fromkeys(partition_by, INT))
+    counts = lake.open(TableSpec("things", "counts", schema, partition_by, key=("id",)))
+
+    def add(batch: int, **gains: int) -> None:
+        rows = table_of(spark, "id string, amount long", gains.items()).withColumn("day", F.lit(1))
+        with Scratch(spark, "test") as scratch:
+            counts.add(batch, rows, scratch)
+
+    add(0, a=1, b=2, c=3)
+    add(1, a=1, b=-2)
+    add(2, a=1, c=-3)
+    counts.fold(2, [(1,)])
+    add(2, a=1, c=-3)
+    assert tuples(counts.read_registered(), "id", "amount") == [("a", 3)]
+    assert (counts.log.read().count(), len(data_files(counts.log))) == (4, 1)
+
+
+def test_sandbox_databases_are_dropped(spark, monkeypatch):
+    monkeypatch.setattr(lakes, "_sandboxes", [])
+    sandbox = Lake.sandbox(spark)
+    sandbox.open(NOTES)
+    lakes.drop_sandboxes()
+    assert not spark.catalog.databaseExists(f"{sandbox.name}_things")
+
+
 def test_a_lake_may_lie_at_an_awkward_path(spark, tmp_path):
     table = Lake(spark, str(tmp_path / "it's a lake=1"), "awkward_path").open(NOTES)
     table.append(notes(spark, ("a", "one", 1)))

@@ -12,6 +12,7 @@ from pyspark.errors import StreamingQueryException
 
 from feedmill import schemas
 from feedmill.ingest import landing, pages
+from feedmill.ingest.compaction import compact
 from feedmill.learning import sentiment
 from feedmill.plans import sql
 from feedmill.plans.streaming import stream_hashtag_sentiment, stream_refresh_star_schema
@@ -19,6 +20,7 @@ from feedmill.sources.line_files import read_line_files
 from feedmill.streaming import authors, dashboard, intake, posts, refresh, runner, windows
 from feedmill.streaming.runner import UNTIL_CAUGHT_UP, run
 from feedmill.warehouse import layout
+from tests.support import rows as made_up
 from tests.support.awkward import awkward_tables
 from tests.support.results import assert_matches_sql, data_files, fetch, tuples, values
 from tests.support.rows import arrow_table, delivery, feed_rows, post, response, table_of
@@ -73,7 +75,7 @@ def test_live_tables_survive_shuffled_arrival_and_a_repeated_batch(lake, tmp_pat
     job.repeat_last_batch()
     job.deliver(*last_year)
 
-    kept = lake.table(output).read_registered().drop(*output.partition_by, "generation")
+    kept = lake.table(output).read_registered().drop(*output.partition_by)
     assert_matches_sql(kept, awkward_dir, sql.statement(name))
 
 
@@ -105,13 +107,52 @@ def test_streams_merge_their_small_files_from_time_to_time(lake, tmp_path, monke
 def test_old_and_repeated_profiles_touch_no_file(lake, tmp_path):
     job, table = Rehearsal(lake, tmp_path, authors.start_current_profiles), lake.table(authors.CURRENT_PROFILES)
     job.deliver(delivery(5, "a", user_id="u"))
-    files = data_files(table)
+    files = data_files(table.log)
     job.repeat_last_batch()
     job.deliver(delivery(4, "b", user_id="u", user_name="older"))
-    assert data_files(table) == files
+    assert data_files(table.log) == files
     assert tuples(table.read(), "user_id", "line_id", "name") == [("u", 5, None)]
 
 
+@pytest.mark.parametrize(
+    "start",
+    [
+        authors.start_current_profiles,
+        authors.start_author_sessions,
+        dashboard.start_live_dashboard,
+        windows.start_hourly_activity,
+        windows.start_trending_windows,
+    ],
+)
+def test_a_late_row_writes_only_the_few_rows_that_it_changes(lake, tmp_path, start):
+    def posted(number: int) -> dict:
+        name, created = f"n{number}", f"2024-01-0{1 + number % 2} {number // 2 % 24:02}:00"
+        return delivery(number, name, created, author_id=name, user_id=name, hashtags=[f"#{name}"])
+
+    def live_files() -> set[Path]:
+        return set((tmp_path / "lake" / "live").rglob("*.parquet"))
+
+    job = Rehearsal(lake, tmp_path, start)
+    job.deliver(*map(posted, range(2000)))
+    before = live_files()
+    job.deliver(posted(2000))
+    most = 5 if start is windows.start_hourly_activity else 40
+    assert 0 < sum(pq.read_metadata(file).num_rows for file in live_files() - before) <= most
+
+
+def test_compaction_between_two_runs_changes_no_live_count(spark, lake):
+    def row_counts() -> list[int]:
+        run(windows.start_hourly_activity(lake, refresh.landing_stream(lake), UNTIL_CAUGHT_UP))
+        return values(lake.table(windows.HOURLY_ACTIVITY).read(), "row_count")
+
+    for number in (1, 2):
+        landing.Intake(lake).land(made_up.landing(spark, delivery(number, "a")))
+    assert row_counts() == [2]
+    landing.Intake(lake).land(made_up.landing(spark, delivery(3, "a")))
+    assert values(compact(lake.open(landing.LANDING)), "files_after") == [1]
+    assert row_counts() == [3]
+
+
 def test_a_late_post_joins_two_sessions_across_midnight(lake, tmp_path):
     def sessions():
         return tuples(lake.table(authors.AUTHOR_SESSIONS).read(), "session_start", "session_end", "post_count")
@@ -140,6 +181,22 @@ def test_raw_lines_are_kept_once_and_unchanged(lake, tmp_path):
     assert tuples(kept) == [(1, " {cut"), (2, ""), (3, ""), (4, "a\r\nb")]
 
 
+def test_raw_lines_of_text_files_get_ids_and_land_once(spark, lake, tmp_path):
+    job = Rehearsal(lake, tmp_path, intake.start_raw_lines)
+    job.stream = read_line_files(spark.readStream, str(job.inbox))
+    (line,) = feed_rows([post("a")])
+    (job.inbox / "lines").write_text(f"{line['value']}\nerror\n{line['value']}\n")
+    job.catch_up()
+    job.repeat_last_batch()
+    raw = lake.table(landing.RAW_LINES)
+    for _ in range(2):
+        landing.land_raw_lines(lake, raw)
+    first, second, third = values(raw.read(), "line_id")
+    assert first < second < third
+    assert values(lake.table(landing.LANDING).read(), "line_id") == [first, third]
+    assert values(lake.table(landing.QUARANTINE).read(), "line_id") == [second]
+
+
 def test_every_line_lands_or_is_quarantined_exactly_once(lake, tmp_path):
     job = Rehearsal(lake, tmp_path, intake.start_landing, schemas.FEED_LINES)
     job.deliver(*feed_rows([post("a"), "error"]))
@@ -169,7 +226,7 @@ def test_pages_land_and_faults_are_set_aside_exactly_once(lake, tmp_path):
     faulty = [response(3, "<html>"), response(4, None, status_code=None)]
     job.deliver(response(2, {"data": [post(None), post("a")]}), *faulty)
     job.repeat_last_batch()
-    landed = lake.table(landing.PAGE_LANDING).read()
+    landed = pages.with_origin(lake, lake.table(landing.LANDING).read())
     assert tuples(landed, "page_id", "position", "batch_id", "hashtags") == [(1, 0, 1, ["#x"]), (2, 1, 2, [])]
     assert tuples(lake.table(landing.PAGE_QUARANTINE).read(), "page_id", "position", "reason") == [(2, 0, "missing_id")]
     assert tuples(lake.table(pages.REJECTED_PAGES).read(), "page_id", "state") == [(3, "unreadable"), (4, "failed")]
@@ -207,15 +264,21 @@ def test_hashtag_sentiment_follows_each_posts_latest_delivery(spark, lake, tmp_p
         delivery(2, "a", text="good", hashtags=["#x", "#x"]),
         delivery(3, "b", text="good", hashtags=["#x"]),
         delivery(4, "c", "2024-01-01 00:00", text="good", hashtags=["#withdrawn"]),
+        delivery(7, "moved", "2024-01-05 23:59", text="good", hashtags=["#x"]),
     )
     job.deliver(
         delivery(1, "a", text="bad", hashtags=["#x"]),
         delivery(5, "b", text="bad", hashtags=["#x", "#y"]),
         delivery(6, "c", "2024-01-01 00:00"),
+        delivery(8, "moved", "2024-01-06 00:01", text="bad", hashtags=["#x"]),
     )
     job.repeat_last_batch()
     counts = lake.table(windows.HASHTAG_SENTIMENT).read().drop("epoch_day")
-    assert tuples(counts) == [(date(2024, 1, 5), "#x", 1, 0, 1), (date(2024, 1, 5), "#y", 0, 0, 1)]
+    assert tuples(counts) == [
+        (date(2024, 1, 5), "#x", 1, 0, 1),
+        (date(2024, 1, 5), "#y", 0, 0, 1),
+        (date(2024, 1, 6), "#x", 0, 0, 1),
+    ]
 
 
 def test_hashtag_sentiment_counts_every_post_once(spark, sample_dir):

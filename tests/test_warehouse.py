@@ -5,7 +5,7 @@ import pytest
 from feedmill.ingest import lines
 from feedmill.operators.execution import cached
 from feedmill.sources.lake import Lake
-from feedmill.warehouse import dashboard, dimensions, exports, history, layout, refresh, upserts
+from feedmill.warehouse import dashboard, dimensions, exports, facts, history, layout, refresh, upserts
 from feedmill.warehouse.layout import Warehouse
 from feedmill.warehouse.totals import totals
 from tests.support.results import data_files, tuples, values
@@ -111,6 +111,40 @@ def test_a_refresh_completes_what_a_stop_between_tables_left_undone(warehouse, l
     assert [len(rows) for rows in contents(warehouse).values()] == [6, 4, 2, 4, 6, 4, 5, 1]
 
 
+def test_a_refresh_works_only_on_what_has_changed(spark, warehouse, landed, tmp_path, monkeypatch):
+    def note_and_append(target, star):
+        fed.append((values(star.tweets, "tweet_id"), values(star.users, "user_id")))
+        facts.append_facts(target, star)
+
+    refresh.refresh(warehouse, landed)
+    files, fed = set(tmp_path.rglob("*.parquet")), []
+    monkeypatch.setattr(refresh, "append_facts", note_and_append)
+    refresh.refresh(Warehouse(warehouse.lake), landed)
+    assert set(tmp_path.rglob("*.parquet")) == files
+
+    daily_files = data_files(warehouse[dashboard.DAILY_VALUES])
+    refresh.refresh(warehouse, landing(spark, delivery(9, "p9", "2024-01-05 18:00", user_id="u7", hashtags=["#AI"])))
+    assert fed == [(["p9"], ["u7"])]
+    assert len(daily_files - data_files(warehouse[dashboard.DAILY_VALUES])) == 1
+    assert panels(warehouse)["hashtags"] == {"#AI": 6, "#ai": 2, "#5G": 1, "#café": 1}
+
+
+def test_facts_that_lag_catch_up_without_new_rows(spark, warehouse, landed):
+    refresh.refresh(warehouse, landed.where("batch_id = 1"))
+    dimensions.load_dimensions(warehouse, landed)
+    refresh.refresh(Warehouse(warehouse.lake), landing(spark))
+    assert values(warehouse[layout.FACT_TWEET_ENGAGEMENT].read(), "tweet_id") == ["p1", "p2", "p3", "p4", "p5"]
+
+
+def test_a_merge_rewrites_only_the_id_ranges_of_its_posts(spark, warehouse):
+    fact = warehouse[layout.FACT_TWEET_ENGAGEMENT]
+    fact.append(spark.range(1000).selectExpr("string(shiftleft(id % 10, 48) + id) AS tweet_id").to(fact.spec.schema))
+    files = data_files(fact)
+    upserts.merge_engagement(warehouse, landing(spark, delivery(1, "10", public_metrics_like_count=3)))
+    assert (len(files), len(files - data_files(fact))) == (10, 1)
+    assert tuples(fact.read_registered().groupBy("like_count").count()) == [(None, 999), (3, 1)]
+
+
 def test_a_second_load_of_a_dimension_returns_no_rows(warehouse, landed):
     assert [dimensions.load_dimension(warehouse, dimensions.USER, landed).count() for _ in range(2)] == [4, 0]
 
