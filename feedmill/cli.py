@@ -13,17 +13,26 @@ from pyspark.sql.streaming import DataStreamReader
 
 from feedmill import schemas
 from feedmill.ingest import compaction, landing, pages, search
+from feedmill.ingest.line_ids import with_line_ids
 from feedmill.learning import sentiment
 from feedmill.operators.reshape import union_by_name
+from feedmill.plans.inputs import EXPORTS, stored
 from feedmill.plans.registry import ready_made_queries
 from feedmill.session import start_session
 from feedmill.sources.lake import Lake
-from feedmill.sources.line_files import read_line_files, with_line_ids
+from feedmill.sources.line_files import read_line_files
+from feedmill.sources.scratch import Scratch
 from feedmill.streaming import authors, intake, posts, windows
 from feedmill.streaming.dashboard import start_live_dashboard
-from feedmill.streaming.refresh import landing_stream, run_cycles, start_refresh
+from feedmill.streaming.refresh import (
+    landing_stream,
+    refresh_from_arrivals,
+    refresh_from_pages,
+    run_cycles,
+    start_refresh,
+)
 from feedmill.streaming.runner import UNTIL_CAUGHT_UP, run
-from feedmill.warehouse import audit, dashboard, dimensions, history, layout, refresh, upserts
+from feedmill.warehouse import audit, dashboard, dimensions, facts, history, layout, legacy, refresh, retention, upserts
 from feedmill.warehouse.layout import Warehouse
 
 SHOWN_ROWS = 100
@@ -57,7 +66,13 @@ OPTIONS = {
     "labels": {"help": "Parquet location of hand labels"},
     "output": {"help": "folder to create for the result"},
     "as_of": {"type": _moment, "help": "end of the search period, UTC unless it has an offset"},
-    "cutoff": {"type": _moment, "help": "learn from posts created before this moment"},
+    "cutoff": {"type": _moment, "help": "the job takes the posts created before this moment"},
+    "start": {"type": _moment, "help": "first moment of arrival to take; the earliest if omitted"},
+    "end": {"type": _moment, "help": "moment of arrival to stop before; none if omitted"},
+    "raw_lake": {"help": "root folder of another lake to take the raw table from"},
+    "history_at": {"type": _moment, "help": "also keep the totals in their history, once, under this scheduled time"},
+    "users": {"help": "Parquet location of further user_id values to erase"},
+    "exports": {"help": "folder with stored_tweets.parquet and the other exported tables"},
     "keywords": {"nargs": "+", "help": "words to search for"},
     "language": {"help": "language code that posts must have"},
     "days": {"type": int, "help": "length of the search period"},
@@ -106,6 +121,12 @@ def _run_stream(start: Callable, lake: Lake, rows: DataFrame, interval: str | No
         run(start(lake, rows, **timing))
 
 
+def _schedule(pause: float, cycles: int | None) -> Iterator[int]:
+    for cycle in itertools.islice(itertools.count(), cycles):
+        time.sleep(pause if cycle else 0)
+        yield cycle
+
+
 @job
 def search_archive(
     lake: Lake,
@@ -130,14 +151,24 @@ def collect(lake: Lake, responses: str, output: str) -> None:
 @job
 def land_snapshot(lake: Lake, feed: str, feed_format: str = "text") -> None:
     """Replace the landing table and the quarantine with the lines of a feed."""
-    landing.land_snapshot(lake, with_line_ids(_feed(lake.spark.read, feed, feed_format)))
+    with Scratch(lake.spark, "lines") as scratch:
+        landing.land_snapshot(lake, with_line_ids(lake, _feed(lake.spark.read, feed, feed_format), scratch))
 
 
 @job
 def land_new_batches(lake: Lake, feed: str, feed_format: str = "text") -> None:
     """Append the batches above the highest one landed."""
-    after = landing.last_line_id(lake) if feed_format == "text" else 0
-    landing.land_new_batches(lake, with_line_ids(_feed(lake.spark.read, feed, feed_format), after))
+    with Scratch(lake.spark, "lines") as scratch:
+        landing.land_new_batches(lake, with_line_ids(lake, _feed(lake.spark.read, feed, feed_format), scratch))
+
+
+@job
+def land_raw(
+    lake: Lake, start: datetime | None = None, end: datetime | None = None, raw_lake: str | None = None
+) -> None:
+    """Land the lines of the raw table, or of a period of it, that have not landed yet."""
+    source = Lake(lake.spark, raw_lake) if raw_lake else lake
+    landing.land_raw_lines(lake, source.table(landing.RAW_LINES), start, end)
 
 
 @job
@@ -168,14 +199,19 @@ def load_dimensions(lake: Lake, landed: str | None = None) -> None:
 def load_facts(lake: Lake) -> None:
     """Maintain the four facts and publish the dashboard results."""
     warehouse = Warehouse(lake)
-    refresh.refresh_facts_and_dashboard(warehouse, warehouse.star())
+    refresh.load_facts(warehouse, warehouse.star())
 
 
 @job
-def refresh_warehouse(lake: Lake, landed: str | None = None) -> DataFrame:
-    """Load dimensions, facts and dashboard results; the job for a scheduler to call."""
+def refresh_warehouse(lake: Lake, landed: str | None = None, history_at: datetime | None = None) -> DataFrame:
+    """Load dimensions, facts and dashboard results with what has landed since; the job for a scheduler to call."""
     warehouse = Warehouse(lake)
-    refresh.refresh(warehouse, _landed(lake, landed))
+    if landed is None:
+        refresh_from_arrivals(warehouse)
+    else:
+        refresh.refresh(warehouse, _landed(lake, landed))
+    if history_at:
+        facts.record_totals(warehouse, warehouse[layout.FACT_TOTALS].read(), history_at)
     return dashboard.published(warehouse)
 
 
@@ -183,7 +219,7 @@ def refresh_warehouse(lake: Lake, landed: str | None = None) -> DataFrame:
 def pages_to_dashboard(lake: Lake, responses: str) -> DataFrame:
     """Take search responses all the way to the dashboard."""
     warehouse = Warehouse(lake)
-    refresh.refresh_from_pages(warehouse, _responses(lake.spark.read, responses))
+    refresh_from_pages(warehouse, _responses(lake.spark.read, responses))
     return dashboard.published(warehouse)
 
 
@@ -213,6 +249,26 @@ def profile_history(lake: Lake, landed: str | None = None) -> None:
     history.write_profile_history(Warehouse(lake), _landed(lake, landed))
 
 
+@job
+def archive_hours(lake: Lake, cutoff: datetime) -> None:
+    """Move the hours before the cutoff, and the facts about them alone, to the archive tables."""
+    retention.archive_hours_before(Warehouse(lake), cutoff)
+
+
+@job
+def erase_accounts(lake: Lake, users: str | None = None) -> None:
+    """Erase the accounts that were seen as protected, and any others given, with their posts and attachments."""
+    warehouse = Warehouse(lake)
+    requested = [lake.spark.read.schema("user_id string").parquet(users)] if users else []
+    retention.erase_users(warehouse, union_by_name([retention.protected_users(warehouse), *requested]))
+
+
+@job
+def take_over(lake: Lake, exports: str) -> DataFrame:
+    """Fill the warehouse with the cleaned tables of an older one, which stay as they are."""
+    return legacy.take_over(Warehouse(lake), {table: stored(lake.spark, exports, table) for table in EXPORTS})
+
+
 @job
 def check_integrity(lake: Lake) -> DataFrame:
     """Show dangling, unused and repeated ids in the star schema."""
@@ -272,14 +328,18 @@ def stream_landed(
 @job
 def alternate(lake: Lake, feed: str, feed_format: str = "text", pause: float = 300, cycles: int | None = None) -> None:
     """Land new lines and refresh the warehouse in turns."""
+    with suppress(KeyboardInterrupt):
+        run_cycles(lake, _feed(lake.spark.readStream, feed, feed_format), _schedule(pause, cycles))
 
-    def schedule() -> Iterator[int]:
-        for cycle in itertools.islice(itertools.count(), cycles):
-            time.sleep(pause if cycle else 0)
-            yield cycle
 
+@job
+def stream_dashboard(
+    lake: Lake, responses: str, pause: float = 300, cycles: int | None = None, batch_bytes: int = DEFAULT_BATCH_BYTES
+) -> None:
+    """Keep taking new search responses all the way to the dashboard."""
+    arriving = _responses(_stream_reader(lake, batch_bytes), responses)
     with suppress(KeyboardInterrupt):
-        run_cycles(lake, _feed(lake.spark.readStream, feed, feed_format), schedule())
+        run_cycles(lake, arriving, _schedule(pause, cycles), intake.start_page_landing)
 
 
 def _add_options(parser: argparse.ArgumentParser, function: Callable) -> None:

@@ -9,14 +9,16 @@ from feedmill.functions import utc
 from feedmill.functions.columns import length_of
 from feedmill.ingest import compaction, landing, lines, pages, search
 from feedmill.operators.execution import spread_if_small
-from feedmill.operators.reshape import lists_as_text
+from feedmill.operators.reshape import lists_as_text, union_by_name
 from feedmill.plans.inputs import feed_lines, landing_copy, landing_posts, post_archive, search_pages
 from feedmill.schemas import HOUR_COLUMNS
 from feedmill.sources.lake import Lake
+from feedmill.sources.scratch import materialize
 
 SEARCH_AS_OF = datetime(2024, 1, 10, tzinfo=UTC)
 WINDOW_START = datetime(2023, 12, 31, 18, 30, tzinfo=UTC)
 WINDOW_END = datetime(2024, 1, 4, 6, 15, tzinfo=UTC)
+FIRST_RUN_PERIOD = (datetime(2024, 1, 10, 18, 30, tzinfo=UTC), datetime(2024, 1, 11, 6, 15, tzinfo=UTC))
 
 
 def search_keyword_feeds(spark: SparkSession, data_dir: str, as_of: datetime = SEARCH_AS_OF) -> DataFrame:
@@ -83,6 +85,24 @@ def land_new_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def land_raw_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land one night of the raw table and then all of it; return each line with its outcome and the run it took."""
+    lake = Lake.sandbox(spark)
+    raw = lake.open(landing.RAW_LINES)
+    raw.append(feed_lines(spark, data_dir))
+
+    def outcomes() -> DataFrame:
+        tables = {"landed": landing.LANDING, "quarantined": landing.QUARANTINE}
+        return union_by_name(lake.table(tables[name]).read().withColumn("outcome", F.lit(name)) for name in tables)
+
+    landing.land_raw_lines(lake, raw, *FIRST_RUN_PERIOD)
+    first_run = materialize(outcomes().select("line_id", F.lit(1).alias("run")))
+    landing.land_raw_lines(lake, raw)
+    likes = F.col("public_metrics_like_count").alias("like_count")
+    runs = outcomes().join(first_run, "line_id", "left").fillna({"run": 2})
+    return runs.select("line_id", "received_at", "run", "outcome", "id", "created_at", "text", likes)
+
+
 def quarantine_bad_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the lines that cannot land to the quarantine table and return it."""
     lake = Lake.sandbox(spark)

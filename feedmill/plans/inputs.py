@@ -25,6 +25,7 @@ EXPORTS = {
     layout.FACT_TWEET_ENGAGEMENT: "stored_engagement",
     layout.FACT_USER_ACTIVITY: "stored_activity",
 }
+COPIED = {LANDING: "landing_posts", **EXPORTS}
 
 
 def post_archive(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,8 +54,8 @@ def sentiment_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stored(spark: SparkSession, data_dir: str, table: TableSpec) -> DataFrame:
-    """The exported rows of a warehouse table."""
-    return read_table(spark, data_dir, EXPORTS[table])
+    """The exported rows of the landing table or a warehouse table."""
+    return read_table(spark, data_dir, COPIED[table])
 
 
 def stored_star(spark: SparkSession, data_dir: str) -> Star:
@@ -69,6 +70,14 @@ def warehouse_copy(spark: SparkSession, data_dir: str, *tables: TableSpec) -> Wa
     return warehouse
 
 
+def lake_copy(spark: SparkSession, data_dir: str) -> Warehouse:
+    """A sandbox warehouse with all of the dataset's stored rows, and its landed rows."""
+    warehouse = Warehouse(Lake.sandbox(spark))
+    contents = {table: stored(spark, data_dir, table) for table in COPIED}
+    warehouse.restore(contents | {LANDING: with_post_hour(contents[LANDING])})
+    return warehouse
+
+
 def landing_copy(lake: Lake, data_dir: str) -> Table:
     """The lake's landing table, filled with the dataset's landed rows."""
     table = lake.open(LANDING)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from feedmill.functions.posts import FOLLOWERS
 from feedmill.ingest import pages
-from feedmill.ingest.landing import LANDING, PAGE_LANDING
+from feedmill.ingest.landing import LANDING, RAW_LINES, Intake
 from feedmill.learning import sentiment
 from feedmill.plans.inputs import (
     EXPORTS,
@@ -28,9 +28,11 @@ from feedmill.sources.tables import TableSpec
 from feedmill.streaming import authors, dashboard, intake, posts, refresh, windows
 from feedmill.streaming.replay import Inbox, StartStream, replay
 from feedmill.streaming.runner import UNTIL_CAUGHT_UP, run
-from feedmill.warehouse.layout import FACT_TWEET_ENGAGEMENT
+from feedmill.warehouse.dashboard import published
+from feedmill.warehouse.layout import FACT_TWEET_ENGAGEMENT, Warehouse
 
 SECOND_CYCLE_START = datetime(2024, 1, 11, tzinfo=UTC)
+SECOND_REFRESH_START = datetime(2024, 1, 13, tzinfo=UTC)
 
 
 def _live_table(lake: Lake, data_dir: str, start: StartStream, output: TableSpec, *columns: str) -> DataFrame:
@@ -43,7 +45,7 @@ def stream_raw_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the feed into the raw table and return it: every line once, unchanged."""
     lake = Lake.sandbox(spark)
     replay(lake, feed_lines(spark, data_dir), "line_id", intake.start_raw_lines)
-    return lake.table(intake.RAW_LINES).read_registered()
+    return lake.table(RAW_LINES).read_registered()
 
 
 def stream_to_landing(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,7 +72,7 @@ def stream_pages_to_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream search responses straight into landing, and return the main columns of what landed."""
     lake = Lake.sandbox(spark)
     replay(lake, search_pages(spark, data_dir), "page_id", intake.start_page_landing)
-    landed = lake.table(PAGE_LANDING).read()
+    landed = pages.with_origin(lake, lake.table(LANDING).read())
     return landed.selectExpr(
         "page_id",
         "position",
@@ -135,6 +137,19 @@ def ingest_refresh_cycles(spark: SparkSession, data_dir: str, second_start: date
     return cycles.join(lake.open(FACT_TWEET_ENGAGEMENT).read(), "tweet_id")
 
 
+def stream_pages_to_dashboard(
+    spark: SparkSession, data_dir: str, second_start: datetime = SECOND_REFRESH_START
+) -> DataFrame:
+    """Stream search responses into the dataset's landing rows, refreshing twice, and return the last dashboard."""
+    lake = Lake.sandbox(spark)
+    Intake(lake, checking=False).land(landing_posts(spark, data_dir))
+    cycle = F.when(F.col("fetched_at") < second_start, 1).otherwise(2)
+    with Scratch(spark, "cycles") as scratch:
+        inbox = Inbox(scratch, search_pages(spark, data_dir).withColumn("cycle", cycle), "cycle")
+        refresh.run_cycles(lake, inbox.stream, map(inbox.release, (1, 2)), intake.start_page_landing)
+    return published(Warehouse(lake))
+
+
 def stream_distinct_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every post once, as first delivered, however often and however late it comes again."""
     columns = ("id", "created_at", "author_id", "public_metrics_like_count")
@@ -183,5 +198,4 @@ def stream_current_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_author_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every author's bursts of posts, separated by gaps of more than half an hour."""
     lake, columns = Lake.sandbox(spark), ("id", "created_at", "author_id")
-    sessions = _live_table(lake, data_dir, authors.start_author_sessions, authors.AUTHOR_SESSIONS, *columns)
-    return sessions.drop("generation")
+    return _live_table(lake, data_dir, authors.start_author_sessions, authors.AUTHOR_SESSIONS, *columns)

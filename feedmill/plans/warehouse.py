@@ -1,15 +1,20 @@
 """Loading, maintaining and querying the star schema."""
 
+from datetime import UTC, datetime, timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedmill.functions import utc
 from feedmill.functions.columns import or_zero
 from feedmill.ingest import landing
 from feedmill.operators.execution import run_concurrently
 from feedmill.operators.reshape import lists_as_text, union_by_name
 from feedmill.plans.inputs import (
+    COPIED,
     EXPORTS,
     ids_before_and_after,
+    lake_copy,
     landing_copy,
     landing_posts,
     search_pages,
@@ -21,10 +26,26 @@ from feedmill.schemas import HOUR_COLUMNS
 from feedmill.sources.lake import Lake
 from feedmill.sources.scratch import materialize
 from feedmill.sources.tables import TableSpec
-from feedmill.warehouse import audit, dashboard, dimensions, exports, facts, history, layout, refresh, totals, upserts
+from feedmill.streaming.refresh import refresh_from_pages
+from feedmill.warehouse import (
+    audit,
+    dashboard,
+    dimensions,
+    exports,
+    facts,
+    history,
+    layout,
+    legacy,
+    refresh,
+    retention,
+    totals,
+    upserts,
+)
 from feedmill.warehouse.dimensions import DIMENSIONS, Dimension
 from feedmill.warehouse.layout import Warehouse
 
+ARCHIVE_CUTOFF = datetime(2023, 12, 30, 18, tzinfo=UTC)
+
 
 def _rows_gained(spark: SparkSession, data_dir: str, dimension: Dimension) -> DataFrame:
     warehouse = warehouse_copy(spark, data_dir, dimension.table)
@@ -107,7 +128,7 @@ def load_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Maintain the four facts and the dashboard from the stored dimensions, and report each fact's rows."""
     kept = [table for table in layout.FACT_TABLES if table in EXPORTS]
     warehouse = warehouse_copy(spark, data_dir, *kept)
-    refresh.refresh_facts_and_dashboard(warehouse, stored_star(spark, data_dir))
+    refresh.load_facts(warehouse, stored_star(spark, data_dir))
 
     def size(table: TableSpec, rows: DataFrame, column: str) -> DataFrame:
         return rows.selectExpr(f"'{table.name.removeprefix('fact_')}' AS fact", f"count(*) AS {column}")
@@ -132,33 +153,33 @@ def refresh_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 def pages_to_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take raw search responses through landing, dimensions and facts to the dashboard; return its top hashtags."""
     warehouse = Warehouse(Lake.sandbox(spark))
-    refresh.refresh_from_pages(warehouse, search_pages(spark, data_dir))
+    refresh_from_pages(warehouse, search_pages(spark, data_dir))
     return warehouse[dashboard.TOP_HASHTAGS].read()
 
 
 def top_hashtags(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most frequent hashtags of the stored tweets."""
-    return dashboard.top_hashtags(stored(spark, data_dir, layout.DIM_TWEET))
+    return dashboard.HASHTAGS.compute(stored(spark, data_dir, layout.DIM_TWEET))
 
 
 def top_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten stored usernames with the most followers."""
-    return dashboard.top_users(stored(spark, data_dir, layout.DIM_USER))
+    return dashboard.USERS.compute(stored(spark, data_dir, layout.DIM_USER))
 
 
 def tweets_by_weekday(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored tweet rows per day of the week."""
-    return dashboard.tweets_by_weekday(stored(spark, data_dir, layout.DIM_TWEET))
+    return dashboard.WEEKDAYS.compute(stored(spark, data_dir, layout.DIM_TWEET))
 
 
 def media_type_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored media rows per type."""
-    return dashboard.media_type_counts(stored(spark, data_dir, layout.DIM_MEDIA))
+    return dashboard.MEDIA.compute(stored(spark, data_dir, layout.DIM_MEDIA))
 
 
 def popularity_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored user snapshots per popularity tier."""
-    return dashboard.popularity_counts(stored(spark, data_dir, layout.DIM_USER))
+    return dashboard.POPULARITY.compute(stored(spark, data_dir, layout.DIM_USER))
 
 
 def distinct_dashboard_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -172,6 +193,66 @@ def daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return totals.daily_totals(stored_star(spark, data_dir))
 
 
+def totals_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the dimensions one day of arrivals at a time, and return the totals as each load left them."""
+    warehouse, landed = warehouse_copy(spark, data_dir, *layout.DIMENSION_TABLES), landing_posts(spark, data_dir)
+    for (day,) in sorted(landed.select(utc.period_number("received_at", utc.DAY)).distinct().collect()):
+        start = datetime.fromtimestamp(day * utc.DAY, UTC)
+        arrived = (F.col("received_at") >= start) & (F.col("received_at") < start + timedelta(days=1))
+        dimensions.load_dimensions(warehouse, landed.where(arrived))
+        facts.record_totals(warehouse, totals.totals(warehouse.star()), start)
+    rows = warehouse[layout.TOTALS_HISTORY].read()
+    return rows.select(utc.date_of("refreshed_at").alias("refresh_date"), *rows.columns[1:])
+
+
+def archive_old_hours(spark: SparkSession, data_dir: str, cutoff: datetime = ARCHIVE_CUTOFF) -> DataFrame:
+    """Move the hours before the cutoff to the archive, and report what each table gave up and what it kept."""
+    warehouse = lake_copy(spark, data_dir)
+    retention.archive_hours_before(warehouse, cutoff)
+
+    def report(table: TableSpec) -> DataFrame:
+        hour = f"struct({', '.join(HOUR_COLUMNS)})" if table in retention.HOURLY_TABLES else "int(NULL)"
+        columns = (f"{retention.id_column(table)} AS id", f"{hour} AS hour")
+        archived = warehouse[retention.ARCHIVES[table]].read().selectExpr(*columns, "false AS kept")
+        return archived.union(warehouse[table].read().selectExpr(*columns, "true")).selectExpr(
+            f"'{COPIED[table]}' AS table_name",
+            "count_if(NOT kept) AS rows_archived",
+            "count_if(kept) AS rows_kept",
+            "count(DISTINCT id) - count(DISTINCT id) FILTER (WHERE kept) AS ids_gone",
+            "count(DISTINCT hour) FILTER (WHERE NOT kept) AS partitions_archived",
+            "count(DISTINCT hour) FILTER (WHERE kept) AS partitions_kept",
+        )
+
+    return union_by_name(map(report, COPIED))
+
+
+def erase_protected_authors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Erase every account that was ever seen as protected, and report what each table that can name one lost."""
+    warehouse = lake_copy(spark, data_dir)
+    retention.erase_users(warehouse, retention.protected_users(warehouse))
+
+    def report(table: TableSpec) -> DataFrame:
+        identity = f"{retention.id_column(table)} AS id"
+        before = stored(spark, data_dir, table).selectExpr(identity, "1 AS before", "0 AS after")
+        per_id = before.union(warehouse[table].read().selectExpr(identity, "0", "1")).groupBy("id").sum()
+        return per_id.toDF("id", "before", "after").selectExpr(
+            f"'{COPIED[table]}' AS table_name",
+            "coalesce(sum(before), 0) AS rows_before",
+            "coalesce(sum(before - after), 0) AS rows_removed",
+            "coalesce(sum(after), 0) AS rows_after",
+            "count_if(after < before) AS ids_removed",
+        )
+
+    return union_by_name(report(table) for table in COPIED if table is not layout.DIM_PLACE)
+
+
+def clean_legacy_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build a clean warehouse from the stored tables, and report the rows rejected, repaired and found twice."""
+    exported = {table: stored(spark, data_dir, table) for table in EXPORTS}
+    report = legacy.take_over(Warehouse(Lake.sandbox(spark)), exported)
+    return report.replace({table.name: name for table, name in EXPORTS.items()}, subset="table_name")
+
+
 def create_and_describe_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create the databases and tables, restore the stored rows, and describe every restored column."""
     warehouse = warehouse_copy(spark, data_dir, *EXPORTS)

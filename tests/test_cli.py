@@ -1,11 +1,13 @@
 """The command line, from made-up search responses to a maintained warehouse."""
 
+import json
+
 import pytest
 
 from feedmill import cli, session
-from feedmill.ingest.landing import LANDING, PAGE_LANDING
+from feedmill.ingest.landing import LANDING, QUARANTINE
 from feedmill.streaming.windows import HASHTAG_SENTIMENT
-from feedmill.warehouse import layout
+from feedmill.warehouse import layout, retention
 from feedmill.warehouse.history import PROFILE_HISTORY
 from tests.support.results import tuples, values
 from tests.support.rows import feed_rows, post, response, write_dataset
@@ -67,11 +69,32 @@ def test_streaming_jobs(feedmill, lake, data):
     assert tuples(lake.table(HASHTAG_SENTIMENT).read(), "hashtag", "neutral_count") == [("#one", 1)] * 2 + [("#two", 1)]
 
 
-def test_page_jobs_share_one_landing_table(feedmill, lake, data, spark):
+def test_landing_text_files_again_adds_nothing_whichever_job_does_it(feedmill, lake, tmp_path):
+    (lines := tmp_path / "lines").mkdir()
+    (lines / "first").write_text(f"{json.dumps(post('a', batch_id=1))}\nerror\n")
+    for command in ("land-new-batches", "land-new-batches", "stream-lines --into raw-lines --until-caught-up"):
+        feedmill(f"{command} --feed {lines}")
+    feedmill("land-raw --start 2020-01-01")
+    assert [lake.table(table).read().count() for table in (LANDING, QUARANTINE)] == [1, 1]
+
+
+def test_streamed_pages_reach_the_dashboard_once_and_can_be_retired(feedmill, lake, data, spark, capsys):
     spark.read.parquet(f"{data}/search_pages.parquet").write.parquet(f"{data}/inbox")
+    feedmill(f"take-over --exports {data}")
     feedmill(f"stream-pages --responses {data}/inbox --until-caught-up")
+    for _ in range(2):
+        feedmill("refresh-warehouse --history-at 2024-01-10T12:05")
+    assert "|hashtags|#one|2|" in capsys.readouterr().out.replace(" ", "")
+    assert values(lake.table(layout.TOTALS_HISTORY).read(), "count_weekend_tweets") == [2]
+
     feedmill(f"pages-to-dashboard --responses {data}/inbox")
-    assert values(lake.table(PAGE_LANDING).read(), "id") == values(lake.table(layout.DIM_TWEET).read(), "tweet_id")
+    feedmill(f"stream-dashboard --responses {data}/inbox --cycles 1")
+    assert values(lake.table(LANDING).read(), "id") == values(lake.table(layout.DIM_TWEET).read(), "tweet_id")
+
+    spark.sql("SELECT 'u' AS user_id").write.parquet(f"{data}/requests")
+    feedmill(f"erase-accounts --users {data}/requests")
+    feedmill("archive-hours --cutoff 2024-02-01")
+    assert values(lake.table(retention.ARCHIVES[LANDING]).read(), "id") == ["b"]
 
 
 def test_search_and_ready_made_queries_write_their_results(spark, feedmill, data):
