@@ -30,6 +30,14 @@ RELABELLINGS = 3
 NEWTON_STEPS = 30
 
 
+def _without_stutter(sentences: pa.ListArray) -> pa.ListArray:
+    """Each run of one word as that word once, so that repetition cannot pile faint resemblances up to an insult."""
+    words, bounds = sentences.values, sentences.offsets.to_numpy()
+    fresh = np.append(True, pc.not_equal(words[1:], words[:-1]).to_numpy(zero_copy_only=False))
+    fresh[bounds[:-1]] = True
+    return pa.ListArray.from_arrays(offsets_of(fresh)[bounds], words.filter(fresh))
+
+
 def split_sentences(texts: pa.Array) -> tuple[Strings, np.ndarray]:
     """The sentences of whole texts, at least one each, and the number of the text that each is from.
 
@@ -39,7 +47,7 @@ def split_sentences(texts: pa.Array) -> tuple[Strings, np.ndarray]:
     for end in ".!?":
         marked = pc.replace_substring(marked, f"{end} ", "\n")
     sentences = pc.split_pattern(pc.replace_substring_regex(marked, r"[^\pL\pZ\s]+", ""), "\n")
-    words = pc.utf8_split_whitespace(sentences.flatten())
+    words = _without_stutter(pc.utf8_split_whitespace(sentences.flatten()))
     bounds = words.offsets.to_numpy()
     counts = -(-np.diff(bounds) // SENTENCE_WORDS)
     whole = np.repeat(np.arange(len(counts)), counts)

@@ -55,6 +55,11 @@ def test_disguised_insults_are_recognised(model, spelling):
     assert rude > 0.5 > polite
 
 
+def test_a_faint_resemblance_does_not_grow_by_repetition(model):
+    once, often = model.score(pa.array(["stitted", "stitted " * 499 + "stitted"]))
+    assert once == often < 0.5
+
+
 def test_the_end_of_a_long_text_counts(model):
     text = prose(random.Random(2), 30_000)
     rude, polite = model.score(pa.array([f"{text} blockhead. numbskull.", text]))
