@@ -21,17 +21,5 @@ users AS (
     SELECT username, followers_count, user_popularity FROM stored_users
     UNION ALL SELECT user_username, user_public_metrics_followers_count, {{tier}} FROM new_users
 ),
-panels AS (
-    SELECT 'hashtags' AS panel, label, count(*) AS value
-    FROM (SELECT unnest(hashtags_list) AS label FROM tweets) GROUP BY label
-    UNION ALL SELECT 'users', username, max(followers_count) FROM users GROUP BY username
-    UNION ALL SELECT 'weekdays', dayname(tweet_date), count(*) FROM tweets GROUP BY dayname(tweet_date)
-    UNION ALL SELECT 'media', media_type, count(*)
-    FROM (FROM stored_media UNION ALL FROM new_media) WHERE media_type <> 'NaN' GROUP BY media_type
-    UNION ALL SELECT 'popularity', user_popularity, count(*) FROM users WHERE user_popularity <> 'null' GROUP BY ALL
-)
-SELECT *
-FROM panels
-WHERE label IS NOT NULL
-QUALIFY panel NOT IN ('hashtags', 'users')
-     OR row_number() OVER (PARTITION BY panel ORDER BY value DESC NULLS LAST, label) <= 10
+attachments AS (FROM stored_media UNION ALL FROM new_media),
+{{dashboard_panels}}
