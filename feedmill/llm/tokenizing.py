@@ -7,6 +7,7 @@ given whole texts instead.
 """
 
 import os
+from array import array
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
@@ -21,7 +22,9 @@ from feedmill.llm.workers import text_runs, utf8
 
 RUN_BYTES = 6 << 20
 MEMO_BYTES = 64 << 20
-WORDS_PER_CALL = 2000
+WORDS_PER_CALL = 100
+# A token that keeps the words of one call apart. No word holds it, because texts are cut before its space.
+_SEPARATOR = "<| |>"
 _ID_LIST = pa.large_list(pa.int32())
 _TRIAL_TEXT = "It's one, two.Three  e.g.,\tfour...\n\n  Café é\u00a0 5,000.25 x.y (a) 'll\r\n世界 \u2003 of the end. "
 
@@ -49,28 +52,41 @@ def _word_starts(data: np.ndarray) -> np.ndarray:
     return starts
 
 
+def _load(definition: str) -> Tokenizer:
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+    tokenizer = Tokenizer.from_str(definition)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    return tokenizer
+
+
 class _Encoder:
     """A tokenizer with a bounded memory of words. The memory only saves time; losing it changes nothing."""
 
     def __init__(self, definition: str):
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
+        self._tokenizer, self.encode = _load(definition), self._by_word
         self._forget()
         trial = pa.array([_TRIAL_TEXT])
-        self.encode = self._by_word if self._by_word(trial) == self._whole(trial) else self._whole
+        expected = self._whole(trial)
+        self._tokenizer.add_special_tokens([_SEPARATOR])
+        if self._by_word(trial) != expected:
+            self._tokenizer, self.encode = _load(definition), self._whole
 
     def _forget(self) -> None:
         self._words, self._ids = pa.array([], pa.large_string()), pa.array([], _ID_LIST)
 
     def _whole(self, texts: pa.Array) -> pa.LargeListArray:
-        encoded = [pa.array([], _ID_LIST)]
-        for first in range(0, len(texts), WORDS_PER_CALL):
-            strings = texts[first : first + WORDS_PER_CALL].fill_null("").to_pylist()
-            encodings = self._tokenizer.encode_batch_fast(strings, add_special_tokens=False)
-            encoded.append(pa.array([encoding.ids for encoding in encodings], _ID_LIST))
-        return pa.concat_arrays(encoded)
+        encodings = self._tokenizer.encode_batch_fast(texts.fill_null("").to_pylist(), add_special_tokens=False)
+        return pa.array([encoding.ids for encoding in encodings], _ID_LIST)
+
+    def _each(self, words: pa.Array) -> pa.LargeListArray:
+        flow = array("i")
+        for first in range(0, len(words), WORDS_PER_CALL):
+            joined = _SEPARATOR.join([*words[first : first + WORDS_PER_CALL].to_numpy(zero_copy_only=False), ""])
+            flow.fromlist(self._tokenizer.encode_batch_fast([joined], add_special_tokens=False)[0].ids)
+        ids = np.frombuffer(flow, np.int32)
+        ends = np.flatnonzero(ids == self._tokenizer.token_to_id(_SEPARATOR))
+        return pa.LargeListArray.from_arrays(np.append(0, ends - np.arange(len(ends))), np.delete(ids, ends))
 
     def _recall(self, words: pa.Array) -> pa.LargeListArray:
         """The ids of distinct words, which are remembered from now on."""
@@ -84,7 +100,7 @@ class _Encoder:
         places[places < 0] = len(self._words) + np.arange(len(new_words))
         self._words, self._ids = (
             pa.concat_arrays([self._words, new_words]),
-            pa.concat_arrays([self._ids, self._whole(new_words)]),
+            pa.concat_arrays([self._ids, self._each(new_words)]),
         )
         return self._ids.take(places)
 

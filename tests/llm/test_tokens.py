@@ -41,12 +41,13 @@ def sequence_lengths(pieces: list) -> list[int]:
 def test_encoding_word_by_word_gives_the_ids_of_the_whole_text(monkeypatch, name, memo_bytes):
     monkeypatch.setattr(tokenizing, "MEMO_BYTES", memo_bytes)
     spaces = " \t\n\r\x0b\x0c\x1c\x85\xa0\u1680\u180e\u2003\u2028\u202f\u205f\u3000"
-    atoms = [*spaces, *"   ..,,'aZs9à\u0301Σİ世\U0001f600\0", "'ll", "the", "<|endoftext|>"]
+    atoms = [*spaces, *"   ..,,'aZs9à\u0301Σİ世\U0001f600\0", "'ll", "the", "<|endoftext|>", "<| |>", "<|"]
     dice, vocabulary = random.Random(memo_bytes), Vocabulary.load(name, 2)
     for _ in range(3):
         texts = [None, *("".join(dice.choices(atoms, k=dice.randrange(25))) for _ in range(1500))]
         ids, offsets = vocabulary.encode(pa.array(["skipped", *texts])[1:])
         assert [ids[a:b].tolist() for a, b in itertools.pairwise(offsets)] == library_ids(name, texts)
+    assert tokenizing._encoder(vocabulary.definition).encode.__name__ == "_by_word"
 
 
 def test_a_vocabulary_whose_tokens_span_words_gets_whole_texts(tmp_path):
