@@ -81,7 +81,8 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_distance:
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int = 3) -> DataFrame:
     """Exactly one row of each group of :func:`near_duplicate_groups`, with all its columns: that of the smallest id."""
-    (version,) = spare_names(docs, "version")
-    leaders = _classes(_fingerprints(docs, shingle_words), max_distance).select(F.col("leader").alias(version))
-    versions = docs.withColumn(version, text_version()).dropDuplicates([version])
-    return versions.join(leaders.distinct(), version, "left_semi").drop(version)
+    # As a plain string, one key serves both the merging of repeated rows and the join, so texts are shuffled once.
+    (key,) = spare_names(docs, "version")
+    leaders = _classes(_fingerprints(docs, shingle_words), max_distance).select(F.to_json("leader").alias(key))
+    versions = docs.withColumn(key, F.to_json(text_version())).dropDuplicates([key])
+    return versions.join(leaders.distinct(), key, "left_semi").drop(key)

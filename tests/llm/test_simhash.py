@@ -2,6 +2,7 @@
 
 import itertools
 import random
+import re
 from collections import Counter
 
 import numpy as np
@@ -11,7 +12,7 @@ from xxhash import xxh64_intdigest
 from feedmill.llm import pigeonhole, queries, simhash
 from feedmill.sources.scratch import Scratch
 from tests.llm.corpora import AWKWARD, assert_other_columns_survive, stored_rows, words
-from tests.support.results import tuples
+from tests.support.results import plan_of, settings, tuples
 from tests.support.rows import table_of
 
 
@@ -82,8 +83,11 @@ def test_awkward_rows_are_each_grouped_and_wordless_ones_together(awkward):
     assert Counter((doc_id, value % 2**64, least) for doc_id, value, least in groups) == Counter(expected)
 
 
-def test_exactly_one_row_of_each_group_stays(awkward):
+def test_exactly_one_row_of_each_group_stays_after_one_shuffle_of_the_texts(spark, awkward):
     staying = simhash.drop_near_duplicates(awkward)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = plan_of(staying)
+    assert len(re.findall(r"\) Exchange\nInput .*(?:text|valueSet)#.*\nArguments: hashpartitioning", plan)) == 1
     expected = {(doc_id, text) for doc_id, text, _ in AWKWARD if words(text) or doc_id == 1}
     assert Counter(tuples(staying, "doc_id", "text")) == Counter(expected)
     assert_other_columns_survive(staying)
