@@ -14,23 +14,20 @@ OUTSIDE, BEGIN, INSIDE = TAGS = range(3)
 _FORBIDDEN = np.array([[0, 0, -1e4], [0, 0, 0], [0, 0, 0]])
 
 
-def viterbi(scores: np.ndarray, starts: np.ndarray, lengths: np.ndarray, transitions: np.ndarray) -> np.ndarray:
-    """The best tagging of each of several stretches of ``scores``, advancing all of them a token at a time."""
-    tags = np.full(len(scores), OUTSIDE, np.int8)
-    longest_first = np.argsort(-lengths)
-    starts, lengths = starts[longest_first], lengths[longest_first]
-    best = np.tile(np.where(np.arange(len(TAGS)) == OUTSIDE, 0, -np.inf), (len(starts), 1))
-    came_from = []
-    for step, running in enumerate(np.searchsorted(-lengths, -np.arange(lengths.max(initial=0)))):
-        paths = best[:running, :, None] + transitions
-        came_from.append(paths.argmax(axis=1))
-        best[:running] = paths.max(axis=1) + scores[starts[:running] + step]
-    current = (best + transitions[:, OUTSIDE]).argmax(axis=1)
-    for step, previous in reversed(list(enumerate(came_from))):
-        running = len(previous)
-        tags[starts[:running] + step] = current[:running]
-        current[:running] = previous[np.arange(running), current[:running]]
-    return tags
+def viterbi(steps: np.ndarray) -> np.ndarray:
+    """The tags on the best path from outside to outside; ``steps[i, j, n]`` scores step ``n`` from ``i`` to ``j``.
+
+    Viterbi's maximisation is associative, so it is applied to all neighbouring pairs of steps at once, and the tag
+    between each pair is traced back afterwards. However long a text, that takes only a few array operations.
+    """
+    pairs = np.arange(steps.shape[2] // 2)
+    if not len(pairs):
+        return np.array([OUTSIDE, OUTSIDE])
+    first, second = steps.take(2 * pairs, axis=2), steps.take(2 * pairs + 1, axis=2)
+    merged = (first[:, :, None] + second).max(axis=1)
+    outer = viterbi(np.concatenate([merged, steps[..., 2 * len(pairs) :]], axis=2))
+    between = (first[outer[pairs], :, pairs] + second[:, outer[pairs + 1], pairs].T).argmax(axis=1)
+    return np.insert(outer, pairs + 1, between)
 
 
 def _expectations(scores: np.ndarray, transitions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -89,23 +86,12 @@ class ChainModel:
         return cls(table, transitions + _FORBIDDEN)
 
     def decode(self, features: Iterable[np.ndarray], opens_chain: np.ndarray) -> np.ndarray:
-        """The most likely tags of chains that lie end to end, given each template's feature per token.
-
-        Retagging one token as outside, and its successor as a beginning if need be, can cost only so much. A token
-        that gains more than that is outside in the best tagging, so Viterbi need only run between such tokens.
-        """
-        scores = np.zeros((len(TAGS), len(opens_chain)), np.float32)
+        """The most likely tags of chains that lie end to end, given each template's feature per token."""
+        scores = np.zeros((len(TAGS), len(opens_chain) + 1), np.float32)
         for template in features:
             for tag in (BEGIN, INSIDE):
-                scores[tag] += self.weights[tag].take(template)
-        moves = self.transitions
-        entering = (moves - moves[:, [OUTSIDE]]).max(axis=0)
-        leaving = (moves - moves[OUTSIDE])[:, [OUTSIDE, BEGIN]].max(axis=1)
-        restarting = np.append(scores[INSIDE, 1:] - scores[BEGIN, 1:], 0) + (moves[INSIDE] - moves[BEGIN]).max()
-        undecided = np.zeros(len(opens_chain), bool)
-        for tag in (BEGIN, INSIDE):
-            going_on = moves[tag, INSIDE] - moves[OUTSIDE, BEGIN] + restarting
-            undecided |= scores[tag] + entering[tag] + np.maximum(leaving[tag], going_on) > 0
-        places = np.flatnonzero(undecided)
-        firsts = np.flatnonzero((np.diff(places, prepend=-2) > 1) | opens_chain[places])
-        return viterbi(scores.T, places[firsts], np.diff(firsts, append=len(places)), moves)
+                scores[tag, :-1] += self.weights[tag].take(template)
+        steps, openings = self.transitions[:, :, None] + scores, np.flatnonzero(opens_chain)
+        via_outside = self.transitions[:, [OUTSIDE]] + self.transitions[OUTSIDE]
+        steps[..., openings] = via_outside[:, :, None] + scores[:, openings]
+        return viterbi(steps)[1:-1]

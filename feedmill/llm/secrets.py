@@ -18,7 +18,7 @@ from feedmill.llm.crf import BEGIN, INSIDE, OUTSIDE, ChainModel
 from feedmill.llm.token_features import FEATURE_COUNT, TEMPLATES, UNKNOWN, Tokens
 from feedmill.llm.workers import ship_library, text_runs
 
-RUN_BYTES = 1 << 20
+RUN_BYTES = 1 << 19
 WINDOW_TOKENS = 16
 VEILED_COPIES = 3
 # One training window in this many tokens is taken from ordinary text.
