@@ -12,12 +12,13 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedmill.llm.corpus import labelled_sample
 from feedmill.llm.string_kernel import LENGTHS, Landmarks, Strings
 from feedmill.llm.workers import offsets_of, ship_library, text_runs
+from feedmill.sources.scratch import Scratch
 
 RUN_BYTES = 2 << 20
 # Longer sentences are taken this many words at a time.
@@ -165,14 +166,16 @@ def train_toxicity(
     The sample is at most ``max_examples`` labelled documents (see :func:`~feedmill.llm.corpus.labelled_sample`), of
     which each label gives whole texts up to ``max_bytes_per_label``. Without toxic examples all scores are near 0.
     """
-    drawn_so_far = Window.partitionBy("label").orderBy(F.xxhash64("doc_id"), "doc_id")
-    examples = (
-        labelled_sample(docs, labels, "toxic", max_examples)
-        .where(F.octet_length("text") <= max_bytes_per_label)
-        .withColumn("bytes", F.sum(F.octet_length("text")).over(drawn_so_far))
-        .where(F.col("bytes") <= max_bytes_per_label)
-    )
-    return ToxicityModel.fit(sorted(examples.select("text", "label").collect()))
+    with Scratch(docs.sparkSession, "toxicity") as scratch:
+        sample = scratch.store(labelled_sample(docs, labels, "toxic", max_examples))
+        sizes = sample.select(F.xxhash64("doc_id"), "doc_id", "label", F.octet_length("text"))
+        chosen, room = [], dict.fromkeys((False, True), max_bytes_per_label)
+        for _, doc_id, label, size in sorted(sizes.collect()):
+            if size <= room[label]:
+                room[label] -= size
+                chosen.append(doc_id)
+        examples = sample.where(F.col("doc_id").isin(chosen)).select("text", "label").collect()
+    return ToxicityModel.fit(sorted(examples))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
