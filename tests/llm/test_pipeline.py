@@ -8,7 +8,7 @@ import pytest
 
 import corpus_pipeline
 from feedmill.llm import queries
-from feedmill.sources.scratch import materialize
+from feedmill.sources.scratch import Scratch, materialize
 from tests.llm.corpora import (
     AWKWARD,
     assert_other_columns_survive,
@@ -25,7 +25,16 @@ LABELS = pa.schema({"doc_id": pa.int64(), "quality": pa.int32(), "toxic": pa.int
 
 @pytest.fixture(scope="module")
 def outputs(spark, tmp_path_factory) -> dict:
-    """What each stage makes of good documents from 100, junk from 200, special cases from 300, and awkward rows."""
+    """What each stage makes of good documents from 100, junk from 200, special cases from 300, and awkward rows.
+
+    All shuffle files are lost again and again on the way, as they are with an executor.
+    """
+    environment, store = spark._jvm.org.apache.spark.SparkEnv.get(), Scratch.store
+
+    def store_after_a_loss(scratch, rows):
+        environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+        return store(scratch, rows)
+
     dice = random.Random(3)
     notice, original = prose(dice, 25), prose(dice, 3000)
     rows = [(100 + n, f"{prose(dice, 60)}\n{notice}", f"site{n % 6}") for n in range(30)]
@@ -35,8 +44,10 @@ def outputs(spark, tmp_path_factory) -> dict:
     data_dir = write_table(tmp_path_factory.mktemp("corpus"), "labels", pa.Table.from_pylist(labels, LABELS))
 
     results = {"input": (docs := with_clashing_columns(documents(spark, rows + AWKWARD)))}
-    for name, stage in corpus_pipeline.STAGES:
-        results[name] = docs = materialize(stage(spark, docs, data_dir))
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(Scratch, "store", store_after_a_loss)
+        for name, stage in corpus_pipeline.STAGES:
+            results[name] = docs = materialize(stage(spark, docs, data_dir))
     return results
 
 
