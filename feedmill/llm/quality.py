@@ -14,6 +14,8 @@ from feedmill.operators.execution import with_column_once
 MIN_WORDS = 20
 MAX_REPEAT_PERCENT = 30
 WINDOW = 8
+# Recurring words are counted within stretches this long. Over a whole text their share would grow with its length.
+STRETCH = 50
 REPORTED_COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 # The kinds of characters that are counted, as the contents of a character class.
@@ -56,11 +58,17 @@ def _surplus(items: Column) -> Column:
     return F.size(items) - F.size(F.array_distinct(items))
 
 
+def _surplus_within_stretches(items: Column) -> Column:
+    starts = F.sequence(F.lit(1), F.size(items) + 1, F.lit(STRETCH))
+    return F.aggregate(starts, F.lit(0), lambda total, start: total + _surplus(F.slice(items, start, STRETCH)))
+
+
 def text_counts(text: ColumnLike) -> Column:
     """A struct of counts over the whole text, all 0 for null.
 
-    ``word_chars`` counts the code points in words, ``n_dup_words`` and ``n_dup_lines`` the words and non-blank lines
-    that equal an earlier one, and ``n_repeat_words`` the words in any eight-word window that occurs twice or more.
+    ``word_chars`` counts the code points in words, ``n_dup_words`` the words that equal an earlier one of their
+    ``STRETCH``, ``n_dup_lines`` the non-blank lines that equal an earlier one, and ``n_repeat_words`` the words in any
+    eight-word window that occurs twice or more.
     """
     text = or_blank(text)
 
@@ -68,7 +76,7 @@ def text_counts(text: ColumnLike) -> Column:
         named = {
             "n_words": F.size(items),
             "word_chars": F.length(F.concat_ws("", items)),
-            "n_dup_words": _surplus(items),
+            "n_dup_words": _surplus_within_stretches(items),
             "n_lines": F.size(lines),
             "n_dup_lines": _surplus(lines),
             "n_repeat_words": _words_in_repeats(items),

@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter
+from functools import partial
 
 import numpy as np
 import pytest
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from feedmill.llm import quality, queries
 from feedmill.llm.corpus import labelled_sample, read_documents, read_labels
 from feedmill.llm.decision_lists import Condition, Rule, learn_decision_list
-from tests.llm.corpora import AWKWARD, assert_other_columns_survive, numbered, stored_rows, words
+from tests.llm.corpora import AWKWARD, assert_other_columns_survive, numbered, prose, stored_rows, words
 from tests.support.results import plan_of, tuples
 from tests.support.rows import table_of
 
@@ -52,6 +53,19 @@ def test_learned_rules_are_right_on_held_out_documents(spark, sample_dir):
     assert outcomes[1, False] <= 0.02 * outcomes[1, True]
 
 
+def test_a_rule_against_monotony_keeps_a_book_although_most_of_its_words_recur(spark):
+    dice = random.Random(4)
+
+    def monotonous(length: int) -> str:
+        return " ".join(dice.choices(prose(dice, 12).split(), k=length))
+
+    short = [write(dice.randint(60, 300)) for _ in range(60) for write in (monotonous, partial(prose, dice))]
+    examples = numbered(spark, short)
+    rules = quality.learn_quality_rules(examples, examples.selectExpr("doc_id", "doc_id % 2 AS quality"))
+    books = numbered(spark, [prose(dice, 200_000), monotonous(5_000)])
+    assert tuples(quality.judge_quality(books, rules), "doc_id", "base_failed", "kept") == [(0, 0, 1), (1, 0, 0)]
+
+
 def test_planted_conjunctions_are_recovered_through_label_noise():
     dice = np.random.default_rng(3)
 
