@@ -1,7 +1,8 @@
 """Find passwords and keys in texts, by fixed patterns and by a tagger that generalises from them.
 
-The patterns label the tagger's training text, so it needs no hand-made labels. It also sees every example with half of
-its features hidden, and so learns to know a secret of another format, or one that no keyword announces.
+The tagger needs no hand-made labels: the patterns label the corpus's own secrets, and invented ones set into passages
+of the corpus add other formats. It also sees every example with half of its features hidden, and so learns to know a
+secret by its shape alone, or by its neighbours alone.
 """
 
 import re
@@ -15,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedmill.llm.crf import BEGIN, INSIDE, OUTSIDE, ChainModel
+from feedmill.llm.secret_examples import invent_examples
 from feedmill.llm.token_features import FEATURE_COUNT, TEMPLATES, UNKNOWN, Tokens
 from feedmill.llm.workers import ship_library, text_runs
 
@@ -23,6 +25,7 @@ WINDOW_TOKENS = 16
 VEILED_COPIES = 3
 # One training window in this many tokens is taken from ordinary text.
 BACKGROUND_STRIDE = 1009
+PASSAGE_CHARACTERS = 800
 
 # By kind: a pattern whose last group is the secret, and the least length of that.
 PATTERNS = {
@@ -63,50 +66,72 @@ def _tags(tokens: Tokens, spans: list[Span]) -> np.ndarray:
     return tags
 
 
-def _training_windows(texts: pa.Array) -> pa.RecordBatch:
-    """Tags and features around secrets (stratum 0), around other tokens with digits (1) and in ordinary text (2)."""
+def _windows(tokens: Tokens, tags: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """The tags and features around some tokens, by window, template and step. A span that is cut off begins anew."""
+    table = np.stack([tags, *tokens.features()]).astype(np.int32)
+    members = centres[:, None] + np.arange(WINDOW_TOKENS) - WINDOW_TOKENS // 4
+    within = members.clip(0, len(tags) - 1)
+    real = (members == within) & (tokens.owners[within] == tokens.owners[centres, None])
+    blank = np.array([OUTSIDE, *UNKNOWN], np.int32)
+    windows = np.where(real, table[:, within], blank[:, None, None]).swapaxes(0, 1)
+    windows[windows[:, 0, 0] == INSIDE, 0, 0] = BEGIN
+    return windows
+
+
+def _corpus_windows(texts: pa.Array) -> pa.RecordBatch:
+    """Windows around the patterns' matches (stratum 0), around other tokens with digits (1) and in plain text (2)."""
     tokens = Tokens(texts)
     tags = _tags(tokens, _pattern_spans(texts, tokens))
-    table = np.stack([tags, *tokens.features()]).astype(np.int32)
     places = np.arange(len(tags)) - np.searchsorted(tokens.owners, tokens.owners)
     numeric = np.zeros(len(tags), bool)
     numeric[np.searchsorted(tokens.ends, np.flatnonzero(tokens.data - ord("0") < 10), "right")] = True
     ordinary = (places + np.diff(tokens.offsets)[tokens.owners]) % BACKGROUND_STRIDE == 0
     strata = np.select([tags == BEGIN, tags == INSIDE, numeric, ordinary], [0, -1, 1, 2], -1)
     centres = np.flatnonzero(strata >= 0)
+    packed = pa.array([window.tobytes() for window in _windows(tokens, tags, centres)], pa.binary())
+    return pa.record_batch({"stratum": strata[centres], "window": packed})
 
-    members = centres[:, None] + np.arange(WINDOW_TOKENS) - WINDOW_TOKENS // 4
-    within = members.clip(0, len(tags) - 1)
-    real = (members == within) & (tokens.owners[within] == tokens.owners[centres, None])
-    blank = np.array([OUTSIDE, *UNKNOWN], np.int32)
-    windows = np.where(real, table[:, within], blank[:, None, None]).swapaxes(0, 1)
-    whole = windows[:, 0, 0] != INSIDE
-    packed = pa.array([window.tobytes() for window in windows[whole]], pa.binary())
-    return pa.record_batch({"stratum": strata[centres][whole], "window": packed})
+
+def _invented_windows(passages: list[str], count: int, secret: bool) -> np.ndarray:
+    examples = invent_examples(passages, count, secret)
+    tokens = Tokens(pa.array(["".join(example) for example in examples], pa.string()))
+    starts = tokens.offsets[:-1] + np.array([len(example.before.encode()) for example in examples], np.int64)
+    spans = [Span(TAGGED, start, start + len(example.value)) for start, example in zip(starts, examples) if secret]
+    return _windows(tokens, _tags(tokens, spans), np.searchsorted(tokens.starts, starts))
+
+
+def _passages(texts: DataFrame, count: int) -> list[str]:
+    """A short stretch each of at most ``count`` texts. A hash chooses both the texts and the places."""
+    draw = F.xxhash64("text")
+    start = F.pmod(draw, F.greatest(F.length("text") - PASSAGE_CHARACTERS, F.lit(1))).cast("int") + 1
+    stretches = texts.dropna().select(draw.alias("draw"), F.substring("text", start, PASSAGE_CHARACTERS))
+    return [passage for _, passage in stretches.orderBy("draw").take(count)]
 
 
 def train_secret_tagger(docs: DataFrame, max_documents: int = 20_000, max_windows: int = 800) -> ChainModel:
-    """Fit the tagger to the patterns' labels in about ``max_documents`` documents, chosen by a hash of the id.
+    """Fit the tagger to about ``max_documents`` documents, chosen by a hash of the id, and to invented examples.
 
-    Of the windows of tokens around secrets, around look-alikes and in ordinary text, at most ``max_windows`` each are
-    used. Where the patterns find nothing, the tagger learns to tag nothing.
+    There are at most ``max_windows`` windows of tokens of each of five kinds: around the patterns' matches, around
+    other tokens with digits, in plain text, and around invented credentials and look-alikes. Without documents the
+    invented examples alone are used.
     """
     ship_library(docs.sparkSession)
 
     def cut_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield from (_training_windows(batch["text"][run]) for run in text_runs(batch["text"], RUN_BYTES))
+            yield from (_corpus_windows(batch["text"][run]) for run in text_runs(batch["text"], RUN_BYTES))
 
     drawn = F.pmod(F.xxhash64("doc_id"), F.lit(max(docs.count(), 1))) < max_documents
+    texts = docs.where(drawn).select(F.col("text").alias("text"))
     chosen = (
-        docs.where(drawn)
-        .select(F.col("text").alias("text"))
-        .mapInArrow(cut_windows, "stratum long, window binary")
+        texts.mapInArrow(cut_windows, "stratum long, window binary")
         .distinct()
         .withColumn("draw", F.expr("row_number() OVER (PARTITION BY stratum ORDER BY xxhash64(window))"))
         .where(F.col("draw") <= max_windows)
     )
-    packed = b"".join(sorted(row["window"] for row in chosen.collect()))
+    passages = _passages(texts, max_windows)
+    invented = (_invented_windows(passages, max_windows, secret).tobytes() for secret in (False, True))
+    packed = b"".join([*sorted(row["window"] for row in chosen.collect()), *invented])
     windows = np.frombuffer(packed, np.int32).reshape(-1, 1 + len(TEMPLATES), WINDOW_TOKENS).transpose(1, 2, 0)
     tags, features = np.tile(windows[0], 1 + VEILED_COPIES), np.tile(windows[1:], 1 + VEILED_COPIES)
     hidden = np.random.default_rng(0).random((len(TEMPLATES), 1, features.shape[2])) < 0.5
