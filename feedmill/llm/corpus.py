@@ -1,14 +1,17 @@
 """The tables of a corpus, and the definitions that its operators share."""
 
+import math
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedmill.functions.columns import ColumnLike
+from feedmill.functions.columns import ColumnLike, or_zero
 
 WHITE_SPACE = " \t\n\x0b\x0c\r"
 WORD = r"[^\x20\x09-\x0D]+"
+# What a document takes up in a task besides its text.
+ROW_BYTES = 128
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,6 +42,12 @@ def word_count(text: ColumnLike) -> Column:
     return F.size(words(text)).cast("long")
 
 
+def portions(docs: DataFrame, portion_bytes: int) -> int:
+    """How many portions of about this size the documents make; at least one. It takes a pass over the texts."""
+    (total,) = docs.agg(or_zero(F.sum(or_zero(F.octet_length("text")) + ROW_BYTES))).first()
+    return max(math.ceil(total / portion_bytes), 1)
+
+
 def text_version() -> Column:
     """Identifies a document's text even among rows with null or repeated ids."""
     return F.struct(F.col("doc_id"), F.xxhash64("text").alias("text_hash"))

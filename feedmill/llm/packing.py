@@ -9,14 +9,12 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedmill.functions.columns import or_zero
+from feedmill.llm.corpus import portions
 from feedmill.llm.tokenizing import Vocabulary
 from feedmill.llm.workers import binary_array, offsets_of, ship_library
 
 PIECES = "doc_id long, piece int, start long, length long, ids binary"
 PLACED_PIECES = f"{PIECES}, sequence_id long, offset long"
-# What a document takes up in a pool besides its text.
-ROW_BYTES = 128
 TOKENS_PER_BATCH = 1 << 21
 
 
@@ -135,7 +133,6 @@ def pack_documents(
         raise ValueError("the capacity must be positive")
     ship_library(docs.sparkSession)
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").alias("text"))
-    total_bytes = texts.agg(or_zero(F.sum(or_zero(F.octet_length("text")) + ROW_BYTES))).first()[0]
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for doc_ids, ids, offsets in vocabulary.encode_documents(batches):
@@ -148,8 +145,7 @@ def pack_documents(
             pool = pa.concat_batches([first, *batches])
             yield from _pack_pool(pool, TaskContext.get().partitionId(), capacity, id_type)
 
-    pools = max(math.ceil(total_bytes / pool_bytes), 1)
-    return texts.mapInArrow(cut, PIECES).repartition(pools).mapInArrow(pack, PLACED_PIECES)
+    return texts.mapInArrow(cut, PIECES).repartition(portions(texts, pool_bytes)).mapInArrow(pack, PLACED_PIECES)
 
 
 def assemble_sequences(pieces: DataFrame) -> DataFrame:

@@ -20,6 +20,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from feedmill.llm.corpus import portions
 from feedmill.llm.tokenizing import Vocabulary
 from feedmill.llm.workers import binary_array, ship_library
 from feedmill.operators.execution import shuffle_partitions
@@ -28,6 +29,7 @@ from feedmill.sources.scratch import Scratch
 
 SHARDS = "shard int, file string, documents long, tokens long, sequences long"
 MANIFEST = f"{SHARDS}, first_token long, first_sequence long"
+TEXT_BYTES_PER_SHARD = 256 << 20
 
 Encoded = tuple[pa.Array, np.ndarray, np.ndarray]
 
@@ -89,8 +91,8 @@ def write_token_files(
     """Write the documents in ascending ``doc_id`` order to the new folder ``path``, and return its manifest.
 
     Each document is its whole text's ids and then the vocabulary's end id, in 16 bits if the vocabulary allows. There
-    are at most ``shards`` files, by default one per shuffle partition. Executors reach the folder through Arrow's file
-    systems, so it can be a shared mount, HDFS or an object store.
+    are at most ``shards`` files: by default one per ``TEXT_BYTES_PER_SHARD``, or per shuffle partition if those are
+    more. Executors reach the folder through Arrow's file systems, so it can be a shared mount, HDFS or an object store.
 
     A null or empty text is the end id alone. Null ids come first. Rows that share an id are all written, in the order
     of their texts' hashes. Other columns are not written. No documents give an empty manifest.
@@ -103,6 +105,7 @@ def write_token_files(
         raise FileExistsError(path)
     target.make_folder()
     folder = target.path
+    shards = shards or max(portions(docs, TEXT_BYTES_PER_SHARD), shuffle_partitions(spark))
     ship_library(spark)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -116,7 +119,7 @@ def write_token_files(
         docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").alias("text"))
         # The origin lets a row that is repeated very often span several shards.
         .withColumns({"text_hash": F.xxhash64("text"), "origin": F.spark_partition_id()})
-        .repartitionByRange(shards or shuffle_partitions(spark), "doc_id", "text_hash", "origin")
+        .repartitionByRange(shards, "doc_id", "text_hash", "origin")
         .sortWithinPartitions("doc_id", "text_hash")
     )
     with Scratch(spark, "token-files") as scratch:

@@ -125,6 +125,15 @@ def test_awkward_rows_come_back_in_order_and_stray_files_are_ignored(spark, awkw
         token_files.write_token_files(awkward, str(folder), vocabulary)
 
 
+def test_a_larger_corpus_gets_more_token_files_instead_of_larger_ones(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(token_files, "TEXT_BYTES_PER_SHARD", 50_000)
+    docs = spark.range(1000).selectExpr("id AS doc_id", "repeat('word ', 174) AS text")
+    manifest = token_files.write_token_files(docs, str(tmp_path / "many"), Vocabulary.load(queries.EXPORT_TOKENIZER, 2))
+    counts = [shard.documents for shard in manifest.collect()]
+    assert (len(counts), sum(counts)) == (20, 1000)
+    assert max(counts) <= 60
+
+
 @pytest.mark.parametrize("length", [1, 4, 7, 500])
 def test_documents_span_batches_and_sequences_are_read_without_copying(tmp_path, length):
     offsets = np.cumsum([0, 1, 3, 40, 1, 1, 2, 8, 30, 5])
