@@ -1,23 +1,23 @@
 """Walks over forests of any depth, given as one ``(node, parent)`` row per node that has a parent.
 
-Both walks at least double their stride with every pass, so a chain of a million nodes takes at most twenty.
+Both walks double their stride with every pass, so a chain of a million nodes takes about twenty. Joins on an ancestor
+are salted, so the nodes below one viral post are shared among all tasks.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedmill.operators.joins import salted_join
 from feedmill.operators.reshape import union_by_name
 from feedmill.sources.scratch import Scratch, materialize
 
-JUMPS_PER_PASS = 3
-
 _COMBINE = {"children": F.sum, "descendants": F.sum, "height": F.max, "latest": F.max, "labels": F.sum}
 
 
 def _climbed(climbing: DataFrame, known: DataFrame) -> DataFrame:
     """Move every node's ``root`` on to the farthest ancestor known of it; without one, the node has ``arrived``."""
     above = known.selectExpr("node AS root", "root AS next_root", "depth AS next_depth", "arrived AS next_arrived")
-    return climbing.join(above, "root", "left").selectExpr(
+    return salted_join(climbing, above, "root", "node", "left").selectExpr(
         "node",
         "parent",
         "coalesce(next_root, root) AS root",
@@ -33,10 +33,7 @@ def find_roots(edges: DataFrame) -> DataFrame:
         climbing, remaining = scratch.store_counted(start)
         finished = climbing.limit(0)
         while remaining:
-            known = climbing.union(finished)
-            for _ in range(JUMPS_PER_PASS):
-                climbing = _climbed(climbing, known)
-            climbed, remaining = scratch.store_counted(climbing, ~F.col("arrived"))
+            climbed, remaining = scratch.store_counted(_climbed(climbing, climbing.union(finished)), ~F.col("arrived"))
             finished, climbing = finished.union(climbed.where("arrived")), climbed.where("NOT arrived")
         return materialize(finished.drop("arrived"))
 
@@ -45,7 +42,7 @@ def _jump_tables(edges: DataFrame, scratch: Scratch) -> list[DataFrame]:
     """Each node's ``ancestor`` 1, 2, 4, ... steps up, for as long as some node has one."""
     tables = [edges.selectExpr("node", "parent AS ancestor")]
     while True:
-        doubled = tables[-1].join(tables[-1].toDF("ancestor", "beyond"), "ancestor")
+        doubled = salted_join(tables[-1], tables[-1].toDF("ancestor", "beyond"), "ancestor", "node")
         jumps, jump_count = scratch.store_counted(doubled.selectExpr("node", "beyond AS ancestor"))
         if not jump_count:
             return tables
@@ -80,12 +77,13 @@ def _label_marks(edges: DataFrame, sizes: DataFrame, scratch: Scratch) -> DataFr
 
     arriving, remaining, visits = edges.selectExpr("parent AS node", "label").dropna(), True, []
     while remaining:
-        lowest = (
-            arriving.join(paths, "node", "left")
+        lowest = scratch.store(
+            salted_join(arriving.distinct(), paths, "node", "label", "left")
             .groupBy(F.coalesce("root", "node").alias("path"), "label")
             .agg(F.max(F.struct("depth", "node")).alias("lowest"))
         )
-        visited, remaining = scratch.store_counted(lowest.join(exits, "path", "left"), F.isnotnull("exit"))
+        leaving = salted_join(lowest, exits, "path", "label", "left")
+        visited, remaining = scratch.store_counted(leaving, F.isnotnull("exit"))
         visits.append(visited)
         arriving = visited.selectExpr("exit AS node", "label").dropna()
 

@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedmill.functions.columns import length_of, spare_names
-from feedmill.operators.execution import is_small
+from feedmill.operators.execution import is_small, shuffle_partitions
 
 MAX_BROADCAST_KEYS = 500_000
 HEAVY_KEYS = 10_000
+SALTS_PER_TASK = 4
 
 
 def skew_join(
@@ -30,6 +31,19 @@ def skew_join(
     return left.join(right, equalities, how).drop("_hash", "_lookup_hash")
 
 
+def salted_join(rows: DataFrame, lookup: DataFrame, key: str, spread_by: str, how: str = "inner") -> DataFrame:
+    """An inner or left equi-join that splits every key of ``rows`` by a hash of their ``spread_by`` column.
+
+    An entry of the lookup is copied once for each part that its key really has, so a rare key costs one copy and a hot
+    one ``SALTS_PER_TASK`` for every task. It needs neither counts nor adaptive execution, but reads ``rows`` twice.
+    """
+    (salt,) = spare_names(rows, "salt")
+    salts = SALTS_PER_TASK * shuffle_partitions(rows.sparkSession)
+    salted = rows.withColumn(salt, F.pmod(F.xxhash64(spread_by), F.lit(salts)))
+    entries = salted.select(key, salt).distinct().join(lookup, key)
+    return salted.join(entries, [key, salt], how).drop(salt)
+
+
 def lookup_join(rows: DataFrame, lookup: DataFrame, key: str, frequency: str) -> DataFrame:
     """Left join to a stored lookup of fixed-width values that knows how often each ``key`` occurs in ``rows``.
 

@@ -86,6 +86,16 @@ def test_a_hot_key_is_split_even_between_aggregations_by_that_key(spark, how, ke
     assert "skew=true" in plan_of(result)
 
 
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_a_salted_join_equals_a_plain_one_and_spreads_a_hot_key_without_adaptive_execution(spark, how):
+    rows = spark.range(8000).selectExpr("CASE WHEN id < 6000 THEN 0 WHEN id < 7900 THEN id % 50 END AS key", "id")
+    lookup = spark.range(60).selectExpr("id DIV 2 AS key", "id AS value")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}):
+        found = tuples(joins.salted_join(rows, lookup, "key", "id", how).selectExpr("*", "spark_partition_id()"))
+    assert [row[:-1] for row in found] == tuples(rows.join(lookup, "key", how))
+    assert max(Counter(task for *_, task in found).values()) < len(found) / 3
+
+
 def test_a_list_join_pads_only_rows_without_any_match(spark):
     lists = [["a", "a", "x"], ["x", None, "y"], ["b", "a"], [], None]
     rows = table_of(spark, "id int, keys array<string>", enumerate(lists))
