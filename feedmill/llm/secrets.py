@@ -43,16 +43,21 @@ class Span(NamedTuple):
     end: int
 
 
-def _pattern_spans(texts: pa.Array, tokens: Tokens) -> list[Span]:
-    """Each kind's leftmost matches that do not overlap, by byte position in ``tokens.data``, kind after kind."""
+def _pattern_spans(texts: pa.Array, tokens: Tokens, bare: bool = False) -> list[Span]:
+    """Each kind's leftmost matches that do not overlap, by byte position in ``tokens.data``, kind after kind.
+
+    A span is the whole match, or if ``bare`` just the secret, without the keyword that it is assigned to.
+    """
     spans = []
     for kind, (pattern, least) in PATTERNS.items():
         # Arrow's automaton finds the few texts that are worth searching many times faster than ``re``.
         promising = pc.match_substring_regex(texts, pattern).fill_null(False)
         search = re.compile(pattern.encode()).finditer
         for row in np.flatnonzero(promising):
-            found = (match.span(match.lastindex) for match in search(tokens.data, *tokens.offsets[row : row + 2]))
-            spans += (Span(kind, start, end) for start, end in found if end - start >= least)
+            for match in search(tokens.data, *tokens.offsets[row : row + 2]):
+                start, end = match.span(match.lastindex)
+                if end - start >= least:
+                    spans.append(Span(kind, start if bare else match.start(), end))
     return spans
 
 
@@ -81,7 +86,7 @@ def _windows(tokens: Tokens, tags: np.ndarray, centres: np.ndarray) -> np.ndarra
 def _corpus_windows(texts: pa.Array) -> pa.RecordBatch:
     """Windows around the patterns' matches (stratum 0), around other tokens with digits (1) and in plain text (2)."""
     tokens = Tokens(texts)
-    tags = _tags(tokens, _pattern_spans(texts, tokens))
+    tags = _tags(tokens, _pattern_spans(texts, tokens, bare=True))
     places = np.arange(len(tags)) - np.searchsorted(tokens.owners, tokens.owners)
     numeric = np.zeros(len(tags), bool)
     numeric[np.searchsorted(tokens.ends, np.flatnonzero(tokens.data - ord("0") < 10), "right")] = True
@@ -165,9 +170,9 @@ def _scan(texts: pa.Array, model: ChainModel) -> list[list[Span]]:
 def find_secrets(docs: DataFrame, model: ChainModel) -> DataFrame:
     """Add ``secrets``: the ``kind``, ``start`` and exclusive ``end`` in code points of each span in the whole text.
 
-    Every match of the ``PATTERNS`` is reported, even where kinds overlap; spans that the tagger adds are ``tagged``.
-    Spans are ordered by start, and then by kind in that order. Null and empty texts have none, and equal texts have
-    the same. There is no shuffle.
+    Every match of the ``PATTERNS`` is reported whole, an assignment with its keyword, even where kinds overlap; spans
+    that the tagger adds are ``tagged``. Spans are ordered by start, and then by kind in that order. Null and empty
+    texts have none, and equal texts have the same. There is no shuffle.
     """
     ship_library(docs.sparkSession)
 
