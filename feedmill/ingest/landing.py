@@ -19,7 +19,7 @@ from feedmill.sources.tables import Table, TableSpec
 LANDING = TableSpec("landing", "posts", record(schemas.LANDING_POSTS, HOUR_PARTITION), HOUR_COLUMNS)
 
 # The same rows in the order in which they landed, for streams to follow. Compaction never touches them.
-ARRIVALS = by_arrival_day("arrivals", record(schemas.LANDING_POSTS, arrival_id=TEXT))
+ARRIVALS = by_arrival_day("arrivals", record(schemas.LANDING_POSTS, arrival_id=TEXT), coarse=True)
 
 RAW_LINES = by_arrival_day("raw_lines", schemas.FEED_LINES)
 QUARANTINE = TableSpec("landing", "quarantined_lines", record(schemas.FEED_LINES, reason=TEXT), sparse=True)

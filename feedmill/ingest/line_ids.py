@@ -21,10 +21,10 @@ FIRST_RESERVED_ID = 1 << 62
 IDS_PER_HOUR = 1 << 35
 
 
-def by_arrival_day(name: str, schema: StructType) -> TableSpec:
+def by_arrival_day(name: str, schema: StructType, coarse: bool = False) -> TableSpec:
     """A table of the landing layer that is partitioned by the UTC day of ``received_at``."""
     derived = {"arrival_day": lambda: utc.period_number("received_at", utc.DAY)}
-    return TableSpec("landing", name, schema, tuple(derived), derived=derived)
+    return TableSpec("landing", name, schema, tuple(derived), derived=derived, coarse=coarse)
 
 
 # A parcel is a file, with page id 0, or a response, with an empty file name. A file that changes is a new parcel.

@@ -16,6 +16,12 @@ Result = TypeVar("Result")
 SMALL_INPUT_BYTES = 16 << 20
 MAX_TASKS_FOR_SMALL_INPUT = 64
 
+# The most table partitions that a task may write to when its rows are not shuffled first.
+MAX_PARTITIONS_PER_TASK = 16
+# From about this many rows on, a key is too much for one task. Such a key has around ``_SAMPLED_ROWS`` in a sample.
+HOT_KEY_ROWS = 100_000
+_SAMPLED_ROWS = 100
+
 
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -47,6 +53,18 @@ def cluster_for_write(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame
     return rows.hint("rebalance", *partition_by)
 
 
+def is_clustered(rows: DataFrame, partition_by: Sequence[str]) -> bool:
+    """Whether every task holds rows of only a few table partitions. It takes a pass over the partition columns."""
+    held = rows.select(F.spark_partition_id().alias("_task"), *partition_by).distinct().groupBy("_task").count()
+    return held.where(F.col("count") > MAX_PARTITIONS_PER_TASK).isEmpty()
+
+
+def has_hot_key(rows: DataFrame, key: Sequence[str]) -> bool:
+    """Whether some key has more than about ``HOT_KEY_ROWS`` rows. It is an estimate, good only for choosing a plan."""
+    sampled = rows.select(*key).sample(_SAMPLED_ROWS / HOT_KEY_ROWS, seed=0).groupBy(*key).count()
+    return not sampled.where(F.col("count") > _SAMPLED_ROWS).isEmpty()
+
+
 def with_column_once(rows: DataFrame, name: str, expression: Column) -> DataFrame:
     """Add a costly column that is evaluated once per row.
 

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from feedmill.operators.execution import cluster_for_write, map_concurrently
+from feedmill.operators.execution import cluster_for_write, has_hot_key, is_clustered, is_small, map_concurrently
 from feedmill.operators.joins import prefiltered, skew_join
 from feedmill.schemas import INT, record
 from feedmill.sources.files import Location, OwnFolder
@@ -21,6 +21,9 @@ Transform = Callable[[DataFrame], DataFrame]
 
 SMALL_FILE_BYTES = 8 << 20
 
+# Ids and text, which make up most of a lake, shrink far less under Spark's default codec.
+COMPRESSION = "zstd"
+
 # Partition levels down to the day.
 _LISTING_DEPTH = 3
 
@@ -31,7 +34,8 @@ class TableSpec:
 
     A ``sparse`` table gets only a few rows from each task of a large input, so they are gathered before writing.
     ``derived`` partition columns are computed from the others on writing, and are not shown to readers. A table with
-    a ``key`` is a :class:`~feedmill.sources.keyed_tables.KeyedTable`.
+    a ``key`` is a :class:`~feedmill.sources.keyed_tables.KeyedTable`. Appends to a ``coarse`` table usually touch only
+    a few partitions; a large one of which that is true is written without a shuffle.
     """
 
     layer: str
@@ -41,6 +45,7 @@ class TableSpec:
     sparse: bool = False
     derived: Mapping[str, Callable[[], Column]] = field(default_factory=dict)
     key: tuple[str, ...] = ()
+    coarse: bool = False
 
 
 class Table:
@@ -124,9 +129,29 @@ class Table:
         stored = prefiltered(self.read(partitions).select(*columns), rows, columns)
         return skew_join(rows, stored.distinct(), columns, "left_anti").select(*rows.columns)
 
-    def append(self, rows: DataFrame) -> None:
-        """Add rows, matching columns by name and routing each row to its partition."""
-        self._insert("INTO", self._arranged(rows))
+    def missing_versions(
+        self, rows: DataFrame, key: Sequence[str], partitions: Collection[Partition] | None = None
+    ) -> DataFrame:
+        """The distinct rows that a partitioned table is :meth:`missing`, ``clustered`` for :meth:`append`.
+
+        One shuffle brings both the copies of a row and the rows of a partition together, and cuts a large partition
+        into ranges of keys. Only where one key would overload its task are the copies combined in a shuffle before.
+        """
+        new, slot = self._with_derived(self.missing(rows, key, partitions)), [*self.spec.partition_by, *key]
+        if is_small(rows) or has_hot_key(self._with_derived(rows), slot):
+            versions = cluster_for_write(new.distinct(), self.spec.partition_by)
+        else:
+            versions = new.repartitionByRange(*slot).distinct()
+        return versions.select(*rows.columns)
+
+    def append(self, rows: DataFrame, clustered: bool = False) -> None:
+        """Add rows, matching columns by name and routing each row to its partition.
+
+        Rows that are ``clustered`` by partition already are written by the tasks that hold them.
+        """
+        if self.spec.coarse and not clustered and not is_small(rows):
+            clustered = is_clustered(self._with_derived(rows), self.spec.partition_by)
+        self._insert("INTO", self._in_table_order(rows) if clustered else self._arranged(rows))
 
     def append_missing(
         self, rows: DataFrame, key: Sequence[str], partitions: Collection[Partition] | None = None
@@ -140,7 +165,7 @@ class Table:
 
     def write_files(self, rows: DataFrame) -> None:
         """Add rows straight to the table's folder. The catalog does not learn of new partitions."""
-        writer = self._arranged(rows).write.mode("append").options(**_own_attempt_folder())
+        writer = self._arranged(rows).write.mode("append").options(compression=COMPRESSION, **_own_attempt_folder())
         writer.partitionBy(*self.spec.partition_by).parquet(self.folder.path)
 
     def replace_partitions(self, rows: DataFrame) -> None:
@@ -217,7 +242,7 @@ class Table:
 
     def _insert(self, how: str, rows: DataFrame, partition: Partition = (), overwrite_mode: str = "DYNAMIC") -> None:
         """Insert through SQL, because ``insertInto`` ignores write options."""
-        options = {"partitionOverwriteMode": overwrite_mode, **_own_attempt_folder()}
+        options = {"partitionOverwriteMode": overwrite_mode, "compression": COMPRESSION, **_own_attempt_folder()}
         clauses = ["WITH ({})".format(", ".join(f"'{key}' = '{value}'" for key, value in options.items()))]
         if partition:
             clauses.append(self._clause_of(partition))

@@ -9,6 +9,7 @@ from feedmill.operators.execution import spread_if_small
 from feedmill.operators.sequences import RANGE, with_order_range
 from feedmill.sources.lake import Lake
 from feedmill.sources.scratch import Scratch
+from feedmill.sources.tables import COMPRESSION
 from feedmill.streaming.runner import UNTIL_CAUGHT_UP, Interval, run
 
 StartStream = Callable[[Lake, DataFrame, Interval], StreamingQuery]
@@ -20,7 +21,7 @@ class Inbox:
     def __init__(self, scratch: Scratch, rows: DataFrame, slice_column: str):
         self._waiting, self._arrived = scratch / "waiting", scratch / "arrived"
         self._slice_column = slice_column
-        spread_if_small(rows).write.partitionBy(slice_column).parquet(self._waiting.path)
+        spread_if_small(rows).write.partitionBy(slice_column).parquet(self._waiting.path, compression=COMPRESSION)
         self._arrived.make_folder()
         reader = rows.sparkSession.readStream.schema(rows.drop(slice_column).schema)
         self.stream = reader.option("recursiveFileLookup", True).parquet(self._arrived.path)

@@ -93,7 +93,7 @@ def new_rows(
     warehouse: Warehouse, dimension: Dimension, landing: DataFrame, hours: Collection[Partition] | None = None
 ) -> DataFrame:
     """What a load of ``landing`` would append. Only the ids of the hours that it touches are read from the table."""
-    return warehouse[dimension.table].missing(dimension.rows(landing), [dimension.key], hours).distinct()
+    return warehouse[dimension.table].missing_versions(dimension.rows(landing), [dimension.key], hours)
 
 
 def touched_hours(warehouse: Warehouse, landing: DataFrame) -> list[Partition]:
@@ -113,7 +113,7 @@ def load_dimensions(warehouse: Warehouse, landing: DataFrame, dimensions: Sequen
     hours = touched_hours(warehouse, landing)
 
     def load(dimension: Dimension) -> None:
-        warehouse[dimension.table].append(new_rows(warehouse, dimension, landing, hours))
+        warehouse[dimension.table].append(new_rows(warehouse, dimension, landing, hours), clustered=True)
 
     map_concurrently(warehouse.spark, load, dimensions)
 

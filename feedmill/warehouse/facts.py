@@ -24,7 +24,7 @@ def tweet_engagement(tweets: DataFrame, *carried: str) -> DataFrame:
 
 def new_tweet_engagement(fact: Table, tweets: DataFrame) -> DataFrame:
     """Every distinct version of the tweets that the fact does not know. Known tweets are never updated."""
-    return fact.missing(tweet_engagement(tweets), ["tweet_id"]).distinct()
+    return fact.missing_versions(tweet_engagement(tweets), ["tweet_id"])
 
 
 def new_user_activity(fact: Table, users: DataFrame) -> DataFrame:
@@ -56,7 +56,7 @@ def append_facts(warehouse: Warehouse, star: Star) -> None:
     engagement, activity = warehouse[layout.FACT_TWEET_ENGAGEMENT], warehouse[layout.FACT_USER_ACTIVITY]
     run_concurrently(
         warehouse.spark,
-        lambda: engagement.append(new_tweet_engagement(engagement, star.tweets)),
+        lambda: engagement.append(new_tweet_engagement(engagement, star.tweets), clustered=True),
         lambda: activity.append(new_user_activity(activity, star.users)),
     )
 
